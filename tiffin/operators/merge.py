@@ -66,10 +66,9 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], newer: str |
 def accumulate(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
-    """New totals for the keys in ``batch``.
+    """New totals for the keys in ``batch``, which must not be null.
 
     ``measures`` must fold a stored total and a new row alike, as sums, minima and maxima do.
     """
-    partial = batch.groupBy(*key).agg(*measures).withColumn("_touched", F.lit(True))
-    both = stack([partial, stored]).groupBy(*key).agg(*measures, F.max("_touched").alias("_touched"))
-    return both.where("_touched").drop("_touched")
+    touched = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+    return stack([batch, touched]).groupBy(*key).agg(*measures)

@@ -110,6 +110,17 @@ def rebuild_courier_ledger(
     return _publish(courier_ledger(deliveries, couriers, tariff), marts, tables.COURIER_LEDGER, on_violation)
 
 
+def settled_until(marts: Layer, as_of: datetime) -> datetime:
+    """The run time of the latest restaurant settlement with an earlier date than ``as_of``."""
+    run_times = marts.table(tables.RESTAURANT_SETTLEMENT).progress.cursors.values()
+    return max((moment for moment in run_times if moment.date() < as_of.date()), default=FIRST_CURSOR)
+
+
+def in_period(ts: str, since: datetime, as_of: datetime) -> Column:
+    """Whether ``since < ts <= as_of``."""
+    return after(ts, since) & ~after(ts, as_of)
+
+
 def load_restaurant_settlement(
     warehouse: Layer,
     marts: Layer,
@@ -122,12 +133,10 @@ def load_restaurant_settlement(
 
     With ``distinct_orders``, ``orders_count`` counts orders instead of their lines.
     """
-    run_times = marts.table(tables.RESTAURANT_SETTLEMENT).progress.cursors.values()
-    since = max((moment for moment in run_times if moment.date() < as_of.date()), default=FIRST_CURSOR)
-
-    seconds = _calendar(warehouse, tables.ORDER_ROLE).where(after("ts", since) & ~after("ts", as_of))
+    since = settled_until(marts, as_of)
+    seconds = _calendar(warehouse, tables.ORDER_ROLE).where(in_period("ts", since, as_of))
     orders = warehouse.table(tables.ORDERS).read().where(F.col("order_status") == tables.CLOSED)
-    orders = orders.where(after("order_ts", since) & ~after("order_ts", as_of))
+    orders = orders.where(in_period("order_ts", since, as_of))
     orders = lookup(orders, seconds.select(F.col("id").alias("timestamp_id")), ["timestamp_id"])
     settled = orders.select(F.col("id").alias("order_id"), "restaurant_key")
     lines = lookup(warehouse.table(tables.SALES).read(), settled, ["order_id"])

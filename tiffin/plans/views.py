@@ -6,23 +6,27 @@ many reports follow one load. Both give the same rows.
 """
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.functions.calendar import FIRST_CURSOR, in_calendar, minutes_between
 from tiffin.operators.constraints import all_hold
 from tiffin.operators.documents import open_envelope
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import first_per_key, last_per_key
 from tiffin.operators.versions import covered_by_versions, join_versions
-from tiffin.plans import model, staging, tables
+from tiffin.plans import marts, model, staging, tables
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.session import spread
 from tiffin.sources import outbox
 from tiffin.sources.feeds import FEED_SCHEMAS, Feeds
 
+LONGEST_DELIVERY = timedelta(hours=24)
+
 
 class Views:
     """The rows that a first load of ``feeds`` would store."""
@@ -38,10 +42,22 @@ class Views:
         """Each order's first valid delivery record."""
         return self.staged(staging.DELIVERIES)
 
+    def timed_deliveries(self) -> DataFrame:
+        """The staged deliveries with a believable duration, given in ``minutes``."""
+        start, end = F.col("order_ts"), F.col("delivery_ts")
+        believable = (end > start) & (end - start <= F.lit(LONGEST_DELIVERY))
+        return self.staged_deliveries().where(believable).withColumn("minutes", minutes_between(start, end))
+
     def latest_orders(self) -> DataFrame:
         """Each order's latest version in the feed. Staging keeps the first."""
         return last_per_key(self.feeds["order_docs"], ["object_id"], ["update_ts", "fetched_at"])
 
+    def customer_orders(self) -> DataFrame:
+        """The latest orders that ended as closed and have a believable date and a ``user_key``."""
+        closed = (F.col("final_status") == tables.CLOSED) & in_calendar(F.col("order_date"))
+        orders = self.latest_orders().where(closed).withColumn("user_key", F.col("order_user.id"))
+        return orders.where("user_key IS NOT NULL")
+
     def payment_lines(self) -> DataFrame:
         """The lines of all staged bonus transactions."""
         return outbox.payment_lines(spread(self.staged(staging.EVENTS), "id"))
@@ -90,6 +106,10 @@ class Views:
         """The `sales` of closed orders, which are the ones that restaurants are paid for."""
         return self.sales().where(F.col("order_status") == tables.CLOSED)
 
+    def settled_until(self, as_of: datetime) -> datetime:
+        """Where the period of a restaurant settlement at ``as_of`` begins."""
+        return FIRST_CURSOR
+
     def _sound_lines(self) -> DataFrame:
         return model.sale_rows(self.payment_lines()).where(all_hold(tables.SALES.rules))
 
@@ -106,7 +126,7 @@ class StoredViews(Views):
 
     def __init__(self, feeds: Mapping[str, DataFrame], layers: Layers):
         super().__init__(feeds)
-        self._staging, self._warehouse = layers.staging, layers.warehouse
+        self._staging, self._warehouse, self._marts = layers
 
     def staged(self, load: StagingLoad) -> DataFrame:
         rows = self._staging.table(load.table).read()
@@ -140,6 +160,9 @@ class StoredViews(Views):
         lines = self.sales().withColumnRenamed("product_active_from", "active_from")
         return lookup(lines, self._product_names(), ["product_key", "active_from"])
 
+    def settled_until(self, as_of: datetime) -> datetime:
+        return marts.settled_until(self._marts, as_of)
+
 
 def open_views(spark: SparkSession, source_dir: str, root: str | None = None) -> Views:
     """The views of the warehouse at ``root`` or, without one, of the feeds in ``source_dir``."""
