@@ -32,6 +32,11 @@ def whole_second(ts: Column) -> Column:
     return ts - F.make_dt_interval(secs=fraction)
 
 
+def whole_hour(ts: Column) -> Column:
+    """The start of the time's clock hour."""
+    return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
 def month_start(ts: Column) -> Column:
     """The first day of the time's month."""
     return F.trunc(ts.cast("date"), "month")
