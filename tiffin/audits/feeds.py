@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.calendar import FIRST_CURSOR, timestamp
-from tiffin.functions.json import json_fields, json_kind
+from tiffin.functions.json import json_fields, json_kind, parse_variant
 from tiffin.functions.parsing import time_text
-from tiffin.operators.documents import parse_json
+from tiffin.operators.documents import compute_once
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import stack
 from tiffin.operators.running import earlier_max
@@ -28,7 +28,7 @@ def field_profile(events: DataFrame) -> DataFrame:
 
     A body that is not a JSON object counts once, as kind ``invalid`` under an empty name.
     """
-    bodies = parse_json(events, "event_value", "body").withColumn("fields", json_fields(F.col("body")))
+    bodies = compute_once(events, {"fields": json_fields(parse_variant("event_value"))})
     fields = bodies.withColumn("invalid", F.col("fields").isNull()).select(
         "event_type", "event_ts", "invalid", F.explode_outer("fields").alias("name", "value")
     )

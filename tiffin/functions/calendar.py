@@ -28,8 +28,7 @@ def timestamp(moment: datetime) -> Column:
 
 def whole_second(ts: Column) -> Column:
     """Cut the fraction off a time."""
-    fraction = F.date_part(F.lit("SECOND"), ts) % 1
-    return ts - F.make_dt_interval(secs=fraction)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def whole_hour(ts: Column) -> Column:

@@ -1,37 +1,64 @@
-"""Writing JSON without loss, and reading fields out of parsed JSON of unknown shape."""
+"""Strict JSON parsing, and writing JSON without loss.
+
+The parsers are costly. Apply them through ``compute_once`` if their result is used more than once.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Spark's defaults would leave out null fields and cut times to milliseconds.
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+_STRICT_OPTIONS = """
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')
+"""
+
+# Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed with this
+# mark behind it, and is one whole value only if the mark is the very next thing found.
+_END_MARK = "end-5d1c0f7e"
+
 
 def as_json(value: Column) -> Column:
     """Serialise a struct or map with its nulls and microseconds intact."""
     return F.to_json(value, _LOSSLESS)
 
 
-def json_text(variant: Column, path: str) -> Column:
+def parse_variant(column: str) -> Column:
+    """Parse JSON of any shape. The result is null unless the whole text is one valid value."""
+    return F.expr(_variant_sql(column))
+
+
+def parse_strictly(column: str, data_type: str) -> Column:
+    """Parse JSON as ``data_type``. The result is null unless the whole text is one value of that shape."""
+    return F.expr(_strict_sql(column, data_type, in_doubt="false"))
+
+
+def parse_texts(column: str, data_type: str, in_doubt: str = "false") -> Column:
+    """Parse JSON as a ``data_type`` whose leaves are strings. A part of another shape becomes null alone.
+
+    That takes a variant, which is slow, so it is the second try, for the texts that `parse_strictly`
+    refuses. The first try passes bare fractions through a double. Where the SQL condition ``in_doubt``
+    says of its result, ``parsed``, that lost digits could matter, the text gets the second try too.
+    """
+    careful = _let("v", _variant_sql(column), _texts_sql("v", DataType.fromDDL(data_type)))
+    return F.expr(f"coalesce({_strict_sql(column, data_type, in_doubt)}, {careful})")
+
+
+def json_text(variant: Column, path: str = "$") -> Column:
     """The value at ``path`` as text, whatever its type. A missing field or JSON null gives null."""
     return F.try_variant_get(variant, path, "string")
 
 
 def json_string(variant: Column, path: str) -> Column:
     """The value at ``path`` if it is a JSON string, else null."""
-    return F.when(_type_at(variant, path) == "STRING", json_text(variant, path))
-
-
-def json_count_text(variant: Column, path: str) -> Column:
-    """Like `json_text`, for a field that must be an integer: a bare ``2.0`` keeps its fraction."""
-    text = json_text(variant, path)
-    has_fraction = _type_at(variant, path).startswith("DECIMAL")
-    return F.when(has_fraction, F.regexp_replace(text, r"^-?\d+$", "$0.0")).otherwise(text)
+    is_string = F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == "STRING"
+    return F.when(is_string, json_text(variant, path))
 
 
-def json_list(variant: Column, path: str = "$") -> Column:
-    """The elements of the list at ``path``, or null if there is no list."""
-    return F.try_variant_get(variant, path, "array<variant>")
+def json_list(variant: Column) -> Column:
+    """A list's elements, or null if the value is not a list."""
+    return F.try_variant_get(variant, "$", "array<variant>")
 
 
 def json_fields(variant: Column) -> Column:
@@ -52,5 +79,32 @@ def json_kind(variant: Column) -> Column:
     )
 
 
-def _type_at(variant: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` mentions it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _variant_sql(column: str) -> str:
+    framed = f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
+    whole = f"try_variant_get(frame, '$[1]', 'string') = '{_END_MARK}'"
+    return _let("frame", framed, f"if({whole}, try_variant_get(frame, '$[0]'), NULL)")
+
+
+def _strict_sql(column: str, data_type: str, in_doubt: str) -> str:
+    text = f"""concat('{{"items":[', {column}, '],"mark":"{_END_MARK}"}}')"""
+    framed = f"from_json({text}, 'items array<{data_type}>, mark string, error string', {_STRICT_OPTIONS})"
+    whole = f"frame.error IS NULL AND frame.mark = '{_END_MARK}' AND size(frame.items) = 1"
+    trusted = f"get(filter(frame.items, parsed -> ({in_doubt}) IS NOT TRUE), 0)"
+    return _let("frame", framed, f"if({whole}, {trusted}, NULL)")
+
+
+def _texts_sql(variant: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"transform(try_cast({variant} AS array<variant>), v -> {_texts_sql('v', data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        parts = {field.name: f"try_variant_get({variant}, '$.{field.name}')" for field in data_type}
+        fields = ", ".join(f"'{name}', {_texts_sql(part, data_type[name].dataType)}" for name, part in parts.items())
+        return f"if(try_cast({variant} AS map<string, variant>) IS NULL, NULL, named_struct({fields}))"
+    # A variant prints 2.0 as 2, which would then pass for an integer.
+    text = f"try_cast({variant} AS string)"
+    return f"if(schema_of_variant({variant}) LIKE 'DECIMAL%', regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0'), {text})"

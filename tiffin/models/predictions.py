@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +53,15 @@ def fit_and_predict(
         constant = rows.where("NOT training").withColumn("prediction", F.lit(mean).cast("double"))
         return constant.where("prediction IS NOT NULL")
 
-    features = array_to_vector(F.array(*factors, *numbers))
-    described = materialize(with_track_records(rows, factors, mean, prior)).withColumn("features", features)
-    training, later = described.where("training"), described.where("NOT training")
-    if not binary:
-        return LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(later)
-    scored = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training).transform(later)
-    return scored.withColumn("prediction", vector_to_array("probability")[1])
+    described = materialize(with_track_records(rows, factors, mean, prior))
+    features = [*factors, *numbers]
+    training = described.where("training").select("label", array_to_vector(F.array(*features)).alias("features"))
+    estimator = LogisticRegression(tol=1e-4) if binary else LinearRegression(solver="normal")
+    model = estimator.setRegParam(_RIDGE).fit(training)
+
+    terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray())]
+    score = sum(terms, F.lit(model.intercept))
+    return described.where("NOT training").withColumn("prediction", 1 / (1 + F.exp(-score)) if binary else score)
 
 
 def estimate_minutes(timed_deliveries: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:

@@ -1,15 +1,11 @@
-"""Parsing JSON columns, and packing documents into envelopes and out again."""
+"""Unnesting lists, and packing documents into envelopes and out again."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json import as_json, json_text
-
-# Spark's JSON parsers stop after the first value and ignore what follows. A text is therefore parsed
-# with this mark behind it, and is one whole value only if the mark is the very next thing found.
-END_MARK = "end of text 5d1c0f7e"
+from tiffin.functions.json import as_json
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -23,14 +19,6 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def parse_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``text`` parsed as a variant, null unless the whole text is one valid JSON value."""
-    framed = F.col("_framed")
-    whole = F.when(json_text(framed, "$[1]") == END_MARK, F.try_variant_get(framed, "$[0]", "variant"))
-    parsed = rows.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
-    return compute_once(parsed, {name: whole}).drop("_framed")
-
-
 def unnest(rows: DataFrame, items: str, position: str, element: str, *, outer: bool = False) -> DataFrame:
     """One row per element of the list ``items``, with its ``position`` from 1.
 

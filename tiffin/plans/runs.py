@@ -17,7 +17,7 @@ from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.plans.views import StoredViews, open_views
 from tiffin.sources.feeds import Feeds
-from tiffin.sources.outbox import MALFORMED_BODY, NO_PAYMENT_LIST
+from tiffin.sources.outbox import UNREADABLE_BODY
 from tiffin.storage import Table, TableSpec
 
 # The run time of a settlement for which the caller gives none. No job reads the clock.
@@ -168,7 +168,7 @@ def run_warehouse(
 
 def _row_counts(table: Table) -> DataFrame:
     # An unreadable transaction is in quarantine too, but it never became rows of the table.
-    rejected_rows = table.rejected().where(~F.col("reason").isin(MALFORMED_BODY, NO_PAYMENT_LIST))
+    rejected_rows = table.rejected().where(F.col("reason") != UNREADABLE_BODY)
     counts = tally(rows_loaded=table.read(), rows_rejected=rejected_rows, rows_pending=table.pending())
     return counts.select(F.lit(table.spec.name).alias("job"), "*")
 

@@ -1,42 +1,32 @@
 """The delivery service's responses, landed as one file per response, each a JSON array."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.json import json_count_text, json_list, json_text
+from tiffin.functions.json import parse_texts
 from tiffin.functions.parsing import integer, numeral, time_text
 from tiffin.operators.constraints import with_reason
-from tiffin.operators.documents import compute_once, parse_json
+from tiffin.operators.documents import compute_once, unnest
 from tiffin.session import configure
 
-
-@dataclass(frozen=True)
-class ResponseField:
-    """A column of a feed, and the field of a response's elements that fills it with text."""
-
-    column: str
-    field: str
-    read: Callable[[Column, str], Column] = json_text
-
-
-COURIER_FIELDS = (ResponseField("courier_id", "_id"), ResponseField("courier_name", "name"))
-DELIVERY_FIELDS = (
-    ResponseField("order_id", "order_id"),
-    ResponseField("order_ts", "order_ts"),
-    ResponseField("delivery_id", "delivery_id"),
-    ResponseField("courier_id", "courier_id"),
-    ResponseField("address", "address"),
-    ResponseField("delivery_ts", "delivery_ts"),
-    ResponseField("rate", "rate", json_count_text),
-    ResponseField("order_sum", "sum"),
-    ResponseField("tip_sum", "tip_sum"),
-)
-
-
-def read_responses(spark: SparkSession, folder: str, fields: Sequence[ResponseField]) -> DataFrame:
+# The feeds' columns, and the fields of a response's elements that fill them.
+COURIER_FIELDS = {"courier_id": "_id", "courier_name": "name"}
+DELIVERY_FIELDS = {
+    "order_id": "order_id",
+    "order_ts": "order_ts",
+    "delivery_id": "delivery_id",
+    "courier_id": "courier_id",
+    "address": "address",
+    "delivery_ts": "delivery_ts",
+    "rate": "rate",
+    "order_sum": "sum",
+    "tip_sum": "tip_sum",
+}
+
+
+def read_responses(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """Read response files into feed rows, screening out each file that is not a JSON array.
 
     Every field is read as text, so a bad element cannot spoil its neighbours. ``fetched_at`` is the UTC
@@ -45,18 +35,19 @@ def read_responses(spark: SparkSession, folder: str, fields: Sequence[ResponseFi
     written = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
     files = configure(spark).read.text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file"), "value", written.alias("fetched_at"))
-    parsed = parse_json(files, "value", "response").withColumn("elements", json_list(F.col("response")))
-
-    is_array = F.col("elements").isNotNull()
-    elements = (
-        parsed.where(~is_array | (F.size("elements") > 0))
-        .withColumn("unreadable", F.when(~is_array, F.struct("file", F.col("value").alias("text"))))
-        .select("fetched_at", "unreadable", F.explode_outer("elements").alias("element"))
+    element_type = ", ".join(f"{field}: string" for field in fields.values())
+    parsed = compute_once(files, {"elements": parse_texts("value", f"array<struct<{element_type}>>")})
+
+    unreadable = F.when(F.col("elements").isNull(), F.struct("file", F.col("value").alias("text")))
+    responses = parsed.select("fetched_at", "elements", unreadable.alias("unreadable"))
+    values = [F.col("element")[field].alias(column) for column, field in fields.items()]
+    rows = (
+        unnest(responses, "elements", "position", "element", outer=True)
+        .where("position IS NOT NULL OR unreadable IS NOT NULL")
+        .select(*values, "fetched_at", "unreadable")
     )
-    values = [entry.read(F.col("element"), f"$.{entry.field}").alias(entry.column) for entry in fields]
-    rows = elements.select(*values, "fetched_at", "unreadable")
-    unreadable = F.col("unreadable")
-    return with_reason(rows, F.when(unreadable.isNotNull(), "not_a_json_array"), unreadable).drop("unreadable")
+    reason = F.when(F.col("unreadable").isNotNull(), "not_a_json_array")
+    return with_reason(rows, reason, F.col("unreadable")).drop("unreadable")
 
 
 def typed_deliveries(feed: DataFrame) -> DataFrame:

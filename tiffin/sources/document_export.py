@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.json import as_json, json_fields, json_string, json_text
+from tiffin.functions.json import as_json, json_fields, json_string, json_text, parse_strictly, parse_variant
 from tiffin.functions.parsing import iso_time
 from tiffin.operators.constraints import with_reason
-from tiffin.operators.documents import END_MARK, compute_once, parse_json
+from tiffin.operators.documents import compute_once
 
 _ID = "struct<`$oid`: string>"
 _TIME = "struct<`$date`: string>"
@@ -16,22 +16,13 @@ _EXPORTED_ORDER = f"""struct<
     bonus_payment: decimal(14,2), statuses: array<struct<status: string, ts: {_TIME}>>,
     final_status: string, update_ts: {_TIME}
 >"""
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
 
 
 def read_order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported orders into the shape of the order feed, screening out lines that do not parse."""
     lines = spark.read.text(folder).toDF("line").where(F.trim("line") != "")
-    framed = F.concat(F.lit('{"order":'), "line", F.lit(f',"end":"{END_MARK}"}}'))
-    schema = f"order {_EXPORTED_ORDER}, end string, broken string"
-    parsed = lines.select("line", F.inline(F.array(F.from_json(framed, schema, _STRICT_JSON))))
-
+    parsed = compute_once(lines, {"order": parse_strictly("line", _EXPORTED_ORDER)})
     order = F.col("order")
-    intact = F.col("broken").isNull() & F.col("end").eqNullSafe(END_MARK) & order.isNotNull()
     documents = parsed.select(
         _unwrap_id(order["_id"]).alias("object_id"),
         _with_plain_id(order["restaurant"]).alias("restaurant"),
@@ -42,10 +33,10 @@ def read_order_export(spark: SparkSession, folder: str) -> DataFrame:
         F.transform(order["statuses"], lambda step: step.withField("ts", _unwrap_time(step.ts))).alias("statuses"),
         "order.final_status",
         _unwrap_time(order["update_ts"]).alias("update_ts"),
-        F.when(~intact, F.col("line")).alias("line"),
+        F.when(order.isNull(), "broken_line").alias("reason"),
+        "line",
     )
-    reason = F.when(F.col("line").isNotNull(), "broken_line")
-    return with_reason(documents, reason, F.struct("line")).drop("line")
+    return with_reason(documents, F.col("reason"), F.struct("line")).drop("line")
 
 
 def envelopes_of_unknown_shape(lines: DataFrame, text: str = "doc") -> DataFrame:
@@ -59,7 +50,7 @@ def envelopes_of_unknown_shape(lines: DataFrame, text: str = "doc") -> DataFrame
         "update_ts": iso_time(json_text(document, "$.update_ts.$date")),
     }
     other_fields = F.map_filter(json_fields(document), lambda name, _: ~name.isin("_id", "update_ts"))
-    parsed = compute_once(parse_json(lines, text, "_document"), lifted)
+    parsed = compute_once(compute_once(lines, {"_document": parse_variant(text)}), lifted)
     return parsed.withColumn("object_value", as_json(other_fields)).drop("_document")
 
 

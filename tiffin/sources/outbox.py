@@ -3,50 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json import json_count_text, json_list, json_text
+from tiffin.functions.json import parse_texts
 from tiffin.functions.money import line_amount, line_total
 from tiffin.functions.parsing import integer, time_text
-from tiffin.operators.documents import parse_json, unnest
+from tiffin.operators.documents import compute_once, unnest
 
 TRANSACTION = "bonus_transaction"
 
-# Why a transaction gives no lines.
-MALFORMED_BODY, NO_PAYMENT_LIST = "malformed_body", "no_payment_list"
+# The reason given for a transaction whose body is malformed or has no payment list.
+UNREADABLE_BODY = "unreadable_body"
+
+_BODY = """struct<
+    user_id: string, order_id: string, order_date: string,
+    product_payments: array<struct<
+        product_id: string, product_name: string, quantity: string, price: string, product_cost: string,
+        bonus_payment: string, bonus_grant: string
+    >>
+>"""
+_AMOUNTS = ("price", "product_cost", "bonus_payment", "bonus_grant")
+
+# Whether some amount has more than six places, so that its very last digits may decide how it is rounded.
+_NEEDS_ROUNDING = """exists(
+    parsed.product_payments,
+    line -> concat_ws(' ', line.price, line.product_cost, line.bonus_payment, line.bonus_grant)
+        RLIKE '[.][0-9]{7}|E'
+)"""
 
 
 def parse_transactions(events: DataFrame) -> DataFrame:
     """One typed row per payment, and one with ``fault`` and ``body`` per transaction that cannot be read.
 
-    Each body is parsed once and nothing is shuffled, so lines keep the order of their events. Numbers may
-    be bare or quoted, and a bad value becomes null without affecting the other fields.
+    Nothing is shuffled, so lines keep the order of their events. Numbers may be bare or quoted, and a bad
+    value becomes null without affecting the other fields.
     """
-    body, payment = F.col("parsed"), F.col("payment")
-    transactions = parse_json(events.where(F.col("event_type") == TRANSACTION), "event_value", "parsed")
-    fault = F.when(body.isNull(), MALFORMED_BODY).when(F.col("payments").isNull(), NO_PAYMENT_LIST)
-    headers = transactions.withColumns(
-        {"payments": json_list(body, "$.product_payments"), "order_date": json_text(body, "$.order_date")}
-    ).select(
+    parsed = parse_texts("event_value", _BODY, in_doubt=_NEEDS_ROUNDING)
+    transactions = compute_once(events.where(F.col("event_type") == TRANSACTION), {"parsed": parsed})
+    unreadable = F.col("parsed.product_payments").isNull()
+    headers = transactions.select(
         F.col("id").alias("event_id"),
         "event_ts",
-        json_text(body, "$.user_id").alias("user_id"),
-        json_text(body, "$.order_id").alias("order_id"),
-        time_text(F.col("order_date")).alias("order_date"),
-        "payments",
-        fault.alias("fault"),
-        F.when(fault.isNotNull(), F.col("event_value")).alias("body"),
-    )
+        "parsed.*",
+        F.when(unreadable, UNREADABLE_BODY).alias("fault"),
+        F.when(unreadable, F.col("event_value")).alias("body"),
+    ).withColumn("order_date", time_text(F.col("order_date")))
 
-    fields = ("product_id", "product_name", "price", "product_cost", "bonus_payment", "bonus_grant")
     texts = (
-        unnest(headers, "payments", "line_no", "payment", outer=True)
+        unnest(headers, "product_payments", "line_no", "payment", outer=True)
         .where("line_no IS NOT NULL OR fault IS NOT NULL")
-        .withColumns({name: json_text(payment, f"$.{name}") for name in fields})
-        .withColumn("quantity", json_count_text(payment, "$.quantity"))
+        .select("*", "payment.*")
         .withColumn("quantity", integer(F.col("quantity")))
     )
-    amounts = {name: line_amount(F.col(name)) for name in ("price", "product_cost", "bonus_payment", "bonus_grant")}
-    typed = texts.withColumns({**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))})
-    return typed.drop("payment")
+    amounts = {name: line_amount(F.col(name)) for name in _AMOUNTS}
+    return texts.withColumns({**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))}).drop("payment")
 
 
 def payment_lines(events: DataFrame) -> DataFrame:
