@@ -22,6 +22,11 @@ def _used_by(sql: str) -> list[str]:
     return sorted(set(_RELATION.findall(sql)) & _sources().keys())
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the job's result. It cannot for estimates and learned models."""
+    return name in _sources()
+
+
 def definition(name: str) -> str:
     """The named definition as one statement over the feeds."""
     uses, waiting = {}, [name]

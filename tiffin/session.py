@@ -20,6 +20,18 @@ SETTINGS = {
 }
 
 
+def start_session() -> SparkSession:
+    """A session for running jobs. The master and all resources come from ``spark-submit``."""
+    builder = (
+        SparkSession.builder.appName("tiffin")
+        .config("spark.ui.enabled", "false")
+        # A full run generates several hundred classes, and builds thousands of column expressions.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on. Opening feeds or a layer does this for you."""
     for name, value in SETTINGS.items():

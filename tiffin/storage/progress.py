@@ -13,7 +13,7 @@ from tiffin.storage.folder import Folder
 _FOLDER = "progress"
 _COLUMNS = """
     batch int, folders array<string>, has_updates boolean, last_id bigint,
-    cursors map<string, timestamp_ntz>, consumed map<string, bigint>
+    cursors map<string, timestamp_ntz>, consumed map<string, bigint>, layout string
 """
 
 
@@ -28,6 +28,7 @@ class Progress:
         last_id: the greatest ``id`` stored so far.
         cursors: its high-water marks in time, by name.
         consumed: the last batch that it has read of each of its inputs.
+        layout: the table's columns and key as JSON, so that upkeep can open it without knowing the load.
     """
 
     batch: int = 0
@@ -36,6 +37,7 @@ class Progress:
     last_id: int = 0
     cursors: dict[str, datetime] = field(default_factory=dict)
     consumed: dict[str, int] = field(default_factory=dict)
+    layout: str = ""
 
 
 class ProgressLog:
@@ -50,6 +52,10 @@ class ProgressLog:
         """Make the cursor table if it is missing."""
         self._folder.create(_FOLDER)
 
+    def jobs(self) -> list[str]:
+        """The names of the loads that have a folder in the cursor table."""
+        return [name.removeprefix(f"{_FOLDER}/") for name in self._folder.find(f"{_FOLDER}/*")]
+
     def latest(self, job: str) -> Progress:
         """The job's last saved progress. A record never changes, so the one seen last is not read again."""
         newest = self._folder.find_last(f"{_FOLDER}/{job}/*/part-*")

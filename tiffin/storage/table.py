@@ -12,9 +12,10 @@ rerun starts from the same state as it did. No file is ever overwritten or delet
 Each table has one writer at a time.
 """
 
+import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import cache
 
@@ -65,6 +66,11 @@ class TableSpec:
         """All columns of a loaded row, as DDL."""
         return ", ".join(filter(None, [self.columns, self.bookkeeping, "load_batch int"]))
 
+    @property
+    def layout(self) -> str:
+        """The definition without its rules, as JSON."""
+        return json.dumps(asdict(replace(self, rules=())))
+
 
 class Layer:
     """A folder of tables and their cursor table. Without a location, a new one in the shared folder."""
@@ -78,6 +84,11 @@ class Layer:
         """Open a table as it stands now. One that is missing reads as empty."""
         return Table(self, spec)
 
+    def tables(self) -> list["Table"]:
+        """Open every table that has been written to."""
+        layouts = [self.progress.latest(job).layout for job in self.progress.jobs()]
+        return [self.table(TableSpec(**json.loads(layout))) for layout in layouts if layout]
+
     def create(self, *specs: TableSpec) -> None:
         """Make the cursor table and those of the tables that are missing."""
         self.progress.create()
@@ -103,6 +114,11 @@ class Table:
         """Whether no row has been loaded."""
         return not self._folders(LOADED)
 
+    @property
+    def batch_count(self) -> int:
+        """How many batches the table's folders belong to."""
+        return len({_part(name, "batch") for name in self.progress.folders})
+
     def read(self, after_batch: int = 0) -> DataFrame:
         """The current rows, or only those that batches after ``after_batch`` inserted or changed."""
         rows = self._scan(LOADED, self.spec.stored_columns, after_batch)
@@ -199,7 +215,7 @@ class Table:
             return
         if self.layer.progress.latest(self.spec.name).batch != self.progress.batch:
             raise RuntimeError(f"{self.spec.name} was changed by another writer during this load.")
-        progress = replace(progress, batch=batch)
+        progress = replace(progress, batch=batch, layout=self.spec.layout)
         self.layer.progress.save(self.spec.name, progress)
         self.progress = progress
         counts = ", ".join(f"{seen[outcome]} {outcome}" for outcome in (LOADED, REJECTED, PENDING))
