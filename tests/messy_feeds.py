@@ -31,12 +31,54 @@ MOMENTS = [
         "2024-03-10 02:15:00",
     )
 ]
-ODD_MOMENTS = [None, *map(at, ("1969-12-31 23:59:59.5", "2021-06-01", "2022-01-01", "2099-12-31", "2200-01-01", "2500-01-01"))]
-POLLS = [at(text) for text in ("2023-05-01", "2023-10-01", "2023-12-31 01:00", "2024-01-01", "2024-02-10 08:30", "2024-04-01")]
+ODD_MOMENTS = [
+    None,
+    *map(at, ("1969-12-31 23:59:59.5", "2021-06-01", "2022-01-01", "2099-12-31", "2200-01-01", "2500-01-01")),
+]
+POLLS = [
+    at(text)
+    for text in (
+        "2023-05-01",
+        "2023-10-01",
+        "2023-12-31 01:00",
+        "2024-01-01",
+        "2024-02-10 08:30",
+        "2024-04-01",
+    )
+]
 DELAYS = [timedelta(minutes=minutes) for minutes in (0, 20, 45, 60, 120, 121, 24 * 60, 24 * 60 + 1, -5)]
-ODD_NAMES = [None, "", " padded ", "O'Hara \"Jr\" \\", "Борщ (menu)", "x" * 256, "\U0001f35c" * 255, "two\nlines"]
-ODD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-01-05T10:00:00", "2024-01-05", "2024-01-05 24:00:00", "2024-01-05 10:00:00.1234567"]
-ODD_NUMBERS = [None, "", "n/a", "1,5", " 12.5 ", "-300", "1e3", "99999999.9999995", "99999999.994", "1.0049996", "٣"]
+ODD_NAMES = [
+    None,
+    "",
+    " padded ",
+    "O'Hara \"Jr\" \\",
+    "Борщ (menu)",
+    "x" * 256,
+    "\U0001f35c" * 255,
+    "two\nlines",
+]
+ODD_TIMES = [
+    None,
+    "",
+    "2024-02-30 10:00:00",
+    "2024-01-05T10:00:00",
+    "2024-01-05",
+    "2024-01-05 24:00:00",
+    "2024-01-05 10:00:00.1234567",
+]
+ODD_NUMBERS = [
+    None,
+    "",
+    "n/a",
+    "1,5",
+    " 12.5 ",
+    "-300",
+    "1e3",
+    "99999999.9999995",
+    "99999999.994",
+    "1.0049996",
+    "٣",
+]
 
 
 def write_messy_feeds(folder: Path, seed: int) -> str:
@@ -91,7 +133,12 @@ class _MessyRows(random.Random):
     def order(self) -> dict:
         def item() -> dict:
             price = self.mostly(Decimal("250.50"), [None, Decimal("-1.01"), Decimal("999999999999.99")])
-            return {"id": self.key("p", 5), "name": self.name(), "price": price, "quantity": self.mostly(2, [None, 0, -1])}
+            return {
+                "id": self.key("p", 5),
+                "name": self.name(),
+                "price": price,
+                "quantity": self.mostly(2, [None, 0, -1]),
+            }
 
         def status() -> dict:
             return {"status": self.choice(["OPEN", "COOKING", "CLOSED", None]), "ts": self.moment()}
@@ -104,15 +151,24 @@ class _MessyRows(random.Random):
             "order_items": self.some(item, 8),
             "bonus_payment": self.choice([None, Decimal(0), Decimal("10.10")]),
             "statuses": self.some(status, 4),
-            "final_status": self.mostly("CLOSED", [None, "CANCELLED", "CANCELLED", "CANCELLED", "OPEN", "closed"], 0.35),
+            "final_status": self.mostly(
+                "CLOSED", [None, "CANCELLED", "CANCELLED", "CANCELLED", "OPEN", "closed"], 0.35
+            ),
             "update_ts": self.moment(),
             "fetched_at": self.choice(POLLS),
         }
 
     def restaurant(self) -> dict:
         def item() -> dict:
-            odd = [None, *map(Decimal, ("-0.004", "-0.005", "999000000.994", "999000000.995", "99999999999999.99999"))]
-            return {"id": self.key("p", 20), "name": self.name(), "price": self.mostly(Decimal("100.005"), odd, 0.2)}
+            odd = [
+                None,
+                *map(Decimal, ("-0.004", "-0.005", "999000000.994", "999000000.995", "99999999999999.99999")),
+            ]
+            return {
+                "id": self.key("p", 20),
+                "name": self.name(),
+                "price": self.mostly(Decimal("100.005"), odd, 0.2),
+            }
 
         return {
             "object_id": self.known_key("r", 7),
@@ -144,8 +200,12 @@ class _MessyRows(random.Random):
             "delivery_id": self.key("trip", 4),
             "courier_id": self.key("c", 12),
             "address": self.name(),
-            "delivery_ts": self.time_text(self.mostly(ordered and ordered + self.choice(DELAYS), ODD_MOMENTS)),
-            "rate": self.mostly(self.choice("345"), [None, "4.5", "4.89", "4.9", " +4 ", "0", "-3", "2147483648"], 0.2),
+            "delivery_ts": self.time_text(
+                self.mostly(ordered and ordered + self.choice(DELAYS), ODD_MOMENTS)
+            ),
+            "rate": self.mostly(
+                self.choice("345"), [None, "4.5", "4.89", "4.9", " +4 ", "0", "-3", "2147483648"], 0.2
+            ),
             "order_sum": self.mostly(self.choice(["2000", "2187.50", "501", "3333.335"]), ODD_NUMBERS, 0.2),
             "tip_sum": self.mostly(self.choice(["0", "10.005", None]), ODD_NUMBERS, 0.1),
             "fetched_at": self.choice(POLLS),
@@ -157,7 +217,9 @@ class _MessyRows(random.Random):
                 {
                     "product_id": self.key("p", 20),
                     "product_name": self.name(),
-                    "price": self.mostly(self.choice([250.5, 100, 1.0049996]), [*ODD_NUMBERS, 10**12, True], 0.1),
+                    "price": self.mostly(
+                        self.choice([250.5, 100, 1.0049996]), [*ODD_NUMBERS, 10**12, True], 0.1
+                    ),
                     "quantity": self.mostly(self.choice([1, 2, "2"]), [None, 0, -1, 2.0, 1.5, 2**31]),
                     "product_cost": self.mostly(9, ODD_NUMBERS),
                     "bonus_payment": self.mostly(self.choice([0, 0, 20.5, 400]), ODD_NUMBERS, 0.03),
@@ -170,15 +232,24 @@ class _MessyRows(random.Random):
             "user_id": self.key("u", 30),
             "order_id": self.key("o", 260),
             "order_date": self.time_text(placed),
-            "product_payments": self.mostly(self.some(lambda: self.mostly(line(), [5, "text", [1]], 0.02), 4), [{}, "[]"]),
+            "product_payments": self.mostly(
+                self.some(lambda: self.mostly(line(), [5, "text", [1]], 0.02), 4), [{}, "[]"]
+            ),
         }
         published = self.mostly(placed and placed + self.choice(DELAYS), [None, *MOMENTS], 0.3)
         kind = self.mostly("bonus_transaction", [None, "BONUS_TRANSACTION", "card_linked"])
         return number, published, kind, self.mostly(self.json_text(body), [None], 0.02)
 
     def rank(self, number: int) -> tuple:
-        threshold = self.mostly(Decimal(self.choice(["0", "500", "500", "2000.5", "6000"])), [None, Decimal(-50)], 0.2)
-        return number, self.mostly(self.name(), ["x" * 2049]), self.mostly(Decimal(3), [None, Decimal(-1)], 0.2), threshold
+        threshold = self.mostly(
+            Decimal(self.choice(["0", "500", "500", "2000.5", "6000"])), [None, Decimal(-50)], 0.2
+        )
+        return (
+            number,
+            self.mostly(self.name(), ["x" * 2049]),
+            self.mostly(Decimal(3), [None, Decimal(-1)], 0.2),
+            threshold,
+        )
 
     def setting(self, number: int) -> tuple:
         job = self.choice([None, "delivery", "ordersystem_orders", "ordersystem_users", "dm_orders"])
@@ -189,4 +260,6 @@ class _MessyRows(random.Random):
 
     def json_text(self, fields: dict) -> str:
         text = json.dumps(self.with_gaps(fields), ensure_ascii=self.random() < 0.5)
-        return self.mostly(text, [text[:-1], f"{text} x", f"{text}]", f"{text},{text}", f"[{text}]", f" {text}\n", "", "{}"])
+        return self.mostly(
+            text, [text[:-1], f"{text} x", f"{text}]", f"{text},{text}", f"[{text}]", f" {text}\n", "", "{}"]
+        )

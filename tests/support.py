@@ -99,9 +99,17 @@ def order(key: str, placed: str = "2024-01-15 12:00:00", **changes) -> dict:
     } | changes
 
 
-def restaurant(key: str = "r1", updated: str = "2023-01-01", name: str | None = "Corner Pot", **prices: int) -> dict:
+def restaurant(
+    key: str = "r1", updated: str = "2023-01-01", name: str | None = "Corner Pot", **prices: int
+) -> dict:
     menu = [{"id": item, "name": f"Dish {item}", "price": Decimal(price)} for item, price in prices.items()]
-    return {"object_id": key, "restaurant_name": name, "menu": menu, "update_ts": at(updated), "fetched_at": at(updated)}
+    return {
+        "object_id": key,
+        "restaurant_name": name,
+        "menu": menu,
+        "update_ts": at(updated),
+        "fetched_at": at(updated),
+    }
 
 
 def user(key: str = "u1", login: str | None = "ann", updated: str = "2023-01-01", **fields) -> dict:
@@ -130,9 +138,17 @@ def delivery(key: str, delivered: str = "2024-01-15 12:40:00", **changes) -> dic
 
 
 def payment(product: str = "p1", **changes) -> dict:
-    return {"product_id": product, "price": 100, "quantity": 1, "bonus_payment": 0, "bonus_grant": 0} | changes
+    return {
+        "product_id": product,
+        "price": 100,
+        "quantity": 1,
+        "bonus_payment": 0,
+        "bonus_grant": 0,
+    } | changes
 
 
-def transaction(event_id: int, key: str, payments: Sequence[dict], placed: str = "2024-01-15 12:00:00") -> tuple:
+def transaction(
+    event_id: int, key: str, payments: Sequence[dict], placed: str = "2024-01-15 12:00:00"
+) -> tuple:
     body = {"user_id": "u1", "order_id": key, "order_date": placed, "product_payments": list(payments)}
     return event_id, at(placed), "bonus_transaction", json.dumps(body)

@@ -68,11 +68,16 @@ def check_not_null(
 
 
 def check_unique(
-    spark: SparkSession, source_dir: str, root: str | None = None, on_violation: OnViolation = OnViolation.REJECT
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    on_violation: OnViolation = OnViolation.REJECT,
 ) -> DataFrame:
     """List the keys that several rows hold. One variant means mere repeats, and more a real conflict."""
     views = open_views(spark, source_dir, root)
-    subjects = {f"{feed}.{key}": (views.feeds[feed].drop("fetched_at"), key) for feed, key in UNIQUE_COLUMNS.items()}
+    subjects = {
+        f"{feed}.{key}": (views.feeds[feed].drop("fetched_at"), key) for feed, key in UNIQUE_COLUMNS.items()
+    }
     subjects["stg_users.login"] = model.user_rows(views.staged(staging.USERS)), "user_login"
     report = stack(
         repeated_keys(rows, [key]).select(
@@ -85,24 +90,40 @@ def check_unique(
 
 
 def check_ranges(
-    spark: SparkSession, source_dir: str, root: str | None = None, on_violation: OnViolation = OnViolation.REJECT
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    on_violation: OnViolation = OnViolation.REJECT,
 ) -> DataFrame:
     """Count the percents, prices, years and sales amounts that are out of bounds. Nulls pass."""
     views = open_views(spark, source_dir, root)
     feeds = views.feeds
     subjects = {
         "rank_percent": (feeds["bonus_ranks"], "id", [tables.PERCENT_NOT_NEGATIVE]),
-        "product_price": (model.menu_items(feeds["restaurant_docs"]), "restaurant_key", [tables.PRICE_IN_RANGE]),
+        "product_price": (
+            model.menu_items(feeds["restaurant_docs"]),
+            "restaurant_key",
+            [tables.PRICE_IN_RANGE],
+        ),
         "order_year": (feeds["order_docs"], "object_id", [tables.year_in_calendar("order_date")]),
         "delivery_year": (typed_deliveries(feeds["delivery_feed"]), "order_id", tables.DELIVERIES.rules),
-        "sale_amount": (model.sale_rows(views.payment_lines()), "event_id", not_negative(*tables.SALE_MEASURES)),
+        "sale_amount": (
+            model.sale_rows(views.payment_lines()),
+            "event_id",
+            not_negative(*tables.SALE_MEASURES),
+        ),
     }
-    screened = stack(_keyed(screen(rows, rules), key, rule_name=name) for name, (rows, key, rules) in subjects.items())
+    screened = stack(
+        _keyed(screen(rows, rules), key, rule_name=name) for name, (rows, key, rules) in subjects.items()
+    )
     return _count(rejected(enforce(screened, on_violation, "ranges")), ["rule_name", "row_key"], "violations")
 
 
 def check_foreign_keys(
-    spark: SparkSession, source_dir: str, root: str | None = None, on_violation: OnViolation = OnViolation.REJECT
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    on_violation: OnViolation = OnViolation.REJECT,
 ) -> DataFrame:
     """List the parents that staged rows refer to but the warehouse lacks, for all seven references."""
     views = open_views(spark, source_dir, root)
@@ -115,7 +136,9 @@ def check_foreign_keys(
     ]
     order_seconds = orders.select(F.col("order_ts").alias("ts")).where(all_hold(tables.CALENDAR.rules))
     parents = [
-        _references(views.restaurants(), order_restaurant="restaurant_id", product_restaurant="restaurant_id"),
+        _references(
+            views.restaurants(), order_restaurant="restaurant_id", product_restaurant="restaurant_id"
+        ),
         _references(views.users(), order_user="user_id"),
         _references(order_seconds, order_time="ts"),
         _references(views.orders(), sale_order="order_key"),
@@ -132,7 +155,9 @@ def conform_columns(
     spark: SparkSession, source_dir: str, on_violation: OnViolation = OnViolation.REJECT
 ) -> DataFrame:
     """Fit all menu items to a price list by position, naming in ``misfits`` the values that do not fit."""
-    items = Feeds(spark, source_dir)["restaurant_docs"].select("restaurant_name", F.explode("menu").alias("item"))
+    items = Feeds(spark, source_dir)["restaurant_docs"].select(
+        "restaurant_name", F.explode("menu").alias("item")
+    )
     fitted = conform(items.select("restaurant_name", "item.id", "item.price"), PRICE_LIST)
     enforce(screen(fitted, [Rule("misfit", "misfits = ''")]), on_violation, "price list")
     return fitted
@@ -156,7 +181,9 @@ def check_mart_rows(
         ),
     }
     screened = stack(
-        rows.select(F.lit(kind).alias("payee_type"), F.col(f"{kind}_key").alias("payee_key"), "orders_count", "reason")
+        rows.select(
+            F.lit(kind).alias("payee_type"), F.col(f"{kind}_key").alias("payee_key"), "orders_count", "reason"
+        )
         for kind, rows in payouts.items()
     )
     faults = violations(enforce(screened, on_violation, "payouts"))

@@ -63,7 +63,11 @@ def heavy_hitters(occurrences: DataFrame) -> DataFrame:
     It takes one pass, and only a sketch of fixed size per kind and partition is shuffled.
     """
     most_frequent = F.expr(f"approx_top_k(key_value, {int(2 / _HEAVY_SHARE)}, {_COUNTERS})")
-    sketched = occurrences.dropna().groupBy("kind").agg(most_frequent.alias("top"), F.count("*").alias("total_count"))
+    sketched = (
+        occurrences.dropna()
+        .groupBy("kind")
+        .agg(most_frequent.alias("top"), F.count("*").alias("total_count"))
+    )
     return (
         sketched.select("kind", F.inline("top").alias("key_value", "estimated_count"), "total_count")
         .where(F.col("estimated_count") >= F.col("total_count") * _HEAVY_SHARE)
@@ -87,7 +91,9 @@ def cursor_loss_audit(
     }
     records = cursors_met(
         stack(
-            feeds[name].select(F.lit(name).alias("feed"), F.col(key).alias("key"), ts.alias("ts"), "fetched_at")
+            feeds[name].select(
+                F.lit(name).alias("feed"), F.col(key).alias("key"), ts.alias("ts"), "fetched_at"
+            )
             for name, (key, ts) in watched.items()
         )
     )
@@ -115,4 +121,6 @@ def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
         "product": orders.select(F.explode("order_items.id")),
         "courier": feeds["delivery_feed"].select("courier_id"),
     }
-    return heavy_hitters(stack(rows.toDF("key_value").withColumn("kind", F.lit(kind)) for kind, rows in keys.items()))
+    return heavy_hitters(
+        stack(rows.toDF("key_value").withColumn("kind", F.lit(kind)) for kind, rows in keys.items())
+    )

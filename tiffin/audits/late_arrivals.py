@@ -41,7 +41,9 @@ def restate_settlements(closed_sales: DataFrame, table: Table) -> DataFrame:
     table.upsert(periods.where("late_lines > 0"))
 
     key = list(table.spec.key)
-    changes = table.read(after_batch=first_batch).join(settled.select(*key, F.col("reward").alias("paid")), key, "left")
+    changes = table.read(after_batch=first_batch).join(
+        settled.select(*key, F.col("reward").alias("paid")), key, "left"
+    )
     paid = F.coalesce("paid", F.lit(0))
     return changes.select(
         *key,
@@ -52,14 +54,22 @@ def restate_settlements(closed_sales: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def unpaid_deliveries(deliveries: DataFrame, couriers: DataFrame, tariff: Tariff = COURIER_TARIFF) -> DataFrame:
+def unpaid_deliveries(
+    deliveries: DataFrame, couriers: DataFrame, tariff: Tariff = COURIER_TARIFF
+) -> DataFrame:
     """What each courier is owed, by month, for deliveries that could not be loaded before payday.
 
     A delivery can be loaded once both its record and its courier's listing have been fetched.
     """
-    listings = couriers.select(F.col("courier_id").alias("courier_key"), F.col("fetched_at").alias("listed_at"))
-    rows = lookup(deliveries, listings, ["courier_key"]).withColumn("month_start", month_start(F.col("delivery_ts")))
-    late = rows.where(F.greatest("fetched_at", "listed_at") > settlement_moment(F.add_months("month_start", 1)))
+    listings = couriers.select(
+        F.col("courier_id").alias("courier_key"), F.col("fetched_at").alias("listed_at")
+    )
+    rows = lookup(deliveries, listings, ["courier_key"]).withColumn(
+        "month_start", month_start(F.col("delivery_ts"))
+    )
+    late = rows.where(
+        F.greatest("fetched_at", "listed_at") > settlement_moment(F.add_months("month_start", 1))
+    )
     earnings, tips = F.sum(reward(F.col("rate"), F.col("order_sum"), tariff)), total("tip_sum")
     return late.groupBy("courier_key", "month_start").agg(
         F.count("*").alias("late_deliveries"),

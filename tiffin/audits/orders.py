@@ -24,7 +24,8 @@ def lost_orders(views: Views) -> DataFrame:
             items_total(F.col("order_items")).alias("items_total"),
         ),
         views.staged(staging.ORDERS).select(
-            F.col("object_id").alias("order_key"), F.col("final_status").eqNullSafe(CLOSED).alias("staged_closed")
+            F.col("object_id").alias("order_key"),
+            F.col("final_status").eqNullSafe(CLOSED).alias("staged_closed"),
         ),
         views.orders().selectExpr("order_key", "true AS loaded"),
         views.payment_lines().selectExpr("order_id AS order_key", "true AS paid"),
@@ -67,7 +68,11 @@ def repeated_transactions(lines: DataFrame) -> DataFrame:
     events = materialize(
         lines.where("order_id IS NOT NULL")
         .groupBy("event_id", "order_id")
-        .agg(F.count("*").alias("line_count"), cents(total("total_sum")).alias("total_sum"), digest.alias("digest"))
+        .agg(
+            F.count("*").alias("line_count"),
+            cents(total("total_sum")).alias("total_sum"),
+            digest.alias("digest"),
+        )
     )
     firsts = events.groupBy("order_id").agg(
         F.min("event_id").alias("first_event_id"),
@@ -100,7 +105,9 @@ def reconcile_amounts(latest_orders: DataFrame, lines: DataFrame, deliveries: Da
         stack(claims)
         .where("order_id IS NOT NULL")
         .groupBy(F.col("order_id").alias("order_key"))
-        .agg(F.max("final_status").alias("final_status"), *[cents(F.sum(name)).alias(name) for name in amounts])
+        .agg(
+            F.max("final_status").alias("final_status"), *[cents(F.sum(name)).alias(name) for name in amounts]
+        )
         .withColumn("verdict", verdict)
     )
 

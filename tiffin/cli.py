@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tiffin.catalog import JOBS
 from tiffin.operators.constraints import OnViolation
@@ -36,11 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--sources", required=True, help="the folder that holds the feeds")
     run.add_argument("--root", help="the folder that holds the warehouse")
-    run.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
+    run.add_argument(
+        "--output", help="a new folder to write the result to, instead of showing its first rows"
+    )
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the run time of a settlement")
     run.add_argument("--follow", choices=list(Follow), help="what staging cursors follow")
     run.add_argument("--lookback", type=_days, metavar="DAYS", help="how far behind a cursor to read again")
-    run.add_argument("--on-conflict", choices=list(OnConflict), help="what a later version of a document does")
+    run.add_argument(
+        "--on-conflict", choices=list(OnConflict), help="what a later version of a document does"
+    )
     run.add_argument("--on-violation", choices=list(OnViolation), help="what a row that breaks a rule does")
 
     for name, command, purpose in (

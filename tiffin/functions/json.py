@@ -91,20 +91,25 @@ def _variant_sql(column: str) -> str:
 
 
 def _strict_sql(column: str, data_type: str, in_doubt: str) -> str:
-    text = f"""concat('{{"items":[', {column}, '],"mark":"{_END_MARK}"}}')"""
-    framed = f"from_json({text}, 'items array<{data_type}>, mark string, error string', {_STRICT_OPTIONS})"
-    whole = f"frame.error IS NULL AND frame.mark = '{_END_MARK}' AND size(frame.items) = 1"
-    trusted = f"get(filter(frame.items, parsed -> ({in_doubt}) IS NOT TRUE), 0)"
+    text = f"""concat('{{"entries":{{"text":', {column}, ',"{_END_MARK}":null}}}}')"""
+    framed = f"from_json({text}, 'entries map<string, {data_type}>, error string', {_STRICT_OPTIONS})"
+    whole = f"frame.error IS NULL AND map_keys(frame.entries) = array('text', '{_END_MARK}')"
+    trusted = f"get(filter(map_values(frame.entries), parsed -> ({in_doubt}) IS NOT TRUE), 0)"
     return _let("frame", framed, f"if({whole}, {trusted}, NULL)")
 
 
 def _texts_sql(variant: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
-        return f"transform(try_cast({variant} AS array<variant>), v -> {_texts_sql('v', data_type.elementType)})"
+        return (
+            f"transform(try_cast({variant} AS array<variant>), v -> {_texts_sql('v', data_type.elementType)})"
+        )
     if isinstance(data_type, StructType):
         parts = {field.name: f"try_variant_get({variant}, '$.{field.name}')" for field in data_type}
-        fields = ", ".join(f"'{name}', {_texts_sql(part, data_type[name].dataType)}" for name, part in parts.items())
+        fields = ", ".join(
+            f"'{name}', {_texts_sql(part, data_type[name].dataType)}" for name, part in parts.items()
+        )
         return f"if(try_cast({variant} AS map<string, variant>) IS NULL, NULL, named_struct({fields}))"
     # A variant prints 2.0 as 2, which would then pass for an integer.
     text = f"try_cast({variant} AS string)"
-    return f"if(schema_of_variant({variant}) LIKE 'DECIMAL%', regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0'), {text})"
+    with_fraction = f"regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0')"
+    return f"if(schema_of_variant({variant}) LIKE 'DECIMAL%', {with_fraction}, {text})"

@@ -35,7 +35,11 @@ def courier_months(deliveries: DataFrame) -> DataFrame:
         F.lit("courier").alias("payee_type"),
         F.count("*").alias("orders_count"),
         cents(courier_payout(earnings, total("tip_sum"))).alias("payout"),
-        _signals(mean_order=F.asinh(F.avg("order_sum")), tip_share=_share("tip_sum", "order_sum"), mean_rating=F.avg("rate")),
+        _signals(
+            mean_order=F.asinh(F.avg("order_sum")),
+            tip_share=_share("tip_sum", "order_sum"),
+            mean_rating=F.avg("rate"),
+        ),
     )
 
 
@@ -71,18 +75,22 @@ def score_months(months: DataFrame) -> DataFrame:
     norms = readings.groupBy(*peers).agg(deciles[1].alias("median"), spread.alias("spread"))
 
     deviation = F.coalesce((F.col("value") - F.col("median")) / F.col("spread"), F.lit(0.0))
-    furthest = F.max(F.struct(F.abs(deviation), F.col("signal").alias("main_signal"), deviation.alias("deviation")))
+    furthest = F.max(
+        F.struct(F.abs(deviation), F.col("signal").alias("main_signal"), deviation.alias("deviation"))
+    )
     scored = (
         lookup(readings, norms, peers)
         .groupBy(*month)
         .agg(F.sqrt(F.sum(deviation * deviation)).alias("score"), furthest.alias("furthest"))
         .select(*month, "score", "furthest.main_signal", "furthest.deviation")
     )
-    return running_sum(scored, ["payee_type", "month_start"], [F.desc("score"), "payee_key"], F.lit(1), "review_rank")
+    return running_sum(
+        scored, ["payee_type", "month_start"], [F.desc("score"), "payee_key"], F.lit(1), "review_rank"
+    )
 
 
 def payout_anomaly_scores(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rank couriers and restaurants, month by month, by how unusual their sums, tips, ratings or points are."""
+    """Rank each month's couriers and restaurants by how odd their sums, tips, ratings or points are."""
     views = open_views(spark, source_dir, root)
     return score_months(stack([courier_months(views.deliveries()), restaurant_months(views.closed_sales())]))
 

@@ -28,7 +28,9 @@ _STEEPEST_GROWTH = 1.1
 
 def market_forecast(orders_by_day: Mapping[int, int]) -> list[float]:
     """The market's orders on the days from 0, given those of the `MARKET_WEEKS` weeks before day 0."""
-    weeks = np.array([orders_by_day.get(day, 0) for day in range(-7 * MARKET_WEEKS, 0)], dtype=float).reshape(-1, 7)
+    weeks = np.array(
+        [orders_by_day.get(day, 0) for day in range(-7 * MARKET_WEEKS, 0)], dtype=float
+    ).reshape(-1, 7)
     weekday_shares = (weeks.sum(axis=0) + 1) / (weeks.sum() + 7)
 
     totals = np.trim_zeros(weeks.sum(axis=1), "f")
@@ -42,7 +44,10 @@ def market_forecast(orders_by_day: Mapping[int, int]) -> list[float]:
 def forecast_orders(orders: DataFrame, first_day: date) -> DataFrame:
     """Forecast four weeks from ``first_day`` for the restaurants with an order in the four weeks before."""
     day = F.col("day")
-    placed = orders.select(F.col("restaurant.id").alias("restaurant_key"), F.datediff("order_date", F.lit(first_day)).alias("day"))
+    placed = orders.select(
+        F.col("restaurant.id").alias("restaurant_key"),
+        F.datediff("order_date", F.lit(first_day)).alias("day"),
+    )
     daily = materialize(placed.dropna().groupBy("restaurant_key", "day").agg(F.count("*").alias("orders")))
     history = daily.where(day < 0)
     weight = F.sum(F.col("orders") * F.pow(2.0, day / SHARE_HALF_LIFE_DAYS)).alias("weight")
@@ -53,7 +58,11 @@ def forecast_orders(orders: DataFrame, first_day: date) -> DataFrame:
     expected = market_forecast({row.day: row.orders for row in market})
     share = F.try_divide("weight", F.lit(sum(row.weight for row in market)))
 
-    active = history.groupBy("restaurant_key").agg(weight, F.max(day).alias("last_day")).where(F.col("last_day") >= -ACTIVE_DAYS)
+    active = (
+        history.groupBy("restaurant_key")
+        .agg(weight, F.max(day).alias("last_day"))
+        .where(F.col("last_day") >= -ACTIVE_DAYS)
+    )
     days = active.select("*", F.posexplode(F.lit(expected)).alias("day", "market_orders"))
     return days.join(daily.where(day >= 0), ["restaurant_key", "day"], "left").select(
         "restaurant_key",
@@ -63,6 +72,8 @@ def forecast_orders(orders: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def forecast_restaurant_orders(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_restaurant_orders(
+    spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each active restaurant's daily orders, beside what actually came."""
     return forecast_orders(open_views(spark, source_dir).latest_orders(), cutoff.date())

@@ -31,10 +31,14 @@ def with_track_records(rows: DataFrame, factors: Sequence[str], mean: float, pri
     about 0. A training row is left out of its own record, or the regression would trust records too much.
     """
     own = F.when(F.col("training"), F.col("label") - mean)
-    others = (F.col("_sum") - F.coalesce(own, F.lit(0))) / (F.col("_count") - F.col("training").cast("int") + prior)
+    others = (F.col("_sum") - F.coalesce(own, F.lit(0))) / (
+        F.col("_count") - F.col("training").cast("int") + prior
+    )
     described = rows
     for factor in factors:
-        records = rows.where("training").groupBy(factor).agg(F.sum(own).alias("_sum"), F.count("*").alias("_count"))
+        records = rows.where("training").groupBy(factor).agg(
+            F.sum(own).alias("_sum"), F.count("*").alias("_count")
+        )
         described = lookup(described, records, [factor], "left")
         described = described.withColumn(factor, F.coalesce(others, F.lit(0.0))).drop("_sum", "_count")
     return described
@@ -55,13 +59,17 @@ def fit_and_predict(
 
     described = materialize(with_track_records(rows, factors, mean, prior))
     features = [*factors, *numbers]
-    training = described.where("training").select("label", array_to_vector(F.array(*features)).alias("features"))
+    training = described.where("training").select(
+        "label", array_to_vector(F.array(*features)).alias("features")
+    )
     estimator = LogisticRegression(tol=1e-4) if binary else LinearRegression(solver="normal")
     model = estimator.setRegParam(_RIDGE).fit(training)
 
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray())]
     score = sum(terms, F.lit(model.intercept))
-    return described.where("NOT training").withColumn("prediction", 1 / (1 + F.exp(-score)) if binary else score)
+    return described.where("NOT training").withColumn(
+        "prediction", 1 / (1 + F.exp(-score)) if binary else score
+    )
 
 
 def estimate_minutes(timed_deliveries: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -70,7 +78,10 @@ def estimate_minutes(timed_deliveries: DataFrame, orders: DataFrame, cutoff: dat
     The model works on logarithms, so a few very late deliveries do not drag all estimates up.
     """
     known = orders.selectExpr(
-        "object_id AS order_id", "restaurant.id AS restaurant", "order_user.id AS user", "array_size(order_items) AS items"
+        "object_id AS order_id",
+        "restaurant.id AS restaurant",
+        "order_user.id AS user",
+        "array_size(order_items) AS items",
     )
     rows = timed_deliveries.join(known, "order_id", "left").select(
         "order_id",
@@ -86,10 +97,17 @@ def estimate_minutes(timed_deliveries: DataFrame, orders: DataFrame, cutoff: dat
         F.col("items").isNull().cast("double").alias("no_items"),
         F.col("order_sum").isNull().cast("double").alias("no_sum"),
     )
-    factors, numbers = ["restaurant", "user", "courier_id", "hour"], ["items", "order_sum", "no_items", "no_sum"]
+    factors, numbers = (
+        ["restaurant", "user", "courier_id", "hour"],
+        ["items", "order_sum", "no_items", "no_sum"],
+    )
     estimates = fit_and_predict(rows, factors, numbers, prior=5, binary=False)
-    believable = F.greatest(F.least(F.exp("prediction"), F.lit(LONGEST_DELIVERY.total_seconds() / 60)), F.lit(1 / 60))
-    return estimates.select("order_id", F.col("minutes").alias("actual_minutes"), believable.alias("predicted_minutes"))
+    believable = F.greatest(
+        F.least(F.exp("prediction"), F.lit(LONGEST_DELIVERY.total_seconds() / 60)), F.lit(1 / 60)
+    )
+    return estimates.select(
+        "order_id", F.col("minutes").alias("actual_minutes"), believable.alias("predicted_minutes")
+    )
 
 
 def cancellation_risk(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -117,7 +135,9 @@ def predict_delivery_minutes(
     return estimate_minutes(views.timed_deliveries(), views.latest_orders(), cutoff)
 
 
-def predict_order_cancellation(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def predict_order_cancellation(
+    spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn which orders get cancelled, and score later orders."""
     return cancellation_risk(open_views(spark, source_dir).latest_orders(), cutoff)
 

@@ -19,7 +19,9 @@ def adjust_ratings(rated: DataFrame, sweeps: int = 10) -> DataFrame:
     per courier and restaurant, not on deliveries.
     """
     pairs = materialize(
-        rated.groupBy("courier_id", "restaurant_key").agg(F.count("*").alias("deliveries"), F.sum("rate").alias("points"))
+        rated.groupBy("courier_id", "restaurant_key").agg(
+            F.count("*").alias("deliveries"), F.sum("rate").alias("points")
+        )
     )
     mean = pairs.agg(F.try_divide(F.sum("points"), F.sum("deliveries"))).first()[0] or 0.0
     unexplained = F.col("points") - F.col("deliveries") * (mean + F.col("effect"))
@@ -28,7 +30,9 @@ def adjust_ratings(rated: DataFrame, sweeps: int = 10) -> DataFrame:
     with_courier_effects = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
         restaurants = with_courier_effects.groupBy("restaurant_key").agg(effect)
-        couriers = materialize(lookup(pairs, restaurants, ["restaurant_key"]).groupBy("courier_id").agg(effect))
+        couriers = materialize(
+            lookup(pairs, restaurants, ["restaurant_key"]).groupBy("courier_id").agg(effect)
+        )
         with_courier_effects = lookup(pairs, couriers, ["courier_id"])
 
     return with_courier_effects.groupBy("courier_id").agg(
@@ -42,4 +46,6 @@ def courier_adjusted_rating(spark: SparkSession, source_dir: str, root: str | No
     """Rate couriers fairly, from the deliveries with a rating of 1 to 5 and a known restaurant."""
     views = open_views(spark, source_dir, root)
     restaurants = views.latest_orders().selectExpr("object_id AS order_id", "restaurant.id AS restaurant_key")
-    return adjust_ratings(views.staged_deliveries().where("rate BETWEEN 1 AND 5").join(restaurants.dropna(), "order_id"))
+    return adjust_ratings(
+        views.staged_deliveries().where("rate BETWEEN 1 AND 5").join(restaurants.dropna(), "order_id")
+    )

@@ -33,25 +33,31 @@ def likely_moves(orders: DataFrame, users: DataFrame) -> DataFrame:
     """
     visit = ("order_date", "object_id")
     ordered = earlier_max(orders, ["user_key"], visit, F.struct(*visit, "restaurant_key"), "before")
-    moves = lookup(ordered.where("before.restaurant_key <> restaurant_key"), users, ["user_key"]).selectExpr(
-        "stack(2, before.restaurant_key, restaurant_key, restaurant_key, before.restaurant_key) AS (restaurant_key, suggestion)",
-        "1 / tried AS weight",
+    changes = ordered.selectExpr("user_key", "before.restaurant_key AS old", "restaurant_key AS new")
+    moves = lookup(changes.where("old <> new"), users, ["user_key"]).selectExpr(
+        "stack(2, old, new, new, old) AS (restaurant_key, suggestion)", "1 / tried AS weight"
     )
     links = materialize(moves.groupBy("restaurant_key", "suggestion").agg(F.sum("weight").alias("weight")))
     outflows = links.groupBy("restaurant_key").agg((F.sum("weight") + 1).alias("outflow"))
-    chances = lookup(links, outflows, ["restaurant_key"]).selectExpr("restaurant_key", "suggestion", "weight / outflow AS chance")
+    chances = lookup(links, outflows, ["restaurant_key"]).selectExpr(
+        "restaurant_key", "suggestion", "weight / outflow AS chance"
+    )
     return chances.where(F.col("chance") >= NOISE_FLOOR)
 
 
 def suggest_restaurants(orders: DataFrame, count: int) -> DataFrame:
     """For every user of ``orders``, the ``count`` untried restaurants with the highest scores."""
-    orders = materialize(orders.select("user_key", F.col("restaurant.id").alias("restaurant_key"), "order_date", "object_id"))
+    orders = materialize(
+        orders.select("user_key", F.col("restaurant.id").alias("restaurant_key"), "order_date", "object_id")
+    )
     visits = materialize(orders.groupBy("user_key", "restaurant_key").agg(F.count("*").alias("visits")))
     users = visits.groupBy("user_key").agg(F.count("*").alias("tried"), F.sum("visits").alias("all_visits"))
     by_popularity = visits.groupBy("restaurant_key").count().orderBy(F.desc("count"), "restaurant_key")
     chart = consecutive_ids(by_popularity, after=0).select("restaurant_key", F.col("id").alias("rank"))
 
-    moves = lookup(likely_moves(orders, users), chart.withColumnRenamed("restaurant_key", "suggestion"), ["suggestion"])
+    moves = lookup(
+        likely_moves(orders, users), chart.withColumnRenamed("restaurant_key", "suggestion"), ["suggestion"]
+    )
     by_taste = lookup(lookup(visits, users, ["user_key"]), moves, ["restaurant_key"]).selectExpr(
         "user_key", "rank", "chance * visits / all_visits AS taste"
     )
@@ -61,7 +67,9 @@ def suggest_restaurants(orders: DataFrame, count: int) -> DataFrame:
     tried = lookup(visits, chart, ["restaurant_key"]).select("user_key", "rank")
     anchors = stack([tried, users.select("user_key", F.lit(0).alias("rank"))])
     behind = F.explode(F.sequence(F.lit(0), F.lit(count))).alias("behind")
-    by_chart = anchors.select("*", behind).selectExpr("user_key", "rank + behind AS rank", "behind = 0 AS is_tried")
+    by_chart = anchors.select("*", behind).selectExpr(
+        "user_key", "rank + behind AS rank", "behind = 0 AS is_tried"
+    )
 
     untried = (
         stack([by_taste, by_chart])

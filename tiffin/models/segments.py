@@ -29,10 +29,12 @@ def segment_customers(customer_orders: DataFrame, segments: int, seed: int = 1)
 
     logs = [F.log1p(name) for name in _MEASURES]
     moments = profiles.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    standardised = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    standardised = [
+        (value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row").fit(points)
     spends = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

@@ -10,7 +10,9 @@ from tiffin.operators.running import earlier_max, later_min
 SHORT_LADDER = 256
 
 
-def with_bracket(rows: DataFrame, value: str, thresholds: DataFrame, short_ladder: int = SHORT_LADDER) -> DataFrame:
+def with_bracket(
+    rows: DataFrame, value: str, thresholds: DataFrame, short_ladder: int = SHORT_LADDER
+) -> DataFrame:
     """Add the greatest threshold not above ``value`` and the least one above it, null where there is none.
 
     ``thresholds`` has a single column of the value's type, and values must not be null. The new columns

@@ -36,11 +36,17 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the smallest of those neighbours."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    relinked = lookup(links, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    relinked = lookup(links, lowest, ["node"]).selectExpr(
+        "if(root = lowest, node, root) AS node", "lowest AS root"
+    )
     return relinked.distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    degrees = (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    )
     return degrees.where("lowest < node AND degree > 1").isEmpty()

@@ -15,7 +15,9 @@ from tiffin.operators.merge import stack
 from tiffin.session import materialize
 
 
-def frequent_sets(baskets: DataFrame, group: str, min_count: int, min_share: Decimal, max_size: int) -> DataFrame:
+def frequent_sets(
+    baskets: DataFrame, group: str, min_count: int, min_share: Decimal, max_size: int
+) -> DataFrame:
     """The sets of 2 to ``max_size`` items that lie in enough of a group's baskets.
 
     ``baskets`` has ``group`` and ``items``, a list in which nulls and repeats are ignored. The result has
@@ -33,7 +35,9 @@ def frequent_sets(baskets: DataFrame, group: str, min_count: int, min_share: Dec
 
     found = []
     for size in range(1, max_size + 1):
-        frequent = occurrences.groupBy(group, "items", "baskets").agg(F.sum("weight").alias("support")).where(enough)
+        frequent = occurrences.groupBy(group, "items", "baskets").agg(
+            F.sum("weight").alias("support")
+        ).where(enough)
         if size < max_size:
             frequent = materialize(frequent)
             occurrences = _grow(lookup(occurrences, frequent, [group, "items"], "left_semi"), basket, size)
@@ -44,7 +48,9 @@ def frequent_sets(baskets: DataFrame, group: str, min_count: int, min_share: Dec
 def _grow(occurrences: DataFrame, basket: tuple[str, ...], size: int) -> DataFrame:
     """Unite the frequent sets of a basket that differ only in their last item."""
     stem, last = F.slice("items", 1, size - 1), F.element_at("items", size)
-    stems = occurrences.groupBy(*basket, stem.alias("stem")).agg(F.sort_array(F.collect_list(last)).alias("ends"))
+    stems = occurrences.groupBy(*basket, stem.alias("stem")).agg(
+        F.sort_array(F.collect_list(last)).alias("ends")
+    )
     stems = materialize(stems.where(F.size("ends") > 1))
     return (
         stems.select("*", F.posexplode("ends").alias("index", "first"))

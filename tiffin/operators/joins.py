@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys are broadcast, as hashes of 8 bytes each.
+SMALL_BATCH = 2_000_000
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
@@ -34,3 +37,13 @@ def with_parent_id(rows: DataFrame, key: str, parents: DataFrame, parent_key: st
     """Add the surrogate ``id`` of each row's parent as ``name``, null where the parent is missing."""
     ids = parents.select(F.col(parent_key).alias(key), F.col("id").alias(name))
     return lookup(rows, ids, [key], "left")
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, small_batch: int = SMALL_BATCH) -> DataFrame:
+    """If there are few ``keys``, drop the rows that cannot match one, without a shuffle. Else keep all."""
+    if keys.count() > small_batch:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(
+        F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi"
+    )

@@ -10,15 +10,20 @@ from tiffin.operators.running import running_sum
 
 
 def exact_percentiles(
-    rows: DataFrame, key: Sequence[str], value: str, percentiles: Mapping[str, int], *measures: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    row_id: str,
+    percentiles: Mapping[str, int],
+    *measures: Column,
 ) -> DataFrame:
     """Aggregate ``rows`` by ``key`` into the named percentiles of ``value``, and any further ``measures``.
 
     Percentile p of n values is the one at ascending position n * p / 100, rounded up. Values must not be
     null. Spark's own exact percentile holds a whole group in one task's memory, whereas this ranks the
-    values by a distributed sort. Equal values may swap ranks, which changes no percentile.
+    values by a distributed sort, in which the unique ``row_id`` spreads even equal values.
     """
-    ranked = running_sum(rows, key, [value], F.lit(1), "_rank").withColumn("_group", F.struct(*key))
+    ranked = running_sum(rows, key, [value, row_id], F.lit(1), "_rank").withColumn("_group", F.struct(*key))
     sizes = ranked.groupBy("_group").agg(F.count("*").alias("_size"))
     picks = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)

@@ -29,7 +29,9 @@ def earlier_max(
     return _running(rows, key, order, name, value, F.max, F.greatest, -1)
 
 
-def later_min(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def later_min(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
     """Add the least ``value`` among the rows after each row, null for the last."""
     return _running(rows, key, [F.desc(column) for column in order], name, value, F.min, F.least, -1)
 

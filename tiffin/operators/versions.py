@@ -19,7 +19,9 @@ SHORT_HISTORY = 64
 
 def close_versions(versions: DataFrame, key: str) -> DataFrame:
     """Set ``active_to`` to the key's next ``active_from``, or to the open end for the last version."""
-    followed = later_min(versions.drop("active_to"), [key], ["active_from"], F.col("active_from"), "active_to")
+    followed = later_min(
+        versions.drop("active_to"), [key], ["active_from"], F.col("active_from"), "active_to"
+    )
     return followed.withColumn("active_to", F.coalesce("active_to", timestamp(OPEN_END)))
 
 
@@ -89,4 +91,6 @@ def _timeline_join(rows: DataFrame, versions: DataFrame, key: str, ts: str) -> D
     covered = moment < F.greatest("_last", timestamp(OPEN_END))
     matched = lookup(probes, answers, [key, "_moment"], "left")
     matched = matched.withColumn("active_from", F.when(covered, F.col("active_from")))
-    return lookup(matched, versions, [key, "active_from"], "left").drop("_first", "_last", "_moment", "_asked")
+    return lookup(matched, versions, [key, "active_from"], "left").drop(
+        "_first", "_last", "_moment", "_asked"
+    )

@@ -39,7 +39,9 @@ def order_items(orders: DataFrame) -> DataFrame:
 def order_payments(orders: DataFrame) -> DataFrame:
     """What each order's items come to, what was paid in points, and what is left to pay in money."""
     totals = orders.select(
-        F.col("object_id").alias("order_key"), items_total(F.col("order_items")).alias("items_total"), "bonus_payment"
+        F.col("object_id").alias("order_key"),
+        items_total(F.col("order_items")).alias("items_total"),
+        "bonus_payment",
     )
     return totals.withColumn("cash_due", cents(F.col("items_total") - F.coalesce("bonus_payment", F.lit(0))))
 

@@ -66,7 +66,9 @@ def order_summaries(documents: DataFrame) -> DataFrame:
 
 def newest_documents(documents: DataFrame, count: int, cursor: datetime = FIRST_CURSOR) -> DataFrame:
     """The latest version of the ``count`` documents updated most recently, numbered in ``place``."""
-    latest = last_per_key(documents.where(after("update_ts", cursor)), ["object_id"], ["update_ts", "fetched_at"])
+    latest = last_per_key(
+        documents.where(after("update_ts", cursor)), ["object_id"], ["update_ts", "fetched_at"]
+    )
     newest_first = F.desc("update_ts"), F.asc("object_id")
     # Each partition keeps its own newest rows, so only the result itself is numbered in one task.
     newest = latest.orderBy(*newest_first).limit(count)
@@ -88,10 +90,14 @@ def inherit_cursors(feeds: Mapping[str, DataFrame], layer: Layer) -> Table:
     heirs = {load.inherits: load for load in staging.LOADS if load.inherits}
     has_heir = F.col("job").isin(*heirs)
     cursors = dict(saved.where(has_heir).collect())
-    backlogs = [_backlog(load, feeds[load.feed], cursors.get(job, FIRST_CURSOR)) for job, load in heirs.items()]
+    backlogs = [
+        _backlog(load, feeds[load.feed], cursors.get(job, FIRST_CURSOR)) for job, load in heirs.items()
+    ]
 
     table = layer.table(tables.INHERITED_CURSORS)
-    table.upsert(stack([*backlogs, saved.where(~has_heir).withColumn("cursor_after", F.col("cursor_before"))]))
+    table.upsert(
+        stack([*backlogs, saved.where(~has_heir).withColumn("cursor_after", F.col("cursor_before"))])
+    )
     return table
 
 

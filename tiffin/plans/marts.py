@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.calendar import FIRST_CURSOR, next_settlement, previous_month, timestamp, within
+from tiffin.functions.calendar import FIRST_CURSOR, next_settlement, previous_month, within
 from tiffin.functions.money import cents, courier_payout, exact_mean, processing_fee, restaurant_reward
 from tiffin.functions.tariff import COURIER_TARIFF, Tariff, reward
 from tiffin.operators.constraints import OnViolation, enforce, screen
@@ -65,7 +65,9 @@ def restaurant_settlement(
     lines: DataFrame, restaurants: DataFrame, as_of: datetime, order: str = "order_key"
 ) -> DataFrame:
     """One row per restaurant for the lines settled at ``as_of``, before the constraints are applied."""
-    totals = settlement_totals(lines, ["restaurant_key"], order).withColumn("settlement_date", F.lit(as_of.date()))
+    totals = settlement_totals(lines, ["restaurant_key"], order).withColumn(
+        "settlement_date", F.lit(as_of.date())
+    )
     return totals.join(_payees(restaurants, "restaurant"), "restaurant_key")
 
 
@@ -150,7 +152,7 @@ def load_restaurant_settlement(
         tables.RESTAURANT_SETTLEMENT,
         on_violation,
         periods=[as_of.date()],
-        cursors={as_of.date().isoformat(): timestamp(as_of)},
+        cursors={as_of.date().isoformat(): as_of},
     )
 
 
@@ -159,7 +161,10 @@ def settle_month(
 ) -> DataFrame:
     """Load both marts, independently of each other, and list the payouts that they stored."""
     loads = {"courier": load_courier_ledger, "restaurant": load_restaurant_settlement}
-    jobs = {kind: partial(load, warehouse, marts, as_of, on_violation=on_violation) for kind, load in loads.items()}
+    jobs = {
+        kind: partial(load, warehouse, marts, as_of, on_violation=on_violation)
+        for kind, load in loads.items()
+    }
     periods = {"courier": previous_month(as_of)[0].date(), "restaurant": as_of.date()}
     return stack(
         mart.read()
@@ -193,10 +198,10 @@ def _publish(
     spec: TableSpec,
     on_violation: OnViolation,
     periods: Sequence[date] | None = None,
-    cursors: Mapping[str, Column] | None = None,
+    cursors: Mapping[str, datetime] | None = None,
 ) -> Table:
     screened = enforce(screen(rows, spec.rules), on_violation, spec.name)
     marts.create(spec)
     mart = marts.table(spec)
-    mart.replace(screened, periods, cursors=cursors)
+    mart.replace(screened, periods, cursors)
     return mart

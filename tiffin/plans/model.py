@@ -94,7 +94,9 @@ def calendar_moments(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     def moments(rows: DataFrame, role: int, key: str, ts: str) -> DataFrame:
         second = whole_second(F.col(ts))
-        return rows.select(F.lit(role).alias("special_mark"), F.col(key).alias("order_key"), second.alias("ts"))
+        return rows.select(
+            F.lit(role).alias("special_mark"), F.col(key).alias("order_key"), second.alias("ts")
+        )
 
     return stack(
         [
@@ -108,4 +110,6 @@ def sale_rows(lines: DataFrame) -> DataFrame:
     """Payment lines under the sales fact's names, ready to be tested against its rules."""
     renamed = lines.withColumnsRenamed({"order_id": "order_key", "product_id": "product_key"})
     tested = ("order_key", "product_key", "order_date", *tables.SALE_MEASURES)
-    return compute_once(renamed.drop("user_id", "product_name", "product_cost"), {name: F.col(name) for name in tested})
+    return compute_once(
+        renamed.drop("user_id", "product_name", "product_cost"), {name: F.col(name) for name in tested}
+    )

@@ -15,7 +15,7 @@ from tiffin.functions.money import cents
 from tiffin.operators.merge import stack, tally
 from tiffin.plans import staging, tables
 from tiffin.plans.options import Follow, LoadOptions
-from tiffin.plans.runs import DELIVERY_FEEDS, ORDER_FEEDS, SALES_FEEDS, build
+from tiffin.plans.runs import DELIVERY_FEEDS, SALES_FEEDS, build
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.plans.warehouse import SalesLoad, load_warehouse
@@ -42,7 +42,9 @@ def nightly_warehouse_runs(
     )
 
 
-def late_parent_retry(spark: SparkSession, source_dir: str, cuts: Sequence[datetime] = DEFAULT_CUTS) -> DataFrame:
+def late_parent_retry(
+    spark: SparkSession, source_dir: str, cuts: Sequence[datetime] = DEFAULT_CUTS
+) -> DataFrame:
     """Show for each delivery the run that staged it and the run, if any, in which its courier let it load."""
     runs = list(_replay(spark, source_dir, DELIVERY_FEEDS, [tables.DELIVERIES], cuts))
     loaded = [added.withColumn("loaded_run", F.lit(run_no)) for run_no, _, added in runs]
@@ -65,7 +67,15 @@ def incremental_delivery_runs(
         run = staging.stage(load, _arrived_before(feeds, [load], cut)[load.feed], layer)
         stored.append(run.added().withColumns({"run_no": F.lit(run_no), "cursor_before": timestamp(cursor)}))
     return stack(stored).select(
-        "order_id", "order_ts", "courier_id", "delivery_ts", "rate", "order_sum", "tip_sum", "run_no", "cursor_before"
+        "order_id",
+        "order_ts",
+        "courier_id",
+        "delivery_ts",
+        "rate",
+        "order_sum",
+        "tip_sum",
+        "run_no",
+        "cursor_before",
     )
 
 
@@ -73,7 +83,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: load sales in three batches, of which the second stops after writing its rows and
     before saving its progress. Then restart, finish, and total the stored lines by order."""
     root = new_workspace(spark)
-    build(spark, source_dir, root, ORDER_FEEDS, [tables.ORDERS, tables.PRODUCTS])
+    build(SalesLoad.parents, spark, source_dir, root)
     outbox = Feeds(spark, source_dir)[staging.EVENTS.feed]
     first_cut, second_cut = outbox.agg(F.percentile_approx("id", [1 / 3, 2 / 3], 100)).first()[0] or (0, 0)
 

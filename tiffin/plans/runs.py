@@ -15,7 +15,6 @@ from tiffin.plans import marts, staging, tables, warehouse
 from tiffin.plans.options import DEFAULT_OPTIONS, LoadOptions
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
-from tiffin.plans.views import StoredViews, open_views
 from tiffin.sources.feeds import Feeds
 from tiffin.sources.outbox import UNREADABLE_BODY
 from tiffin.storage import Table, TableSpec
@@ -27,82 +26,111 @@ DELIVERY_FEEDS = (staging.DELIVERIES, staging.COURIERS)
 ORDER_FEEDS = (staging.ORDERS, staging.RESTAURANTS, staging.USERS)
 SALES_FEEDS = (*ORDER_FEEDS, staging.EVENTS)
 
-_ENVELOPE = ("id", "object_id", "update_ts", "object_value")
+# The feeds that each warehouse table is made from.
+FEEDS_OF = {
+    tables.RESTAURANTS: (staging.RESTAURANTS,),
+    tables.CALENDAR: (staging.ORDERS, staging.DELIVERIES),
+    tables.USERS: (staging.USERS,),
+    tables.COURIERS: (staging.COURIERS,),
+    tables.DELIVERIES: DELIVERY_FEEDS,
+    tables.PRODUCTS: (staging.RESTAURANTS,),
+    tables.ORDERS: ORDER_FEEDS,
+    tables.SALES: SALES_FEEDS,
+}
 
 
 def build(
+    targets: Sequence[TableSpec],
     spark: SparkSession,
     source_dir: str,
-    root: str | None,
-    feeds: Sequence[StagingLoad],
-    targets: Sequence[TableSpec] = (),
+    root: str | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> Layers:
-    """Stage ``feeds``, then load the warehouse tables ``targets`` and their parents from staging."""
+    """Stage the feeds that the tables ``targets`` need, then load those tables and their parents."""
     layers = open_layers(spark, root)
-    staging.stage_all(Feeds(spark, source_dir), layers.staging, feeds, options)
+    loads = [load for load in staging.LOADS if any(load in FEEDS_OF[spec] for spec in targets)]
+    staging.stage_all(Feeds(spark, source_dir), layers.staging, loads, options)
     warehouse.load_warehouse(layers.staging, layers.warehouse, targets, options)
     return layers
 
 
-def _staged(spark: SparkSession, source_dir: str, root: str | None, load: StagingLoad) -> DataFrame:
-    return build(spark, source_dir, root, [load]).staging.table(load.table).published()
-
-
-def _staged_documents(spark: SparkSession, source_dir: str, root: str | None, load: StagingLoad) -> DataFrame:
-    return StoredViews(Feeds(spark, source_dir), build(spark, source_dir, root, [load])).staged(load)
+def _staged(
+    load: StagingLoad, spark: SparkSession, source_dir: str, root: str | None, options: LoadOptions
+) -> DataFrame:
+    source, layer = Feeds(spark, source_dir)[load.feed], open_layers(spark, root).staging
+    return staging.stage(load, source, layer, options).table.published()
 
 
 def _loaded(
-    spark: SparkSession, source_dir: str, root: str | None, feeds: Sequence[StagingLoad], spec: TableSpec
+    spec: TableSpec, spark: SparkSession, source_dir: str, root: str | None, options: LoadOptions
 ) -> DataFrame:
-    return build(spark, source_dir, root, feeds, [spec]).warehouse.table(spec).published()
+    return build([spec], spark, source_dir, root, options).warehouse.table(spec).published()
 
 
 # Staging
 
 
-def stg_bonus_ranks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_bonus_ranks(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage new loyalty ranks under their own ids."""
-    return _staged(spark, source_dir, root, staging.RANKS)
+    return _staged(staging.RANKS, spark, source_dir, root, options)
 
 
-def stg_bonus_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_bonus_users(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage new loyalty members under new ids. The cursor follows ``source_id``, so gaps reload nothing."""
-    return _staged(spark, source_dir, root, staging.MEMBERS)
+    return _staged(staging.MEMBERS, spark, source_dir, root, options)
 
 
-def stg_bonus_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_bonus_events(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage new outbox events of every type, with their ids and bodies untouched."""
-    return _staged(spark, source_dir, root, staging.EVENTS)
+    return _staged(staging.EVENTS, spark, source_dir, root, options)
 
 
-def stg_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_orders(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage each order's first version as an envelope, and show three values read back from its payload."""
-    orders = _staged_documents(spark, source_dir, root, staging.ORDERS)
-    return orders.select(*_ENVELOPE, "order_date", "final_status", F.array_size("order_items").alias("item_count"))
+    envelopes = _staged(staging.ORDERS, spark, source_dir, root, options)
+    item_count = F.array_size("order_items").alias("item_count")
+    return staging.ORDERS.opened(envelopes).select(
+        *envelopes.columns, "order_date", "final_status", item_count
+    )
 
 
-def stg_restaurants(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_restaurants(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage each restaurant's first version as an envelope, and show the name and menu size it holds."""
-    restaurants = _staged_documents(spark, source_dir, root, staging.RESTAURANTS)
-    return restaurants.select(*_ENVELOPE, "restaurant_name", F.array_size("menu").alias("menu_size"))
+    envelopes = _staged(staging.RESTAURANTS, spark, source_dir, root, options)
+    menu_size = F.array_size("menu").alias("menu_size")
+    return staging.RESTAURANTS.opened(envelopes).select(*envelopes.columns, "restaurant_name", menu_size)
 
 
-def stg_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_users(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage each user's first version, whatever its shape, and list the fields that its payload holds."""
     names = F.array_join(F.array_sort(F.json_object_keys("object_value")), ",")
-    return _staged(spark, source_dir, root, staging.USERS).withColumn("field_names", names)
+    return _staged(staging.USERS, spark, source_dir, root, options).withColumn("field_names", names)
 
 
-def stg_couriers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_couriers(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Stage the courier list, keeping the first name seen for each courier."""
-    return _staged(spark, source_dir, root, staging.COURIERS)
+    return _staged(staging.COURIERS, spark, source_dir, root, options)
 
 
-def stg_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def stg_deliveries(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Type and validate the delivery feed, and stage the first delivery of each order."""
-    return _staged(spark, source_dir, root, staging.DELIVERIES)
+    return _staged(staging.DELIVERIES, spark, source_dir, root, options)
 
 
 def run_staging(
@@ -117,53 +145,68 @@ def run_staging(
 # Dimensions and facts
 
 
-def dim_restaurants(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_restaurants(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load the restaurant dimension from staged documents."""
-    return _loaded(spark, source_dir, root, [staging.RESTAURANTS], tables.RESTAURANTS)
+    return _loaded(tables.RESTAURANTS, spark, source_dir, root, options)
 
 
-def dim_timestamps(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_timestamps(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load the calendar, with one row for each second in which an order was placed or delivered."""
-    return _loaded(spark, source_dir, root, [staging.ORDERS, staging.DELIVERIES], tables.CALENDAR)
+    return _loaded(tables.CALENDAR, spark, source_dir, root, options)
 
 
-def dim_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_users(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load the user dimension, in which a login belongs to the user who was updated last."""
-    return _loaded(spark, source_dir, root, [staging.USERS], tables.USERS)
+    return _loaded(tables.USERS, spark, source_dir, root, options)
 
 
-def dim_couriers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_couriers(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load the courier dimension, adding unseen couriers and never changing a stored name."""
-    return _loaded(spark, source_dir, root, [staging.COURIERS], tables.COURIERS)
+    return _loaded(tables.COURIERS, spark, source_dir, root, options)
 
 
-def dim_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_products(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load staged menus as product versions with validity intervals."""
-    return _loaded(spark, source_dir, root, [staging.RESTAURANTS], tables.PRODUCTS)
+    return _loaded(tables.PRODUCTS, spark, source_dir, root, options)
 
 
-def dim_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def dim_orders(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load each staged order once, with the ids of its user, restaurant and calendar row."""
-    return _loaded(spark, source_dir, root, ORDER_FEEDS, tables.ORDERS)
+    return _loaded(tables.ORDERS, spark, source_dir, root, options)
 
 
-def fact_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def fact_deliveries(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load staged deliveries as facts, with the ids of their courier and calendar row."""
-    return _loaded(spark, source_dir, root, DELIVERY_FEEDS, tables.DELIVERIES)
+    return _loaded(tables.DELIVERIES, spark, source_dir, root, options)
 
 
-def fact_product_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def fact_product_sales(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Load the lines of staged bonus transactions, with the ids of their order and product version."""
-    return _loaded(spark, source_dir, root, SALES_FEEDS, tables.SALES)
+    return _loaded(tables.SALES, spark, source_dir, root, options)
 
 
 def run_warehouse(
     spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Load all dimensions and facts, and count each table's stored, rejected and pending rows."""
-    specs = tuple(warehouse.LOADS)
-    layers = build(spark, source_dir, root, (*SALES_FEEDS, *DELIVERY_FEEDS), specs, options)
-    return stack(_row_counts(layers.warehouse.table(spec)) for spec in specs)
+    layers = build(list(FEEDS_OF), spark, source_dir, root, options)
+    return stack(_row_counts(layers.warehouse.table(spec)) for spec in FEEDS_OF)
 
 
 def _row_counts(table: Table) -> DataFrame:
@@ -177,41 +220,53 @@ def _row_counts(table: Table) -> DataFrame:
 
 
 def mart_courier_ledger(
-    spark: SparkSession, source_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    as_of: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Work out what each courier is paid for the month before ``as_of``, and return the ledger."""
-    layers = build(spark, source_dir, root, DELIVERY_FEEDS, [tables.DELIVERIES])
-    return marts.load_courier_ledger(layers.warehouse, layers.marts, as_of).published()
+    layers = build([tables.DELIVERIES], spark, source_dir, root, options)
+    ledger = marts.load_courier_ledger(
+        layers.warehouse, layers.marts, as_of, on_violation=options.on_violation
+    )
+    return ledger.published()
 
 
 def mart_restaurant_settlement(
-    spark: SparkSession, source_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    as_of: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Work out what each restaurant is paid since the previous settlement, and return the report."""
-    layers = build(spark, source_dir, root, SALES_FEEDS, [tables.SALES])
-    return marts.load_restaurant_settlement(layers.warehouse, layers.marts, as_of).published()
+    layers = build([tables.SALES], spark, source_dir, root, options)
+    report = marts.load_restaurant_settlement(
+        layers.warehouse, layers.marts, as_of, on_violation=options.on_violation
+    )
+    return report.published()
 
 
-def courier_ledger_backfill(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def courier_ledger_backfill(
+    spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Rebuild the courier ledger for every month in the warehouse."""
-    layers = build(spark, source_dir, root, DELIVERY_FEEDS, [tables.DELIVERIES])
-    return marts.rebuild_courier_ledger(layers.warehouse, layers.marts).published().drop("courier_id")
-
-
-def restaurant_settlement_backfill(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild every monthly restaurant settlement, flagging the periods that cannot be paid."""
-    history = open_layers(spark, root).marts.table(tables.SETTLEMENT_HISTORY)
-    history.replace(marts.monthly_settlements(open_views(spark, source_dir, root).closed_sales()))
-    return history.published()
+    layers = build([tables.DELIVERIES], spark, source_dir, root, options)
+    ledger = marts.rebuild_courier_ledger(layers.warehouse, layers.marts, on_violation=options.on_violation)
+    return ledger.published().drop("courier_id")
 
 
 def run_month_end(
     spark: SparkSession,
     source_dir: str,
     root: str | None = None,
-    as_of: datetime = DEFAULT_RUN_TIME,
     options: LoadOptions = DEFAULT_OPTIONS,
+    as_of: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load all three layers, and list what every courier and restaurant is paid at ``as_of``."""
-    layers = build(spark, source_dir, root, staging.LOADS, tuple(warehouse.LOADS), options)
+    layers = open_layers(spark, root)
+    staging.stage_all(Feeds(spark, source_dir), layers.staging, options=options)
+    warehouse.load_warehouse(layers.staging, layers.warehouse, options=options)
     return marts.settle_month(layers.warehouse, layers.marts, as_of, options.on_violation)

@@ -16,7 +16,7 @@ from tiffin.functions.calendar import FIRST_CURSOR, timestamp
 from tiffin.operators.conform import TargetColumn, conform
 from tiffin.operators.constraints import all_hold, enforce, screen
 from tiffin.operators.cursors import FIRST_ID_CURSOR, after, high_water_mark
-from tiffin.operators.documents import seal_envelope
+from tiffin.operators.documents import open_envelope, seal_envelope
 from tiffin.operators.ids import row_ids
 from tiffin.operators.merge import first_per_key, insert_if_absent, last_per_key, stack, upsert
 from tiffin.plans import tables
@@ -24,8 +24,11 @@ from tiffin.plans.options import DEFAULT_OPTIONS, Follow, LoadOptions, OnConflic
 from tiffin.session import run_together
 from tiffin.sources.delivery_api import typed_deliveries
 from tiffin.sources.document_export import envelopes_of_unknown_shape
+from tiffin.sources.feeds import FEED_SCHEMAS
 from tiffin.sources.relational import JdbcTable, read_above
 from tiffin.storage import Layer, Table, TableSpec
+from tiffin.storage.spec import column_types
+from tiffin.storage.table import Cursors
 
 Source = DataFrame | JdbcTable
 
@@ -39,7 +42,7 @@ class StagingLoad:
         feed: the source's name.
         columns: for a relational source, the target columns that its columns fill by position.
         parse: what types a feed of text.
-        id_column: the source id that the cursor follows, if it follows an id.
+        id_column: the source id, if the cursor is the largest one stored.
         time_column: the source time that the cursor follows, if it follows a time.
         arrival_column: when a row reached us, if the cursor can follow that instead.
         first_by: which of a key's rows is the first, if a key can come more than once.
@@ -88,6 +91,13 @@ class StagingLoad:
         """The row that staging keeps for each key."""
         return first_per_key(eligible, self.table.key, self.first_by) if self.first_by else eligible
 
+    def opened(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with their payload, if it has a known shape, as typed columns again."""
+        if not self.payload:
+            return stored
+        types = column_types(FEED_SCHEMAS[self.feed])
+        return open_envelope(stored, ", ".join(f"{name} {types[name]}" for name in self.payload))
+
 
 RANKS = StagingLoad(
     tables.STG_RANKS,
@@ -124,7 +134,15 @@ ORDERS = StagingLoad(
     time_column="update_ts",
     arrival_column="fetched_at",
     first_by=("fetched_at", "update_ts"),
-    payload=("restaurant", "order_date", "order_user", "order_items", "bonus_payment", "statuses", "final_status"),
+    payload=(
+        "restaurant",
+        "order_date",
+        "order_user",
+        "order_items",
+        "bonus_payment",
+        "statuses",
+        "final_status",
+    ),
     is_document=True,
     inherits="ordersystem_orders",
 )
@@ -215,16 +233,18 @@ def stage_all(
     return list(run_together(layer.spark, {load.table.name: partial(run, load) for load in loads}).values())
 
 
-def stage(load: StagingLoad, source: Source, layer: Layer, options: LoadOptions = DEFAULT_OPTIONS) -> StagingRun:
+def stage(
+    load: StagingLoad, source: Source, layer: Layer, options: LoadOptions = DEFAULT_OPTIONS
+) -> StagingRun:
     """Load what ``source`` holds beyond the load's cursor, and save the new cursor after the rows."""
     layer.create(load.table)
     table = layer.table(load.table)
     batch_before = table.progress.batch
 
     if options.follow is Follow.ARRIVAL and load.arrival_column and not isinstance(source, JdbcTable):
-        is_new = _stage_after_time(load, load.typed(source), table, load.arrival_column, options)
+        is_new = _stage_after_time(load, source, table, load.arrival_column, options)
     elif load.time_column:
-        is_new = _stage_after_time(load, load.typed(source), table, load.time_column, options)
+        is_new = _stage_after_time(load, source, table, load.time_column, options)
     elif load.id_column:
         is_new = _stage_above_id(load, source, table, options)
     else:
@@ -233,43 +253,46 @@ def stage(load: StagingLoad, source: Source, layer: Layer, options: LoadOptions
     return StagingRun(load, table, batch_before, is_new)
 
 
-def stage_rows(load: StagingLoad, rows: DataFrame, table: Table, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+def stage_rows(
+    load: StagingLoad, rows: DataFrame, table: Table, options: LoadOptions = DEFAULT_OPTIONS
+) -> None:
     """Load all of ``rows`` regardless of any cursor, as for a snapshot or a batch of a stream."""
     typed = load.typed(rows)
-    _store(load, load.eligible(typed), load.rejects(typed), table, table.read(), options)
+    _store(load, load.eligible(typed), load.rejects(typed), table, options, {})
 
 
 def _stage_above_id(load: StagingLoad, source: Source, table: Table, options: LoadOptions) -> Column:
-    cursor = FIRST_ID_CURSOR if table.is_empty else high_water_mark(table.read(), load.id_column)
+    cursor = table.progress.cursors.get(load.id_column, FIRST_ID_CURSOR)
     typed = load.typed(read_above(table.layer.spark, source, "id", cursor))
-    # No stored row lies above the cursor, so none has to be compared with the new ones.
-    _store(load, load.eligible(typed), load.rejects(typed), table, table.read().limit(0), options)
+    _store(load, load.eligible(typed), load.rejects(typed), table, options, {}, all_unseen=True)
     return after(load.id_column, cursor)
 
 
 def _stage_after_time(
-    load: StagingLoad, typed: DataFrame, table: Table, followed: str, options: LoadOptions
+    load: StagingLoad, source: DataFrame, table: Table, followed: str, options: LoadOptions
 ) -> Column:
-    saved = table.progress.cursors or _inherited_cursors(load, table.layer)
+    saved = _inherited_cursors(load, table) | table.progress.cursors
     is_new = after(followed, saved[followed] - options.lookback) if followed in saved else F.lit(True)
-    taken = load.eligible(typed).where(is_new)
+    typed = load.typed(source)
+    taken, rejects = load.eligible(typed).where(is_new), load.rejects(typed)
 
     # An invalid row may have no time of its own, so only its arrival can show that it was met before.
     arrival = load.arrival_column
-    rejects = load.rejects(typed)
     if arrival in saved:
-        rejects = rejects.where(F.col(arrival).isNull() | (F.col(arrival) >= timestamp(saved[arrival])))
+        rejects = rejects.where(
+            F.col(arrival).isNull() | (F.col(arrival) >= timestamp(saved[arrival] - options.lookback))
+        )
 
     reached = taken.agg(*[F.max(column).alias(column) for column in {followed, arrival}]).first().asDict()
-    cursors = {name: timestamp(max(mark, saved.get(name, mark))) for name, mark in reached.items() if mark}
+    cursors = {name: max(mark, saved.get(name, mark)) for name, mark in reached.items() if mark}
     if cursors or not table.not_quarantined(rejects).isEmpty():
-        _store(load, taken, rejects, table, table.read(), options, cursors)
+        _store(load, taken, rejects, table, options, cursors)
     return is_new
 
 
-def _inherited_cursors(load: StagingLoad, layer: Layer) -> dict[str, datetime]:
-    inherited = layer.table(tables.INHERITED_CURSORS)
-    if inherited.is_empty or load.inherits is None:
+def _inherited_cursors(load: StagingLoad, table: Table) -> dict[str, datetime]:
+    inherited = table.layer.table(tables.INHERITED_CURSORS)
+    if inherited.is_empty or load.inherits is None or load.time_column in table.progress.cursors:
         return {}
     cursor = high_water_mark(inherited.read().where(F.col("job") == load.inherits), "cursor_before")
     return {load.time_column: cursor} if cursor else {}
@@ -280,21 +303,30 @@ def _store(
     taken: DataFrame,
     rejects: DataFrame,
     table: Table,
-    stored: DataFrame,
     options: LoadOptions,
-    cursors: Mapping[str, Column] | None = None,
+    cursors: Cursors,
+    *,
+    all_unseen: bool = False,
 ) -> None:
     key = load.table.key
     new_rejects = enforce(table.not_quarantined(rejects), options.on_violation, load.table.name)
 
-    if load.is_document and options.on_conflict is OnConflict.UPDATE:
+    if all_unseen:
+        rows, write = taken, table.append
+    elif load.is_document and options.on_conflict is OnConflict.UPDATE:
         latest = last_per_key(taken, key, (load.time_column, *load.first_by))
-        rows, write = upsert(stored, latest, key, newer=load.time_column), table.upsert
+        rows, write = upsert(table.read_for(taken.select(*key)), latest, key, load.time_column), table.upsert
     else:
-        rows, write = insert_if_absent(stored, load.first_rows(taken), key), table.append
+        rows, write = (
+            insert_if_absent(table.read_for(taken.select(*key)), load.first_rows(taken), key),
+            table.append,
+        )
 
     if load.payload:
         rows = seal_envelope(rows, load.payload)
     if load.id_column != "id":
         rows = row_ids(rows, after=table.progress.last_id)
-    write(stack([rows, new_rejects]), cursors=cursors)
+    if load.id_column:
+        largest = F.greatest(F.max(load.id_column), F.lit(table.progress.cursors.get(load.id_column)))
+        cursors = {**cursors, load.id_column: largest}
+    write(stack([rows, new_rejects]), cursors)

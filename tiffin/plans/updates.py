@@ -44,7 +44,9 @@ def merge_latest(versions: DataFrame, table: Table, order: Sequence[str]) -> Non
     Only a strictly later version overwrites, so a late or replayed one changes nothing. Ids stay.
     """
     key = table.spec.key
-    changes = upsert(table.read(), last_per_key(versions, key, order), key, newer=order[0])
+    changes = upsert(
+        table.read_for(versions.select(*key)), last_per_key(versions, key, order), key, newer=order[0]
+    )
     table.upsert(surrogate_ids(changes, key, after=table.progress.last_id))
 
 
@@ -56,13 +58,14 @@ def all_menu_items(documents: DataFrame) -> DataFrame:
 def merge_menus(documents: DataFrame, history: Table) -> None:
     """Add every menu item of the restaurant documents to the history, changed or not."""
     screened = screen(all_menu_items(documents), history.spec.rules)
-    changes = append_versions(history.read(), accepted(screened), "product_id", HISTORY_PREFERENCE)
+    stored = history.read_for(screened.select("product_id"))
+    changes = append_versions(stored, accepted(screened), "product_id", HISTORY_PREFERENCE)
     history.upsert(stack([changes, history.not_quarantined(rejected(screened))]))
 
 
 def number_new_keys(rows: DataFrame, table: Table) -> None:
     """Store the distinct ``rows`` whose key is unseen, numbered in key order from the largest stored id."""
-    unseen = insert_if_absent(table.read(), rows.distinct(), table.spec.key)
+    unseen = insert_if_absent(table.read_for(rows.select(*table.spec.key)), rows.distinct(), table.spec.key)
     table.append(consecutive_ids(unseen.orderBy(*table.spec.key), after=table.progress.last_id))
 
 
@@ -89,8 +92,12 @@ def upsert_users_by_login(spark: SparkSession, source_dir: str, cut: datetime =
 def upsert_orders(spark: SparkSession, source_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Stage orders in update mode, so that a later status overwrites the stored one."""
     merge = partial(staging.stage_rows, staging.ORDERS, options=LoadOptions(on_conflict=OnConflict.UPDATE))
-    envelopes = _merge_twice(merge, Feeds(spark, source_dir)["order_docs"], Layer(spark).table(tables.STG_ORDERS), cut)
-    before, after = (open_envelope(rows, "final_status string, bonus_payment decimal(14,2)") for rows in envelopes)
+    envelopes = _merge_twice(
+        merge, Feeds(spark, source_dir)["order_docs"], Layer(spark).table(tables.STG_ORDERS), cut
+    )
+    before, after = (
+        open_envelope(rows, "final_status string, bonus_payment decimal(14,2)") for rows in envelopes
+    )
     current = after.select("id", "object_id", "update_ts", "final_status", "bonus_payment", "load_batch")
     return _with_outcome(current, before, "final_status", "status_before")
 
@@ -127,11 +134,13 @@ def _merge_twice(
 
 
 def _with_outcome(current: DataFrame, before: DataFrame, column: str, name: str) -> DataFrame:
-    """Add what ``column`` was before the second run, and whether that run inserted, updated or kept the row."""
+    """Add what ``column`` was before the second run, and what that run did to the row."""
     earlier = before.select("id", F.col(column).alias(name), F.col("load_batch").alias("batch_before"))
     outcome = (
         F.when(F.col("batch_before").isNull(), "inserted")
         .when(F.col("load_batch") > F.col("batch_before"), "updated")
         .otherwise("kept")
     )
-    return current.join(earlier, "id", "left").withColumn("outcome", outcome).drop("load_batch", "batch_before")
+    return current.join(earlier, "id", "left").withColumn("outcome", outcome).drop(
+        "load_batch", "batch_before"
+    )

@@ -12,13 +12,10 @@ from tiffin.storage import Table
 
 def status(layers: Layers) -> DataFrame:
     """One row per table with its stored, rejected and pending rows, its latest batch and its cursors."""
-    cursors = stack(layer.progress.current() for layer in layers).select("job", "batch", "cursors")
-    counts = [
-        tally(rows_stored=table.read(), rows_rejected=table.rejected(), rows_pending=table.pending()).withColumn(
-            "job", F.lit(table.spec.name)
-        )
-        for table in _tables(layers)
-    ]
+    cursors = stack(layer.progress.current() for layer in layers).select(
+        "job", "batch", "time_cursors", "id_cursors"
+    )
+    counts = [_row_counts(table) for table in _tables(layers)]
     return stack(counts).join(cursors, "job").orderBy("job") if counts else cursors
 
 
@@ -32,6 +29,11 @@ def compact(layers: Layers) -> list[str]:
     return unused
 
 
+def _row_counts(table: Table) -> DataFrame:
+    counts = tally(rows_stored=table.read(), rows_rejected=table.rejected(), rows_pending=table.pending())
+    return counts.withColumn("job", F.lit(table.spec.name))
+
+
 def _tables(layers: Layers) -> Iterator[Table]:
     for layer in layers:
         yield from layer.tables()

@@ -10,11 +10,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tiffin.functions.calendar import FIRST_CURSOR, in_calendar, minutes_between
 from tiffin.operators.constraints import all_hold
-from tiffin.operators.documents import open_envelope
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import first_per_key, last_per_key
 from tiffin.operators.versions import covered_by_versions, join_versions
@@ -23,7 +21,7 @@ from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.session import spread
 from tiffin.sources import outbox
-from tiffin.sources.feeds import FEED_SCHEMAS, Feeds
+from tiffin.sources.feeds import Feeds
 
 LONGEST_DELIVERY = timedelta(hours=24)
 
@@ -64,7 +62,9 @@ class Views:
 
     def restaurants(self) -> DataFrame:
         """The restaurant dimension."""
-        return model.restaurant_rows(self.staged(staging.RESTAURANTS)).where(all_hold(tables.RESTAURANTS.rules))
+        return model.restaurant_rows(self.staged(staging.RESTAURANTS)).where(
+            all_hold(tables.RESTAURANTS.rules)
+        )
 
     def users(self) -> DataFrame:
         """The user dimension."""
@@ -129,11 +129,7 @@ class StoredViews(Views):
         self._staging, self._warehouse, self._marts = layers
 
     def staged(self, load: StagingLoad) -> DataFrame:
-        rows = self._staging.table(load.table).read()
-        if not load.payload:
-            return rows
-        feed = StructType.fromDDL(FEED_SCHEMAS[load.feed])
-        return open_envelope(rows, StructType([feed[name] for name in load.payload]).simpleString())
+        return load.opened(self._staging.table(load.table).read())
 
     def restaurants(self) -> DataFrame:
         return self._warehouse.table(tables.RESTAURANTS).read()

@@ -33,7 +33,8 @@ from tiffin.sources.outbox import parse_transactions
 from tiffin.storage import Increment, Layer, TableSpec
 
 _ORDER_HEADER = """
-    restaurant struct<id: string>, order_user struct<id: string>, order_date timestamp_ntz, final_status string
+    restaurant struct<id: string>, order_user struct<id: string>, order_date timestamp_ntz,
+    final_status string
 """
 
 
@@ -47,7 +48,9 @@ class WarehouseLoad(ABC):
     def __init__(self, staging: Layer, warehouse: Layer, options: LoadOptions = DEFAULT_OPTIONS):
         self.options = options
         self.table = warehouse.table(self.spec)
-        self.inputs = Increment(self.table, *map(staging.table, self.staged), *map(warehouse.table, self.parents))
+        self.inputs = Increment(
+            self.table, *map(staging.table, self.staged), *map(warehouse.table, self.parents)
+        )
 
     def check(self) -> None:
         """Raise if the load would have to quarantine a row."""
@@ -74,7 +77,7 @@ class WarehouseLoad(ABC):
         return stack([pending.select(*[name for name in rows.columns if name in pending.columns]), rows])
 
     def _with_calendar_id(self, rows: DataFrame, ts: str, role: int, name: str) -> DataFrame:
-        seconds = self.inputs.all_rows(tables.CALENDAR).where(F.col("special_mark") == role)
+        seconds = self.inputs[tables.CALENDAR].read().where(F.col("special_mark") == role)
         return with_parent_id(rows, ts, seconds, "ts", name)
 
     def _with_ids(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
@@ -99,7 +102,7 @@ class RestaurantsLoad(WarehouseLoad):
 
     def store(self, screened: DataFrame) -> None:
         changes = upsert(self.table.read(), accepted(screened), self.spec.key, newer="active_from")
-        self.table.upsert(stack([self._with_ids(changes), rejected(screened)]), consumed=self.inputs.positions)
+        self.table.upsert(stack([self._with_ids(changes), rejected(screened)]), self.inputs.cursors)
 
 
 class CalendarLoad(WarehouseLoad):
@@ -110,7 +113,9 @@ class CalendarLoad(WarehouseLoad):
 
     def screened(self) -> DataFrame:
         orders = open_envelope(self.inputs.new_rows(tables.STG_ORDERS), "order_date timestamp_ntz")
-        return screen(model.calendar_moments(orders, self.inputs.new_rows(tables.STG_DELIVERIES)), self.spec.rules)
+        return screen(
+            model.calendar_moments(orders, self.inputs.new_rows(tables.STG_DELIVERIES)), self.spec.rules
+        )
 
     def store(self, screened: DataFrame) -> None:
         # A rejected row's record names its order, so rejects stay apart while sound seconds collapse.
@@ -118,11 +123,11 @@ class CalendarLoad(WarehouseLoad):
         sound_ts = F.when(F.col("reason").isNull(), F.col("ts"))
         rows = self._with_ids(seconds, "record").withColumns(calendar_parts(sound_ts))
 
-        cursors = {}
+        cursors = dict(self.inputs.cursors)
         for name, role in (("order_ts", tables.ORDER_ROLE), ("delivery_ts", tables.DELIVERY_ROLE)):
             saved = timestamp(self.table.progress.cursors.get(name, FIRST_CURSOR))
             cursors[name] = F.greatest(F.max(F.when(F.col("special_mark") == role, sound_ts)), saved)
-        self.table.append(rows, cursors=cursors, consumed=self.inputs.positions)
+        self.table.append(rows, cursors)
 
 
 class UsersLoad(WarehouseLoad):
@@ -132,16 +137,18 @@ class UsersLoad(WarehouseLoad):
     staged = (tables.STG_USERS,)
 
     def screened(self) -> DataFrame:
-        users = model.user_rows(self.inputs.all_rows(tables.STG_USERS))
+        users = model.user_rows(self.inputs[tables.STG_USERS].read())
         holders = model.login_holders(users).select("user_id", F.lit(True).alias("holds_login"))
-        reason = F.coalesce(broken_rules(self.spec.rules), F.when(F.col("holds_login").isNull(), "login_clash"))
+        reason = F.coalesce(
+            broken_rules(self.spec.rules), F.when(F.col("holds_login").isNull(), "login_clash")
+        )
         marked = users.join(holders, "user_id", "left")
         return with_reason(marked, reason, F.struct(*users.columns)).drop("holds_login")
 
     def store(self, screened: DataFrame) -> None:
         changes = upsert(self.table.read(), accepted(screened), self.spec.key)
         new_rejects = self.table.not_quarantined(rejected(screened))
-        self.table.upsert(stack([self._with_ids(changes), new_rejects]), consumed=self.inputs.positions)
+        self.table.upsert(stack([self._with_ids(changes), new_rejects]), self.inputs.cursors)
 
 
 class CouriersLoad(WarehouseLoad):
@@ -151,11 +158,11 @@ class CouriersLoad(WarehouseLoad):
     staged = (tables.STG_COURIERS,)
 
     def screened(self) -> DataFrame:
-        return screen(self.inputs.all_rows(tables.STG_COURIERS).drop("id"), self.spec.rules)
+        return screen(self.inputs[tables.STG_COURIERS].read().drop("id"), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
         unseen = insert_if_absent(self.table.read(), screened, self.spec.key)
-        self.table.append(self._with_ids(unseen), consumed=self.inputs.positions)
+        self.table.append(self._with_ids(unseen), self.inputs.cursors)
 
 
 class ProductsLoad(WarehouseLoad):
@@ -170,7 +177,7 @@ class ProductsLoad(WarehouseLoad):
         return screen(model.menu_items(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        stored, restaurants = self.table.read(), self.inputs.all_rows(tables.RESTAURANTS)
+        stored, restaurants = self.table.read(), self.inputs[tables.RESTAURANTS].read()
         items = self._with_pending(screened)
         items = with_parent_id(items, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
         items = materialize(_await_parents(items, "restaurant_id"))
@@ -178,7 +185,7 @@ class ProductsLoad(WarehouseLoad):
         ready = F.col("reason").isNull() & F.col("waiting_for").isNull()
         changes = append_versions(stored, items.where(ready), "product_id", model.PRODUCT_PREFERENCE)
         versions = self._with_ids(keep_ids(stored, changes, self.spec.key))
-        self.table.upsert(stack([versions, items.where(~ready)]), consumed=self.inputs.positions)
+        self.table.upsert(stack([versions, items.where(~ready)]), self.inputs.cursors)
 
 
 class OrdersLoad(WarehouseLoad):
@@ -193,25 +200,26 @@ class OrdersLoad(WarehouseLoad):
         return screen(model.order_rows(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        stored, key = self.table.read(), self.spec.key
+        key = self.spec.key
         orders = self._with_pending(screened.withColumn("just_staged", F.lit(True)))
-        users = self.inputs.all_rows(tables.USERS)
-        if self.inputs.has_updates(tables.STG_ORDERS):
+        if self.inputs[
+            tables.STG_ORDERS
+        ].progress.has_updates or self.options.on_conflict is OnConflict.UPDATE:
             orders = last_per_key(orders, key, ["just_staged"])
-        if self.inputs.has_updates(tables.USERS):
-            users = model.one_row_per_user(users)
 
+        stored = self.table.read_for(orders.select(*key))
         if self.options.on_conflict is OnConflict.UPDATE:
             orders, write = keep_ids(stored, orders, key), self.table.upsert
         else:
             orders, write = insert_if_absent(stored, orders, key), self.table.append
 
-        restaurants = self.inputs.all_rows(tables.RESTAURANTS)
+        users = model.one_row_per_user(self.inputs[tables.USERS].read())
+        restaurants = self.inputs[tables.RESTAURANTS].read()
         orders = with_parent_id(orders, "user_key", users, "user_id", "user_id")
         orders = with_parent_id(orders, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
         orders = self._with_calendar_id(orders, "order_ts", tables.ORDER_ROLE, "timestamp_id")
         orders = _await_parents(orders, "user_id", "restaurant_id", "timestamp_id")
-        write(self._with_ids(orders), consumed=self.inputs.positions)
+        write(self._with_ids(orders), self.inputs.cursors)
 
 
 class DeliveriesLoad(WarehouseLoad):
@@ -225,11 +233,13 @@ class DeliveriesLoad(WarehouseLoad):
         return screen(model.delivery_rows(self.inputs.new_rows(tables.STG_DELIVERIES)), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        couriers = self.inputs.all_rows(tables.COURIERS)
-        rows = with_parent_id(self._with_pending(screened), "courier_key", couriers, "courier_id", "courier_id")
+        couriers = self.inputs[tables.COURIERS].read()
+        rows = with_parent_id(
+            self._with_pending(screened), "courier_key", couriers, "courier_id", "courier_id"
+        )
         rows = self._with_calendar_id(rows, "delivery_ts", tables.DELIVERY_ROLE, "delivery_ts_id")
         rows = _await_parents(rows, "courier_id", "delivery_ts_id")
-        self.table.append(row_ids(rows, after=self.table.progress.last_id), consumed=self.inputs.positions)
+        self.table.append(row_ids(rows, after=self.table.progress.last_id), self.inputs.cursors)
 
 
 class SalesLoad(WarehouseLoad):
@@ -246,15 +256,16 @@ class SalesLoad(WarehouseLoad):
         return with_reason(lines, F.coalesce("fault", broken_rules(self.spec.rules))).drop("fault", "body")
 
     def store(self, screened: DataFrame) -> None:
-        versions = self.inputs.all_rows(tables.PRODUCTS).select(
+        versions = self.inputs[tables.PRODUCTS].read().select(
             F.col("product_id").alias("product_key"), "active_from", F.col("id").alias("product_id")
         )
         lines = consecutive_ids(self._with_pending(screened), after=self.table.progress.last_id)
+        orders = self.inputs[tables.ORDERS].read_for(lines.select("order_key"))
         lines = join_versions(lines, versions, "product_key", "order_date")
-        lines = with_parent_id(lines, "order_key", self.inputs.all_rows(tables.ORDERS), "order_key", "order_id")
+        lines = with_parent_id(lines, "order_key", orders, "order_key", "order_id")
         lines = _await_parents(lines, "order_id", "product_id")
         self.table.append(
-            lines.withColumnRenamed("active_from", "product_active_from"), consumed=self.inputs.positions
+            lines.withColumnRenamed("active_from", "product_active_from"), self.inputs.cursors
         )
 
 

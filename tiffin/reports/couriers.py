@@ -25,7 +25,8 @@ def compare_tariffs(deliveries: DataFrame, tariff: Tariff = COURIER_TARIFF) -> D
     """
     rate, order_sum = F.col("rate"), F.col("order_sum")
     pay_per_band = [
-        F.sum(F.when(order_sum.isNull(), F.lit(tariff[-1].floor)).otherwise(band.pay(order_sum))) for band in tariff
+        F.sum(F.when(order_sum.isNull(), F.lit(tariff[-1].floor)).otherwise(band.pay(order_sum)))
+        for band in tariff
     ]
     pay_by_mean = F.element_at(F.array(*pay_per_band), band_of_mean(F.sum(rate), F.count("*"), tariff))
     return deliveries.groupBy("courier_id", month_start(F.col("delivery_ts")).alias("month_start")).agg(
@@ -74,10 +75,16 @@ def rolling_ratings(deliveries: DataFrame, tariff: Tariff = COURIER_TARIFF) -> D
     days = deliveries.groupBy("courier_id", F.to_date("delivery_ts").alias("work_date")).agg(
         F.count("*").alias("deliveries"), F.sum("rate").alias("points")
     )
-    recent = Window.partitionBy("courier_id").orderBy(F.unix_date("work_date")).rangeBetween(1 - RATING_DAYS, 0)
-    sums = days.withColumns({"deliveries_30d": F.sum("deliveries").over(recent), "points": F.sum("points").over(recent)})
+    recent = (
+        Window.partitionBy("courier_id").orderBy(F.unix_date("work_date")).rangeBetween(1 - RATING_DAYS, 0)
+    )
+    sums = days.withColumns(
+        {"deliveries_30d": F.sum("deliveries").over(recent), "points": F.sum("points").over(recent)}
+    )
     points, count = F.col("points"), F.col("deliveries_30d")
-    return sums.withColumns({"rate_30d": points / count, "band": band_of_mean(points, count, tariff)}).drop("points")
+    return sums.withColumns(
+        {"rate_30d": points / count, "band": band_of_mean(points, count, tariff)}
+    ).drop("points")
 
 
 def tiered_reward(spark: SparkSession, source_dir: str, tariff: Tariff = COURIER_TARIFF) -> DataFrame:

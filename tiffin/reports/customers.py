@@ -46,7 +46,9 @@ def rank_members(members: DataFrame, ranks: DataFrame, lines: DataFrame) -> Data
         (total("total_sum") - total("bonus_payment")).alias("paid")
     )
     paid = lookup(members, payments, ["order_user_id"], "left").select(
-        F.col("source_id").alias("member_id"), "order_user_id", cents(F.coalesce("paid", F.lit(0))).alias("paid")
+        F.col("source_id").alias("member_id"),
+        "order_user_id",
+        cents(F.coalesce("paid", F.lit(0))).alias("paid"),
     )
     named = ranks.withColumnsRenamed({"id": "rank_id", "min_payment_threshold": "threshold"})
     placed = with_bracket(paid, "paid", named.select("threshold"))
@@ -88,7 +90,9 @@ def cluster_accounts(users: DataFrame) -> DataFrame:
     members = materialize(
         stack(facts)
         .groupBy("user_id")
-        .agg(F.coalesce(F.min("root"), "user_id").alias("cluster_id"), F.count("anchors_login").alias("logins"))
+        .agg(
+            F.coalesce(F.min("root"), "user_id").alias("cluster_id"), F.count("anchors_login").alias("logins")
+        )
     )
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("logins").alias("login_count")
@@ -110,7 +114,10 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
 def estimate_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers by restaurant and month, by either alone, and overall, from the sketches only."""
-    by = F.when(F.grouping("restaurant_key") == 0, "restaurant"), F.when(F.grouping("month_start") == 0, "month")
+    by = (
+        F.when(F.grouping("restaurant_key") == 0, "restaurant"),
+        F.when(F.grouping("month_start") == 0, "month"),
+    )
     grain = F.coalesce(F.nullif(F.concat_ws("_", *by), F.lit("")), F.lit("all"))
     estimates = sketches.cube("restaurant_key", "month_start").agg(
         grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")

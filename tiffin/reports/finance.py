@@ -1,4 +1,4 @@
-"""The platform's margin, and restaurants' debts from one settlement to the next."""
+"""The platform's margin, and restaurants' settlements and debts over all months."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,14 +8,19 @@ from tiffin.functions.money import cents, courier_payout, processing_fee, total
 from tiffin.functions.tariff import COURIER_TARIFF, Tariff, reward
 from tiffin.operators.merge import stack
 from tiffin.plans.marts import monthly_settlements
+from tiffin.plans.tables import SETTLEMENT_HISTORY, open_layers
 from tiffin.plans.views import open_views
 
 
-def platform_margin(closed_sales: DataFrame, deliveries: DataFrame, tariff: Tariff = COURIER_TARIFF) -> DataFrame:
+def platform_margin(
+    closed_sales: DataFrame, deliveries: DataFrame, tariff: Tariff = COURIER_TARIFF
+) -> DataFrame:
     """By month, the fees kept from restaurants and the tips taken in, less what couriers are paid."""
     income = closed_sales.select(month_start(F.col("order_ts")).alias("month_start"), "total_sum")
     earned = reward(F.col("rate"), F.col("order_sum"), tariff)
-    costs = deliveries.select(month_start(F.col("delivery_ts")).alias("month_start"), earned.alias("earned"), "tip_sum")
+    costs = deliveries.select(
+        month_start(F.col("delivery_ts")).alias("month_start"), earned.alias("earned"), "tip_sum"
+    )
 
     fees, tips = processing_fee(total("total_sum")), total("tip_sum")
     payout = courier_payout(total("earned"), tips)
@@ -42,7 +47,9 @@ def carry_debts(settlements: DataFrame) -> DataFrame:
     history = Window.partitionBy("restaurant_key").orderBy("settlement_date")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     periods = (
-        settlements.select("restaurant_key", "settlement_date", F.col("restaurant_reward_sum").alias("reward"))
+        settlements.select(
+            "restaurant_key", "settlement_date", F.col("restaurant_reward_sum").alias("reward")
+        )
         .withColumn("earned", F.sum("reward").over(history))
         .withColumn("paid_before", F.greatest(F.max("earned").over(earlier), F.lit(0)))
     )
@@ -63,6 +70,15 @@ def monthly_platform_margin(spark: SparkSession, source_dir: str, root: str | No
     return platform_margin(views.closed_sales(), views.deliveries())
 
 
+def restaurant_settlement_backfill(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Rebuild and store every monthly restaurant settlement, flagging the periods that cannot be paid."""
+    history = open_layers(spark, root).marts.table(SETTLEMENT_HISTORY)
+    history.replace(monthly_settlements(open_views(spark, source_dir, root).closed_sales()))
+    return history.published()
+
+
 def settlement_carry_forward(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Carry a restaurant's negative settlement into its following periods instead of rejecting it."""
     return carry_debts(monthly_settlements(open_views(spark, source_dir, root).closed_sales()))

@@ -24,11 +24,15 @@ def diff_menus(documents: DataFrame) -> DataFrame:
     Every item is sent to the step that its version ends and to the one that it begins, so a single
     grouping brings the old and the new side of each product together.
     """
-    versions = first_per_key(documents.dropna(subset=["update_ts", "menu"]), ["object_id", "update_ts"], ["fetched_at"])
+    versions = first_per_key(
+        documents.dropna(subset=["update_ts", "menu"]), ["object_id", "update_ts"], ["fetched_at"]
+    )
     times = versions.select("object_id", "update_ts")
     steps = earlier_max(times, ["object_id"], ["update_ts"], F.col("update_ts"), "previous_ts").dropna()
     sides = steps.selectExpr(
-        "object_id", "update_ts AS step_ts", "stack(2, previous_ts, 'old', update_ts, 'new') AS (update_ts, side)"
+        "object_id",
+        "update_ts AS step_ts",
+        "stack(2, previous_ts, 'old', update_ts, 'new') AS (update_ts, side)",
     )
     items = unnest(versions.join(sides, ["object_id", "update_ts"]), "menu", "position", "item")
 
@@ -44,7 +48,7 @@ def diff_menus(documents: DataFrame) -> DataFrame:
         "object_id AS restaurant_key",
         "step_ts AS update_ts",
         "product_id",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
+        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_kind",
         "old.name AS old_name",
         "new.name AS new_name",
         "old.price AS old_price",
@@ -58,9 +62,13 @@ def price_against_menus(lines: DataFrame, documents: DataFrame) -> DataFrame:
     prices = first_per_key(items, MENU_HISTORY.key, HISTORY_PREFERENCE).select(
         "product_id", "active_from", F.col("product_price").cast("decimal(14,2)").alias("menu_price")
     )
-    priced = join_versions(lines.dropna(subset=["product_id", "order_date"]), prices, "product_id", "order_date")
+    priced = join_versions(
+        lines.dropna(subset=["product_id", "order_date"]), prices, "product_id", "order_date"
+    )
     overcharge = cents((F.col("price") - F.col("menu_price")) * F.col("quantity")).alias("overcharge")
-    return priced.select("event_id", "line_no", "product_id", "active_from", "quantity", "price", "menu_price", overcharge)
+    return priced.select(
+        "event_id", "line_no", "product_id", "active_from", "quantity", "price", "menu_price", overcharge
+    )
 
 
 def set_meal_candidates(
@@ -68,7 +76,9 @@ def set_meal_candidates(
 ) -> DataFrame:
     """The sets of products that enough of a restaurant's closed orders contain."""
     closed = orders.where((F.col("final_status") == CLOSED) & F.col("restaurant.id").isNotNull())
-    baskets = closed.select(F.col("restaurant.id").alias("restaurant_key"), F.col("order_items.id").alias("items"))
+    baskets = closed.select(
+        F.col("restaurant.id").alias("restaurant_key"), F.col("order_items.id").alias("items")
+    )
     return frequent_sets(baskets, "restaurant_key", min_orders, min_share, max_size).select(
         "restaurant_key",
         F.array_join("items", ",").alias("product_ids"),

@@ -20,7 +20,9 @@ def status_transitions(orders: DataFrame) -> DataFrame:
 
     A history is sorted within its own row, so only the totals are shuffled.
     """
-    numbered = F.transform("statuses", lambda step, index: F.struct(step.ts, index.alias("index"), step.status))
+    numbered = F.transform(
+        "statuses", lambda step, index: F.struct(step.ts, index.alias("index"), step.status)
+    )
     history = F.sort_array(F.filter(numbered, lambda step: step.ts.isNotNull() & step.status.isNotNull()))
     known = orders.select(F.col("restaurant.id").alias("restaurant_key"), "statuses").dropna()
     histories = compute_once(known, {"history": history}).where(F.size("history") > 1)
@@ -30,7 +32,9 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     seconds = seconds_between(F.col("old.ts"), F.col("new.ts"))
     return (
         histories.select("restaurant_key", F.inline(pairs))
-        .groupBy("restaurant_key", F.col("old.status").alias("from_status"), F.col("new.status").alias("to_status"))
+        .groupBy(
+            "restaurant_key", F.col("old.status").alias("from_status"), F.col("new.status").alias("to_status")
+        )
         .agg(
             F.count("*").alias("transitions"),
             (F.sum(seconds).cast("double") / F.count("*")).alias("mean_seconds"),
@@ -41,15 +45,22 @@ def status_transitions(orders: DataFrame) -> DataFrame:
 
 def delivery_times(timed_deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Each restaurant's monthly median and tail of delivery times. Unknown restaurants share a null key."""
-    restaurants = orders.select(F.col("object_id").alias("order_id"), F.col("restaurant.id").alias("restaurant_key"))
+    restaurants = orders.select(
+        F.col("object_id").alias("order_id"), F.col("restaurant.id").alias("restaurant_key")
+    )
     rows = timed_deliveries.join(restaurants, "order_id", "left").select(
-        "restaurant_key", month_start(F.col("delivery_ts")).alias("month_start"), "minutes", "rate"
+        "order_id",
+        "restaurant_key",
+        month_start(F.col("delivery_ts")).alias("month_start"),
+        "minutes",
+        "rate",
     )
     key = ["restaurant_key", "month_start"]
     return exact_percentiles(
         rows,
         key,
         "minutes",
+        "order_id",
         {"median_minutes": 50, "p90_minutes": 90},
         F.count("*").alias("deliveries"),
         F.count_if(F.col("minutes") > 60).alias("over_hour"),

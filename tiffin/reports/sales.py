@@ -13,9 +13,9 @@ from tiffin.storage import TableSpec
 
 SALES_EXTRACT = TableSpec(
     "sales_extract",
-    """event_id bigint, line_no int, order_key string, order_date date, order_status string, user_login string,
-    restaurant_name string, product_name string, quantity int, total_sum decimal(14,2), courier_name string,
-    delivery_ts timestamp_ntz""",
+    """event_id bigint, line_no int, order_key string, order_date date, order_status string,
+    user_login string, restaurant_name string, product_name string, quantity int, total_sum decimal(14,2),
+    courier_name string, delivery_ts timestamp_ntz""",
     key=("event_id", "line_no"),
 )
 
@@ -23,7 +23,9 @@ SALES_EXTRACT = TableSpec(
 def wide_sales(views: Views) -> DataFrame:
     """Every sales line with the names of its user, restaurant, product and courier."""
     users = views.users().select(F.col("user_id").alias("user_key"), "user_login")
-    restaurants = views.restaurants().select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
+    restaurants = views.restaurants().select(
+        F.col("restaurant_id").alias("restaurant_key"), "restaurant_name"
+    )
     couriers = views.couriers().select(F.col("courier_id").alias("courier_key"), "courier_name")
     deliveries = lookup(views.deliveries(), couriers, ["courier_key"])
     handovers = deliveries.select(F.col("order_id").alias("order_key"), "courier_name", "delivery_ts")
@@ -38,7 +40,8 @@ def rollup_by_day(sales: DataFrame) -> DataFrame:
     """Totals by restaurant and day, by restaurant and month, by restaurant, and overall."""
     amounts = ("total_sum", "bonus_payment", "bonus_grant")
     # An order has one restaurant, day and user, so only users need a distinct count after this.
-    orders = sales.groupBy("order_key", "restaurant_key", "user_key", F.to_date("order_ts").alias("sale_date")).agg(
+    sale_date = F.to_date("order_ts").alias("sale_date")
+    orders = sales.groupBy("order_key", "restaurant_key", "user_key", sale_date).agg(
         F.count("*").alias("line_count"), *[F.sum(name).alias(name) for name in amounts]
     )
     totals = (
@@ -67,7 +70,9 @@ def best_sellers(sales: DataFrame, count: int) -> DataFrame:
         [["restaurant_key", "product_key"], ["restaurant_key"]], "restaurant_key", "product_key"
     ).agg(F.sum("quantity").alias("units"), cents(F.sum("total_sum")).alias("revenue"))
     is_total = F.col("product_key").isNull()
-    ranked = top_per_key(revenue, ["restaurant_key"], [is_total.desc(), F.desc("revenue"), "product_key"], count + 1)
+    ranked = top_per_key(
+        revenue, ["restaurant_key"], [is_total.desc(), F.desc("revenue"), "product_key"], count + 1
+    )
 
     whole = F.max(F.when(is_total, F.col("revenue"))).over(Window.partitionBy("restaurant_key"))
     share = F.try_divide(F.col("revenue").cast("double"), whole.cast("double"))

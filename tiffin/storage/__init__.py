@@ -1,6 +1,7 @@
 """Parquet tables that a load can write, stop in the middle of, and write again without harm."""
 
 from tiffin.storage.increment import Increment
-from tiffin.storage.table import Layer, Table, TableSpec
+from tiffin.storage.spec import TableSpec
+from tiffin.storage.table import Layer, Table
 
 __all__ = ["Increment", "Layer", "Table", "TableSpec"]

@@ -1,41 +1,37 @@
 """What is new to a load that reads other stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.storage.table import Table, TableSpec
+from tiffin.storage.spec import TableSpec
+from tiffin.storage.table import Table
 
 
 class Increment:
     """The batches of ``inputs`` that the load of ``table`` has not read yet.
 
     Following batch numbers rather than business time means that a late row is never passed over. Save
-    ``positions`` as ``consumed`` with the rows, and every input row is processed exactly once.
+    ``cursors`` with the rows, and every input row is processed exactly once.
     """
 
     def __init__(self, table: Table, *inputs: Table):
-        self.table = table
         self._inputs = {source.spec.name: source for source in inputs}
-        self._consumed = {name: table.progress.consumed.get(name, 0) for name in self._inputs}
-        self.positions = {name: source.progress.batch for name, source in self._inputs.items()}
+        self._read_until = {name: table.progress.cursors.get(name, 0) for name in self._inputs}
+        self.cursors = {name: source.progress.batch for name, source in self._inputs.items()}
+
+    def __getitem__(self, spec: TableSpec) -> Table:
+        """An input as it stood when the increment was taken."""
+        return self._inputs[spec.name]
 
     def has_news(self, *specs: TableSpec) -> bool:
         """Whether any of the named inputs, by default any input at all, has an unread batch."""
         names = [spec.name for spec in specs] or self._inputs
-        return any(self.positions[name] > self._consumed[name] for name in names)
+        return any(self.cursors[name] > self._read_until[name] for name in names)
 
     def new_rows(self, spec: TableSpec) -> DataFrame:
         """An input's unread rows. Only their folders are opened."""
-        return self._inputs[spec.name].read(after_batch=self._consumed[spec.name])
-
-    def old_rows(self, spec: TableSpec) -> DataFrame:
-        """An input's rows that earlier runs have read."""
-        return self.all_rows(spec).where(F.col("load_batch") <= self._consumed[spec.name])
-
-    def all_rows(self, spec: TableSpec) -> DataFrame:
-        """All of an input's rows."""
-        return self._inputs[spec.name].read()
+        return self[spec].read(after_batch=self._read_until[spec.name])
 
-    def has_updates(self, spec: TableSpec) -> bool:
-        """Whether rows of an input may have been overwritten."""
-        return self._inputs[spec.name].progress.has_updates
+    def is_old(self, spec: TableSpec) -> Column:
+        """Whether an earlier run has read a row of the input."""
+        return F.col("load_batch") <= self._read_until[spec.name]

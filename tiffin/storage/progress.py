@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.operators.cursors import Cursor
 from tiffin.operators.merge import last_per_key
 from tiffin.storage.folder import Folder
 
 _FOLDER = "progress"
 _COLUMNS = """
-    batch int, folders array<string>, has_updates boolean, last_id bigint,
-    cursors map<string, timestamp_ntz>, consumed map<string, bigint>, layout string
+    job string, batch int, time_cursors map<string, timestamp_ntz>, id_cursors map<string, bigint>,
+    last_id bigint, rows_written bigint, has_updates boolean, folders array<string>, layout string
 """
 
 
@@ -23,20 +24,20 @@ class Progress:
 
     Attributes:
         batch: the number of its latest batch, 0 before the first.
-        folders: the folders that hold its table's rows.
-        has_updates: whether a later folder may hold a newer row for a key.
+        cursors: how far it has read each input, as a time, a source id or another table's batch number.
         last_id: the greatest ``id`` stored so far.
-        cursors: its high-water marks in time, by name.
-        consumed: the last batch that it has read of each of its inputs.
+        rows_written: how many rows it has loaded in all, superseded ones included.
+        has_updates: whether a later folder may hold a newer row for a key.
+        folders: the folders that hold its table's rows.
         layout: the table's columns and key as JSON, so that upkeep can open it without knowing the load.
     """
 
     batch: int = 0
-    folders: list[str] = field(default_factory=list)
-    has_updates: bool = False
+    cursors: dict[str, Cursor] = field(default_factory=dict)
     last_id: int = 0
-    cursors: dict[str, datetime] = field(default_factory=dict)
-    consumed: dict[str, int] = field(default_factory=dict)
+    rows_written: int = 0
+    has_updates: bool = False
+    folders: list[str] = field(default_factory=list)
     layout: str = ""
 
 
@@ -62,24 +63,32 @@ class ProgressLog:
         if newest is None:
             return Progress()
         known = self._latest.get(job)
-        if known is None or not newest.startswith(self._record(job, known.batch)):
-            record = self._spark.read.schema(_COLUMNS).parquet(self._folder.path(newest)).first()
-            known = self._latest[job] = Progress(**record.asDict())
+        if known is None or not newest.startswith(_record_name(job, known.batch)):
+            record = self._spark.read.schema(_COLUMNS).parquet(self._folder.path(newest)).drop("job")
+            fields = record.first().asDict()
+            cursors = fields.pop("time_cursors") | fields.pop("id_cursors")
+            known = self._latest[job] = Progress(cursors=cursors, **fields)
         return known
 
     def save(self, job: str, progress: Progress) -> None:
         """Record a finished batch. This single file is what makes its rows visible."""
-        values = F.from_json(F.lit(json.dumps(asdict(progress), default=str)), _COLUMNS)
-        record = self._spark.range(1, numPartitions=1).select(F.lit(job).alias("job"), F.inline(F.array(values)))
-        record.write.parquet(self._folder.path(self._record(job, progress.batch)))
+        fields = asdict(progress) | {
+            "job": job,
+            "time_cursors": {name: at for name, at in progress.cursors.items() if isinstance(at, datetime)},
+            "id_cursors": {name: at for name, at in progress.cursors.items() if isinstance(at, int)},
+        }
+        typed = F.from_json(F.lit(json.dumps(fields, default=str)), _COLUMNS)
+        record = self._spark.range(1, numPartitions=1).select(F.inline(F.array(typed)))
+        record.write.parquet(self._folder.path(_record_name(job, progress.batch)))
         self._latest[job] = progress
 
     def current(self) -> DataFrame:
         """One row per job with its latest progress."""
-        self.create()
-        reader = self._spark.read.schema(f"job string, {_COLUMNS}").option("recursiveFileLookup", True)
+        if not self._folder.exists(_FOLDER):
+            return self._spark.createDataFrame([], _COLUMNS).limit(0)
+        reader = self._spark.read.schema(_COLUMNS).option("recursiveFileLookup", True)
         return last_per_key(reader.parquet(self._folder.path(_FOLDER)), ["job"], ["batch"])
 
-    @staticmethod
-    def _record(job: str, batch: int) -> str:
-        return f"{_FOLDER}/{job}/{batch:09d}"
+
+def _record_name(job: str, batch: int) -> str:
+    return f"{_FOLDER}/{job}/{batch:09d}"

@@ -12,28 +12,33 @@ rerun starts from the same state as it did. No file is ever overwritten or delet
 Each table has one writer at a time.
 """
 
-import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tiffin.operators.constraints import Rule
-from tiffin.operators.joins import lookup
+from tiffin.operators.cursors import Cursor
+from tiffin.operators.joins import lookup, narrow_to_keys
 from tiffin.operators.merge import last_per_key, stack
 from tiffin.session import configure, new_workspace
 from tiffin.storage.folder import Folder
 from tiffin.storage.progress import Progress, ProgressLog
+from tiffin.storage.spec import TableSpec, column_types
 
 log = logging.getLogger(__name__)
 
-LOADED, REJECTED, PENDING = "loaded", "rejected", "pending"
+# A cursor to save is a known value, or an aggregate over the rows that are being written.
+Cursors = Mapping[str, Cursor | Column]
 
+# From this many rows on, shuffling a table costs more than finding out that a batch is small.
+LARGE_TABLE = 10_000_000
+
+LOADED, REJECTED, PENDING = OUTCOMES = "loaded", "rejected", "pending"
+
+_MARKS = "reason string, record string, waiting_for string"
 _OUTCOME = f"""
     CASE WHEN reason IS NOT NULL THEN '{REJECTED}'
          WHEN waiting_for IS NOT NULL THEN '{PENDING}'
@@ -41,37 +46,6 @@ _OUTCOME = f"""
 """
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """The definition of a table.
-
-    Attributes:
-        name: its folder, and the name of the load that fills it.
-        columns: what its users see, as DDL.
-        key: the columns that identify a row.
-        rules: what a row must satisfy to be loaded.
-        bookkeeping: further stored columns that only loads and audits need, as DDL.
-        period: for a mart, the SQL expression of the date by which its rows are replaced.
-    """
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    rules: tuple[Rule, ...] = ()
-    bookkeeping: str = ""
-    period: str | None = None
-
-    @property
-    def stored_columns(self) -> str:
-        """All columns of a loaded row, as DDL."""
-        return ", ".join(filter(None, [self.columns, self.bookkeeping, "load_batch int"]))
-
-    @property
-    def layout(self) -> str:
-        """The definition without its rules, as JSON."""
-        return json.dumps(asdict(replace(self, rules=())))
-
-
 class Layer:
     """A folder of tables and their cursor table. Without a location, a new one in the shared folder."""
 
@@ -87,21 +61,19 @@ class Layer:
     def tables(self) -> list["Table"]:
         """Open every table that has been written to."""
         layouts = [self.progress.latest(job).layout for job in self.progress.jobs()]
-        return [self.table(TableSpec(**json.loads(layout))) for layout in layouts if layout]
+        return [self.table(TableSpec.from_layout(layout)) for layout in layouts if layout]
 
-    def create(self, *specs: TableSpec) -> None:
-        """Make the cursor table and those of the tables that are missing."""
+    def create(self, spec: TableSpec) -> None:
+        """Make the table and the cursor table if they are missing."""
         self.progress.create()
-        for spec in specs:
-            self.folder.create(spec.name)
+        self.folder.create(spec.name)
 
 
 class Table:
     """A table as it stood when it was opened, plus what was written through this object.
 
     The writing methods take the table's columns and, optionally, ``reason`` and ``record`` to quarantine a
-    row or ``waiting_for`` to hold it back. One Spark job writes all three kinds. ``cursors`` are literals
-    or aggregates over the written rows, and ``consumed`` says how far each input has been read.
+    row or ``waiting_for`` to hold it back. One Spark job writes all three kinds.
     """
 
     def __init__(self, layer: Layer, spec: TableSpec):
@@ -117,16 +89,25 @@ class Table:
     @property
     def batch_count(self) -> int:
         """How many batches the table's folders belong to."""
-        return len({_part(name, "batch") for name in self.progress.folders})
+        return len({_batch(name) for name in self.progress.folders})
 
     def read(self, after_batch: int = 0) -> DataFrame:
         """The current rows, or only those that batches after ``after_batch`` inserted or changed."""
-        rows = self._scan(LOADED, self.spec.stored_columns, after_batch)
-        return last_per_key(rows, self.spec.key, ["load_batch"]) if self.progress.has_updates else rows
+        return self._current(self._scan(LOADED, self.spec.stored_columns, after_batch))
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows, for a join with ``keys``, whose columns belong to the table's key.
+
+        Rows that match no key may be left out, so that a small batch does not shuffle a large table.
+        """
+        rows = self._scan(LOADED, self.spec.stored_columns)
+        return self._current(
+            narrow_to_keys(rows, keys) if self.progress.rows_written >= LARGE_TABLE else rows
+        )
 
     def published(self) -> DataFrame:
         """The current rows without bookkeeping columns."""
-        return self.read().select(*_types(self.spec.columns))
+        return self.read().select(*column_types(self.spec.columns))
 
     def pending(self) -> DataFrame:
         """The rows held back by the latest batch, with what each is ``waiting_for``."""
@@ -141,133 +122,131 @@ class Table:
         known = self.rejected().select("record").distinct()
         return lookup(rejects.select("reason", "record"), known, ["record"], "left_anti")
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        cursors: Mapping[str, Column] | None = None,
-        consumed: Mapping[str, int] | None = None,
-    ) -> None:
-        """Add rows whose keys are not stored yet."""
-        self._commit(rows, self._carried_over(consumed), cursors)
+    def append(self, rows: DataFrame, cursors: Cursors | None = None) -> None:
+        """Add rows whose keys are not stored yet. Earlier pending rows must be among them to stay."""
+        self._commit(rows, self._folders(LOADED, REJECTED), cursors)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        cursors: Mapping[str, Column] | None = None,
-        consumed: Mapping[str, int] | None = None,
-    ) -> None:
-        """Add rows, one per key, that take the place of stored rows with the same key."""
-        base = replace(self._carried_over(consumed), has_updates=not self.is_empty)
-        self._commit(rows, base, cursors)
+    def upsert(self, rows: DataFrame, cursors: Cursors | None = None) -> None:
+        """Like `append`, but a row replaces a stored one with the same key, whose ``id`` it must bear."""
+        self._commit(rows, self._folders(LOADED, REJECTED), cursors, may_overwrite=True)
 
     def replace(
-        self,
-        rows: DataFrame,
-        periods: Collection[date] | None = None,
-        *,
-        cursors: Mapping[str, Column] | None = None,
+        self, rows: DataFrame, periods: Collection[date] | None = None, cursors: Cursors | None = None
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of some periods.
-
-        Every period in ``periods`` is replaced, also by nothing, and so is every period among the rows.
-        """
-        emptied = {str(period) for period in periods or ()}
-        kept = [] if periods is None else [f for f in self.progress.folders if _part(f, "period") not in emptied]
-        self._commit(rows, replace(self.progress, folders=kept, has_updates=False), cursors)
+        """Put ``rows`` in place of the whole table, or of ``periods``, which may thus become empty."""
+        replaced = {str(period) for period in periods or ()}
+        others = [name for name in self.progress.folders if _part(name, "period") not in replaced]
+        self._commit(rows, [] if periods is None else others, cursors)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reads meet few files and no superseded rows."""
-        everything = f"{self.spec.stored_columns}, reason string, record string"
-        rows = stack([self.read(), self.pending(), self._scan(REJECTED, everything)]).hint("rebalance")
-        self._commit(rows, replace(self.progress, folders=[], has_updates=False), stamp=False)
+        loaded = self.read()
+        if self.spec.key:
+            # Rows that came together stay together, so scans can go on skipping files by time.
+            loaded = loaded.repartitionByRange("load_batch", *self.spec.key)
+        set_aside = [
+            self._scan(kind, f"{self.spec.stored_columns}, {_MARKS}") for kind in (REJECTED, PENDING)
+        ]
+        self._commit(stack([loaded, *set_aside]), [], keep_load_batch=True)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may clear once their readers are done."""
-        unused = set(self._find("batch=*")) - set(self.progress.folders)
-        return [self._path(name) for name in sorted(unused) if int(_part(name, "batch")) < self.progress.batch]
-
-    def _carried_over(self, consumed: Mapping[str, int] | None) -> Progress:
-        """What outlives the next batch. Pending rows do not, since a load offers them again."""
-        kept = [name for name in self.progress.folders if _part(name, "outcome") != PENDING]
-        return replace(self.progress, folders=kept, consumed={**self.progress.consumed, **(consumed or {})})
+        unused = sorted(set(self._find("*")) - set(self.progress.folders))
+        return [self._path(name) for name in unused if _batch(name) < self.progress.batch]
 
     def _commit(
-        self, rows: DataFrame, base: Progress, cursors: Mapping[str, Column] | None = None, stamp: bool = True
+        self,
+        rows: DataFrame,
+        kept_folders: list[str],
+        cursors: Cursors | None = None,
+        *,
+        may_overwrite: bool = False,
+        keep_load_batch: bool = False,
     ) -> None:
-        """Write ``rows`` as a new batch, and only then save ``base`` with that batch added."""
-        batch = self.progress.batch + 1
+        """Write ``rows`` as a new batch, and only then save the progress that makes them count."""
+        before, cursors = self.progress, dict(cursors or {})
+        batch = before.batch + 1
         while self.layer.folder.exists(f"{self.spec.name}/batch={batch}"):
             batch += 1
-        cursors = cursors or {}
-        seen = self._write(rows.withColumn("load_batch", F.lit(batch)) if stamp else rows, batch, cursors)
-
-        written = self._find(f"batch={batch}")
-        rewritten = {_part(name, "period") for name in written} - {None}
-        progress = replace(
-            base,
-            folders=[name for name in base.folders if _part(name, "period") not in rewritten] + written,
-            last_id=max(base.last_id, seen.get("last_id") or 0),
-            cursors={**base.cursors, **{name: seen[name] for name in cursors if seen[name] is not None}},
+
+        aggregates = {name: cursor for name, cursor in cursors.items() if isinstance(cursor, Column)}
+        seen = self._write(
+            rows if keep_load_batch else rows.withColumn("load_batch", F.lit(batch)), batch, aggregates
+        )
+        cursors.update({name: seen[name] for name in aggregates})
+        overwrote = (
+            may_overwrite and not self.is_empty and seen[LOADED] > 0 and seen["first_id"] <= before.last_id
+        )
+        after = replace(
+            before,
+            cursors=before.cursors | {name: cursor for name, cursor in cursors.items() if cursor is not None},
+            last_id=max(before.last_id, seen["last_id"] or 0),
+            rows_written=seen[LOADED] + (before.rows_written if kept_folders else 0),
+            has_updates=overwrote or (before.has_updates and bool(kept_folders)),
+            folders=kept_folders + self._find(batch),
+        )
+        if after != before:
+            self._save(replace(after, batch=batch, layout=self.spec.to_layout()))
+            log.info(
+                "%s, batch %d: %s", self.spec.name, batch, {outcome: seen[outcome] for outcome in OUTCOMES}
+            )
+
+    def _write(self, rows: DataFrame, batch: int, aggregates: Mapping[str, Column]) -> dict:
+        """Write one batch folder, and return the counts, id range and ``aggregates`` seen on the way."""
+        given, wanted = dict(rows.dtypes), column_types(f"{self.spec.stored_columns}, {_MARKS}")
+        unmarked = {name: F.lit(None) for name in column_types(_MARKS) if name not in given}
+        columns = [name if given.get(name) == kind else _cast(name, kind) for name, kind in wanted.items()]
+        levels = {"outcome": _OUTCOME} | ({"period": self.spec.period} if self.spec.period else {})
+        placed = rows.withColumns(unmarked).selectExpr(
+            *columns, *[f"{sql} AS {name}" for name, sql in levels.items()]
         )
-        if progress == self.progress:
-            return
+
+        loaded_id = f"if(outcome = '{LOADED}', {'id' if 'id' in wanted else 0}, NULL)"
+        metrics = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in OUTCOMES]
+        metrics += [f"min({loaded_id}) AS first_id", f"max({loaded_id}) AS last_id"]
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
+        observation = Observation()
+        observed = placed.observe(observation, *map(F.expr, metrics), *named)
+        observed.write.partitionBy(*levels).parquet(self._path(f"batch={batch}"))
+        return observation.get
+
+    def _save(self, progress: Progress) -> None:
         if self.layer.progress.latest(self.spec.name).batch != self.progress.batch:
             raise RuntimeError(f"{self.spec.name} was changed by another writer during this load.")
-        progress = replace(progress, batch=batch, layout=self.spec.layout)
         self.layer.progress.save(self.spec.name, progress)
         self.progress = progress
-        counts = ", ".join(f"{seen[outcome]} {outcome}" for outcome in (LOADED, REJECTED, PENDING))
-        log.info("%s, batch %d: %s", self.spec.name, batch, counts)
-
-    def _write(self, rows: DataFrame, batch: int, cursors: Mapping[str, Column]) -> dict:
-        """Write one batch folder, and return the counts, last id and cursors observed on the way."""
-        types = _types(f"{self.spec.stored_columns}, reason string, record string, waiting_for string")
-        given = dict(rows.dtypes)
-        absent = {name: F.lit(None) for name in ("reason", "record", "waiting_for") if name not in given}
-        typed = [name if given.get(name) == kind else _fitted(name, kind) for name, kind in types.items()]
-        folders = {"outcome": _OUTCOME, **({"period": self.spec.period} if self.spec.period else {})}
-
-        metrics = [F.expr(f"count_if(outcome = '{kind}') AS {kind}") for kind in (LOADED, REJECTED, PENDING)]
-        metrics += [cursor.alias(name) for name, cursor in cursors.items()]
-        if "id" in types:
-            metrics.append(F.expr(f"max(if(outcome = '{LOADED}', id, NULL)) AS last_id"))
-
-        observation = Observation()
-        placed = rows.withColumns(absent).selectExpr(*typed, *[f"{sql} AS {name}" for name, sql in folders.items()])
-        placed.observe(observation, *metrics).write.partitionBy(*folders).parquet(self._path(f"batch={batch}"))
-        return observation.get
 
     def _scan(self, outcome: str, columns: str, after_batch: int = 0) -> DataFrame:
-        names = [name for name in self._folders(outcome) if int(_part(name, "batch")) > after_batch]
-        if not names:
+        paths = [self._path(name) for name in self._folders(outcome) if _batch(name) > after_batch]
+        if not paths:
             # The limit tells the optimizer that there are no rows, so it drops the joins against them.
             return self.layer.spark.createDataFrame([], columns).limit(0)
-        rows = self.layer.spark.read.schema(columns).parquet(*map(self._path, names))
+        rows = self.layer.spark.read.schema(columns).parquet(*paths)
         return rows.where(F.col("load_batch") > after_batch) if after_batch else rows
 
-    def _folders(self, outcome: str) -> Sequence[str]:
-        return [name for name in self.progress.folders if _part(name, "outcome") == outcome]
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.spec.key, ["load_batch"]) if self.progress.has_updates else rows
+
+    def _folders(self, *outcomes: str) -> list[str]:
+        return [name for name in self.progress.folders if _part(name, "outcome") in outcomes]
 
-    def _find(self, batches: str) -> list[str]:
-        pattern = f"{self.spec.name}/{batches}/outcome=*" + ("/period=*" if self.spec.period else "")
+    def _find(self, batch: int | str) -> list[str]:
+        pattern = f"{self.spec.name}/batch={batch}/outcome=*" + ("/period=*" if self.spec.period else "")
         return [name.removeprefix(f"{self.spec.name}/") for name in self.layer.folder.find(pattern)]
 
     def _path(self, name: str) -> str:
         return self.layer.folder.path(f"{self.spec.name}/{name}")
 
 
-def _part(folder: str, column: str) -> str | None:
-    """The value of a partition column in a folder's name."""
-    return dict(level.split("=", 1) for level in folder.split("/")).get(column)
+def _part(folder: str, level: str) -> str | None:
+    return dict(name.split("=", 1) for name in folder.split("/")).get(level)
 
 
-def _fitted(name: str, kind: str) -> str:
-    """Cast a column. A rejected row's value may not fit, and then lives on only in its record."""
-    return f"if(reason IS NULL, cast({name} AS {kind}), try_cast({name} AS {kind})) AS {name}"
+def _batch(folder: str) -> int:
+    return int(_part(folder, "batch"))
 
 
-@cache
-def _types(ddl: str) -> Mapping[str, str]:
-    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(ddl)}
+def _cast(name: str, kind: str) -> str:
+    """A rejected row's value may not fit its column, and then lives on only in its record."""
+    return f"if(reason IS NULL, cast({name} AS {kind}), try_cast({name} AS {kind})) AS {name}"

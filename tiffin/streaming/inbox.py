@@ -30,10 +30,14 @@ class Inbox:
 
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream with its declared schema."""
-        reader = configure(self.spark).readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
+        reader = configure(self.spark).readStream.schema(FEED_SCHEMAS[feed]).option(
+            "recursiveFileLookup", True
+        )
         return reader.parquet(f"{self.folder}/{feed}")
 
-    def follow(self, stream: DataFrame, name: str, layer: Layer, store: Callable[[DataFrame], object]) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, name: str, layer: Layer, store: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
         """Start passing each batch of new or changed rows to ``store``, resuming where ``name`` left off.
 
         After a stop Spark offers the unfinished batch again, so ``store`` must be safe to repeat.

@@ -7,6 +7,7 @@ Totals are advanced from the stored rows by batch number, which counts each row
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ CURRENT_ORDERS = TableSpec(
     key=("object_id",),
     bookkeeping="fetched_at timestamp_ntz",
 )
-PAYMENTS = TableSpec("payments", "event_id bigint, order_id string, event_ts timestamp_ntz", key=("event_id",))
+PAYMENTS = TableSpec(
+    "payments", "order_id string, event_id bigint, event_ts timestamp_ntz", key=("order_id", "event_id")
+)
 PAYMENT_MATCHES = TableSpec("payment_matches", "event_id bigint, order_id string", key=("event_id",))
 RESTAURANT_TOTALS = TableSpec(
     "restaurant_totals",
@@ -55,7 +58,7 @@ HOURLY_SALES = TableSpec(
     key=("hour_start",),
 )
 
-# How far a payment event may lie from its delivery, and from its order before it counts as late.
+# How far a payment event may lie from its delivery, and after its order before it counts as late.
 PAYMENT_WINDOW = timedelta(hours=24)
 
 
@@ -71,14 +74,18 @@ def stage_deliveries(inbox: Inbox, layers: Layers) -> StreamingQuery:
 
 def track_orders(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Keep each order's latest version in `CURRENT_ORDERS`, whatever order the versions come in."""
-    version = F.struct("update_ts", "fetched_at", "restaurant_key", "order_date", "final_status")
-    measures = F.max("version").alias("version"), F.min("first_fetched_at").alias("first_fetched_at")
+
+    def as_versions(rows: DataFrame) -> DataFrame:
+        version = F.struct("update_ts", "fetched_at", "restaurant_key", "order_date", "final_status")
+        return rows.select("object_id", "first_fetched_at", version.alias("version"))
 
     def store(documents: DataFrame) -> None:
         table = layers.warehouse.table(CURRENT_ORDERS)
-        seen = documents.withColumns({"restaurant_key": F.col("restaurant.id"), "first_fetched_at": F.col("fetched_at")})
-        stored, batch = (rows.select("object_id", version.alias("version"), "first_fetched_at") for rows in (table.read(), seen))
-        table.upsert(accumulate(stored, batch, table.spec.key, measures).select("*", "version.*"))
+        stored = table.read_for(documents.select("object_id"))
+        seen = documents.selectExpr("*", "restaurant.id AS restaurant_key", "fetched_at AS first_fetched_at")
+        measures = F.max("version").alias("version"), F.min("first_fetched_at").alias("first_fetched_at")
+        merged = accumulate(as_versions(stored), as_versions(seen), table.spec.key, measures)
+        table.upsert(merged.select("*", "version.*"))
 
     return inbox.follow(inbox.read("order_docs"), CURRENT_ORDERS.name, layers.warehouse, store)
 
@@ -97,18 +104,20 @@ def track_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
 
     The dimensions are read anew for every batch, so pending lines load once their parents have come.
     """
-    sums = [F.sum(name).alias(name) for name in ("line_count", "total_sum", "bonus_payment")]
-    measures = [*sums, F.max("last_event_id").alias("last_event_id")]
 
     def contributions(lines: DataFrame) -> DataFrame:
-        closed = layers.warehouse.table(tables.ORDERS).read().where(F.col("order_status") == tables.CLOSED)
-        sold = lookup(lines, closed.select(F.col("id").alias("order_id"), "restaurant_key"), ["order_id"])
-        return sold.selectExpr("restaurant_key", "1 AS line_count", "total_sum", "bonus_payment", "event_id AS last_event_id")
+        orders = layers.warehouse.table(tables.ORDERS).read_for(lines.select("order_key"))
+        closed = orders.where(F.col("order_status") == tables.CLOSED).select("order_key", "restaurant_key")
+        return lookup(lines, closed, ["order_key"]).selectExpr(
+            "restaurant_key", "1 AS line_count", "total_sum", "bonus_payment", "event_id AS last_event_id"
+        )
 
     def store(events: DataFrame) -> None:
-        _stage(staging.EVENTS, events, layers)
+        _stage(staging.EVENTS, layers, events)
         sales = SalesLoad(layers.staging, layers.warehouse)
         sales.run()
+        sums = [F.sum(name).alias(name) for name in ("line_count", "total_sum", "bonus_payment")]
+        measures = [*sums, F.max("last_event_id").alias("last_event_id")]
         _advance(layers.marts.table(RESTAURANT_TOTALS), sales.table, contributions, measures)
 
     return inbox.follow(inbox.read("bonus_outbox"), RESTAURANT_TOTALS.name, layers.marts, store)
@@ -116,7 +125,6 @@ def track_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
 
 def track_courier_earnings(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Stage deliveries, and add each newly staged one to its courier's month in `COURIER_TOTALS`."""
-    measures = [total(name).alias(name) for name in ("deliveries", "earnings", "tips")]
 
     def contributions(deliveries: DataFrame) -> DataFrame:
         return deliveries.select(
@@ -128,7 +136,8 @@ def track_courier_earnings(inbox: Inbox, layers: Layers) -> StreamingQuery:
         )
 
     def store(records: DataFrame) -> None:
-        staged = _stage(staging.DELIVERIES, records, layers)
+        staged = _stage(staging.DELIVERIES, layers, records)
+        measures = [total(name).alias(name) for name in ("deliveries", "earnings", "tips")]
         _advance(layers.marts.table(COURIER_TOTALS), staged, contributions, measures)
 
     return inbox.follow(inbox.read("delivery_feed"), COURIER_TOTALS.name, layers.marts, store)
@@ -168,34 +177,25 @@ def match_payments(inbox: Inbox, layers: Layers) -> StreamingQuery:
     feeds = {"delivery": staging.DELIVERIES.feed, "event": staging.EVENTS.feed}
     both = stack(inbox.read(feed).select(F.struct("*").alias(side)) for side, feed in feeds.items())
 
-    def store_payments(events: DataFrame) -> Table:
-        table = layers.staging.table(PAYMENTS)
-        payments = payment_lines(staging.EVENTS.versions(events)).where("line_no = 1 AND order_id IS NOT NULL")
-        table.append(insert_if_absent(table.read(), payments, table.spec.key))
-        return table
-
     def store(batch: DataFrame) -> None:
         deliveries, events = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in feeds)
         sides = {
-            "deliveries": lambda: _stage(staging.DELIVERIES, deliveries, layers),
-            "payments": lambda: store_payments(events),
+            "deliveries": partial(_stage, staging.DELIVERIES, layers, deliveries),
+            "payments": partial(_store_payments, layers, events),
         }
-        news = Increment(layers.marts.table(PAYMENT_MATCHES), *run_together(inbox.spark, sides).values())
+        matches = layers.marts.table(PAYMENT_MATCHES)
+        news = Increment(matches, *run_together(inbox.spark, sides).values())
         if news.has_news():
-            fresh = [
-                _matches(news.new_rows(PAYMENTS), news.all_rows(tables.STG_DELIVERIES)),
-                _matches(news.old_rows(PAYMENTS), news.new_rows(tables.STG_DELIVERIES)),
-            ]
-            news.table.append(stack(fresh), consumed=news.positions)
+            matches.append(_new_matches(news), news.cursors)
 
     return inbox.follow(both, PAYMENT_MATCHES.name, layers.marts, store)
 
 
 def _stage_feed(load: StagingLoad, inbox: Inbox, layers: Layers) -> StreamingQuery:
-    return inbox.follow(inbox.read(load.feed), load.table.name, layers.staging, lambda rows: _stage(load, rows, layers))
+    return inbox.follow(inbox.read(load.feed), load.table.name, layers.staging, partial(_stage, load, layers))
 
 
-def _stage(load: StagingLoad, rows: DataFrame, layers: Layers) -> Table:
+def _stage(load: StagingLoad, layers: Layers, rows: DataFrame) -> Table:
     table = layers.staging.table(load.table)
     staging.stage_rows(load, rows, table)
     return table
@@ -205,12 +205,26 @@ def _advance(
     totals: Table, source: Table, contributions: Callable[[DataFrame], DataFrame], measures: Sequence[Column]
 ) -> None:
     """Fold the rows of ``source`` that ``totals`` does not include yet into it."""
-    news = Increment(totals, source)
+    news, key = Increment(totals, source), totals.spec.key
     if news.has_news():
         added = contributions(news.new_rows(source.spec))
-        totals.upsert(accumulate(totals.read(), added, totals.spec.key, measures), consumed=news.positions)
+        totals.upsert(accumulate(totals.read_for(added.select(*key)), added, key, measures), news.cursors)
 
 
-def _matches(payments: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _store_payments(layers: Layers, events: DataFrame) -> Table:
+    table, key = layers.staging.table(PAYMENTS), PAYMENTS.key
+    payments = payment_lines(staging.EVENTS.versions(events)).where("line_no = 1 AND order_id IS NOT NULL")
+    table.append(insert_if_absent(table.read_for(payments.select(*key)), payments, key))
+    return table
+
+
+def _new_matches(news: Increment) -> DataFrame:
+    """New payments with any delivery, and older payments with new deliveries, so each pair comes once."""
+    new_payments, new_deliveries = news.new_rows(PAYMENTS), news.new_rows(tables.STG_DELIVERIES)
+    all_deliveries = news[tables.STG_DELIVERIES].read_for(new_payments.select("order_id"))
+    old_payments = news[PAYMENTS].read_for(new_deliveries.select("order_id")).where(news.is_old(PAYMENTS))
     near = F.abs(F.col("event_ts") - F.col("delivery_ts")) <= F.lit(PAYMENT_WINDOW)
-    return lookup(payments, deliveries.select("order_id", "delivery_ts"), ["order_id"], where=near)
+    return stack(
+        lookup(payments, deliveries.select("order_id", "delivery_ts"), ["order_id"], where=near)
+        for payments, deliveries in ((new_payments, all_deliveries), (old_payments, new_deliveries))
+    )

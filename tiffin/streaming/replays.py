@@ -16,7 +16,7 @@ from tiffin.functions.money import cents, courier_payout, restaurant_reward
 from tiffin.operators.running import running_sum
 from tiffin.plans import staging, tables
 from tiffin.plans.replays import DEFAULT_CUTS
-from tiffin.plans.runs import ORDER_FEEDS, build
+from tiffin.plans.runs import build
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.plans.updates import MENU_HISTORY
@@ -54,7 +54,9 @@ def replay(
 
 def stream_stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the outbox as a stream, and describe the stored events by day and type."""
-    events = replay(spark, source_dir, jobs.stage_events, [staging.EVENTS]).staging.table(tables.STG_EVENTS).read()
+    events = replay(
+        spark, source_dir, jobs.stage_events, [staging.EVENTS]
+    ).staging.table(tables.STG_EVENTS).read()
     return events.groupBy(F.to_date("event_ts").alias("event_date"), "event_type").agg(
         F.count("*").alias("event_count"),
         F.min("id").alias("min_id"),
@@ -92,15 +94,21 @@ def stream_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions, stream the outbox into the sales fact, and show what each restaurant is due."""
-    layers = build(spark, source_dir, None, ORDER_FEEDS, [tables.ORDERS, tables.PRODUCTS])
-    totals = replay(spark, source_dir, jobs.track_sales, [staging.EVENTS], layers).marts.table(jobs.RESTAURANT_TOTALS)
+    layers = build([tables.ORDERS, tables.PRODUCTS], spark, source_dir)
+    totals = replay(
+        spark, source_dir, jobs.track_sales, [staging.EVENTS], layers
+    ).marts.table(jobs.RESTAURANT_TOTALS)
     due = cents(restaurant_reward(F.col("total_sum"), F.col("bonus_payment"))).alias("reward_due")
-    return totals.read().select("restaurant_key", "line_count", "total_sum", "bonus_payment", due, "last_event_id")
+    return totals.read().select(
+        "restaurant_key", "line_count", "total_sum", "bonus_payment", due, "last_event_id"
+    )
 
 
 def stream_courier_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show every courier's monthly earnings, kept current from the delivery stream."""
-    totals = replay(spark, source_dir, jobs.track_courier_earnings, [staging.DELIVERIES]).marts.table(jobs.COURIER_TOTALS)
+    totals = replay(
+        spark, source_dir, jobs.track_courier_earnings, [staging.DELIVERIES]
+    ).marts.table(jobs.COURIER_TOTALS)
     earnings, tips = F.col("earnings"), F.col("tips")
     return totals.published().withColumns(
         {"earnings": cents(earnings), "tips": cents(tips), "payout": cents(courier_payout(earnings, tips))}
@@ -109,7 +117,11 @@ def stream_courier_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the sales of every hour, kept current from the outbox stream."""
-    return replay(spark, source_dir, jobs.track_hourly_sales, [staging.EVENTS]).marts.table(jobs.HOURLY_SALES).published()
+    return (
+        replay(spark, source_dir, jobs.track_hourly_sales, [staging.EVENTS])
+        .marts.table(jobs.HOURLY_SALES)
+        .published()
+    )
 
 
 def stream_payment_delivery_match(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,5 +133,7 @@ def stream_payment_delivery_match(spark: SparkSession, source_dir: str) -> DataF
         .groupBy("order_id")
         .agg(F.count("*").alias("payment_count"), F.min("event_id").alias("first_event_id"))
     )
-    deliveries = layers.staging.table(tables.STG_DELIVERIES).read().select("order_id", "courier_id", "delivery_ts")
+    deliveries = layers.staging.table(tables.STG_DELIVERIES).read().select(
+        "order_id", "courier_id", "delivery_ts"
+    )
     return deliveries.join(payments, "order_id", "left").fillna({"payment_count": 0})
