@@ -170,8 +170,8 @@ def test_a_late_version_splits_its_interval_and_nothing_else_is_rewritten(spark)
     ]
 
 
-@pytest.mark.parametrize("short_history", [0, 3, 1000])
-def test_a_row_meets_the_one_version_in_force(wide_spark, chance, short_history):
+@pytest.mark.parametrize("page_size", [3, 8, 1000])
+def test_a_row_meets_the_one_version_in_force(wide_spark, chance, page_size):
     days = [at("2024-01-01") + timedelta(days=day) for day in range(120)]
     far = [OPEN_END, at("2200-01-01"), at("2500-01-01")]
     starts = {
@@ -195,7 +195,7 @@ def test_a_row_meets_the_one_version_in_force(wide_spark, chance, short_history)
     listed = [(key, start, str(start)) for key in starts for start in starts[key]]
     dimension = frame(wide_spark, "key string, active_from timestamp_ntz, label string", listed)
     expected = [(number, in_force(key, moment)) for number, key, moment in rows]
-    joined = versions.join_versions(facts, dimension, "key", "ts", short_history)
+    joined = versions.join_versions(facts, dimension, "key", "ts", page_size)
     assert values(joined, "number", "active_from", "label") == [
         (number, start, start and str(start)) for number, start in expected
     ]

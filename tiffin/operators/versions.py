@@ -5,16 +5,18 @@ A key's versions leave no gaps, and its first version also answers for all earli
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.calendar import OPEN_END, timestamp
+from tiffin.operators.cursors import high_water_mark
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import first_per_key, stack
-from tiffin.operators.running import earlier_max, later_min
+from tiffin.operators.running import later_min, running_sum
+from tiffin.session import materialize
 
-# Up to this many versions, comparing a row with each version of its key is cheaper than sorting.
-SHORT_HISTORY = 64
+# The most versions that a row is compared with in one join.
+PAGE_SIZE = 64
 
 
 def close_versions(versions: DataFrame, key: str) -> DataFrame:
@@ -40,57 +42,62 @@ def append_versions(stored: DataFrame, batch: DataFrame, key: str, prefer: Seque
 
 def covered_by_versions(rows: DataFrame, versions: DataFrame, key: str, ts: str) -> DataFrame:
     """The rows for which some version is in force at ``ts``, without finding out which."""
-    ends = versions.groupBy(key).agg(F.greatest(F.max("active_from"), timestamp(OPEN_END)).alias("_end"))
+    ends = versions.groupBy(key).agg(_end_of_history(F.max("active_from")).alias("_end"))
     return lookup(rows, ends, [key]).where(F.col(ts) < F.col("_end")).drop("_end")
 
 
 def join_versions(
-    rows: DataFrame, versions: DataFrame, key: str, ts: str, short_history: int = SHORT_HISTORY
+    rows: DataFrame, versions: DataFrame, key: str, ts: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Add to each row the columns of the version in force at ``ts``, null where there is none.
 
-    ``versions`` needs only ``key`` and ``active_from``, unique together. Keys with a short history take
-    a range join. For the others that would compare all rows with all versions, so they are matched along
-    a sorted timeline.
+    ``versions`` needs only ``key`` and ``active_from``, unique together. A plain range join would compare
+    every row with every version of its key. Here a long history is cut into pages, those into pages of
+    pages and so on, and a row finds its way down with one small range join per level.
     """
-    histories = versions.groupBy(key).agg(F.count("*").alias("_count"), F.min("active_from").alias("_first"))
-    long_keys = histories.where(F.col("_count") > short_history).drop("_count")
-    if long_keys.isEmpty():
-        return _range_join(rows, versions, key, ts)
-
-    short_rows, short_versions = (lookup(side, long_keys, [key], "left_anti") for side in (rows, versions))
-    long_versions = lookup(versions, long_keys, [key], "left_semi")
-    along_timeline = _timeline_join(lookup(rows, long_keys, [key]), long_versions, key, ts)
-    return _range_join(short_rows, short_versions, key, ts).unionByName(along_timeline)
-
-
-def _range_join(rows: DataFrame, versions: DataFrame, key: str, ts: str) -> DataFrame:
-    history = Window.partitionBy(key).orderBy("active_from")
-    intervals = versions.withColumns(
-        {
-            "_is_first": F.row_number().over(history) == 1,
-            "_end": F.coalesce(F.lead("active_from").over(history), timestamp(OPEN_END)),
-        }
-    )
-    moment = F.col(ts)
-    in_force = F.when(moment < F.col("active_from"), F.col("_is_first")).otherwise(moment < F.col("_end"))
-    return lookup(rows, intervals, [key], "left", where=in_force).drop("_is_first", "_end")
-
-
-def _timeline_join(rows: DataFrame, versions: DataFrame, key: str, ts: str) -> DataFrame:
-    """Sort the rows' distinct moments in among the version starts, and carry each start forward."""
-    moment = F.col(ts)
-    probes = rows.withColumn("_moment", F.when(moment.isNotNull(), F.greatest(moment, "_first")))
-    asked = probes.select(key, "_moment", F.lit(True).alias("_asked")).distinct()
-    starts = versions.select(key, F.col("active_from").alias("_moment"), F.lit(False).alias("_asked"))
-    start = F.when(~F.col("_asked"), F.col("_moment"))
-    timeline = earlier_max(stack([asked, starts]), [key], ["_moment", "_asked"], start, "active_from")
-
-    last_starts = versions.groupBy(key).agg(F.max("active_from").alias("_last"))
-    answers = lookup(timeline.where("_asked"), last_starts, [key])
-    covered = moment < F.greatest("_last", timestamp(OPEN_END))
-    matched = lookup(probes, answers, [key, "_moment"], "left")
-    matched = matched.withColumn("active_from", F.when(covered, F.col("active_from")))
-    return lookup(matched, versions, [key, "active_from"], "left").drop(
-        "_first", "_last", "_moment", "_asked"
-    )
+    leaves, *signposts = _paged_levels(versions, key, page_size)
+    placed = rows.withColumn("_page", F.lit(0).cast("bigint"))
+    for entries in reversed(signposts):
+        # A key with a single entry needs no signpost, which keeps the upper levels small.
+        placed = _descend(placed, entries.where("_entry > 0 OR NOT _is_first"), key, ts).drop("active_from")
+
+    history_ends = F.when(F.col("_entry") == 0, _end_of_history(F.col("active_from")))
+    return _descend(
+        placed, leaves.withColumn("_ends", F.coalesce("_ends", history_ends)), key, ts
+    ).drop("_page")
+
+
+def _paged_levels(versions: DataFrame, key: str, page_size: int) -> list[DataFrame]:
+    """The versions, then their pages, and so on until each key has one page.
+
+    A level numbers each key's entries from 0 for the newest. Entry n lies on page ``n div page_size``, and
+    that page is the entry with the same number on the next level.
+    """
+    longest = high_water_mark(versions.groupBy(key).count(), "count", default=0)
+    newest_first = F.desc("active_from")
+    if longest <= page_size:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(newest_first))
+        numbered = versions.withColumn("_entry", number)
+    else:
+        numbered = materialize(running_sum(versions, [key], [newest_first], F.lit(1), "_entry"))
+
+    levels, page = [numbered.withColumn("_entry", F.col("_entry") - 1)], F.expr(f"_entry div {page_size}")
+    while page_size ** len(levels) < longest:
+        pages = levels[-1].groupBy(key, page.alias("_entry"))
+        levels.append(pages.agg(F.min("active_from").alias("active_from")))
+
+    on_page = Window.partitionBy(key, "_page").orderBy("active_from")
+    bounds = {"_is_first": F.row_number().over(on_page) == 1, "_ends": F.lead("active_from").over(on_page)}
+    return [level.withColumn("_page", page).withColumns(bounds) for level in levels]
+
+
+def _descend(rows: DataFrame, entries: DataFrame, key: str, ts: str) -> DataFrame:
+    """Find each row's entry on its ``_page``, and make that the page to look at next."""
+    moment, ends = F.col(ts), F.col("_ends")
+    begun = moment.isNotNull() & (F.col("_is_first") | (moment >= F.col("active_from")))
+    matched = lookup(rows, entries, [key, "_page"], "left", where=begun & (ends.isNull() | (moment < ends)))
+    return matched.withColumn("_page", F.coalesce("_entry", F.lit(0))).drop("_entry", "_is_first", "_ends")
+
+
+def _end_of_history(last_start: Column) -> Column:
+    return F.greatest(last_start, timestamp(OPEN_END))
