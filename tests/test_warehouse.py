@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import at, courier, delivery, feed, order, payment, restaurant, transaction, user, values
+from tiffin.audits.loads import payout_control_totals, quarantine_summary
 from tiffin.operators.constraints import ConstraintViolation
 from tiffin.plans import marts, runs, staging, tables, upkeep, warehouse
 from tiffin.plans.options import DEFAULT_OPTIONS, LoadOptions
@@ -256,3 +257,23 @@ def test_a_second_month_end_and_a_compaction_leave_every_table_as_it_was(spark,
     runs.run_month_end(spark, messy_feeds, loaded_root)
     upkeep.compact(open_layers(spark, loaded_root))
     assert contents() == before
+
+
+def test_the_quarantine_summary_counts_each_cause(spark, root, load):
+    load(delivery_feed=[delivery("o1"), delivery("o2", rate=None), delivery("o3", rate=None, address=None)])
+    assert values(quarantine_summary(spark, "unused", root)) == [
+        ("fact_deliveries", "pending", "courier_id", 1),
+        ("stg_deliveries", "rejected", "address", 1),
+        ("stg_deliveries", "rejected", "rate", 2),
+    ]
+
+
+def test_a_fact_loaded_after_its_settlement_unbalances_the_mart(spark, root, layers, load):
+    load(courier_feed=[courier()], delivery_feed=[delivery("o1")])
+    marts.settle_month(layers.warehouse, layers.marts, runs.DEFAULT_RUN_TIME)
+    load(delivery_feed=[delivery("o2", "2024-01-20 10:00:00")])
+    totals = payout_control_totals(spark, "unused", root)
+    assert values(totals, "payee_type", "fact_sum", "paid_sum", "balanced") == [
+        ("courier", 2000, 1000, False),
+        ("restaurant", 0, 0, True),
+    ]

@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tiffin.audits import constraints, feeds, late_arrivals, orders
+from tiffin.audits import constraints, feeds, late_arrivals, loads, orders
 from tiffin.models import anomalies, forecast, predictions, ratings, recommendations, segments
 from tiffin.plans import flatten, intake, replays, runs, updates
 from tiffin.reports import couriers, customers, finance, menus, operations, sales
@@ -19,7 +19,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(runs, replays, updates, intake, flatten),
-    *(constraints, feeds, orders, late_arrivals),
+    *(constraints, feeds, loads, orders, late_arrivals),
     *(sales, finance, couriers, operations, menus, customers),
     streams,
     *(ratings, predictions, forecast, recommendations, segments, anomalies),

@@ -72,16 +72,16 @@ def fit_and_predict(
     )
 
 
-def estimate_minutes(timed_deliveries: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
+def estimate_minutes(timed_deliveries: DataFrame, order_versions: DataFrame, cutoff: datetime) -> DataFrame:
     """Estimate the duration of the deliveries ordered from ``cutoff`` on.
 
     The model works on logarithms, so a few very late deliveries do not drag all estimates up.
     """
-    known = orders.selectExpr(
-        "object_id AS order_id",
-        "restaurant.id AS restaurant",
-        "order_user.id AS user",
-        "array_size(order_items) AS items",
+    # Versions that disagree are told apart by value, since update times are not known in advance.
+    known = order_versions.groupBy(F.col("object_id").alias("order_id")).agg(
+        F.max("restaurant.id").alias("restaurant"),
+        F.max("order_user.id").alias("user"),
+        F.max(F.array_size("order_items")).alias("items"),
     )
     rows = timed_deliveries.join(known, "order_id", "left").select(
         "order_id",
@@ -132,7 +132,7 @@ def predict_delivery_minutes(
 ) -> DataFrame:
     """Learn how long an order takes to arrive, and estimate it for later orders."""
     views = open_views(spark, source_dir, root)
-    return estimate_minutes(views.timed_deliveries(), views.latest_orders(), cutoff)
+    return estimate_minutes(views.timed_deliveries(), views.feeds["order_docs"], cutoff)
 
 
 def predict_order_cancellation(

@@ -167,9 +167,7 @@ def settle_month(
     }
     periods = {"courier": previous_month(as_of)[0].date(), "restaurant": as_of.date()}
     return stack(
-        mart.read()
-        .where(F.expr(mart.spec.period) == periods[kind])
-        .select(
+        mart.read(period=periods[kind]).select(
             F.lit(kind).alias("payee_type"),
             F.col(f"{kind}_key").alias("payee_key"),
             F.col(f"{kind}_name").alias("payee_name"),

@@ -14,6 +14,7 @@ from tiffin.functions.calendar import FIRST_CURSOR, run_number, timestamp
 from tiffin.functions.money import cents
 from tiffin.operators.merge import stack, tally
 from tiffin.plans import staging, tables
+from tiffin.plans.marts import load_restaurant_settlement
 from tiffin.plans.options import Follow, LoadOptions
 from tiffin.plans.runs import DELIVERY_FEEDS, SALES_FEEDS, build
 from tiffin.plans.staging import StagingLoad
@@ -26,6 +27,7 @@ from tiffin.storage.progress import Progress, ProgressLog
 
 # The moments at which a replay cuts history. The last run takes all that is left.
 DEFAULT_CUTS = (datetime(2023, 10, 1), datetime(2024, 1, 1))
+DEFAULT_SETTLEMENTS = tuple(datetime(2024, month, 10, 8, 30) for month in (1, 2, 3))
 
 
 def nightly_warehouse_runs(
@@ -79,6 +81,20 @@ def incremental_delivery_runs(
     )
 
 
+def monthly_settlement_runs(
+    spark: SparkSession, source_dir: str, run_times: Sequence[datetime] = DEFAULT_SETTLEMENTS
+) -> DataFrame:
+    """Settle restaurants at each of ``run_times`` in turn, each run starting where the one before ended."""
+    root = new_workspace(spark)
+    build([tables.SALES], spark, source_dir, root)
+    for as_of in run_times:
+        layers = open_layers(spark, root)
+        load_restaurant_settlement(layers.warehouse, layers.marts, as_of)
+    return open_layers(spark, root).marts.table(
+        tables.RESTAURANT_SETTLEMENT
+    ).published().drop("restaurant_id")
+
+
 def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: load sales in three batches, of which the second stops after writing its rows and
     before saving its progress. Then restart, finish, and total the stored lines by order."""

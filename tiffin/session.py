@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Settings that can only be made when a session starts. None of them affects a result.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A full run generates several hundred classes, and builds thousands of column expressions.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SETTINGS = {
     # Of a name repeated in a JSON object the last counts. By default Spark refuses such text.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -22,13 +30,7 @@ SETTINGS = {
 
 def start_session() -> SparkSession:
     """A session for running jobs. The master and all resources come from ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("tiffin")
-        .config("spark.ui.enabled", "false")
-        # A full run generates several hundred classes, and builds thousands of column expressions.
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName("tiffin").config(map=STARTUP_SETTINGS)
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 

@@ -91,9 +91,9 @@ class Table:
         """How many batches the table's folders belong to."""
         return len({_batch(name) for name in self.progress.folders})
 
-    def read(self, after_batch: int = 0) -> DataFrame:
-        """The current rows, or only those that batches after ``after_batch`` inserted or changed."""
-        return self._current(self._scan(LOADED, self.spec.stored_columns, after_batch))
+    def read(self, after_batch: int = 0, period: date | None = None) -> DataFrame:
+        """The current rows: all, those that batches after ``after_batch`` wrote, or those of a ``period``."""
+        return self._current(self._scan(LOADED, self.spec.stored_columns, after_batch, period))
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The current rows, for a join with ``keys``, whose columns belong to the table's key.
@@ -113,9 +113,9 @@ class Table:
         """The rows held back by the latest batch, with what each is ``waiting_for``."""
         return self._scan(PENDING, f"{self.spec.stored_columns}, waiting_for string")
 
-    def rejected(self) -> DataFrame:
+    def rejected(self, period: date | None = None) -> DataFrame:
         """The quarantine: ``reason``, ``record`` and ``load_batch`` of every rejected row."""
-        return self._scan(REJECTED, "reason string, record string, load_batch int")
+        return self._scan(REJECTED, "reason string, record string, load_batch int", period=period)
 
     def not_quarantined(self, rejects: DataFrame) -> DataFrame:
         """The ``rejects`` that no earlier batch has set aside, for loads that meet old rows again."""
@@ -217,8 +217,11 @@ class Table:
         self.layer.progress.save(self.spec.name, progress)
         self.progress = progress
 
-    def _scan(self, outcome: str, columns: str, after_batch: int = 0) -> DataFrame:
-        paths = [self._path(name) for name in self._folders(outcome) if _batch(name) > after_batch]
+    def _scan(
+        self, outcome: str, columns: str, after_batch: int = 0, period: date | None = None
+    ) -> DataFrame:
+        names = [name for name in self._folders(outcome) if _batch(name) > after_batch]
+        paths = [self._path(name) for name in names if period is None or _part(name, "period") == str(period)]
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops the joins against them.
             return self.layer.spark.createDataFrame([], columns).limit(0)
