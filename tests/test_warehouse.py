@@ -117,13 +117,12 @@ def test_later_versions_reach_the_warehouse_only_in_update_mode(load, on_conflic
 
 
 def test_fail_mode_writes_no_table(load, layers):
-    with pytest.raises(ExceptionGroup) as failure:
+    with pytest.raises(ConstraintViolation, match="negative_price"):
         load(
             LoadOptions(on_violation="fail"),
             courier_feed=[courier()],
             bonus_outbox=[transaction(1, "o1", [payment(price=-1)])],
         )
-    assert failure.group_contains(ConstraintViolation, match="negative_price")
     assert layers.warehouse.folder.find("*/batch=*") == []
 
 

@@ -30,8 +30,8 @@ def unnest(rows: DataFrame, items: str, position: str, element: str, *, outer: b
 
 
 def seal_envelope(documents: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Replace the ``payload`` columns by one JSON object, ``object_value``."""
-    return documents.withColumn("object_value", as_json(F.struct(*payload))).drop(*payload)
+    """Add the ``payload`` columns as one JSON object, ``object_value``."""
+    return documents.withColumn("object_value", as_json(F.struct(*payload)))
 
 
 def open_envelope(envelopes: DataFrame, schema: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tiffin.operators.constraints import OnViolation
 class Follow(StrEnum):
     """What a staging cursor follows.
 
-    ``SOURCE`` is the source's own id or time, which passes over rows that arrive late. ``ARRIVAL`` is the
-    time at which a row was fetched or published, which loses none.
+    ``SOURCE`` is the source's own id or time, which passes over rows that arrive late. ``ARRIVAL`` also
+    takes every row that was fetched or published since the last run, and so loses none.
     """
 
     SOURCE = "source"

@@ -64,9 +64,9 @@ def incremental_delivery_runs(
     load, root, feeds = staging.DELIVERIES, new_workspace(spark), Feeds(spark, source_dir)
     stored = []
     for run_no, cut in enumerate([*cuts, None], start=1):
-        layer = open_layers(spark, root).staging
-        cursor = layer.table(load.table).progress.cursors.get(load.time_column, FIRST_CURSOR)
-        run = staging.stage(load, _arrived_before(feeds, [load], cut)[load.feed], layer)
+        seen = _arrived_before(feeds, [load], cut)[load.feed]
+        run = staging.stage(load, seen, open_layers(spark, root).staging)
+        cursor = run.cursors.get(load.time_column, FIRST_CURSOR)
         stored.append(run.added().withColumns({"run_no": F.lit(run_no), "cursor_before": timestamp(cursor)}))
     return stack(stored).select(
         "order_id",

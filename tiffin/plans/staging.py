@@ -4,10 +4,11 @@ Each types and validates its rows, sets the bad ones aside, keeps one row per ke
 the table lacks. Offering a row twice is therefore harmless, and cursors only save reading it again.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.calendar import FIRST_CURSOR, timestamp
 from tiffin.operators.conform import TargetColumn, conform
 from tiffin.operators.constraints import all_hold, enforce, screen
-from tiffin.operators.cursors import FIRST_ID_CURSOR, after, high_water_mark
+from tiffin.operators.cursors import FIRST_ID_CURSOR, Cursor, after, high_water_mark
 from tiffin.operators.documents import open_envelope, seal_envelope
 from tiffin.operators.ids import row_ids
 from tiffin.operators.merge import first_per_key, insert_if_absent, last_per_key, stack, upsert
@@ -96,7 +97,8 @@ class StagingLoad:
         if not self.payload:
             return stored
         types = column_types(FEED_SCHEMAS[self.feed])
-        return open_envelope(stored, ", ".join(f"{name} {types[name]}" for name in self.payload))
+        schema = ", ".join(f"{name} {types[name]}" for name in self.payload)
+        return open_envelope(stored.drop(*self.payload), schema)
 
 
 RANKS = StagingLoad(
@@ -191,23 +193,43 @@ DELIVERIES = StagingLoad(
 LOADS = (RANKS, MEMBERS, EVENTS, ORDERS, RESTAURANTS, USERS, COURIERS, DELIVERIES)
 
 
-@dataclass(frozen=True)
 class StagingRun:
-    """A finished run: the table as it left it, the batch before it, and which rows it took for new."""
-
-    load: StagingLoad
-    table: Table
-    batch_before: int
-    is_new: Column
+    """One run of a load into its ``table``, starting from the ``cursors`` that the run before it saved."""
+
+    def __init__(self, load: StagingLoad, table: Table, options: LoadOptions = DEFAULT_OPTIONS):
+        self.load = load
+        self.table = table
+        self.options = options
+        self.cursors = table.progress.cursors or self._inherited_cursors()
+        self._batch_before = table.progress.batch
+        self._by_arrival = options.follow is Follow.ARRIVAL and load.arrival_column is not None
+
+    def take_new(self, source: Source) -> None:
+        """Load what ``source`` holds beyond the cursors, and save the new cursors after the rows."""
+        load = self.load
+        if load.id_column and (isinstance(source, JdbcTable) or not self._by_arrival):
+            largest_id = self.cursors.get(load.id_column, FIRST_ID_CURSOR)
+            typed = load.typed(read_above(self.table.layer.spark, source, "id", largest_id))
+            # No stored row lies above the largest id, so none has to be compared with these.
+            self._write(load.eligible(typed), load.rejects(typed))
+        elif load.time_column or self._by_arrival:
+            self._take_after_time(load.typed(source))
+        else:
+            self.take_all(source)
+
+    def take_all(self, rows: DataFrame) -> None:
+        """Load all of ``rows`` regardless of any cursor, as for a snapshot or a batch of a stream."""
+        typed = self.load.typed(rows)
+        self._write(self._changes(self.load.eligible(typed)), self.load.rejects(typed))
 
     def added(self) -> DataFrame:
         """The rows that this run stored."""
-        return self.table.read(after_batch=self.batch_before)
+        return self.table.read(after_batch=self._batch_before)
 
     def account_for(self, source: DataFrame) -> DataFrame:
         """One row that divides all rows of ``source`` into rejected, old, repeated and loaded."""
-        valid = all_hold(self.load.table.rules)
-        fate = F.when(~valid, "rejected").when(self.is_new & self.load.after_start(), "new").otherwise("old")
+        is_new = self._after_cursors() & self.load.after_start()
+        fate = F.when(~all_hold(self.load.table.rules), "rejected").when(is_new, "new").otherwise("old")
         read = self.load.typed(source).select(fate.alias("fate"))
         return stack([read, self.added().select(F.lit("loaded").alias("fate"))]).selectExpr(
             f"'{self.load.table.name}' AS job",
@@ -218,6 +240,78 @@ class StagingRun:
             "count_if(fate = 'loaded') AS rows_loaded",
         )
 
+    @property
+    def _overwrites(self) -> bool:
+        return self.load.is_document and self.options.on_conflict is OnConflict.UPDATE
+
+    def _inherited_cursors(self) -> dict[str, datetime]:
+        inherited = self.table.layer.table(tables.INHERITED_CURSORS)
+        if inherited.is_empty or self.load.inherits is None:
+            return {}
+        cursor = high_water_mark(inherited.read().where(F.col("job") == self.load.inherits), "cursor_before")
+        return {self.load.time_column: cursor} if cursor else {}
+
+    def _resume_from(self, column: str) -> Cursor:
+        cursor = self.cursors[column]
+        return cursor - self.options.lookback if isinstance(cursor, datetime) else cursor
+
+    def _after_cursors(self) -> Column:
+        """Whether a typed row is new by its own id or time or, if the run follows that too, by arrival."""
+        load = self.load
+        followed = [load.id_column, load.time_column, load.arrival_column if self._by_arrival else None]
+        tests = [
+            after(column, self._resume_from(column)) if column in self.cursors else F.lit(True)
+            for column in filter(None, followed)
+        ]
+        return reduce(operator.or_, tests) if tests else F.lit(True)
+
+    def _take_after_time(self, typed: DataFrame) -> None:
+        taken = self.load.eligible(typed).where(self._after_cursors())
+        rejects = self.load.rejects(typed)
+        arrival = self.load.arrival_column
+        if arrival in self.cursors:
+            # An invalid row may have no time of its own, so only its arrival shows that it was met before.
+            met_before = F.col(arrival) < timestamp(self._resume_from(arrival))
+            rejects = rejects.where(F.col(arrival).isNull() | ~met_before)
+
+        newest = [F.max(column).alias(column) for column in filter(None, [self.load.time_column, arrival])]
+        reached = taken.agg(*newest).first().asDict()
+        cursors = {name: max(mark, self.cursors.get(name, mark)) for name, mark in reached.items() if mark}
+        if cursors or not self.table.not_quarantined(rejects).isEmpty():
+            self._write(self._changes(taken), rejects, cursors)
+
+    def _changes(self, taken: DataFrame) -> DataFrame:
+        """One row for each key that ``taken`` adds to the table or, in update mode, overwrites in it."""
+        load, key = self.load, self.load.table.key
+        stored = self.table.read_for(taken.select(*key))
+        if not self._overwrites:
+            return insert_if_absent(stored, load.first_rows(taken), key)
+        latest = last_per_key(taken, key, (load.time_column, *load.first_by))
+        return upsert(stored, latest, key, newer=load.time_column)
+
+    def _write(self, rows: DataFrame, rejects: DataFrame, cursors: Cursors | None = None) -> None:
+        load, table, cursors = self.load, self.table, dict(cursors or {})
+        new_rejects = enforce(table.not_quarantined(rejects), self.options.on_violation, load.table.name)
+        if load.payload:
+            rows = seal_envelope(rows, load.payload)
+        if load.id_column != "id":
+            rows = row_ids(rows, after=table.progress.last_id)
+        if load.id_column:
+            largest_before = F.lit(table.progress.cursors.get(load.id_column))
+            cursors[load.id_column] = F.greatest(F.max(load.id_column), largest_before)
+        write = table.upsert if self._overwrites else table.append
+        write(stack([rows, new_rejects]), cursors)
+
+
+def stage(
+    load: StagingLoad, source: Source, layer: Layer, options: LoadOptions = DEFAULT_OPTIONS
+) -> StagingRun:
+    """Run one load, creating its table if it is missing."""
+    layer.create(load.table)
+    run = StagingRun(load, layer.table(load.table), options)
+    run.take_new(source)
+    return run
+
 
 def stage_all(
     sources: Mapping[str, Source],
@@ -231,102 +325,3 @@ def stage_all(
         return stage(load, sources[load.feed], layer, options)
 
     return list(run_together(layer.spark, {load.table.name: partial(run, load) for load in loads}).values())
-
-
-def stage(
-    load: StagingLoad, source: Source, layer: Layer, options: LoadOptions = DEFAULT_OPTIONS
-) -> StagingRun:
-    """Load what ``source`` holds beyond the load's cursor, and save the new cursor after the rows."""
-    layer.create(load.table)
-    table = layer.table(load.table)
-    batch_before = table.progress.batch
-
-    if options.follow is Follow.ARRIVAL and load.arrival_column and not isinstance(source, JdbcTable):
-        is_new = _stage_after_time(load, source, table, load.arrival_column, options)
-    elif load.time_column:
-        is_new = _stage_after_time(load, source, table, load.time_column, options)
-    elif load.id_column:
-        is_new = _stage_above_id(load, source, table, options)
-    else:
-        is_new = F.lit(True)
-        stage_rows(load, source, table, options)
-    return StagingRun(load, table, batch_before, is_new)
-
-
-def stage_rows(
-    load: StagingLoad, rows: DataFrame, table: Table, options: LoadOptions = DEFAULT_OPTIONS
-) -> None:
-    """Load all of ``rows`` regardless of any cursor, as for a snapshot or a batch of a stream."""
-    typed = load.typed(rows)
-    _store(load, load.eligible(typed), load.rejects(typed), table, options, {})
-
-
-def _stage_above_id(load: StagingLoad, source: Source, table: Table, options: LoadOptions) -> Column:
-    cursor = table.progress.cursors.get(load.id_column, FIRST_ID_CURSOR)
-    typed = load.typed(read_above(table.layer.spark, source, "id", cursor))
-    _store(load, load.eligible(typed), load.rejects(typed), table, options, {}, all_unseen=True)
-    return after(load.id_column, cursor)
-
-
-def _stage_after_time(
-    load: StagingLoad, source: DataFrame, table: Table, followed: str, options: LoadOptions
-) -> Column:
-    saved = _inherited_cursors(load, table) | table.progress.cursors
-    is_new = after(followed, saved[followed] - options.lookback) if followed in saved else F.lit(True)
-    typed = load.typed(source)
-    taken, rejects = load.eligible(typed).where(is_new), load.rejects(typed)
-
-    # An invalid row may have no time of its own, so only its arrival can show that it was met before.
-    arrival = load.arrival_column
-    if arrival in saved:
-        rejects = rejects.where(
-            F.col(arrival).isNull() | (F.col(arrival) >= timestamp(saved[arrival] - options.lookback))
-        )
-
-    reached = taken.agg(*[F.max(column).alias(column) for column in {followed, arrival}]).first().asDict()
-    cursors = {name: max(mark, saved.get(name, mark)) for name, mark in reached.items() if mark}
-    if cursors or not table.not_quarantined(rejects).isEmpty():
-        _store(load, taken, rejects, table, options, cursors)
-    return is_new
-
-
-def _inherited_cursors(load: StagingLoad, table: Table) -> dict[str, datetime]:
-    inherited = table.layer.table(tables.INHERITED_CURSORS)
-    if inherited.is_empty or load.inherits is None or load.time_column in table.progress.cursors:
-        return {}
-    cursor = high_water_mark(inherited.read().where(F.col("job") == load.inherits), "cursor_before")
-    return {load.time_column: cursor} if cursor else {}
-
-
-def _store(
-    load: StagingLoad,
-    taken: DataFrame,
-    rejects: DataFrame,
-    table: Table,
-    options: LoadOptions,
-    cursors: Cursors,
-    *,
-    all_unseen: bool = False,
-) -> None:
-    key = load.table.key
-    new_rejects = enforce(table.not_quarantined(rejects), options.on_violation, load.table.name)
-
-    if all_unseen:
-        rows, write = taken, table.append
-    elif load.is_document and options.on_conflict is OnConflict.UPDATE:
-        latest = last_per_key(taken, key, (load.time_column, *load.first_by))
-        rows, write = upsert(table.read_for(taken.select(*key)), latest, key, load.time_column), table.upsert
-    else:
-        rows, write = (
-            insert_if_absent(table.read_for(taken.select(*key)), load.first_rows(taken), key),
-            table.append,
-        )
-
-    if load.payload:
-        rows = seal_envelope(rows, load.payload)
-    if load.id_column != "id":
-        rows = row_ids(rows, after=table.progress.last_id)
-    if load.id_column:
-        largest = F.greatest(F.max(load.id_column), F.lit(table.progress.cursors.get(load.id_column)))
-        cursors = {**cursors, load.id_column: largest}
-    write(stack([rows, new_rejects]), cursors)

@@ -41,12 +41,13 @@ def year_in_calendar(column: str) -> Rule:
     return Rule("year_out_of_range", f"year({column}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
 
 
-def _envelopes(name: str) -> TableSpec:
+def _envelopes(name: str, bookkeeping: str = "") -> TableSpec:
     return TableSpec(
         name,
         "id bigint, object_id string, update_ts timestamp_ntz, object_value string",
         key=("object_id",),
         rules=required("object_id", "update_ts"),
+        bookkeeping=bookkeeping,
     )
 
 
@@ -92,7 +93,8 @@ STG_EVENTS = TableSpec(
     key=("id",),
     rules=required("event_ts", "event_type", "event_value"),
 )
-STG_ORDERS = _envelopes("stg_orders")
+# The copy of the order's time saves the calendar load from parsing every payload.
+STG_ORDERS = _envelopes("stg_orders", bookkeeping="order_date timestamp_ntz")
 STG_RESTAURANTS = _envelopes("stg_restaurants")
 STG_USERS = _envelopes("stg_users")
 STG_COURIERS = TableSpec(

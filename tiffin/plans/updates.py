@@ -91,13 +91,15 @@ def upsert_users_by_login(spark: SparkSession, source_dir: str, cut: datetime =
 
 def upsert_orders(spark: SparkSession, source_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Stage orders in update mode, so that a later status overwrites the stored one."""
-    merge = partial(staging.stage_rows, staging.ORDERS, options=LoadOptions(on_conflict=OnConflict.UPDATE))
-    envelopes = _merge_twice(
-        merge, Feeds(spark, source_dir)["order_docs"], Layer(spark).table(tables.STG_ORDERS), cut
-    )
-    before, after = (
-        open_envelope(rows, "final_status string, bonus_payment decimal(14,2)") for rows in envelopes
-    )
+
+    def merge(documents: DataFrame, table: Table) -> None:
+        staging.StagingRun(
+            staging.ORDERS, table, LoadOptions(on_conflict=OnConflict.UPDATE)
+        ).take_all(documents)
+
+    documents, table = Feeds(spark, source_dir)["order_docs"], Layer(spark).table(tables.STG_ORDERS)
+    shown = "final_status string, bonus_payment decimal(14,2)"
+    before, after = (open_envelope(rows, shown) for rows in _merge_twice(merge, documents, table, cut))
     current = after.select("id", "object_id", "update_ts", "final_status", "bonus_payment", "load_batch")
     return _with_outcome(current, before, "final_status", "status_before")
 

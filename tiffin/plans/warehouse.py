@@ -48,9 +48,8 @@ class WarehouseLoad(ABC):
     def __init__(self, staging: Layer, warehouse: Layer, options: LoadOptions = DEFAULT_OPTIONS):
         self.options = options
         self.table = warehouse.table(self.spec)
-        self.inputs = Increment(
-            self.table, *map(staging.table, self.staged), *map(warehouse.table, self.parents)
-        )
+        inputs = [*map(staging.table, self.staged), *map(warehouse.table, self.parents)]
+        self.inputs = Increment(self.table, *inputs)
 
     def check(self) -> None:
         """Raise if the load would have to quarantine a row."""
@@ -58,9 +57,9 @@ class WarehouseLoad(ABC):
             enforce(self.table.not_quarantined(rejected(self.screened())), OnViolation.FAIL, self.spec.name)
 
     def run(self) -> None:
-        """Load what is new. If neither staging nor a parent has changed, nothing is read or written."""
+        """Load what is newly staged, and retry pending rows if a parent has changed."""
         self.table.layer.create(self.spec)
-        if self.inputs.has_news():
+        if self.inputs.has_news(*self.staged) or (self.table.has_pending and self.inputs.has_news()):
             self.store(self.screened())
 
     @abstractmethod
@@ -112,10 +111,7 @@ class CalendarLoad(WarehouseLoad):
     staged = (tables.STG_ORDERS, tables.STG_DELIVERIES)
 
     def screened(self) -> DataFrame:
-        orders = open_envelope(self.inputs.new_rows(tables.STG_ORDERS), "order_date timestamp_ntz")
-        return screen(
-            model.calendar_moments(orders, self.inputs.new_rows(tables.STG_DELIVERIES)), self.spec.rules
-        )
+        return screen(model.calendar_moments(*map(self.inputs.new_rows, self.staged)), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
         # A rejected row's record names its order, so rejects stay apart while sound seconds collapse.
@@ -139,9 +135,8 @@ class UsersLoad(WarehouseLoad):
     def screened(self) -> DataFrame:
         users = model.user_rows(self.inputs[tables.STG_USERS].read())
         holders = model.login_holders(users).select("user_id", F.lit(True).alias("holds_login"))
-        reason = F.coalesce(
-            broken_rules(self.spec.rules), F.when(F.col("holds_login").isNull(), "login_clash")
-        )
+        clash = F.when(F.col("holds_login").isNull(), "login_clash")
+        reason = F.coalesce(broken_rules(self.spec.rules), clash)
         marked = users.join(holders, "user_id", "left")
         return with_reason(marked, reason, F.struct(*users.columns)).drop("holds_login")
 
@@ -196,22 +191,17 @@ class OrdersLoad(WarehouseLoad):
     parents = (tables.USERS, tables.RESTAURANTS, tables.CALENDAR)
 
     def screened(self) -> DataFrame:
-        documents = open_envelope(self.inputs.new_rows(tables.STG_ORDERS), _ORDER_HEADER)
+        documents = open_envelope(self.inputs.new_rows(tables.STG_ORDERS).drop("order_date"), _ORDER_HEADER)
         return screen(model.order_rows(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        key = self.spec.key
+        key, overwrites = self.spec.key, self.options.on_conflict is OnConflict.UPDATE
         orders = self._with_pending(screened.withColumn("just_staged", F.lit(True)))
-        if self.inputs[
-            tables.STG_ORDERS
-        ].progress.has_updates or self.options.on_conflict is OnConflict.UPDATE:
+        if self.table.has_pending:
+            # A version staged in update mode takes the place of the one that is waiting.
             orders = last_per_key(orders, key, ["just_staged"])
-
         stored = self.table.read_for(orders.select(*key))
-        if self.options.on_conflict is OnConflict.UPDATE:
-            orders, write = keep_ids(stored, orders, key), self.table.upsert
-        else:
-            orders, write = insert_if_absent(stored, orders, key), self.table.append
+        orders = keep_ids(stored, orders, key) if overwrites else insert_if_absent(stored, orders, key)
 
         users = model.one_row_per_user(self.inputs[tables.USERS].read())
         restaurants = self.inputs[tables.RESTAURANTS].read()
@@ -219,6 +209,7 @@ class OrdersLoad(WarehouseLoad):
         orders = with_parent_id(orders, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
         orders = self._with_calendar_id(orders, "order_ts", tables.ORDER_ROLE, "timestamp_id")
         orders = _await_parents(orders, "user_id", "restaurant_id", "timestamp_id")
+        write = self.table.upsert if overwrites else self.table.append
         write(self._with_ids(orders), self.inputs.cursors)
 
 
@@ -234,9 +225,8 @@ class DeliveriesLoad(WarehouseLoad):
 
     def store(self, screened: DataFrame) -> None:
         couriers = self.inputs[tables.COURIERS].read()
-        rows = with_parent_id(
-            self._with_pending(screened), "courier_key", couriers, "courier_id", "courier_id"
-        )
+        rows = self._with_pending(screened)
+        rows = with_parent_id(rows, "courier_key", couriers, "courier_id", "courier_id")
         rows = self._with_calendar_id(rows, "delivery_ts", tables.DELIVERY_ROLE, "delivery_ts_id")
         rows = _await_parents(rows, "courier_id", "delivery_ts_id")
         self.table.append(row_ids(rows, after=self.table.progress.last_id), self.inputs.cursors)
@@ -256,17 +246,15 @@ class SalesLoad(WarehouseLoad):
         return with_reason(lines, F.coalesce("fault", broken_rules(self.spec.rules))).drop("fault", "body")
 
     def store(self, screened: DataFrame) -> None:
-        versions = self.inputs[tables.PRODUCTS].read().select(
-            F.col("product_id").alias("product_key"), "active_from", F.col("id").alias("product_id")
-        )
         lines = consecutive_ids(self._with_pending(screened), after=self.table.progress.last_id)
+        products = self.inputs[tables.PRODUCTS].read_for(lines.selectExpr("product_key AS product_id"))
         orders = self.inputs[tables.ORDERS].read_for(lines.select("order_key"))
+
+        versions = products.selectExpr("product_id AS product_key", "active_from", "id AS product_id")
         lines = join_versions(lines, versions, "product_key", "order_date")
         lines = with_parent_id(lines, "order_key", orders, "order_key", "order_id")
-        lines = _await_parents(lines, "order_id", "product_id")
-        self.table.append(
-            lines.withColumnRenamed("active_from", "product_active_from"), self.inputs.cursors
-        )
+        lines = lines.withColumnRenamed("active_from", "product_active_from")
+        self.table.append(_await_parents(lines, "order_id", "product_id"), self.inputs.cursors)
 
 
 # Parents come before their children. The loads of one step are independent and run side by side.
@@ -290,8 +278,8 @@ def load_warehouse(
     """
     wanted = _with_parents(targets)
     if options.on_violation is OnViolation.FAIL:
-        checks = {spec.name: LOADS[spec](staging, warehouse, options).check for spec in wanted}
-        run_together(warehouse.spark, checks)
+        for spec in wanted:
+            LOADS[spec](staging, warehouse, options).check()
     for step in STEPS:
         loads = [load(staging, warehouse, options) for load in step if load.spec in wanted]
         run_together(warehouse.spark, {load.spec.name: load.run for load in loads})

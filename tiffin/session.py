@@ -15,6 +15,8 @@ T = TypeVar("T")
 # Settings that can only be made when a session starts. None of them affects a result.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that it wrote once nothing uses them, which a long stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run generates several hundred classes, and builds thousands of column expressions.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -86,6 +86,11 @@ class Table:
         """Whether no row has been loaded."""
         return not self._folders(LOADED)
 
+    @property
+    def has_pending(self) -> bool:
+        """Whether any row is waiting for a parent."""
+        return bool(self._folders(PENDING))
+
     @property
     def batch_count(self) -> int:
         """How many batches the table's folders belong to."""

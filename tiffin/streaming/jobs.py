@@ -197,7 +197,7 @@ def _stage_feed(load: StagingLoad, inbox: Inbox, layers: Layers) -> StreamingQue
 
 def _stage(load: StagingLoad, layers: Layers, rows: DataFrame) -> Table:
     table = layers.staging.table(load.table)
-    staging.stage_rows(load, rows, table)
+    staging.StagingRun(load, table).take_all(rows)
     return table
 
 
