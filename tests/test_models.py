@@ -35,9 +35,8 @@ def with_restaurant(source_dir: str, name: str) -> pd.DataFrame:
 def test_no_input_gives_no_rows_and_odd_input_finite_numbers(spark, empty_feeds, messy_feeds, model):
     assert model(spark, empty_feeds).isEmpty()
     result = model(spark, messy_feeds).toArrow().to_pandas()
-    assert len(result) and result.notna().all(axis=None) and np.isfinite(
-        result.select_dtypes("number")
-    ).all(axis=None)
+    assert len(result) and result.notna().all(axis=None)
+    assert np.isfinite(result.select_dtypes("number")).all(axis=None)
 
 
 def test_adjusted_ratings_equal_ten_plain_sweeps(spark, messy_feeds):
@@ -119,9 +118,8 @@ def test_forecasts_beat_repeating_the_last_week(spark, medium_feeds):
     for key, day, actual, expected in rows:
         assert actual == counts.get((key, day), 0) and expected >= 0
         error += (actual - expected) ** 2
-        baseline_error += (
-            actual - counts.get((key, first_day + timedelta(days=(day - first_day).days % 7 - 7)), 0)
-        ) ** 2
+        same_weekday = first_day + timedelta(days=(day - first_day).days % 7 - 7)
+        baseline_error += (actual - counts.get((key, same_weekday), 0)) ** 2
     assert error < 0.8 * baseline_error
 
 

@@ -119,14 +119,11 @@ def test_lookup_matches_keys_of_different_widths_but_never_null(spark):
 
 
 def test_surrogate_ids_do_not_depend_on_partitioning(spark, wide_spark):
-    first, second = (
-        dict(
-            ids.surrogate_ids(
-                session.range(20_000, numPartitions=count).toDF("key"), ["key"], after=100
-            ).collect()
-        )
-        for session, count in ((spark, 1), (wide_spark, 7))
-    )
+    def issue(session, partitions):
+        keys = session.range(20_000, numPartitions=partitions).toDF("key")
+        return dict(ids.surrogate_ids(keys, ["key"], after=100).collect())
+
+    first, second = issue(spark, 1), issue(wide_spark, 7)
     assert first == second
     assert len(set(first.values())) == 20_000 and min(first.values()) > 100
 

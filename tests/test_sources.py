@@ -28,9 +28,8 @@ def test_an_export_is_unwrapped_and_broken_lines_keep_their_text(layers, tmp_pat
     table = intake.import_order_export(str(tmp_path / "orders.jsonl"), layers.staging)
     found = values(table.read(), "object_id", "restaurant", "order_user.id", "order_items.id", "statuses.ts")
     assert found == [("o1", None, "u1", ["p1", None], [at("2024-03-10 02:30:00.000001")])]
-    assert sorted(
-        json.loads(record)["line"] for record in values(table.rejected(), "record")
-    ) == sorted(broken)
+    quarantined = [json.loads(record)["line"] for record in values(table.rejected(), "record")]
+    assert sorted(quarantined) == sorted(broken)
 
 
 def test_a_bad_element_or_file_spoils_no_other(layers, tmp_path):
@@ -57,17 +56,15 @@ def test_a_bad_element_or_file_spoils_no_other(layers, tmp_path):
         ("a", 5, Decimal("1.5")),
         ("b", None, None),
     ]
-    assert [
-        json.loads(record)["file"].rsplit("/")[-1] for record in values(table.rejected(), "record")
-    ] == ["cut", "object"]
+    quarantined = [json.loads(record)["file"] for record in values(table.rejected(), "record")]
+    assert [path.rsplit("/")[-1] for path in quarantined] == ["cut", "object"]
 
 
 def test_responses_feed_a_staging_load(spark, layers, tmp_path):
     (tmp_path / "couriers.json").write_text('[\n{"_id": "c1", "name": "O\'Hara"}\n]')
     listings = accepted(read_responses(spark, str(tmp_path / "couriers.json"), COURIER_FIELDS))
-    assert values(
-        staging.stage(staging.COURIERS, listings, layers.staging).added(), "courier_name"
-    ) == ["O'Hara"]
+    run = staging.stage(staging.COURIERS, listings, layers.staging)
+    assert values(run.added(), "courier_name") == ["O'Hara"]
 
 
 def test_bare_amounts_are_rounded_by_all_their_digits(spark):

@@ -102,9 +102,8 @@ def test_which_late_rows_a_cursor_lets_in(stage, options, expected):
 
 def test_the_cursor_moves_for_a_repeated_key_and_never_moves_back(stage):
     stage(staging.ORDERS, [order("o1", "2024-01-01")])
-    assert stage(
-        staging.ORDERS, [order("o1", "2024-01-05")]
-    ).progress.cursors["update_ts"] == at("2024-01-05")
+    table = stage(staging.ORDERS, [order("o1", "2024-01-05")])
+    assert table.progress.cursors["update_ts"] == at("2024-01-05")
     table = stage(staging.ORDERS, [order("o2", "2024-01-04")], lookback=timedelta(days=9))
     assert table.progress.cursors["update_ts"] == at("2024-01-05")
     assert values(table.read(), "object_id", "update_ts") == [
@@ -153,9 +152,8 @@ def test_a_load_starts_from_an_inherited_cursor(spark, layers, stage, empty_feed
         at("2023-05-05 10:00:00.5"),
         at("2022-01-01"),
     )
-    assert values(
-        stage(staging.ORDERS, [order("old", "2024-01-10"), order("new", "2024-01-11")]).read(), "object_id"
-    ) == ["new"]
+    orders = stage(staging.ORDERS, [order("old", "2024-01-10"), order("new", "2024-01-11")])
+    assert values(orders.read(), "object_id") == ["new"]
 
 
 def test_every_feed_row_is_accepted_or_rejected(spark, root, layers, messy_feeds):

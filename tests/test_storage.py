@@ -138,8 +138,7 @@ def test_a_location_may_hold_spaces(spark, tmp_path, names):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(
-        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
-    ) == "/shared"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    assert shared_folder(configured) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -57,9 +57,8 @@ def test_a_batch_offered_again_after_a_stop_changes_nothing(spark, inbox, root,
         layers = open_layers(spark, root)
         query = job(inbox, layers)
         query.awaitTermination()
-        assert [
-            progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs
-        ] == [0]
+        batches = [progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs]
+        assert batches == [0]
         found = [table for layer in layers for table in layer.tables()]
         return [
             values(rows.drop("load_batch")) for table in found for rows in (table.read(), table.rejected())

@@ -44,10 +44,8 @@ def test_a_delivery_waits_for_its_courier_and_loads_once(load):
     load(courier_feed=[courier()])
     table = load(courier_feed=[courier("c1", "Renamed", "2022-01-01"), courier("a2", "Lee")])
 
-    assert (
-        values(table(tables.DELIVERIES).read(), "order_id"),
-        values(table(tables.DELIVERIES).pending()),
-    ) == (["o1", "o2"], [])
+    assert values(table(tables.DELIVERIES).read(), "order_id") == ["o1", "o2"]
+    assert values(table(tables.DELIVERIES).pending()) == []
     assert [name for _, name in values(table(tables.COURIERS).read(), "id", "courier_name")] == ["Kim", "Lee"]
     assert values(table(tables.CALENDAR).read(), "special_mark", "ts") == [(1, at("2024-01-15 12:00:00"))]
 
@@ -64,7 +62,12 @@ def test_the_calendar_takes_any_new_second_and_keeps_a_cursor_per_role(load):
         "22:00:00.000000",
         "23:00:00.000000",
     ]
-    assert calendar.progress.cursors == {"order_ts": at("2024-01-02"), "delivery_ts": at("2024-01-01 22:00")}
+    assert calendar.progress.cursors == {
+        "order_ts": at("2024-01-02"),
+        "delivery_ts": at("2024-01-01 22:00"),
+        "stg_orders": 2,
+        "stg_deliveries": 1,
+    }
 
 
 def test_a_login_keeps_its_id_when_it_passes_to_another_user(load):

@@ -30,9 +30,8 @@ def _jobs_of(module: ModuleType) -> Iterator[Job]:
     for name, member in vars(module).items():
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
             parameters = inspect.signature(member).parameters.values()
-            if [
-                entry.name for entry in parameters if entry.default is entry.empty
-            ] == ["spark", "source_dir"]:
+            required = [entry.name for entry in parameters if entry.default is entry.empty]
+            if required == ["spark", "source_dir"]:
                 yield member
 
 

@@ -28,9 +28,8 @@ _STEEPEST_GROWTH = 1.1
 
 def market_forecast(orders_by_day: Mapping[int, int]) -> list[float]:
     """The market's orders on the days from 0, given those of the `MARKET_WEEKS` weeks before day 0."""
-    weeks = np.array(
-        [orders_by_day.get(day, 0) for day in range(-7 * MARKET_WEEKS, 0)], dtype=float
-    ).reshape(-1, 7)
+    days = [orders_by_day.get(day, 0) for day in range(-7 * MARKET_WEEKS, 0)]
+    weeks = np.array(days, dtype=float).reshape(-1, 7)
     weekday_shares = (weeks.sum(axis=0) + 1) / (weeks.sum() + 7)
 
     totals = np.trim_zeros(weeks.sum(axis=1), "f")

@@ -35,9 +35,8 @@ def frequent_sets(
 
     found = []
     for size in range(1, max_size + 1):
-        frequent = occurrences.groupBy(group, "items", "baskets").agg(
-            F.sum("weight").alias("support")
-        ).where(enough)
+        counted = occurrences.groupBy(group, "items", "baskets").agg(F.sum("weight").alias("support"))
+        frequent = counted.where(enough)
         if size < max_size:
             frequent = materialize(frequent)
             occurrences = _grow(lookup(occurrences, frequent, [group, "items"], "left_semi"), basket, size)

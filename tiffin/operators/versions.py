@@ -62,9 +62,8 @@ def join_versions(
         placed = _descend(placed, entries.where("_entry > 0 OR NOT _is_first"), key, ts).drop("active_from")
 
     history_ends = F.when(F.col("_entry") == 0, _end_of_history(F.col("active_from")))
-    return _descend(
-        placed, leaves.withColumn("_ends", F.coalesce("_ends", history_ends)), key, ts
-    ).drop("_page")
+    leaves = leaves.withColumn("_ends", F.coalesce("_ends", history_ends))
+    return _descend(placed, leaves, key, ts).drop("_page")
 
 
 def _paged_levels(versions: DataFrame, key: str, page_size: int) -> list[DataFrame]:

@@ -90,9 +90,8 @@ def monthly_settlement_runs(
     for as_of in run_times:
         layers = open_layers(spark, root)
         load_restaurant_settlement(layers.warehouse, layers.marts, as_of)
-    return open_layers(spark, root).marts.table(
-        tables.RESTAURANT_SETTLEMENT
-    ).published().drop("restaurant_id")
+    report = open_layers(spark, root).marts.table(tables.RESTAURANT_SETTLEMENT)
+    return report.published().drop("restaurant_id")
 
 
 def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,9 +93,8 @@ def upsert_orders(spark: SparkSession, source_dir: str, cut: datetime = DEFAULT_
     """Stage orders in update mode, so that a later status overwrites the stored one."""
 
     def merge(documents: DataFrame, table: Table) -> None:
-        staging.StagingRun(
-            staging.ORDERS, table, LoadOptions(on_conflict=OnConflict.UPDATE)
-        ).take_all(documents)
+        options = LoadOptions(on_conflict=OnConflict.UPDATE)
+        staging.StagingRun(staging.ORDERS, table, options).take_all(documents)
 
     documents, table = Feeds(spark, source_dir)["order_docs"], Layer(spark).table(tables.STG_ORDERS)
     shown = "final_status string, bonus_payment decimal(14,2)"

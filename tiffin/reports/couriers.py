@@ -82,9 +82,8 @@ def rolling_ratings(deliveries: DataFrame, tariff: Tariff = COURIER_TARIFF) -> D
         {"deliveries_30d": F.sum("deliveries").over(recent), "points": F.sum("points").over(recent)}
     )
     points, count = F.col("points"), F.col("deliveries_30d")
-    return sums.withColumns(
-        {"rate_30d": points / count, "band": band_of_mean(points, count, tariff)}
-    ).drop("points")
+    band = band_of_mean(points, count, tariff)
+    return sums.withColumns({"rate_30d": points / count, "band": band}).drop("points")
 
 
 def tiered_reward(spark: SparkSession, source_dir: str, tariff: Tariff = COURIER_TARIFF) -> DataFrame:

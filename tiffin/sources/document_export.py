@@ -30,9 +30,7 @@ def read_order_export(spark: SparkSession, folder: str) -> DataFrame:
         _with_plain_id(order["user"]).alias("order_user"),
         F.transform(order["order_items"], _with_plain_id).alias("order_items"),
         "order.bonus_payment",
-        F.transform(
-            order["statuses"], lambda step: step.withField("ts", _unwrap_time(step.ts))
-        ).alias("statuses"),
+        F.transform(order["statuses"], _with_plain_time).alias("statuses"),
         "order.final_status",
         _unwrap_time(order["update_ts"]).alias("update_ts"),
         F.when(order.isNull(), "broken_line").alias("reason"),
@@ -66,3 +64,7 @@ def _unwrap_time(wrapped: Column) -> Column:
 
 def _with_plain_id(nested: Column) -> Column:
     return nested.withField("id", _unwrap_id(nested["id"]))
+
+
+def _with_plain_time(step: Column) -> Column:
+    return step.withField("ts", _unwrap_time(step["ts"]))

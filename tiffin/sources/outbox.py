@@ -54,9 +54,8 @@ def parse_transactions(events: DataFrame) -> DataFrame:
         .withColumn("quantity", integer(F.col("quantity")))
     )
     amounts = {name: line_amount(F.col(name)) for name in _AMOUNTS}
-    return texts.withColumns(
-        {**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))}
-    ).drop("payment")
+    amounts["total_sum"] = line_total(F.col("quantity"), F.col("price"))
+    return texts.withColumns(amounts).drop("payment")
 
 
 def payment_lines(events: DataFrame) -> DataFrame:

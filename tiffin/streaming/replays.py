@@ -54,9 +54,8 @@ def replay(
 
 def stream_stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the outbox as a stream, and describe the stored events by day and type."""
-    events = replay(
-        spark, source_dir, jobs.stage_events, [staging.EVENTS]
-    ).staging.table(tables.STG_EVENTS).read()
+    layers = replay(spark, source_dir, jobs.stage_events, [staging.EVENTS])
+    events = layers.staging.table(tables.STG_EVENTS).read()
     return events.groupBy(F.to_date("event_ts").alias("event_date"), "event_type").agg(
         F.count("*").alias("event_count"),
         F.min("id").alias("min_id"),
@@ -95,9 +94,8 @@ def stream_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions, stream the outbox into the sales fact, and show what each restaurant is due."""
     layers = build([tables.ORDERS, tables.PRODUCTS], spark, source_dir)
-    totals = replay(
-        spark, source_dir, jobs.track_sales, [staging.EVENTS], layers
-    ).marts.table(jobs.RESTAURANT_TOTALS)
+    replay(spark, source_dir, jobs.track_sales, [staging.EVENTS], layers)
+    totals = layers.marts.table(jobs.RESTAURANT_TOTALS)
     due = cents(restaurant_reward(F.col("total_sum"), F.col("bonus_payment"))).alias("reward_due")
     return totals.read().select(
         "restaurant_key", "line_count", "total_sum", "bonus_payment", due, "last_event_id"
@@ -106,9 +104,8 @@ def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_courier_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show every courier's monthly earnings, kept current from the delivery stream."""
-    totals = replay(
-        spark, source_dir, jobs.track_courier_earnings, [staging.DELIVERIES]
-    ).marts.table(jobs.COURIER_TOTALS)
+    layers = replay(spark, source_dir, jobs.track_courier_earnings, [staging.DELIVERIES])
+    totals = layers.marts.table(jobs.COURIER_TOTALS)
     earnings, tips = F.col("earnings"), F.col("tips")
     return totals.published().withColumns(
         {"earnings": cents(earnings), "tips": cents(tips), "payout": cents(courier_payout(earnings, tips))}
@@ -117,11 +114,8 @@ def stream_courier_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the sales of every hour, kept current from the outbox stream."""
-    return (
-        replay(spark, source_dir, jobs.track_hourly_sales, [staging.EVENTS])
-        .marts.table(jobs.HOURLY_SALES)
-        .published()
-    )
+    layers = replay(spark, source_dir, jobs.track_hourly_sales, [staging.EVENTS])
+    return layers.marts.table(jobs.HOURLY_SALES).published()
 
 
 def stream_payment_delivery_match(spark: SparkSession, source_dir: str) -> DataFrame:
