@@ -23,6 +23,9 @@ from tiffin.session import materialize
 
 _RIDGE = 1e-3
 
+# Single hours of the night have too few orders for a track record, so the night also counts as a whole.
+_DAYTIME_HOURS = (6, 21)
+
 
 def with_track_records(rows: DataFrame, factors: Sequence[str], mean: float, prior: float) -> DataFrame:
     """Replace each factor by how far the ``label`` of its ``training`` rows lies from ``mean``.
@@ -122,8 +125,10 @@ def cancellation_risk(orders: DataFrame, cutoff: datetime) -> DataFrame:
         F.hour("order_date").alias("hour"),
         _magnitude(F.array_size("order_items")).alias("items"),
         _magnitude(items_total(F.col("order_items"))).alias("amount"),
+        (~F.hour("order_date").between(*_DAYTIME_HOURS)).cast("double").alias("night"),
     )
-    scored = fit_and_predict(rows, ["restaurant", "user", "hour"], ["items", "amount"], prior=50, binary=True)
+    factors, numbers = ["restaurant", "user", "hour"], ["items", "amount", "night"]
+    scored = fit_and_predict(rows, factors, numbers, prior=50, binary=True)
     return scored.selectExpr("order_key", "label = 1 AS cancelled", "prediction AS probability")
 
 
