@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.messy_feeds import write_messy_feeds
 from tests.support import write_feeds
 from tiffin.plans.tables import Layers, open_layers
-from tiffin.session import configure
+from tiffin.session import STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
@@ -16,13 +16,13 @@ def spark() -> SparkSession:
     """A session in a zone with clock changes, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        # Thousands of tiny jobs run faster without the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -242,7 +242,9 @@ class _MessyRows(random.Random):
 
     def rank(self, number: int) -> tuple:
         threshold = self.mostly(
-            Decimal(self.choice(["0", "500", "500", "2000.5", "6000"])), [None, Decimal(-50)], 0.2
+            Decimal(self.choice(["0", "0.004", "0.004", "500", "500", "2000.5", "6000"])),
+            [None, Decimal(-50)],
+            0.2,
         )
         return (
             number,

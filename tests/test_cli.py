@@ -40,6 +40,8 @@ def test_loading_settling_and_compacting(spark, root, tmp_path, capsys):
     assert "fact_deliveries/batch=1/outcome=loaded" in capsys.readouterr().out
     main(["status", "--root", root])
     assert "|fact_deliveries|2|0|0|3|" in capsys.readouterr().out.replace(" ", "")
+    main(["sql", "SELECT courier_name, orders_count FROM mart_courier_ledger", "--root", root])
+    assert "|Kim|2|" in capsys.readouterr().out.replace(" ", "")
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""The command line: run any job by name, or look after a warehouse's tables."""
+"""The command line: run any job by name, or query and look after a warehouse's tables."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ from tiffin.plans.tables import open_layers
 from tiffin.session import start_session
 
 _LOAD_OPTIONS = ("follow", "lookback", "on_conflict", "on_violation")
+_OUTPUT_HELP = "a new folder to write the result to, instead of showing its first rows"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,9 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--sources", required=True, help="the folder that holds the feeds")
     run.add_argument("--root", help="the folder that holds the warehouse")
-    run.add_argument(
-        "--output", help="a new folder to write the result to, instead of showing its first rows"
-    )
+    run.add_argument("--output", help=_OUTPUT_HELP)
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the run time of a settlement")
     run.add_argument("--follow", choices=list(Follow), help="what staging cursors follow")
     run.add_argument("--lookback", type=_days, metavar="DAYS", help="how far behind a cursor to read again")
@@ -47,13 +46,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--on-violation", choices=list(OnViolation), help="what a row that breaks a rule does")
 
-    for name, command, purpose in (
-        ("status", _status, "show each table's row counts and cursors"),
-        ("compact", _compact, "rewrite fragmented tables, and list the folders that are no longer read"),
-    ):
-        chore = commands.add_parser(name, help=purpose)
-        chore.set_defaults(command=command)
-        chore.add_argument("--root", required=True, help="the folder that holds the warehouse")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--root", required=True, help="the folder that holds the warehouse")
+    sql = commands.add_parser("sql", parents=[stored], help="query the stored tables")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+    status = commands.add_parser("status", parents=[stored], help="show each table's row counts and cursors")
+    status.set_defaults(command=_status)
+    compact = commands.add_parser("compact", parents=[stored], help="merge batches, and list unused folders")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -81,6 +83,12 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(job(start_session(), arguments.sources, **given), arguments.output)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = start_session()
+    upkeep.register_views(open_layers(spark, arguments.root))
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -33,6 +33,9 @@ from tiffin.storage.table import Cursors
 
 Source = DataFrame | JdbcTable
 
+# Rejects above the largest stored id are read again, and this cursor keeps them from piling up.
+_LAST_REJECTED_ID = "last_rejected_id"
+
 
 @dataclass(frozen=True)
 class StagingLoad:
@@ -208,10 +211,7 @@ class StagingRun:
         """Load what ``source`` holds beyond the cursors, and save the new cursors after the rows."""
         load = self.load
         if load.id_column and (isinstance(source, JdbcTable) or not self._by_arrival):
-            largest_id = self.cursors.get(load.id_column, FIRST_ID_CURSOR)
-            typed = load.typed(read_above(self.table.layer.spark, source, "id", largest_id))
-            # No stored row lies above the largest id, so none has to be compared with these.
-            self._write(load.eligible(typed), load.rejects(typed))
+            self._take_above_id(source)
         elif load.time_column or self._by_arrival:
             self._take_after_time(load.typed(source))
         else:
@@ -220,7 +220,7 @@ class StagingRun:
     def take_all(self, rows: DataFrame) -> None:
         """Load all of ``rows`` regardless of any cursor, as for a snapshot or a batch of a stream."""
         typed = self.load.typed(rows)
-        self._write(self._changes(self.load.eligible(typed)), self.load.rejects(typed))
+        self._merge(self.load.eligible(typed), self.load.rejects(typed), {})
 
     def added(self) -> DataFrame:
         """The rows that this run stored."""
@@ -265,6 +265,18 @@ class StagingRun:
         ]
         return reduce(operator.or_, tests) if tests else F.lit(True)
 
+    def _take_above_id(self, source: Source) -> None:
+        """No stored row lies above the largest stored id, so this takes one pass and no join."""
+        load, source_id = self.load, F.col(self.load.id_column)
+        rows = read_above(
+            self.table.layer.spark, source, "id", self.cursors.get(load.id_column, FIRST_ID_CURSOR)
+        )
+        faulty = F.col("reason").isNotNull()
+        quarantined = faulty & (source_id <= self.cursors.get(_LAST_REJECTED_ID, FIRST_ID_CURSOR))
+        screened = screen(load.typed(rows), load.table.rules, F.col("raw")).where(~quarantined)
+        enforce(screened, self.options.on_violation, load.table.name)
+        self._write(screened, {_LAST_REJECTED_ID: self._raised(_LAST_REJECTED_ID, F.when(faulty, source_id))})
+
     def _take_after_time(self, typed: DataFrame) -> None:
         taken = self.load.eligible(typed).where(self._after_cursors())
         rejects = self.load.rejects(typed)
@@ -278,29 +290,35 @@ class StagingRun:
         reached = taken.agg(*newest).first().asDict()
         cursors = {name: max(mark, self.cursors.get(name, mark)) for name, mark in reached.items() if mark}
         if cursors or not self.table.not_quarantined(rejects).isEmpty():
-            self._write(self._changes(taken), rejects, cursors)
+            self._merge(taken, rejects, cursors)
 
-    def _changes(self, taken: DataFrame) -> DataFrame:
-        """One row for each key that ``taken`` adds to the table or, in update mode, overwrites in it."""
+    def _merge(self, taken: DataFrame, rejects: DataFrame, cursors: Cursors) -> None:
+        """Write one row for each key that ``taken`` adds or, in update mode, overwrites, and new rejects."""
         load, key = self.load, self.load.table.key
+        new_rejects = enforce(self.table.not_quarantined(rejects), self.options.on_violation, load.table.name)
         stored = self.table.read_for(taken.select(*key))
-        if not self._overwrites:
-            return insert_if_absent(stored, load.first_rows(taken), key)
-        latest = last_per_key(taken, key, (load.time_column, *load.first_by))
-        return upsert(stored, latest, key, newer=load.time_column)
-
-    def _write(self, rows: DataFrame, rejects: DataFrame, cursors: Cursors | None = None) -> None:
-        load, table, cursors = self.load, self.table, dict(cursors or {})
-        new_rejects = enforce(table.not_quarantined(rejects), self.options.on_violation, load.table.name)
-        if load.payload:
-            rows = seal_envelope(rows, load.payload)
-        if load.id_column != "id":
-            rows = row_ids(rows, after=table.progress.last_id)
-        if load.id_column:
-            largest_before = F.lit(table.progress.cursors.get(load.id_column))
-            cursors[load.id_column] = F.greatest(F.max(load.id_column), largest_before)
-        write = table.upsert if self._overwrites else table.append
-        write(stack([rows, new_rejects]), cursors)
+        if self._overwrites:
+            latest = last_per_key(taken, key, (load.time_column, *load.first_by))
+            rows = upsert(stored, latest, key, newer=load.time_column)
+        else:
+            rows = insert_if_absent(stored, load.first_rows(taken), key)
+        self._write(
+            stack([seal_envelope(rows, load.payload) if load.payload else rows, new_rejects]), cursors
+        )
+
+    def _write(self, screened: DataFrame, cursors: Cursors) -> None:
+        id_column = self.load.id_column
+        if id_column != "id":
+            screened = row_ids(screened, after=self.table.progress.last_id)
+        if id_column:
+            loaded_id = F.when(F.col("reason").isNull(), F.col(id_column))
+            cursors = {**cursors, id_column: self._raised(id_column, loaded_id)}
+        write = self.table.upsert if self._overwrites else self.table.append
+        write(screened, cursors)
+
+    def _raised(self, cursor: str, ids: Column) -> Column:
+        """An id cursor, moved up to the greatest of ``ids`` among the rows being written."""
+        return F.greatest(F.max(ids), F.lit(self.cursors.get(cursor)))
 
 
 def stage(

@@ -1,4 +1,4 @@
-"""Looking after a warehouse between loads."""
+"""Inspecting and looking after a warehouse between loads."""
 
 from collections.abc import Iterator
 
@@ -19,6 +19,17 @@ def status(layers: Layers) -> DataFrame:
     return stack(counts).join(cursors, "job").orderBy("job") if counts else cursors
 
 
+def register_views(layers: Layers) -> None:
+    """Make every table, as it stands now, available to Spark SQL under its name.
+
+    Its quarantine and its waiting rows take that name with ``_rejected`` and ``_pending`` added.
+    """
+    for table in _tables(layers):
+        table.published().createOrReplaceTempView(table.spec.name)
+        table.rejected().createOrReplaceTempView(f"{table.spec.name}_rejected")
+        table.pending().createOrReplaceTempView(f"{table.spec.name}_pending")
+
+
 def compact(layers: Layers) -> list[str]:
     """Rewrite each table that consists of several batches, and return all folders that are no longer read."""
     unused = []

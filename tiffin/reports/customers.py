@@ -51,7 +51,11 @@ def rank_members(members: DataFrame, ranks: DataFrame, lines: DataFrame) -> Data
         cents(F.coalesce("paid", F.lit(0))).alias("paid"),
     )
     named = ranks.withColumnsRenamed({"id": "rank_id", "min_payment_threshold": "threshold"})
-    placed = with_bracket(paid, "paid", named.select("threshold"))
+    # Compared with a decimal(38,2), a threshold would be rounded to two places.
+    exact = "decimal(38,5)"
+    thresholds = named.select(F.col("threshold").cast(exact))
+    placed = with_bracket(paid.withColumn("reached", F.col("paid").cast(exact)), "reached", thresholds)
+    placed = placed.withColumn("next_threshold", F.col("next_threshold").cast("decimal(19,5)"))
     return lookup(placed, last_per_key(named, ["threshold"], ["rank_id"]), ["threshold"], "left").select(
         "member_id", "order_user_id", "paid", "rank_id", "rank_name", "bonus_percent", "next_threshold"
     )
