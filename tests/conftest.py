@@ -18,8 +18,6 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs run faster without the JVM's optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
