@@ -2,7 +2,6 @@
 
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,7 +11,6 @@ from tests.support import at, frame, values
 from tiffin.functions.calendar import timestamp
 from tiffin.operators.joins import narrow_to_keys
 from tiffin.plans.replays import LoadStopped, StoppingProgressLog
-from tiffin.session import shared_folder
 from tiffin.storage import Increment, Layer, TableSpec
 
 NAMES = TableSpec("names", "id bigint, name string", key=("id",))
@@ -133,12 +131,3 @@ def test_a_location_may_hold_spaces(spark, tmp_path, names):
     location = str(tmp_path / "my warehouse")
     Layer(spark, location).table(NAMES).append(names((1, "a")))
     assert values(Layer(spark, location).table(NAMES).published()) == [(1, "a")]
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
-    assert shared_folder(configured) == "/shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

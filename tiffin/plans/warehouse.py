@@ -6,6 +6,7 @@ quarantine. A row whose parent is missing is kept as pending and offered again o
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -257,13 +258,20 @@ class SalesLoad(WarehouseLoad):
         self.table.append(_await_parents(lines, "order_id", "product_id"), self.inputs.cursors)
 
 
-# Parents come before their children. The loads of one step are independent and run side by side.
-STEPS = (
-    (RestaurantsLoad, CalendarLoad, UsersLoad, CouriersLoad),
-    (DeliveriesLoad, ProductsLoad, OrdersLoad),
-    (SalesLoad,),
-)
-LOADS = {load.spec: load for step in STEPS for load in step}
+# Parents come before their children.
+LOADS = {
+    load.spec: load
+    for load in (
+        RestaurantsLoad,
+        CalendarLoad,
+        UsersLoad,
+        CouriersLoad,
+        DeliveriesLoad,
+        ProductsLoad,
+        OrdersLoad,
+        SalesLoad,
+    )
+}
 
 
 def load_warehouse(
@@ -274,15 +282,18 @@ def load_warehouse(
 ) -> None:
     """Bring ``targets``, and the tables that they refer to, up to date with staging.
 
-    In fail mode all loads are checked before any of them writes.
+    Each load starts as soon as its parents are done. In fail mode all are checked before any of them writes.
     """
-    wanted = _with_parents(targets)
+    wanted = [spec for spec in LOADS if spec in _with_parents(targets)]
     if options.on_violation is OnViolation.FAIL:
         for spec in wanted:
             LOADS[spec](staging, warehouse, options).check()
-    for step in STEPS:
-        loads = [load(staging, warehouse, options) for load in step if load.spec in wanted]
-        run_together(warehouse.spark, {load.spec.name: load.run for load in loads})
+
+    def run(spec: TableSpec) -> None:
+        LOADS[spec](staging, warehouse, options).run()
+
+    parents = {spec.name: [parent.name for parent in LOADS[spec].parents] for spec in wanted}
+    run_together(warehouse.spark, {spec.name: partial(run, spec) for spec in wanted}, needs=parents)
 
 
 def _with_parents(specs: Collection[TableSpec]) -> set[TableSpec]:

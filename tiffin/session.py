@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -79,14 +80,37 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column)
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent jobs at once and return their results by name.
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for a moment."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
-    Every job runs to its end even if another fails. The failures are then raised as one group.
+
+def run_together(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], T]], needs: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, T]:
+    """Submit jobs at once and return their results by name.
+
+    A job first waits for the earlier ones that it ``needs``. A failure stops only the jobs that need the
+    failed one, and at the end all failures are raised as one group.
     """
+
+    def run(job: Callable[[], T], needed: Sequence[Future]) -> T:
+        for future in needed:
+            future.result()
+        return job()
+
+    futures: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        for name, job in jobs.items():
+            needed = [futures[earlier] for earlier in (needs or {}).get(name, ())]
+            futures[name] = pool.submit(inheritable_thread_target(spark)(run), job, needed)
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
     if failures:
-        raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(failures.values()))
+        raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(dict.fromkeys(failures.values())))
     return {name: future.result() for name, future in futures.items()}

@@ -23,7 +23,7 @@ from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers
 from tiffin.plans.updates import MENU_HISTORY, merge_menus
 from tiffin.plans.warehouse import SalesLoad
-from tiffin.session import run_together
+from tiffin.session import run_together, shuffle_partitions
 from tiffin.sources.outbox import payment_lines
 from tiffin.storage import Increment, Table, TableSpec
 from tiffin.streaming.inbox import Inbox
@@ -61,6 +61,8 @@ HOURLY_SALES = TableSpec(
 # How far a payment event may lie from its delivery, and after its order before it counts as late.
 PAYMENT_WINDOW = timedelta(hours=24)
 
+_HOURLY_PARTITIONS = 4
+
 
 def stage_events(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Stage each outbox event once, in whatever order ids arrive."""
@@ -166,7 +168,9 @@ def track_hourly_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
     def store(changed_hours: DataFrame) -> None:
         layers.marts.table(HOURLY_SALES).upsert(changed_hours)
 
-    return inbox.follow(hours, HOURLY_SALES.name, layers.marts, store)
+    # A stream keeps the number that it starts with, and has a state store and an output file for each.
+    with shuffle_partitions(inbox.spark, _HOURLY_PARTITIONS):
+        return inbox.follow(hours, HOURLY_SALES.name, layers.marts, store)
 
 
 def match_payments(inbox: Inbox, layers: Layers) -> StreamingQuery:
