@@ -10,6 +10,7 @@ from tiffin.audits.loads import payout_control_totals, quarantine_summary
 from tiffin.operators.constraints import ConstraintViolation
 from tiffin.plans import marts, runs, staging, tables, upkeep, warehouse
 from tiffin.plans.options import DEFAULT_OPTIONS, LoadOptions
+from tiffin.plans.replays import LoadStopped, StoppingProgressLog
 from tiffin.plans.tables import open_layers
 from tiffin.plans.views import open_views
 
@@ -279,3 +280,25 @@ def test_a_fact_loaded_after_its_settlement_unbalances_the_mart(spark, root, lay
         ("courier", 2000, 1000, False),
         ("restaurant", 0, 0, True),
     ]
+
+
+def test_facts_do_not_run_ahead_of_the_calendar(spark, layers):
+    before = layers.staging.frozen()
+    assert before.table(tables.STG_DELIVERIES).is_empty
+    staging.stage(staging.DELIVERIES, feed(spark, "delivery_feed", [delivery("o1")]), layers.staging)
+    assert before.table(tables.STG_DELIVERIES).is_empty
+    with pytest.raises(RuntimeError, match="dim_timestamps"):
+        warehouse.DeliveriesLoad(layers.staging, layers.warehouse).run()
+
+
+def test_a_stopped_sales_load_doubles_no_loaded_rejected_or_pending_line(spark, layers, load):
+    load(restaurant_docs=[restaurant(p1=100)], user_export=[user()], order_docs=[order("o1")])
+    events = [transaction(1, "o1", [payment(), payment(price=-1), payment("unknown")])]
+    staging.stage(staging.EVENTS, feed(spark, "bonus_outbox", events), layers.staging)
+    layers.warehouse.progress = StoppingProgressLog(spark, layers.warehouse.folder)
+    with pytest.raises(LoadStopped):
+        warehouse.SalesLoad(layers.staging, layers.warehouse).run()
+
+    sales = load()(tables.SALES)
+    assert [rows.count() for rows in (sales.read(), sales.rejected(), sales.pending())] == [1, 1, 1]
+    assert load()(tables.SALES).progress == sales.progress

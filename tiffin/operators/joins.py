@@ -16,9 +16,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with few rows per key.
 
-    Adaptive execution broadcasts ``parents`` if they measure small, and otherwise splits the hot key's
-    partition. It can split only a join whose sides both come straight from a shuffle, and a side that
-    was just grouped by ``on`` would not be shuffled again. Joining on the key's hash as well sees to it.
+    Spark broadcasts ``parents`` only if they are within its size limit. Otherwise adaptive execution splits
+    the hot key's partition, but only if both sides come straight from a shuffle, and a side that was just
+    grouped by ``on`` would not be shuffled again. Joining on the key's hash as well makes sure that it is.
 
     ``where`` is a further condition that a parent must meet to match.
     """

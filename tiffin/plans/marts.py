@@ -89,13 +89,11 @@ def load_courier_ledger(
 ) -> Table:
     """Settle the calendar month before ``as_of``, or only its deliveries after ``since``."""
     start, end = previous_month(as_of)
-    seconds = _calendar(warehouse, tables.DELIVERY_ROLE).where(within(F.col("ts"), start, end))
+    period = within(F.col("ts"), start, end)
     if since is not None:
-        seconds = seconds.where(after("ts", since))
-    # The fact's own copy of the time lets the scan skip other months' files.
-    deliveries = warehouse.table(tables.DELIVERIES).read().where(within(F.col("delivery_ts"), start, end))
-    settled = lookup(deliveries, seconds.select(F.col("id").alias("delivery_ts_id")), ["delivery_ts_id"])
-
+        period &= after("ts", since)
+    seconds = _calendar_ids(warehouse, tables.DELIVERY_ROLE, period)
+    settled = warehouse.table(tables.DELIVERIES).read().where(F.col("delivery_ts_id").between(*seconds))
     rows = courier_ledger(settled, warehouse.table(tables.COURIERS).read(), tariff)
     return _publish(rows, marts, tables.COURIER_LEDGER, on_violation, periods=[start.date()])
 
@@ -135,12 +133,10 @@ def load_restaurant_settlement(
 
     With ``distinct_orders``, ``orders_count`` counts orders instead of their lines.
     """
-    since = settled_until(marts, as_of)
-    seconds = _calendar(warehouse, tables.ORDER_ROLE).where(in_period("ts", since, as_of))
-    orders = warehouse.table(tables.ORDERS).read().where(F.col("order_status") == tables.CLOSED)
-    orders = orders.where(in_period("order_ts", since, as_of))
-    orders = lookup(orders, seconds.select(F.col("id").alias("timestamp_id")), ["timestamp_id"])
-    settled = orders.select(F.col("id").alias("order_id"), "restaurant_key")
+    seconds = _calendar_ids(warehouse, tables.ORDER_ROLE, in_period("ts", settled_until(marts, as_of), as_of))
+    placed = warehouse.table(tables.ORDERS).read().where(F.col("timestamp_id").between(*seconds))
+    closed = placed.where(F.col("order_status") == tables.CLOSED)
+    settled = closed.select(F.col("id").alias("order_id"), "restaurant_key")
     lines = lookup(warehouse.table(tables.SALES).read(), settled, ["order_id"])
 
     rows = restaurant_settlement(lines, warehouse.table(tables.RESTAURANTS).read(), as_of, order="order_id")
@@ -186,8 +182,10 @@ def _payees(dimension: DataFrame, kind: str) -> DataFrame:
     return dimension.select(F.col(f"{kind}_id").alias(f"{kind}_key"), f"{kind}_name", *surrogate)
 
 
-def _calendar(warehouse: Layer, role: int) -> DataFrame:
-    return warehouse.table(tables.CALENDAR).read().where(F.col("special_mark") == role)
+def _calendar_ids(warehouse: Layer, role: int, period: Column) -> tuple[int | None, int | None]:
+    """The first and last calendar id in a period. Unlike a join, such a range reaches the facts' scan."""
+    seconds = warehouse.table(tables.CALENDAR).read().where((F.col("special_mark") == role) & period)
+    return tuple(seconds.agg(F.min("id"), F.max("id")).first())
 
 
 def _publish(

@@ -1,13 +1,15 @@
-"""How staged rows become warehouse rows, up to the point where surrogate ids come in.
+"""How staged rows become warehouse rows, before any parent is looked up.
 
 These functions only transform DataFrames. The stored loads and the on-the-fly views both build on them.
 Where a function takes ``also``, those are further input columns to keep.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.calendar import OPEN_END, timestamp, whole_second
+from tiffin.functions.calendar import FIRST_YEAR, OPEN_END, timestamp, whole_second
 from tiffin.operators.constraints import all_hold
 from tiffin.operators.documents import compute_once, open_envelope, unnest
 from tiffin.operators.merge import last_per_key, stack
@@ -106,6 +108,12 @@ def calendar_moments(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def calendar_id(second: Column, role: Column | int) -> Column:
+    """A calendar row's id. It follows from the time and rises with it, so facts get it without a join."""
+    elapsed_seconds = (second - timestamp(datetime(FIRST_YEAR, 1, 1))).cast("bigint")
+    return elapsed_seconds * 2 + role + 1
+
+
 def sale_rows(lines: DataFrame) -> DataFrame:
     """Payment lines under the sales fact's names, ready to be tested against its rules."""
     renamed = lines.withColumnsRenamed({"order_id": "order_key", "product_id": "product_key"})

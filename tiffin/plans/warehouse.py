@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.calendar import FIRST_CURSOR, calendar_parts, timestamp
@@ -76,12 +76,15 @@ class WarehouseLoad(ABC):
         pending = self.table.pending()
         return stack([pending.select(*[name for name in rows.columns if name in pending.columns]), rows])
 
-    def _with_calendar_id(self, rows: DataFrame, ts: str, role: int, name: str) -> DataFrame:
-        seconds = self.inputs[tables.CALENDAR].read().where(F.col("special_mark") == role)
-        return with_parent_id(rows, ts, seconds, "ts", name)
+    def _calendar_id(self, second: str, role: int) -> Column:
+        """The id of a row's second. That row exists once the calendar has read the same staging batches."""
+        staged = [self.inputs[spec] for spec in self.staged]
+        if Increment(self.inputs[tables.CALENDAR], *staged).has_news():
+            raise RuntimeError(f"{tables.CALENDAR.name} must be loaded before {self.spec.name}.")
+        return model.calendar_id(F.col(second), role)
 
-    def _with_ids(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
-        return surrogate_ids(rows, [*self.spec.key, *tie_breakers], after=self.table.progress.last_id)
+    def _with_ids(self, rows: DataFrame) -> DataFrame:
+        return surrogate_ids(rows, self.spec.key, after=self.table.progress.last_id)
 
 
 def _await_parents(rows: DataFrame, *references: str) -> DataFrame:
@@ -118,7 +121,8 @@ class CalendarLoad(WarehouseLoad):
         # A rejected row's record names its order, so rejects stay apart while sound seconds collapse.
         seconds = insert_if_absent(self.table.read(), screened.drop("order_key").distinct(), self.spec.key)
         sound_ts = F.when(F.col("reason").isNull(), F.col("ts"))
-        rows = self._with_ids(seconds, "record").withColumns(calendar_parts(sound_ts))
+        row_id = model.calendar_id(sound_ts, F.col("special_mark"))
+        rows = seconds.withColumns({"id": row_id, **calendar_parts(sound_ts)})
 
         cursors = dict(self.inputs.cursors)
         for name, role in (("order_ts", tables.ORDER_ROLE), ("delivery_ts", tables.DELIVERY_ROLE)):
@@ -208,8 +212,8 @@ class OrdersLoad(WarehouseLoad):
         restaurants = self.inputs[tables.RESTAURANTS].read()
         orders = with_parent_id(orders, "user_key", users, "user_id", "user_id")
         orders = with_parent_id(orders, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
-        orders = self._with_calendar_id(orders, "order_ts", tables.ORDER_ROLE, "timestamp_id")
-        orders = _await_parents(orders, "user_id", "restaurant_id", "timestamp_id")
+        orders = orders.withColumn("timestamp_id", self._calendar_id("order_ts", tables.ORDER_ROLE))
+        orders = _await_parents(orders, "user_id", "restaurant_id")
         write = self.table.upsert if overwrites else self.table.append
         write(self._with_ids(orders), self.inputs.cursors)
 
@@ -228,8 +232,8 @@ class DeliveriesLoad(WarehouseLoad):
         couriers = self.inputs[tables.COURIERS].read()
         rows = self._with_pending(screened)
         rows = with_parent_id(rows, "courier_key", couriers, "courier_id", "courier_id")
-        rows = self._with_calendar_id(rows, "delivery_ts", tables.DELIVERY_ROLE, "delivery_ts_id")
-        rows = _await_parents(rows, "courier_id", "delivery_ts_id")
+        rows = rows.withColumn("delivery_ts_id", self._calendar_id("delivery_ts", tables.DELIVERY_ROLE))
+        rows = _await_parents(rows, "courier_id")
         self.table.append(row_ids(rows, after=self.table.progress.last_id), self.inputs.cursors)
 
 
@@ -282,8 +286,10 @@ def load_warehouse(
 ) -> None:
     """Bring ``targets``, and the tables that they refer to, up to date with staging.
 
-    Each load starts as soon as its parents are done. In fail mode all are checked before any of them writes.
+    Each load starts as soon as its parents are done, and sees the same staging batches as they did. In fail
+    mode all loads are checked before any of them writes.
     """
+    staging = staging.frozen()
     wanted = [spec for spec in LOADS if spec in _with_parents(targets)]
     if options.on_violation is OnViolation.FAIL:
         for spec in wanted:

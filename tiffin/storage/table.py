@@ -14,6 +14,7 @@ Each table has one writer at a time.
 
 import logging
 from collections.abc import Collection, Mapping
+from copy import copy
 from dataclasses import replace
 from datetime import date
 
@@ -53,10 +54,18 @@ class Layer:
         self.spark = configure(spark)
         self.folder = Folder(spark, location or new_workspace(spark))
         self.progress = ProgressLog(spark, self.folder)
+        self._opened: dict[TableSpec, Table] | None = None
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a table as it stands now. One that is missing reads as empty."""
-        return Table(self, spec)
+        table = Table(self, spec)
+        return table if self._opened is None else self._opened.setdefault(spec, table)
+
+    def frozen(self) -> "Layer":
+        """This layer for a run that reads it. Each table stays as it was when the run first opened it."""
+        view = copy(self)
+        view._opened = {}
+        return view
 
     def tables(self) -> list["Table"]:
         """Open every table that has been written to."""
