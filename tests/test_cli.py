@@ -37,7 +37,7 @@ def test_loading_settling_and_compacting(spark, root, tmp_path, capsys):
 
     capsys.readouterr()
     main(["compact", "--root", root])
-    assert "fact_deliveries/batch=1/outcome=loaded" in capsys.readouterr().out
+    assert "fact_deliveries/batch=000000001/outcome=loaded" in capsys.readouterr().out
     main(["status", "--root", root])
     assert "|fact_deliveries|2|0|0|3|" in capsys.readouterr().out.replace(" ", "")
     main(["sql", "SELECT courier_name, orders_count FROM mart_courier_ledger", "--root", root])

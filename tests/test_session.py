@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tiffin.session import run_together, shared_folder, shuffle_partitions
+from tiffin.session import run_together, shared_folder, with_shuffle_partitions
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -30,7 +30,8 @@ def test_a_failure_stops_only_the_jobs_that_need_it(spark):
     assert [type(error) for error in failure.value.exceptions] == [ZeroDivisionError]
 
 
-def test_the_number_of_partitions_is_put_back(spark):
-    with pytest.raises(KeyError), shuffle_partitions(spark, 3):
-        raise KeyError
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_another_number_of_partitions_leaves_the_callers_session_alone(spark, wide_spark):
+    narrow = with_shuffle_partitions(wide_spark, 3)
+    assert narrow.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    counts = [session.conf.get("spark.sql.shuffle.partitions") for session in (narrow, wide_spark, spark)]
+    assert counts == ["3", "8", "8"]

@@ -81,7 +81,7 @@ def test_rows_written_before_a_stop_are_not_read_twice(spark, root, reopen, name
     assert list(Path(root, "names").glob("*/*/*.parquet")) and reopen().is_empty
     reopen().append(names((1, "a")))
     assert values(reopen().published()) == [(1, "a")]
-    assert reopen().unused_folders() == [f"file:{root}/names/batch=1/outcome=loaded"]
+    assert reopen().unused_folders() == [f"file:{root}/names/batch=000000001/outcome=loaded"]
 
 
 def test_a_second_writer_is_noticed(reopen, names):

@@ -155,9 +155,8 @@ def conform_columns(
     spark: SparkSession, source_dir: str, on_violation: OnViolation = OnViolation.REJECT
 ) -> DataFrame:
     """Fit all menu items to a price list by position, naming in ``misfits`` the values that do not fit."""
-    items = Feeds(spark, source_dir)["restaurant_docs"].select(
-        "restaurant_name", F.explode("menu").alias("item")
-    )
+    documents = Feeds(spark, source_dir)["restaurant_docs"]
+    items = documents.select("restaurant_name", F.explode("menu").alias("item"))
     fitted = conform(items.select("restaurant_name", "item.id", "item.price"), PRICE_LIST)
     enforce(screen(fitted, [Rule("misfit", "misfits = ''")]), on_violation, "price list")
     return fitted

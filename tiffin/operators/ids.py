@@ -45,6 +45,7 @@ def consecutive_ids(ordered: DataFrame, after: int) -> DataFrame:
     partition = F.shiftright("_position", _INDEX_BITS).cast("int")
     index = F.col("_position") % (1 << _INDEX_BITS)
 
+    # One count per partition is all that leaves the executors.
     rows_per_partition = dict(placed.groupBy(partition).count().collect())
     sizes = [rows_per_partition.get(number, 0) for number in range(max(rows_per_partition, default=0))]
     first_ids = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=after + 1)))), "array<bigint>")

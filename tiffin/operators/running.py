@@ -16,7 +16,7 @@ from tiffin.session import materialize
 
 
 def running_sum(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row."""
     return _running(rows, key, order, name, value, F.sum, _add, Window.currentRow)

@@ -125,8 +125,10 @@ def resume_from_saved_cursors(spark: SparkSession, source_dir: str, root: str |
 
 
 def load_with_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Split the delivery feed into typed rows and rejects in one pass, and list the rejects as they came,
-    each with the names of all its faulty fields."""
+    """Split the delivery feed into typed rows and rejects in one pass, and list the rejects.
+
+    Each is shown as it came, with the names of all its faulty fields.
+    """
     typed = staging.DELIVERIES.typed(Feeds(spark, source_dir)["delivery_feed"])
     screened = screen(typed, VALID_DELIVERIES.rules, F.col("raw"))
     rejects = _replace(open_layers(spark, root).staging, VALID_DELIVERIES, screened).rejected()

@@ -136,8 +136,9 @@ def load_restaurant_settlement(
     seconds = _calendar_ids(warehouse, tables.ORDER_ROLE, in_period("ts", settled_until(marts, as_of), as_of))
     placed = warehouse.table(tables.ORDERS).read().where(F.col("timestamp_id").between(*seconds))
     closed = placed.where(F.col("order_status") == tables.CLOSED)
-    settled = closed.select(F.col("id").alias("order_id"), "restaurant_key")
-    lines = lookup(warehouse.table(tables.SALES).read(), settled, ["order_id"])
+    # Later loads issue greater ids, so this range skips the files of earlier periods' sales.
+    sales = warehouse.table(tables.SALES).read().where(F.col("order_id").between(*_id_range(closed)))
+    lines = lookup(sales, closed.select(F.col("id").alias("order_id"), "restaurant_key"), ["order_id"])
 
     rows = restaurant_settlement(lines, warehouse.table(tables.RESTAURANTS).read(), as_of, order="order_id")
     if distinct_orders:
@@ -184,8 +185,11 @@ def _payees(dimension: DataFrame, kind: str) -> DataFrame:
 
 def _calendar_ids(warehouse: Layer, role: int, period: Column) -> tuple[int | None, int | None]:
     """The first and last calendar id in a period. Unlike a join, such a range reaches the facts' scan."""
-    seconds = warehouse.table(tables.CALENDAR).read().where((F.col("special_mark") == role) & period)
-    return tuple(seconds.agg(F.min("id"), F.max("id")).first())
+    return _id_range(warehouse.table(tables.CALENDAR).read().where((F.col("special_mark") == role) & period))
+
+
+def _id_range(rows: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min("id"), F.max("id")).first())
 
 
 def _publish(

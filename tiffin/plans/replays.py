@@ -33,8 +33,7 @@ DEFAULT_SETTLEMENTS = tuple(datetime(2024, month, 10, 8, 30) for month in (1, 2,
 def nightly_warehouse_runs(
     spark: SparkSession, source_dir: str, cuts: Sequence[datetime] = DEFAULT_CUTS
 ) -> DataFrame:
-    """Grow the warehouse run by run, and count what each run added to, stored in and held back from the
-    order dimension and the two facts."""
+    """Grow the warehouse run by run, counting the orders, sales and deliveries added, stored and pending."""
     targets = (tables.ORDERS, tables.SALES, tables.DELIVERIES)
     return stack(
         tally(rows_added=added, rows_stored=table.read(), rows_pending=table.pending()).select(
@@ -59,8 +58,10 @@ def late_parent_retry(
 def incremental_delivery_runs(
     spark: SparkSession, source_dir: str, cuts: Sequence[datetime] = DEFAULT_CUTS
 ) -> DataFrame:
-    """Stage deliveries behind a strict cursor on the order time, which passes over late rows, and show for
-    each stored order the run that took it and the cursor that the run started from."""
+    """Stage deliveries run by run behind a strict cursor on the order time, which passes over late rows.
+
+    Each stored order is shown with the run that took it and the cursor that the run started from.
+    """
     load, root, feeds = staging.DELIVERIES, new_workspace(spark), Feeds(spark, source_dir)
     stored = []
     for run_no, cut in enumerate([*cuts, None], start=1):
@@ -95,8 +96,11 @@ def monthly_settlement_runs(
 
 
 def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A recovery drill: load sales in three batches, of which the second stops after writing its rows and
-    before saving its progress. Then restart, finish, and total the stored lines by order."""
+    """Rehearse a stop in the middle of the sales load, and total the lines stored after the restart.
+
+    The outbox is loaded in three batches. The second stops after writing its rows and before saving its
+    progress, and no line may be lost or doubled by that.
+    """
     root = new_workspace(spark)
     build(SalesLoad.parents, spark, source_dir, root)
     outbox = Feeds(spark, source_dir)[staging.EVENTS.feed]

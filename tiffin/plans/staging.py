@@ -274,6 +274,8 @@ class StagingRun:
         faulty = F.col("reason").isNotNull()
         quarantined = faulty & (source_id <= self.cursors.get(_LAST_REJECTED_ID, FIRST_ID_CURSOR))
         screened = screen(load.typed(rows), load.table.rules, F.col("raw")).where(~quarantined)
+        if self.cursors and screened.isEmpty():
+            return
         enforce(screened, self.options.on_violation, load.table.name)
         self._write(screened, {_LAST_REJECTED_ID: self._raised(_LAST_REJECTED_ID, F.when(faulty, source_id))})
 

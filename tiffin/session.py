@@ -3,9 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -80,15 +79,14 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column)
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the session's number of shuffle partitions for a moment."""
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like ``spark`` but for the number of shuffle partitions, so that no other job is affected."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
 
 
 def run_together(

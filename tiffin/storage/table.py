@@ -4,10 +4,10 @@ Parquet has no transactions, so a load writes its rows to a new folder and then
 lists the folders that count. A load that stops in between leaves a folder that nobody reads, and its
 rerun starts from the same state as it did. No file is ever overwritten or deleted::
 
-    <layer>/<table>/batch=7/outcome=loaded/     the table's rows
-    <layer>/<table>/batch=7/outcome=rejected/   quarantine, with the reason and the offending record
-    <layer>/<table>/batch=7/outcome=pending/    rows waiting for a parent, retried by the next run
-    <layer>/progress/<table>/000000007/         cursors, and the folders that count
+    <layer>/<table>/batch=<n>/outcome=loaded/     the table's rows
+    <layer>/<table>/batch=<n>/outcome=rejected/   quarantine, with the reason and the offending record
+    <layer>/<table>/batch=<n>/outcome=pending/    rows waiting for a parent, retried by the next run
+    <layer>/progress/<table>/<n>/                 cursors, and the folders that count
 
 Each table has one writer at a time.
 """
@@ -17,6 +17,7 @@ from collections.abc import Collection, Mapping
 from copy import copy
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ _OUTCOME = f"""
 """
 
 
+class _Written(NamedTuple):
+    """A batch's rows by outcome, its least and greatest id (0 if the table has none), and its cursors."""
+
+    counts: dict[str, int]
+    id_range: tuple[int, ...]
+    cursors: dict[str, Cursor]
+
+
 class Layer:
     """A folder of tables and their cursor table. Without a location, a new one in the shared folder."""
 
@@ -115,9 +124,9 @@ class Table:
         Rows that match no key may be left out, so that a small batch does not shuffle a large table.
         """
         rows = self._scan(LOADED, self.spec.stored_columns)
-        return self._current(
-            narrow_to_keys(rows, keys) if self.progress.rows_written >= LARGE_TABLE else rows
-        )
+        if self.progress.rows_written >= LARGE_TABLE:
+            rows = narrow_to_keys(rows, keys)
+        return self._current(rows)
 
     def published(self) -> DataFrame:
         """The current rows without bookkeeping columns."""
@@ -165,7 +174,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may clear once their readers are done."""
-        unused = sorted(set(self._find("*")) - set(self.progress.folders))
+        unused = sorted(set(self._find("batch=*")) - set(self.progress.folders))
         return [self._path(name) for name in unused if _batch(name) < self.progress.batch]
 
     def _commit(
@@ -178,52 +187,50 @@ class Table:
         keep_load_batch: bool = False,
     ) -> None:
         """Write ``rows`` as a new batch, and only then save the progress that makes them count."""
-        before, cursors = self.progress, dict(cursors or {})
-        batch = before.batch + 1
-        while self.layer.folder.exists(f"{self.spec.name}/batch={batch}"):
-            batch += 1
-
-        aggregates = {name: cursor for name, cursor in cursors.items() if isinstance(cursor, Column)}
-        seen = self._write(
-            rows if keep_load_batch else rows.withColumn("load_batch", F.lit(batch)), batch, aggregates
-        )
-        cursors.update({name: seen[name] for name in aggregates})
-        overwrote = (
-            may_overwrite and not self.is_empty and seen[LOADED] > 0 and seen["first_id"] <= before.last_id
-        )
+        before = self.progress
+        last_attempt = self.layer.folder.find_last(f"{self.spec.name}/batch=*") or "batch=0"
+        batch = max(before.batch, _batch(last_attempt)) + 1
+        stamped = rows if keep_load_batch else rows.withColumn("load_batch", F.lit(batch))
+        written = self._write(stamped, batch, cursors or {})
+
+        # Rows whose ids are all new overwrite nothing, so reads can stay plain scans.
+        has_stored_id = any(row_id <= before.last_id for row_id in written.id_range)
+        overwrote = may_overwrite and has_stored_id and not self.is_empty
         after = replace(
             before,
-            cursors=before.cursors | {name: cursor for name, cursor in cursors.items() if cursor is not None},
-            last_id=max(before.last_id, seen["last_id"] or 0),
-            rows_written=seen[LOADED] + (before.rows_written if kept_folders else 0),
+            cursors=before.cursors | written.cursors,
+            last_id=max([before.last_id, *written.id_range]),
+            rows_written=written.counts[LOADED] + (before.rows_written if kept_folders else 0),
             has_updates=overwrote or (before.has_updates and bool(kept_folders)),
-            folders=kept_folders + self._find(batch),
+            folders=kept_folders + self._find(_batch_folder(batch)),
         )
         if after != before:
             self._save(replace(after, batch=batch, layout=self.spec.to_layout()))
-            log.info(
-                "%s, batch %d: %s", self.spec.name, batch, {outcome: seen[outcome] for outcome in OUTCOMES}
-            )
+            log.info("%s, batch %d: %s", self.spec.name, batch, written.counts)
 
-    def _write(self, rows: DataFrame, batch: int, aggregates: Mapping[str, Column]) -> dict:
-        """Write one batch folder, and return the counts, id range and ``aggregates`` seen on the way."""
+    def _write(self, rows: DataFrame, batch: int, cursors: Cursors) -> _Written:
+        """Write one batch folder. What the progress needs is observed on the way, without a second pass."""
         given, wanted = dict(rows.dtypes), column_types(f"{self.spec.stored_columns}, {_MARKS}")
-        unmarked = {name: F.lit(None) for name in column_types(_MARKS) if name not in given}
+        marked = rows.withColumns({name: F.lit(None) for name in column_types(_MARKS) if name not in given})
         columns = [name if given.get(name) == kind else _cast(name, kind) for name, kind in wanted.items()]
         levels = {"outcome": _OUTCOME} | ({"period": self.spec.period} if self.spec.period else {})
-        placed = rows.withColumns(unmarked).selectExpr(
-            *columns, *[f"{sql} AS {name}" for name, sql in levels.items()]
-        )
+        placed = marked.selectExpr(*columns, *[f"{sql} AS {name}" for name, sql in levels.items()])
 
         loaded_id = f"if(outcome = '{LOADED}', {'id' if 'id' in wanted else 0}, NULL)"
-        metrics = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in OUTCOMES]
-        metrics += [f"min({loaded_id}) AS first_id", f"max({loaded_id}) AS last_id"]
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
+        metrics = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in OUTCOMES]
+        metrics += [F.expr(f"min({loaded_id}) AS first_id"), F.expr(f"max({loaded_id}) AS last_id")]
+        metrics += [cursor.alias(name) for name, cursor in cursors.items() if isinstance(cursor, Column)]
         observation = Observation()
-        observed = placed.observe(observation, *map(F.expr, metrics), *named)
-        observed.write.partitionBy(*levels).parquet(self._path(f"batch={batch}"))
-        return observation.get
+        writer = placed.observe(observation, *metrics).write.partitionBy(*levels)
+        writer.parquet(self._path(_batch_folder(batch)))
+
+        seen = observation.get
+        reached = {name: seen.get(name, cursor) for name, cursor in cursors.items()}
+        return _Written(
+            counts={outcome: seen[outcome] for outcome in OUTCOMES},
+            id_range=(seen["first_id"], seen["last_id"]) if seen[LOADED] else (),
+            cursors={name: cursor for name, cursor in reached.items() if cursor is not None},
+        )
 
     def _save(self, progress: Progress) -> None:
         if self.layer.progress.latest(self.spec.name).batch != self.progress.batch:
@@ -248,8 +255,8 @@ class Table:
     def _folders(self, *outcomes: str) -> list[str]:
         return [name for name in self.progress.folders if _part(name, "outcome") in outcomes]
 
-    def _find(self, batch: int | str) -> list[str]:
-        pattern = f"{self.spec.name}/batch={batch}/outcome=*" + ("/period=*" if self.spec.period else "")
+    def _find(self, batches: str) -> list[str]:
+        pattern = f"{self.spec.name}/{batches}/outcome=*" + ("/period=*" if self.spec.period else "")
         return [name.removeprefix(f"{self.spec.name}/") for name in self.layer.folder.find(pattern)]
 
     def _path(self, name: str) -> str:
@@ -257,13 +264,17 @@ class Table:
 
 
 def _part(folder: str, level: str) -> str | None:
-    return dict(name.split("=", 1) for name in folder.split("/")).get(level)
+    return dict(name.split("=", 1) for name in folder.split("/") if "=" in name).get(level)
 
 
 def _batch(folder: str) -> int:
     return int(_part(folder, "batch"))
 
 
+def _batch_folder(batch: int) -> str:
+    return f"batch={batch:09d}"
+
+
 def _cast(name: str, kind: str) -> str:
     """A rejected row's value may not fit its column, and then lives on only in its record."""
     return f"if(reason IS NULL, cast({name} AS {kind}), try_cast({name} AS {kind})) AS {name}"

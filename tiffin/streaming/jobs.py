@@ -6,6 +6,7 @@ Totals are advanced from the stored rows by batch number, which counts each row
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -148,8 +149,10 @@ def track_courier_earnings(inbox: Inbox, layers: Layers) -> StreamingQuery:
 def track_hourly_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Keep `HOURLY_SALES` by order time, correcting past hours when late events come.
 
-    There is one small total per hour, so here the state store can hold all of history.
+    There is one small total per hour, so here the state store can hold all of history. Every shuffle
+    partition costs a store and a file per batch, so the query runs in a session of its own that has few.
     """
+    inbox = replace(inbox, spark=with_shuffle_partitions(inbox.spark, _HOURLY_PARTITIONS))
     first_line = F.col("line_no") == 1
     late = F.col("event_ts") - F.col("order_date") > F.lit(PAYMENT_WINDOW)
     hours = (
@@ -168,9 +171,7 @@ def track_hourly_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
     def store(changed_hours: DataFrame) -> None:
         layers.marts.table(HOURLY_SALES).upsert(changed_hours)
 
-    # A stream keeps the number that it starts with, and has a state store and an output file for each.
-    with shuffle_partitions(inbox.spark, _HOURLY_PARTITIONS):
-        return inbox.follow(hours, HOURLY_SALES.name, layers.marts, store)
+    return inbox.follow(hours, HOURLY_SALES.name, layers.marts, store)
 
 
 def match_payments(inbox: Inbox, layers: Layers) -> StreamingQuery:
