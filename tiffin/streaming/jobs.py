@@ -24,7 +24,7 @@ from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers
 from tiffin.plans.updates import MENU_HISTORY, merge_menus
 from tiffin.plans.warehouse import SalesLoad
-from tiffin.session import run_together, shuffle_partitions
+from tiffin.session import run_together, with_shuffle_partitions
 from tiffin.sources.outbox import payment_lines
 from tiffin.storage import Increment, Table, TableSpec
 from tiffin.streaming.inbox import Inbox
