@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tiffin.llm.arrays import binary_array, list_array, offsets_of, run_starts, unpack_binary
 from tiffin.llm.corpus import texts_of
 from tiffin.llm.scratch import Scratch
-from tiffin.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_shards, shuffle_partitions
+from tiffin.llm.tasks import (
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_numbered_groups,
+    map_shards,
+    shuffle_partitions,
+)
 from tiffin.llm.words import WordRule, Words, encode_words
 from tiffin.operators.merge import stack
 from tiffin.session import spread
@@ -34,7 +41,7 @@ _BLOCK_SCHEMA = (
     "doc_ids array<long>, counted array<boolean>, n_words long, offsets array<long>, "
     "letters binary, word_lengths binary, codes binary"
 )
-_COUNTS_SCHEMA = "block long, bucket long, small_counts binary, large_counts binary"
+_COUNTS_SCHEMA = "block long, bucket int, small_counts binary, large_counts binary"
 
 
 class Block(NamedTuple):
@@ -83,7 +90,7 @@ class BlockedCorpus:
 
         questions = map_batches(self._blocks, ask, f"{_COUNTS_SCHEMA}, keys binary")
         schema = f"{_COUNTS_SCHEMA}, distinct_keys long, total long"
-        return self._scratch.store(map_groups(questions.groupBy("bucket"), _answers, schema))
+        return self._scratch.store(map_numbered_groups(questions, "bucket", buckets, _answers, schema))
 
     def with_counts(
         self, counts: Sequence[DataFrame], work: Callable[[Block, list[np.ndarray]], Columns], schema: str

@@ -1,4 +1,4 @@
-"""Cutting a corpus into shards of equal bytes with a k-d tree over its metadata, in DataFrame operations only.
+"""Cutting a corpus into shards of equal bytes with a k-d tree over its metadata, all inside the JVM.
 
 A node of the tree is split along the dimension in which it is widest, at the median weighted by bytes. Where
 its number of leaves is odd, the cut moves so that every leaf gets the same. All nodes of one level are split

@@ -33,7 +33,7 @@ from tiffin.llm.blocks import Block, BlockedCorpus
 from tiffin.llm.corpus import texts_of
 from tiffin.llm.fm_index import FmIndex
 from tiffin.llm.scratch import Scratch, store
-from tiffin.llm.tasks import SHARD_BYTES, Columns, map_groups, map_shards, shuffle_partitions
+from tiffin.llm.tasks import SHARD_BYTES, Columns, map_numbered_groups, map_shards, shuffle_partitions
 from tiffin.llm.words import VERBATIM, Words, encode_words, gram_fingerprints, join_words, split_words
 from tiffin.operators.joins import lookup
 
@@ -65,8 +65,10 @@ def repeated_intervals(
         total_bytes = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(shuffle_partitions(docs.sparkSession), total_bytes // shard_bytes + 1)
         route = F.when(F.col("crowded"), F.col("digest")).otherwise(F.xxhash64("anchor"))
-        matches = map_groups(
-            distinct.withColumn("shard", F.pmod(route, F.lit(shards))).groupBy("shard"),
+        matches = map_numbered_groups(
+            distinct.withColumn("shard", F.pmod(route, F.lit(shards)).cast("int")),
+            "shard",
+            shards,
             partial(_match_shard, window=window),
             "anchor long, digest long, first_doc long, for_first boolean, skip int, length int",
         )

@@ -21,6 +21,9 @@ Columns = Mapping[str, Any]
 # A task works on this much text at a time, which takes about forty times as much memory.
 SHARD_BYTES = 4 << 20
 
+# Unless the session asks for more, tasks beyond this number take several groups each.
+_MANY_PARTITIONS = 1 << 14
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
@@ -62,6 +65,14 @@ def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema:
     return groups.applyInArrow(lambda rows: as_table(work(rows)), schema)
 
 
+def map_numbered_groups(
+    rows: DataFrame, number: str, count: int, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """`map_groups` for groups numbered from 0 to ``count``, dealt out in turn so that tasks are even."""
+    partitions = min(count, max(shuffle_partitions(rows.sparkSession), _MANY_PARTITIONS))
+    return map_groups(rows.repartitionById(partitions, number).groupBy(number), work, schema)
+
+
 def map_cogroups(
     left: GroupedData, right: GroupedData, work: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
