@@ -34,7 +34,7 @@ from tiffin.llm.corpus import texts_of
 from tiffin.llm.fm_index import FmIndex
 from tiffin.llm.scratch import Scratch, store
 from tiffin.llm.tasks import SHARD_BYTES, Columns, map_numbered_groups, map_shards, shuffle_partitions
-from tiffin.llm.words import VERBATIM, Words, encode_words, gram_fingerprints, join_words, split_words
+from tiffin.llm.words import VERBATIM, Words, encode_words, extend, gram_fingerprints, join_words, split_words
 from tiffin.operators.joins import lookup
 
 # An anchor with more pieces than this would crowd its shard. Its windows travel singly, by their own words.
@@ -134,7 +134,8 @@ def _cut(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     starts = run_starts(anchors, windows + remaining[windows])
     within_run = np.arange(len(windows)) - np.repeat(np.flatnonzero(starts), run_lengths(starts))
     starts = within_run % _WINDOWS_PER_PIECE == 0
-    return anchors[starts], windows[starts], run_lengths(starts)
+    # Minima are mostly small numbers, and would crowd the first range of keys if they were not mixed again.
+    return extend(anchors[starts], np.uint64(0)), windows[starts], run_lengths(starts)
 
 
 def _emit_pieces(window: int, crowd: int, block: Block, counts: list[np.ndarray]) -> Columns:
