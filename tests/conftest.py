@@ -12,12 +12,13 @@ from tiffin.session import STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with clock changes, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -1,7 +1,7 @@
 """Session settings, shared scratch space, and running independent jobs side by side."""
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -46,7 +46,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out, and then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets the folder that the environment
+    variable ``TIFFIN_SCRATCH_DIR`` names, or else one inside its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -54,7 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    context.setCheckpointDir(os.environ.get("TIFFIN_SCRATCH_DIR") or in_warehouse)
     return context.getCheckpointDir()
 
 
