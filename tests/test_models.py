@@ -1,7 +1,9 @@
 """Models against brute force, or against simple baselines on data that they did not learn from."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -152,6 +154,41 @@ def test_suggestions_are_untried_complete_and_ordered(request, spark, feeds, mus
     assert hits > 1.5 * popular_hits or not must_beat_popularity
 
 
+def test_suggestions_are_the_exact_best_under_every_learned_move(spark):
+    rng = random.Random(1)
+    # The chain has far more than fifty neighbours, so each of its moves is unlikely.
+    histories = {
+        f"u{number}": [rng.choice(["chain", f"r{rng.randrange(150)}"]) for _ in range(4)]
+        for number in range(200)
+    }
+    histories["guest"] = [f"r{rng.randrange(150)}" for _ in range(28)]
+    moves = defaultdict(Counter)
+    for history in histories.values():
+        for old, new in pairwise(history):
+            if old != new:
+                moves[old][new] = moves[new][old] = moves[old][new] + 1 / len(set(history))
+    customers = Counter(key for history in histories.values() for key in set(history))
+    chart = sorted(customers, key=lambda key: (-customers[key], key))
+
+    def score(history: list[str], rank: int, new: str) -> float:
+        bonus = recommendations.POPULARITY_WEIGHT / rank
+        pulls = [history.count(old) * (moves[old][new] / (moves[old].total() + 1) + bonus) for old in history]
+        return max(pulls) / len(history)
+
+    rows = [
+        order(f"{user}-{day}", f"2024-01-{day:02}", restaurant={"id": key}, order_user={"id": user})
+        for user, history in histories.items()
+        for day, key in enumerate(history, start=1)
+    ]
+    orders = feed(spark, "order_docs", rows).withColumn("user_key", F.col("order_user.id"))
+    found = values(recommendations.suggest_restaurants(orders, 5), "user_key", "place", "score")
+    expected = []
+    for _, history in sorted(histories.items()):
+        scores = [score(history, rank, key) for rank, key in enumerate(chart, start=1) if key not in history]
+        expected += sorted(scores, reverse=True)[:5]
+    assert [row[2] for row in found] == pytest.approx(expected)
+
+
 def test_segments_are_tight_and_ordered_by_spend(spark, medium_feeds):
     orders = defined(medium_feeds, "customer_orders").to_pandas()
     users = orders.groupby("user_key")

@@ -1,8 +1,9 @@
 """Suggesting restaurants that a customer has not tried.
 
-A restaurant's score for a user is the chance of moving to it from where the user usually orders, plus a
-little of its overall popularity. Moves are learned from successive orders, so the work grows with the
-orders and never with pairs of restaurants, or with users times restaurants.
+Each restaurant that a user orders from pulls towards every other: by the chance that its customers move
+there, plus a little of the other's popularity, weighted by its share of the user's orders. The strongest pull
+is the score. Moves are learned from all successive orders, and none is dropped. The best scores are exact,
+yet only the top of each restaurant's ranking can hold them, so the work is never users times restaurants.
 """
 
 from datetime import datetime
@@ -15,18 +16,15 @@ from tiffin.models import DEFAULT_CUTOFF
 from tiffin.operators.ids import consecutive_ids
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import stack, top_per_key
-from tiffin.operators.running import earlier_max
+from tiffin.operators.running import earlier_max, running_sum
 from tiffin.plans.views import open_views
 from tiffin.session import materialize
 
-# A move that is less likely than this is taken for noise and scored by popularity alone.
-NOISE_FLOOR = 0.02
-
-# What the most popular restaurant adds to a score. The second adds half of it, and so on.
+# What the most popular restaurant adds to a pull. The second adds half of it, and so on.
 POPULARITY_WEIGHT = 0.1
 
 
-def likely_moves(orders: DataFrame, users: DataFrame) -> DataFrame:
+def move_chances(orders: DataFrame, users: DataFrame) -> DataFrame:
     """The ``chance`` that a customer of ``restaurant_key`` orders from ``suggestion`` just before or after.
 
     A move counts for less the more restaurants its user has ``tried``, which mutes shared accounts.
@@ -39,10 +37,9 @@ def likely_moves(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
     links = materialize(moves.groupBy("restaurant_key", "suggestion").agg(F.sum("weight").alias("weight")))
     outflows = links.groupBy("restaurant_key").agg((F.sum("weight") + 1).alias("outflow"))
-    chances = lookup(links, outflows, ["restaurant_key"]).selectExpr(
+    return lookup(links, outflows, ["restaurant_key"]).selectExpr(
         "restaurant_key", "suggestion", "weight / outflow AS chance"
     )
-    return chances.where(F.col("chance") >= NOISE_FLOOR)
 
 
 def suggest_restaurants(orders: DataFrame, count: int) -> DataFrame:
@@ -51,38 +48,60 @@ def suggest_restaurants(orders: DataFrame, count: int) -> DataFrame:
         orders.select("user_key", F.col("restaurant.id").alias("restaurant_key"), "order_date", "object_id")
     )
     visits = materialize(orders.groupBy("user_key", "restaurant_key").agg(F.count("*").alias("visits")))
-    users = visits.groupBy("user_key").agg(F.count("*").alias("tried"), F.sum("visits").alias("all_visits"))
+    users = visits.groupBy("user_key").agg(
+        F.count("*").alias("tried"), F.sum("visits").alias("all_visits"), F.max("visits").alias("most_visits")
+    )
     by_popularity = visits.groupBy("restaurant_key").count().orderBy(F.desc("count"), "restaurant_key")
     chart = consecutive_ids(by_popularity, after=0).select("restaurant_key", F.col("id").alias("rank"))
+    habits = materialize(lookup(lookup(visits, users, ["user_key"]), chart, ["restaurant_key"]))
 
-    moves = lookup(
-        likely_moves(orders, users), chart.withColumnRenamed("restaurant_key", "suggestion"), ["suggestion"]
-    )
-    by_taste = lookup(lookup(visits, users, ["user_key"]), moves, ["restaurant_key"]).selectExpr(
-        "user_key", "rank", "chance * visits / all_visits AS taste"
-    )
-
-    # Of all other restaurants only the most popular untried ones can make the list. Each of those stands
-    # at most ``count`` places behind the top of the chart or behind a restaurant that the user has tried.
-    tried = lookup(visits, chart, ["restaurant_key"]).select("user_key", "rank")
-    anchors = stack([tried, users.select("user_key", F.lit(0).alias("rank"))])
-    behind = F.explode(F.sequence(F.lit(0), F.lit(count))).alias("behind")
-    by_chart = anchors.select("*", behind).selectExpr(
-        "user_key", "rank + behind AS rank", "behind = 0 AS is_tried"
-    )
-
+    ranked_suggestions = chart.withColumnRenamed("restaurant_key", "suggestion")
+    moves = lookup(move_chances(orders, users), ranked_suggestions, ["suggestion"])
+    candidates = stack([_along_moves(habits, moves, count), _along_chart(habits, count)])
     untried = (
-        stack([by_taste, by_chart])
-        .groupBy("user_key", "rank")
-        .agg(F.coalesce(F.sum("taste"), F.lit(0)).alias("taste"), F.count_if("is_tried").alias("is_tried"))
+        candidates.groupBy("user_key", "rank")
+        .agg(F.max("pull").alias("score"), F.count_if("is_tried").alias("is_tried"))
         .where("is_tried = 0")
     )
-    scored = untried.withColumn("score", F.col("taste") + POPULARITY_WEIGHT / F.col("rank"))
-    best = top_per_key(scored, ["user_key"], [F.desc("score"), "rank"], count)
+    best = top_per_key(untried, ["user_key"], [F.desc("score"), "rank"], count)
     # Ranks beyond the end of the chart score lowest, so dropping them here leaves no gap in the places.
     return lookup(best, chart, ["rank"]).select("user_key", "place", "restaurant_key", "score")
 
 
+def _along_moves(habits: DataFrame, moves: DataFrame, count: int) -> DataFrame:
+    """A restaurant's ``count`` best untried moves are among its first ``tried + count``, for any user."""
+    pulls = moves.select(
+        "restaurant_key", "rank", (F.col("chance") + POPULARITY_WEIGHT / F.col("rank")).alias("pull")
+    )
+    ranked = materialize(
+        running_sum(materialize(pulls), ["restaurant_key"], [F.desc("pull"), "rank"], F.lit(1), "turn")
+    )
+    lengths = ranked.groupBy("restaurant_key").agg(F.count("*").alias("moves"))
+    wanted = lookup(habits, lengths, ["restaurant_key"]).selectExpr(
+        "user_key",
+        "restaurant_key",
+        "visits / all_visits AS share",
+        f"explode(sequence(1, least(moves, tried + {count}))) AS turn",
+    )
+    return lookup(wanted, ranked, ["restaurant_key", "turn"]).selectExpr(
+        "user_key", "rank", "share * pull AS pull"
+    )
+
+
+def _along_chart(habits: DataFrame, count: int) -> DataFrame:
+    """Without a move, only the most popular untried restaurants can make the list.
+
+    Each of those stands at most ``count`` places behind the top of the chart or behind a tried restaurant.
+    """
+    near = F.concat(F.sequence(F.lit(1), F.lit(count)), F.sequence("rank", F.col("rank") + count))
+    return habits.select("*", F.explode(near).alias("near")).select(
+        "user_key",
+        F.col("near").alias("rank"),
+        (F.col("most_visits") / F.col("all_visits") * (POPULARITY_WEIGHT / F.col("near"))).alias("pull"),
+        (F.col("near") == F.col("rank")).alias("is_tried"),
+    )
+
+
 def recommend_restaurants(
     spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF, count: int = 5
 ) -> DataFrame:
