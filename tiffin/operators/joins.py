@@ -39,11 +39,13 @@ def with_parent_id(rows: DataFrame, key: str, parents: DataFrame, parent_key: st
     return lookup(rows, ids, [key], "left")
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame, small_batch: int = SMALL_BATCH) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, small_batch: int | None = None) -> DataFrame:
     """If there are few ``keys``, drop the rows that cannot match one, without a shuffle. Else keep all."""
-    if keys.count() > small_batch:
+    if keys.count() > (SMALL_BATCH if small_batch is None else small_batch):
         return rows
-    key_hash = F.xxhash64(*keys.columns)
+    # Equal values hash alike only in one type, so both sides take the type in which a join compares them.
+    common = rows.select(*keys.columns).union(keys).schema
+    key_hash = F.xxhash64(*[F.col(column.name).cast(column.dataType) for column in common])
     return rows.join(
         F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi"
     )
