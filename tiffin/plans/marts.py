@@ -132,7 +132,14 @@ def load_restaurant_settlement(
     """Settle the closed orders placed since the latest settlement of an earlier date, up to ``as_of``.
 
     With ``distinct_orders``, ``orders_count`` counts orders instead of their lines.
+
+    A later period starts where this one ends. Once there is one, this one can be run again only with the run
+    time that it had, since any other would pay some sales twice or never.
     """
+    run_times = marts.table(tables.RESTAURANT_SETTLEMENT).progress.cursors.values()
+    later = [moment.date() for moment in run_times if moment.date() > as_of.date()]
+    if later and as_of not in run_times:
+        raise ValueError(f"A settlement at {as_of} would move the start of the one of {min(later)}.")
     seconds = _calendar_ids(warehouse, tables.ORDER_ROLE, in_period("ts", settled_until(marts, as_of), as_of))
     placed = warehouse.table(tables.ORDERS).read().where(F.col("timestamp_id").between(*seconds))
     closed = placed.where(F.col("order_status") == tables.CLOSED)
