@@ -21,6 +21,7 @@ class TableSpec:
         rules: what a row must satisfy to be loaded.
         bookkeeping: further stored columns that only loads and audits need, as DDL.
         period: for a mart, the SQL expression of the date by which its rows are replaced.
+        buckets: into how many buckets of the key the stored table is divided, 0 for none.
     """
 
     name: str
@@ -29,6 +30,7 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     bookkeeping: str = ""
     period: str | None = None
+    buckets: int = 0
 
     @property
     def stored_columns(self) -> str:

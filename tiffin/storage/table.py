@@ -6,7 +6,8 @@ rerun starts from the same state as it did. No file is ever overwritten or delet
 
     <layer>/<table>/batch=<n>/outcome=loaded/     the table's rows
     <layer>/<table>/batch=<n>/outcome=rejected/   quarantine, with the reason and the offending record
-    <layer>/<table>/batch=<n>/outcome=pending/    rows waiting for a parent, retried by the next run
+    <layer>/<table>/batch=<n>/outcome=pending/    rows waiting for a parent, retried when it comes
+    <layer>/<table>/batch=<n>/outcome=released/   the keys of earlier pending rows that this batch took up
     <layer>/progress/<table>/<n>/                 cursors, and the folders that count
 
 Each table has one writer at a time.
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.cursors import Cursor
 from tiffin.operators.joins import lookup, narrow_to_keys
-from tiffin.operators.merge import last_per_key, stack
+from tiffin.operators.merge import stack
 from tiffin.session import configure, new_workspace
+from tiffin.storage.buckets import BUCKETS_SETTING, read_bucketed, write_bucketed
 from tiffin.storage.folder import Folder
 from tiffin.storage.progress import Progress, ProgressLog
 from tiffin.storage.spec import TableSpec, column_types
@@ -38,11 +40,12 @@ Cursors = Mapping[str, Cursor | Column]
 # From this many rows on, shuffling a table costs more than finding out that a batch is small.
 LARGE_TABLE = 10_000_000
 
-LOADED, REJECTED, PENDING = OUTCOMES = "loaded", "rejected", "pending"
+LOADED, REJECTED, PENDING, RELEASED = OUTCOMES = "loaded", "rejected", "pending", "released"
 
 _MARKS = "reason string, record string, waiting_for string"
 _OUTCOME = f"""
     CASE WHEN reason IS NOT NULL THEN '{REJECTED}'
+         WHEN waiting_for = '' THEN '{RELEASED}'
          WHEN waiting_for IS NOT NULL THEN '{PENDING}'
          ELSE '{LOADED}' END
 """
@@ -96,8 +99,12 @@ class Table:
 
     def __init__(self, layer: Layer, spec: TableSpec):
         self.layer = layer
-        self.spec = spec
         self.progress = layer.progress.latest(spec.name)
+        if self.progress.layout:
+            buckets = TableSpec.from_layout(self.progress.layout).buckets
+        else:
+            buckets = int(layer.spark.conf.get(BUCKETS_SETTING, "0")) if spec.key and not spec.period else 0
+        self.spec = replace(spec, buckets=buckets)
 
     @property
     def is_empty(self) -> bool:
@@ -106,7 +113,7 @@ class Table:
 
     @property
     def has_pending(self) -> bool:
-        """Whether any row is waiting for a parent."""
+        """Whether any row may be waiting for a parent."""
         return bool(self._folders(PENDING))
 
     @property
@@ -116,7 +123,7 @@ class Table:
 
     def read(self, after_batch: int = 0, period: date | None = None) -> DataFrame:
         """The current rows: all, those that batches after ``after_batch`` wrote, or those of a ``period``."""
-        return self._current(self._scan(LOADED, self.spec.stored_columns, after_batch, period))
+        return self._current(self._scan(LOADED, self.spec.stored_columns, after_batch, period), after_batch)
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The current rows, for a join with ``keys``, whose columns belong to the table's key.
@@ -133,8 +140,9 @@ class Table:
         return self.read().select(*column_types(self.spec.columns))
 
     def pending(self) -> DataFrame:
-        """The rows held back by the latest batch, with what each is ``waiting_for``."""
-        return self._scan(PENDING, f"{self.spec.stored_columns}, waiting_for string")
+        """The rows that are held back, with what each is ``waiting_for``."""
+        held = self._scan(PENDING, f"{self.spec.stored_columns}, waiting_for string")
+        return self._unless_later(held, self._scan(RELEASED, self.spec.stored_columns))
 
     def rejected(self, period: date | None = None) -> DataFrame:
         """The quarantine: ``reason``, ``record`` and ``load_batch`` of every rejected row."""
@@ -145,13 +153,21 @@ class Table:
         known = self.rejected().select("record").distinct()
         return lookup(rejects.select("reason", "record"), known, ["record"], "left_anti")
 
-    def append(self, rows: DataFrame, cursors: Cursors | None = None) -> None:
-        """Add rows whose keys are not stored yet. Earlier pending rows must be among them to stay."""
-        self._commit(rows, self._folders(LOADED, REJECTED), cursors)
+    def append(
+        self, rows: DataFrame, cursors: Cursors | None = None, released: DataFrame | None = None
+    ) -> None:
+        """Add rows whose keys are not stored yet. ``released`` pending rows, by default all, wait no more."""
+        self._commit(rows, self._folders(LOADED, REJECTED), cursors, released)
 
-    def upsert(self, rows: DataFrame, cursors: Cursors | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, cursors: Cursors | None = None, released: DataFrame | None = None
+    ) -> None:
         """Like `append`, but a row replaces a stored one with the same key, whose ``id`` it must bear."""
-        self._commit(rows, self._folders(LOADED, REJECTED), cursors, may_overwrite=True)
+        self._commit(rows, self._folders(LOADED, REJECTED), cursors, released, may_overwrite=True)
+
+    def requeue(self, rows: DataFrame) -> None:
+        """Like `append`, but the rejects among ``rows`` take the place of the whole quarantine."""
+        self._commit(rows, self._folders(LOADED, PENDING, RELEASED))
 
     def replace(
         self, rows: DataFrame, periods: Collection[date] | None = None, cursors: Cursors | None = None
@@ -167,10 +183,8 @@ class Table:
         if self.spec.key:
             # Rows that came together stay together, so scans can go on skipping files by time.
             loaded = loaded.repartitionByRange("load_batch", *self.spec.key)
-        set_aside = [
-            self._scan(kind, f"{self.spec.stored_columns}, {_MARKS}") for kind in (REJECTED, PENDING)
-        ]
-        self._commit(stack([loaded, *set_aside]), [], keep_load_batch=True)
+        quarantine = self._scan(REJECTED, f"{self.spec.stored_columns}, {_MARKS}")
+        self._commit(stack([loaded, quarantine, self.pending()]), [], keep_load_batch=True)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may clear once their readers are done."""
@@ -182,11 +196,15 @@ class Table:
         rows: DataFrame,
         kept_folders: list[str],
         cursors: Cursors | None = None,
+        released: DataFrame | None = None,
         *,
         may_overwrite: bool = False,
         keep_load_batch: bool = False,
     ) -> None:
         """Write ``rows`` as a new batch, and only then save the progress that makes them count."""
+        if released is not None:
+            rows = stack([rows, released.select(*self.spec.key, F.lit("").alias("waiting_for"))])
+            kept_folders = self.progress.folders
         before = self.progress
         last_attempt = self.layer.folder.find_last(f"{self.spec.name}/batch=*") or "batch=0"
         batch = max(before.batch, _batch(last_attempt)) + 1
@@ -221,8 +239,13 @@ class Table:
         metrics += [F.expr(f"min({loaded_id}) AS first_id"), F.expr(f"max({loaded_id}) AS last_id")]
         metrics += [cursor.alias(name) for name, cursor in cursors.items() if isinstance(cursor, Column)]
         observation = Observation()
+        if self.spec.buckets:
+            placed = placed.hint("rebalance", *self.spec.key)
         writer = placed.observe(observation, *metrics).write.partitionBy(*levels)
-        writer.parquet(self._path(_batch_folder(batch)))
+        if self.spec.buckets:
+            write_bucketed(self.layer.spark, writer, self.spec, self._path(_batch_folder(batch)))
+        else:
+            writer.parquet(self._path(_batch_folder(batch)))
 
         seen = observation.get
         reached = {name: seen.get(name, cursor) for name, cursor in cursors.items()}
@@ -246,11 +269,26 @@ class Table:
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops the joins against them.
             return self.layer.spark.createDataFrame([], columns).limit(0)
-        rows = self.layer.spark.read.schema(columns).parquet(*paths)
+        if self.spec.buckets and outcome == LOADED:
+            rows = read_bucketed(self.layer.spark, self.spec, self.layer.folder.path(self.spec.name), names)
+        else:
+            rows = self.layer.spark.read.schema(columns).parquet(*paths)
         return rows.where(F.col("load_batch") > after_batch) if after_batch else rows
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.spec.key, ["load_batch"]) if self.progress.has_updates else rows
+    def _current(self, rows: DataFrame, after_batch: int = 0) -> DataFrame:
+        """Drop overwritten rows. The oldest batch, after a compaction most of the table, overwrites none."""
+        batches = {batch for batch in map(_batch, self._folders(LOADED)) if batch > after_batch}
+        if not self.progress.has_updates or len(batches) < 2:
+            return rows
+        return self._unless_later(rows, self._scan(LOADED, self.spec.stored_columns, min(batches)))
+
+    def _unless_later(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows whose key no later batch of ``others`` has. Unlike a window, this lets filters through."""
+        later = others.select(
+            *[F.col(name).alias(f"_later_{name}") for name in (*self.spec.key, "load_batch")]
+        )
+        same_key = [F.col(name) == F.col(f"_later_{name}") for name in self.spec.key]
+        return rows.join(later, [*same_key, F.col("load_batch") < F.col("_later_load_batch")], "left_anti")
 
     def _folders(self, *outcomes: str) -> list[str]:
         return [name for name in self.progress.folders if _part(name, "outcome") in outcomes]
