@@ -51,8 +51,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in FEED_SCHEMAS:
-            database.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
+        for table in Path(source_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

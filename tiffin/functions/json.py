@@ -18,6 +18,21 @@ _STRICT_OPTIONS = """
 # mark behind it, and is one whole value only if the mark is the very next thing found.
 _END_MARK = "end-5d1c0f7e"
 
+# A variant rewrites numbers: 2.0 as 2, and 1e400 as infinity. As marked strings they pass through it intact.
+_NUMBER_MARK = "number-5d1c0f7e:"
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the bare numbers of JSON text into marked strings. Text that was not valid stays so."""
+    return F.regexp_replace(text, _UP_TO_A_NUMBER + _NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """The reverse of `protect_numbers`."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
 
 def as_json(value: Column) -> Column:
     """Serialise a struct or map with its nulls and microseconds intact."""
@@ -51,9 +66,9 @@ def json_text(variant: Column, path: str = "$") -> Column:
 
 
 def json_string(variant: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON string, else null."""
+    """The value at ``path`` if it is a JSON string and not a protected number, else null."""
     is_string = F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == "STRING"
-    return F.when(is_string, json_text(variant, path))
+    return F.when(is_string & ~json_text(variant, path).startswith(_NUMBER_MARK), json_text(variant, path))
 
 
 def json_list(variant: Column) -> Column:

@@ -17,11 +17,12 @@ class TargetColumn:
     max_length: int | None = None
 
 
-def conform(batch: DataFrame, target: Sequence[TargetColumn]) -> DataFrame:
+def conform(batch: DataFrame, target: Sequence[TargetColumn], raw: str | None = None) -> DataFrame:
     """Rename and cast the batch's columns to the target's, in order, and add the omitted ones.
 
     A value that is too long or does not fit its type becomes null and is never cut. ``misfits`` names
-    those columns, joined by commas, and is empty if everything fits.
+    those columns, joined by commas, and is empty if everything fits. ``raw`` names a further column to add,
+    with all values as they came.
     """
     if len(batch.columns) > len(target):
         raise ValueError(f"The batch has {len(batch.columns)} columns, the target only {len(target)}.")
@@ -35,7 +36,8 @@ def conform(batch: DataFrame, target: Sequence[TargetColumn]) -> DataFrame:
             fitted = F.when(F.length(given) <= column.max_length, fitted)
         values.append(fitted.alias(column.name))
         misfits.append(F.when(given.isNotNull() & fitted.isNull(), column.name))
-    values += [F.lit(column.default).cast(column.data_type).alias(column.name) for column in omitted]
+    defaults = [F.lit(column.default).cast(column.data_type).alias(column.name) for column in omitted]
 
     renamed = batch.toDF(*[column.name for column in supplied])
-    return renamed.select(*values, F.concat_ws(",", *misfits).alias("misfits"))
+    originals = [F.struct(*renamed.columns, *defaults).alias(raw)] if raw else []
+    return renamed.select(*values, *defaults, F.concat_ws(",", *misfits).alias("misfits"), *originals)

@@ -30,8 +30,8 @@ def unnest(rows: DataFrame, items: str, position: str, element: str, *, outer: b
 
 
 def seal_envelope(documents: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Add the ``payload`` columns as one JSON object, ``object_value``."""
-    return documents.withColumn("object_value", as_json(F.struct(*payload)))
+    """Add the ``payload`` columns as one JSON object, ``object_value``, which is thus not ``as_exported``."""
+    return documents.withColumns({"object_value": as_json(F.struct(*payload)), "as_exported": F.lit(False)})
 
 
 def open_envelope(envelopes: DataFrame, schema: str) -> DataFrame:

@@ -93,9 +93,10 @@ STG_EVENTS = TableSpec(
     key=("id",),
     rules=required("event_ts", "event_type", "event_value"),
 )
+# A payload that was staged as exported has the source's field names and wrappers, and not the feed's.
 # The copy of the order's time saves the calendar load from parsing every payload.
-STG_ORDERS = _envelopes("stg_orders", bookkeeping="order_date timestamp_ntz")
-STG_RESTAURANTS = _envelopes("stg_restaurants")
+STG_ORDERS = _envelopes("stg_orders", bookkeeping="order_date timestamp_ntz, as_exported boolean")
+STG_RESTAURANTS = _envelopes("stg_restaurants", bookkeeping="as_exported boolean")
 STG_USERS = _envelopes("stg_users")
 STG_COURIERS = TableSpec(
     "stg_couriers",

@@ -1,15 +1,15 @@
 """The delivery service's responses, landed as one file per response, each a JSON array."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.json import parse_texts
 from tiffin.functions.parsing import integer, numeral, time_text
 from tiffin.operators.constraints import with_reason
 from tiffin.operators.documents import compute_once, unnest
-from tiffin.session import configure
+from tiffin.sources.landed import read_files
 
 # The feeds' columns, and the fields of a response's elements that fill them.
 COURIER_FIELDS = {"courier_id": "_id", "courier_name": "name"}
@@ -29,16 +29,14 @@ DELIVERY_FIELDS = {
 def read_responses(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """Read response files into feed rows, screening out each file that is not a JSON array.
 
-    Every field is read as text, so a bad element cannot spoil its neighbours. ``fetched_at`` is the UTC
-    time at which the file was written. Files are read in parallel, each by one task.
+    Every field is read as text, so a bad element cannot spoil its neighbours. Files are read in parallel,
+    each by one task. An empty file is no array either.
     """
-    written = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    files = configure(spark).read.text(folder, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file"), "value", written.alias("fetched_at"))
+    files = read_files(spark, folder)
     element_type = ", ".join(f"{field}: string" for field in fields.values())
-    parsed = compute_once(files, {"elements": parse_texts("value", f"array<struct<{element_type}>>")})
+    parsed = compute_once(files, {"elements": parse_texts("text", f"array<struct<{element_type}>>")})
 
-    unreadable = F.when(F.col("elements").isNull(), F.struct("file", F.col("value").alias("text")))
+    unreadable = F.when(F.col("elements").isNull(), F.struct("file", "text"))
     responses = parsed.select("fetched_at", "elements", unreadable.alias("unreadable"))
     values = [F.col("element")[field].alias(column) for column, field in fields.items()]
     rows = (
@@ -50,12 +48,12 @@ def read_responses(spark: SparkSession, folder: str, fields: Mapping[str, str])
     return with_reason(rows, reason, F.col("unreadable")).drop("unreadable")
 
 
-def typed_deliveries(feed: DataFrame) -> DataFrame:
+def typed_deliveries(feed: DataFrame, read_rate: Callable[[Column], Column] = integer) -> DataFrame:
     """Read the feed's times and numbers. A value that is unreadable or too large becomes null."""
     readers = {
         "order_ts": time_text,
         "delivery_ts": time_text,
-        "rate": integer,
+        "rate": read_rate,
         "order_sum": numeral,
         "tip_sum": numeral,
     }

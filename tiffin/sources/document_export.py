@@ -1,70 +1,130 @@
 """Exports of the order system's document store: JSON lines with ``$oid`` and ``$date`` wrappers."""
 
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tiffin.functions.json import as_json, json_fields, json_string, json_text, parse_strictly, parse_variant
+from pyspark.sql.types import StructType
+
+from tiffin.functions.json import (
+    as_json,
+    json_fields,
+    json_string,
+    json_text,
+    parse_strictly,
+    parse_variant,
+    protect_numbers,
+    restore_numbers,
+)
 from tiffin.functions.parsing import iso_time
 from tiffin.operators.constraints import with_reason
 from tiffin.operators.documents import compute_once
 
 _ID = "struct<`$oid`: string>"
 _TIME = "struct<`$date`: string>"
-_EXPORTED_ORDER = f"""struct<
-    _id: {_ID}, restaurant: struct<id: {_ID}>, date: {_TIME}, user: struct<id: {_ID}>,
-    order_items: array<struct<id: {_ID}, name: string, price: decimal(14,2), quantity: int>>,
-    bonus_payment: decimal(14,2), statuses: array<struct<status: string, ts: {_TIME}>>,
-    final_status: string, update_ts: {_TIME}
->"""
+
+
+def _unwrap_id(wrapped: Column) -> Column:
+    return wrapped["$oid"]
+
+
+def _unwrap_time(wrapped: Column) -> Column:
+    return iso_time(wrapped["$date"])
+
+
+def _with_plain_id(nested: Column) -> Column:
+    return nested.withField("id", _unwrap_id(nested["id"]))
+
+
+def _with_plain_time(step: Column) -> Column:
+    return step.withField("ts", _unwrap_time(step["ts"]))
+
+
+def _plain_menu_item(item: Column) -> Column:
+    plain = F.struct(
+        _unwrap_id(item["_id"]).alias("id"), item["name"].alias("name"), item["price"].alias("price")
+    )
+    return F.when(item.isNotNull(), plain)
+
+
+class _Field(NamedTuple):
+    """What an export calls a column of the feeds, its type there, and how to take off its wrappers."""
+
+    name: str
+    data_type: str
+    unwrap: Callable[[Column], Column] = lambda value: value
+
+
+_ORDER_FIELDS = {
+    "object_id": _Field("_id", _ID, _unwrap_id),
+    "restaurant": _Field("restaurant", f"struct<id: {_ID}>", _with_plain_id),
+    "order_date": _Field("date", _TIME, _unwrap_time),
+    "order_user": _Field("user", f"struct<id: {_ID}>", _with_plain_id),
+    "order_items": _Field(
+        "order_items",
+        f"array<struct<id: {_ID}, name: string, price: decimal(14,2), quantity: int>>",
+        lambda items: F.transform(items, _with_plain_id),
+    ),
+    "bonus_payment": _Field("bonus_payment", "decimal(14,2)"),
+    "statuses": _Field(
+        "statuses",
+        f"array<struct<status: string, ts: {_TIME}>>",
+        lambda steps: F.transform(steps, _with_plain_time),
+    ),
+    "final_status": _Field("final_status", "string"),
+    "update_ts": _Field("update_ts", _TIME, _unwrap_time),
+}
+_FIELDS = _ORDER_FIELDS | {
+    "restaurant_name": _Field("name", "string"),
+    "menu": _Field(
+        "menu",
+        f"array<struct<_id: {_ID}, name: string, price: decimal(19,5)>>",
+        lambda items: F.transform(items, _plain_menu_item),
+    ),
+}
 
 
 def read_order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported orders into the shape of the order feed, screening out lines that do not parse."""
     lines = spark.read.text(folder).toDF("line").where(F.trim("line") != "")
-    parsed = compute_once(lines, {"order": parse_strictly("line", _EXPORTED_ORDER)})
+    parsed = compute_once(lines, {"order": parse_strictly("line", _exported_type(_ORDER_FIELDS))})
     order = F.col("order")
-    documents = parsed.select(
-        _unwrap_id(order["_id"]).alias("object_id"),
-        _with_plain_id(order["restaurant"]).alias("restaurant"),
-        _unwrap_time(order["date"]).alias("order_date"),
-        _with_plain_id(order["user"]).alias("order_user"),
-        F.transform(order["order_items"], _with_plain_id).alias("order_items"),
-        "order.bonus_payment",
-        F.transform(order["statuses"], _with_plain_time).alias("statuses"),
-        "order.final_status",
-        _unwrap_time(order["update_ts"]).alias("update_ts"),
-        F.when(order.isNull(), "broken_line").alias("reason"),
-        "line",
-    )
+    reason = F.when(order.isNull(), "broken_line").alias("reason")
+    documents = parsed.select(*_unwrapped(order, _ORDER_FIELDS), reason, "line")
     return with_reason(documents, F.col("reason"), F.struct("line")).drop("line")
 
 
-def envelopes_of_unknown_shape(lines: DataFrame, text: str = "doc") -> DataFrame:
+def envelopes_of_unknown_shape(lines: DataFrame, text: str = "doc", **times: str) -> DataFrame:
     """Add ``object_id``, ``update_ts``, and all other top-level fields as the JSON ``object_value``.
 
-    Id and time are null where the line is not valid JSON or does not hold them.
+    Id and time are null where the line is not valid JSON or does not hold them. Numbers keep their spelling.
+    ``times`` names further columns to add, each with the field from which it copies a time.
     """
     document = F.col("_document")
-    lifted = {
-        "object_id": json_string(document, "$._id.$oid"),
-        "update_ts": iso_time(json_text(document, "$.update_ts.$date")),
-    }
+    lifted = {"object_id": json_string(document, "$._id.$oid")}
+    for column, field in {"update_ts": "update_ts", **times}.items():
+        lifted[column] = iso_time(json_text(document, f"$.{field}.$date"))
     other_fields = F.map_filter(json_fields(document), lambda name, _: ~name.isin("_id", "update_ts"))
-    parsed = compute_once(compute_once(lines, {"_document": parse_variant(text)}), lifted)
-    return parsed.withColumn("object_value", as_json(other_fields)).drop("_document")
-
-
-def _unwrap_id(wrapped: Column) -> Column:
-    return wrapped["$oid"]
+    protected = lines.withColumn("_document", protect_numbers(F.col(text)))
+    parsed = compute_once(compute_once(protected, {"_document": parse_variant("_document")}), lifted)
+    sealed = {"object_value": restore_numbers(as_json(other_fields)), "as_exported": F.lit(True)}
+    return parsed.withColumns(sealed).drop("_document")
 
 
-def _unwrap_time(wrapped: Column) -> Column:
-    return iso_time(wrapped["$date"])
+def open_documents(envelopes: DataFrame, schema: str) -> DataFrame:
+    """Add the feed columns that ``schema`` names, whether a payload was staged from a feed or as exported."""
+    wanted = StructType.fromDDL(schema)
+    exported = F.array(F.from_json("object_value", _exported_type(wanted.names)))
+    unwrapped = F.transform(exported, lambda document: F.struct(*_unwrapped(document, wanted.names)))[0]
+    fields = F.when(F.col("as_exported"), unwrapped).otherwise(F.from_json("object_value", wanted))
+    return envelopes.select("*", F.inline(F.array(fields)))
 
 
-def _with_plain_id(nested: Column) -> Column:
-    return nested.withField("id", _unwrap_id(nested["id"]))
+def _exported_type(columns: Iterable[str]) -> str:
+    fields = ", ".join(f"{_FIELDS[column].name}: {_FIELDS[column].data_type}" for column in columns)
+    return f"struct<{fields}>"
 
 
-def _with_plain_time(step: Column) -> Column:
-    return step.withField("ts", _unwrap_time(step["ts"]))
+def _unwrapped(document: Column, columns: Iterable[str]) -> list[Column]:
+    return [_FIELDS[column].unwrap(document[_FIELDS[column].name]).alias(column) for column in columns]

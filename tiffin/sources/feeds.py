@@ -36,6 +36,9 @@ FEED_SCHEMAS = {
         id bigint, rank_name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)
     """,
     "etl_settings": "id bigint, workflow_key string, workflow_settings string",
+    "delivery_corrections": """
+        id bigint, order_id string, delivery_id string, field_name string, new_value string
+    """,
 }
 
 
