@@ -1,17 +1,20 @@
 WITH counts (job, rows_read, rows_valid, rows_new, rows_loaded) AS (
     SELECT
         'stg_bonus_ranks', count(*),
-        count(*) FILTER (length(rank_name) <= 2048 AND bonus_percent >= 0 AND min_payment_threshold IS NOT NULL),
+        count(*) FILTER (
+            id < 0 OR length(rank_name) <= 2048 AND bonus_percent >= 0 AND min_payment_threshold IS NOT NULL
+        ),
         (SELECT count(*) FROM stg_bonus_ranks), (SELECT count(*) FROM stg_bonus_ranks)
     FROM bonus_ranks
     UNION ALL
     SELECT
-        'stg_bonus_users', count(*), count(order_user_id),
+        'stg_bonus_users', count(*), count(*) FILTER (id < 0 OR order_user_id IS NOT NULL),
         (SELECT count(*) FROM stg_bonus_users), (SELECT count(*) FROM stg_bonus_users)
     FROM bonus_users
     UNION ALL
     SELECT
-        'stg_bonus_events', count(*), count(event_ts) FILTER (event_type IS NOT NULL AND event_value IS NOT NULL),
+        'stg_bonus_events', count(*),
+        count(*) FILTER (id < 0 OR event_ts IS NOT NULL AND event_type IS NOT NULL AND event_value IS NOT NULL),
         (SELECT count(*) FROM stg_bonus_events), (SELECT count(*) FROM stg_bonus_events)
     FROM bonus_outbox
     UNION ALL

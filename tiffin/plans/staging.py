@@ -4,35 +4,48 @@ Each types and validates its rows, sets the bad ones aside, keeps one row per ke
 the table lacks. Offering a row twice is therefore harmless, and cursors only save reading it again.
 """
 
-import operator
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.calendar import FIRST_CURSOR, timestamp
 from tiffin.operators.conform import TargetColumn, conform
-from tiffin.operators.constraints import all_hold, enforce, screen
+from tiffin.operators.constraints import (
+    ConstraintViolation,
+    OnViolation,
+    Rule,
+    all_hold,
+    enforce,
+    required,
+    screen,
+)
 from tiffin.operators.cursors import FIRST_ID_CURSOR, Cursor, after, high_water_mark
-from tiffin.operators.documents import open_envelope, seal_envelope
+from tiffin.operators.documents import seal_envelope
 from tiffin.operators.ids import row_ids
 from tiffin.operators.merge import first_per_key, insert_if_absent, last_per_key, stack, upsert
 from tiffin.plans import tables
 from tiffin.plans.options import DEFAULT_OPTIONS, Follow, LoadOptions, OnConflict
-from tiffin.session import run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.delivery_api import typed_deliveries
-from tiffin.sources.document_export import envelopes_of_unknown_shape
+from tiffin.sources.document_export import envelopes_of_unknown_shape, open_documents
 from tiffin.sources.feeds import FEED_SCHEMAS
 from tiffin.sources.relational import JdbcTable, read_above
 from tiffin.storage import Layer, Table, TableSpec
 from tiffin.storage.spec import column_types
 from tiffin.storage.table import Cursors
 
+log = logging.getLogger(__name__)
+
 Source = DataFrame | JdbcTable
 
+# How far a source's clock may be ahead of the polls', time zones included.
+CLOCK_TOLERANCE = timedelta(days=1)
+
 # Rejects above the largest stored id are read again, and this cursor keeps them from piling up.
 _LAST_REJECTED_ID = "last_rejected_id"
 
@@ -48,6 +61,7 @@ class StagingLoad:
         parse: what types a feed of text.
         id_column: the source id, if the cursor is the largest one stored.
         time_column: the source time that the cursor follows, if it follows a time.
+        time_is_text: whether the unparsed feed has that time as text, which sorts as the times do.
         arrival_column: when a row reached us, if the cursor can follow that instead.
         first_by: which of a key's rows is the first, if a key can come more than once.
         payload: the columns that are stored together as one JSON object.
@@ -61,16 +75,26 @@ class StagingLoad:
     parse: Callable[[DataFrame], DataFrame] | None = None
     id_column: str | None = None
     time_column: str | None = None
+    time_is_text: bool = False
     arrival_column: str | None = None
     first_by: tuple[str, ...] = ()
     payload: tuple[str, ...] = ()
     is_document: bool = False
     inherits: str | None = None
 
+    @property
+    def rules(self) -> tuple[Rule, ...]:
+        """What a typed row must satisfy. A value that did not fit its column is a misfit, and not missing."""
+        names = [column.name for column in self.columns]
+        fits = [Rule(f"misfit_{name}", f"{name} IS NOT NULL OR raw.{name} IS NULL") for name in names]
+        given = {rule: Rule(rule.name, f"raw.{rule.holds}") for rule in required(*names)}
+        return (*fits, *[given.get(rule, rule) for rule in self.table.rules])
+
     def typed(self, source: DataFrame) -> DataFrame:
         """Every source row in the target's types, with the row as it came in ``raw``."""
-        rows = conform(source, self.columns).drop("misfits") if self.columns else source
-        rows = rows.withColumn("raw", F.struct(*rows.columns))
+        if self.columns:
+            return conform(source, self.columns, raw="raw").drop("misfits")
+        rows = source.withColumn("raw", F.struct(*source.drop("reason", "record").columns))
         return self.parse(rows) if self.parse else rows
 
     def after_start(self) -> Column:
@@ -81,15 +105,22 @@ class StagingLoad:
 
     def eligible(self, typed: DataFrame) -> DataFrame:
         """The typed rows that are valid and not too old, all versions and repeats included."""
-        return typed.where(all_hold(self.table.rules) & self.after_start()).drop("raw")
+        return typed.where(all_hold(self.rules) & self.after_start()).drop("raw")
 
     def versions(self, source: DataFrame) -> DataFrame:
         """The eligible rows of a raw source."""
         return self.eligible(self.typed(source))
 
     def rejects(self, typed: DataFrame) -> DataFrame:
-        """The typed rows that are not valid, however old, screened and with their raw values."""
-        return screen(typed.where(~all_hold(self.table.rules)), self.table.rules, F.col("raw"))
+        """The typed rows that are not valid, however old, screened and with their raw values.
+
+        What a reader has screened out already, such as a broken file, keeps its own reason and record.
+        """
+        invalid = typed.where(~all_hold(self.rules))
+        if "reason" not in typed.columns:
+            return screen(invalid, self.rules, F.col("raw"))
+        screened = screen(invalid.withColumn("read", F.struct("reason", "record")), self.rules, F.col("raw"))
+        return screened.withColumns({name: F.coalesce(f"read.{name}", name) for name in ("reason", "record")})
 
     def first_rows(self, eligible: DataFrame) -> DataFrame:
         """The row that staging keeps for each key."""
@@ -101,7 +132,7 @@ class StagingLoad:
             return stored
         types = column_types(FEED_SCHEMAS[self.feed])
         schema = ", ".join(f"{name} {types[name]}" for name in self.payload)
-        return open_envelope(stored.drop(*self.payload), schema)
+        return open_documents(stored.drop(*self.payload), schema)
 
 
 RANKS = StagingLoad(
@@ -179,6 +210,7 @@ DELIVERIES = StagingLoad(
     "delivery_feed",
     parse=typed_deliveries,
     time_column="order_ts",
+    time_is_text=True,
     arrival_column="fetched_at",
     first_by=(
         "fetched_at",
@@ -195,6 +227,25 @@ DELIVERIES = StagingLoad(
 )
 LOADS = (RANKS, MEMBERS, EVENTS, ORDERS, RESTAURANTS, USERS, COURIERS, DELIVERIES)
 
+# The loads of the same tables from landed files. They know no payload fields, and skip old polls unread.
+EXPORTED_ORDERS = replace(
+    ORDERS, parse=partial(envelopes_of_unknown_shape, order_date="date"), first_by=USERS.first_by, payload=()
+)
+EXPORTED_RESTAURANTS = replace(
+    RESTAURANTS, parse=envelopes_of_unknown_shape, first_by=USERS.first_by, payload=()
+)
+REPORTED_DELIVERIES = replace(DELIVERIES, time_is_text=False)
+LANDED_LOADS = (
+    RANKS,
+    MEMBERS,
+    EVENTS,
+    EXPORTED_ORDERS,
+    EXPORTED_RESTAURANTS,
+    USERS,
+    COURIERS,
+    REPORTED_DELIVERIES,
+)
+
 
 class StagingRun:
     """One run of a load into its ``table``, starting from the ``cursors`` that the run before it saved."""
@@ -212,8 +263,8 @@ class StagingRun:
         load = self.load
         if load.id_column and (isinstance(source, JdbcTable) or not self._by_arrival):
             self._take_above_id(source)
-        elif load.time_column or self._by_arrival:
-            self._take_after_time(load.typed(source))
+        elif load.time_column or load.id_column:
+            self._take_after_time(source)
         else:
             self.take_all(source)
 
@@ -229,7 +280,9 @@ class StagingRun:
     def account_for(self, source: DataFrame) -> DataFrame:
         """One row that divides all rows of ``source`` into rejected, old, repeated and loaded."""
         is_new = self._after_cursors() & self.load.after_start()
-        fate = F.when(~all_hold(self.load.table.rules), "rejected").when(is_new, "new").otherwise("old")
+        # A load by id never reads the rows behind its cursor, so it cannot judge them.
+        is_judged = is_new if self.load.id_column else F.lit(True)
+        fate = F.when(is_judged & ~all_hold(self.load.rules), "rejected").when(is_new, "new").otherwise("old")
         read = self.load.typed(source).select(fate.alias("fate"))
         return stack([read, self.added().select(F.lit("loaded").alias("fate"))]).selectExpr(
             f"'{self.load.table.name}' AS job",
@@ -255,15 +308,30 @@ class StagingRun:
         cursor = self.cursors[column]
         return cursor - self.options.lookback if isinstance(cursor, datetime) else cursor
 
+    def _beyond_cursor(self, column: str | None) -> Column:
+        return after(column, self._resume_from(column)) if column in self.cursors else F.lit(True)
+
     def _after_cursors(self) -> Column:
         """Whether a typed row is new by its own id or time or, if the run follows that too, by arrival."""
-        load = self.load
-        followed = [load.id_column, load.time_column, load.arrival_column if self._by_arrival else None]
-        tests = [
-            after(column, self._resume_from(column)) if column in self.cursors else F.lit(True)
-            for column in filter(None, followed)
-        ]
-        return reduce(operator.or_, tests) if tests else F.lit(True)
+        by_source = self._beyond_cursor(self.load.id_column or self.load.time_column)
+        return by_source | self._fetched_since(self.load.arrival_column) if self._by_arrival else by_source
+
+    def _fetched_since(self, cursor: str) -> Column:
+        """Whether a row arrived at or after a cursor. The poll at the cursor may have landed only in part."""
+        if cursor not in self.cursors:
+            return F.lit(True)
+        arrival = F.col(self.load.arrival_column)
+        return arrival.isNull() | (arrival >= timestamp(self._resume_from(cursor)))
+
+    def _may_be_new(self) -> Column:
+        """A test of unparsed rows that reaches the scan, and that every new row and new reject passes."""
+        time = self.load.time_column
+        if self.load.time_is_text and time in self.cursors:
+            by_time = F.col(time) >= self._resume_from(time).isoformat(" ", "seconds")
+        else:
+            # Nothing is fetched before it is written.
+            by_time = self._fetched_since(time)
+        return by_time | self._fetched_since(self.load.arrival_column)
 
     def _take_above_id(self, source: Source) -> None:
         """No stored row lies above the largest stored id, so this takes one pass and no join."""
@@ -273,27 +341,41 @@ class StagingRun:
         )
         faulty = F.col("reason").isNotNull()
         quarantined = faulty & (source_id <= self.cursors.get(_LAST_REJECTED_ID, FIRST_ID_CURSOR))
-        screened = screen(load.typed(rows), load.table.rules, F.col("raw")).where(~quarantined)
+        screened = screen(load.typed(rows), load.rules, F.col("raw")).where(~quarantined)
         if self.cursors and screened.isEmpty():
             return
         enforce(screened, self.options.on_violation, load.table.name)
         self._write(screened, {_LAST_REJECTED_ID: self._raised(_LAST_REJECTED_ID, F.when(faulty, source_id))})
 
-    def _take_after_time(self, typed: DataFrame) -> None:
-        taken = self.load.eligible(typed).where(self._after_cursors())
-        rejects = self.load.rejects(typed)
-        arrival = self.load.arrival_column
-        if arrival in self.cursors:
-            # An invalid row may have no time of its own, so only its arrival shows that it was met before.
-            met_before = F.col(arrival) < timestamp(self._resume_from(arrival))
-            rejects = rejects.where(F.col(arrival).isNull() | ~met_before)
+    def _take_after_time(self, source: DataFrame) -> None:
+        load, arrival = self.load, self.load.arrival_column
+        if load.parse and arrival in self.cursors:
+            typed = materialize(load.typed(source.where(self._may_be_new())))
+        else:
+            typed = load.typed(source)
+        taken = load.eligible(typed).where(self._after_cursors())
+        # An invalid row may have no time of its own, so its arrival must show that it was met before.
+        rejects = load.rejects(typed).where(self._fetched_since(arrival) | self._after_cursors())
 
-        newest = [F.max(column).alias(column) for column in filter(None, [self.load.time_column, arrival])]
+        newest = [F.max(column).alias(column) for column in filter(None, [load.time_column, arrival])]
         reached = taken.agg(*newest).first().asDict()
+        self._check_runaway(reached.get(load.time_column), reached[arrival])
         cursors = {name: max(mark, self.cursors.get(name, mark)) for name, mark in reached.items() if mark}
         if cursors or not self.table.not_quarantined(rejects).isEmpty():
             self._merge(taken, rejects, cursors)
 
+    def _check_runaway(self, source_time: datetime | None, fetched: datetime | None) -> None:
+        """One row from the far future moves the cursor there, and every later row is then passed over."""
+        if self._by_arrival or not (source_time and fetched) or source_time - fetched <= CLOCK_TOLERANCE:
+            return
+        problem = (
+            f"{self.load.table.name}: a row takes the cursor to {source_time}, beyond the latest poll at "
+            f"{fetched}. Rows before that time are passed over unless the load follows arrival."
+        )
+        if self.options.on_violation is OnViolation.FAIL:
+            raise ConstraintViolation(problem)
+        log.warning(problem)
+
     def _merge(self, taken: DataFrame, rejects: DataFrame, cursors: Cursors) -> None:
         """Write one row for each key that ``taken`` adds or, in update mode, overwrites, and new rejects."""
         load, key = self.load, self.load.table.key
