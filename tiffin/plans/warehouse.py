@@ -1,11 +1,11 @@
 """The eight loads that turn staged rows into dimensions and facts.
 
 A load reads only the staging batches that it has not seen. A row that breaks a constraint goes to
-quarantine. A row whose parent is missing is kept as pending and offered again on the next run.
+quarantine. A row whose parent is missing is stored once as pending, and offered again when that parent comes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +21,15 @@ from tiffin.operators.constraints import (
     screen,
     with_reason,
 )
-from tiffin.operators.documents import open_envelope
+from tiffin.operators.cursors import high_water_mark
 from tiffin.operators.ids import consecutive_ids, row_ids, surrogate_ids
-from tiffin.operators.joins import with_parent_id
+from tiffin.operators.joins import lookup, with_parent_id
 from tiffin.operators.merge import insert_if_absent, keep_ids, last_per_key, stack, upsert
 from tiffin.operators.versions import append_versions, join_versions
 from tiffin.plans import model, tables
 from tiffin.plans.options import DEFAULT_OPTIONS, LoadOptions, OnConflict
 from tiffin.session import materialize, run_together
+from tiffin.sources.document_export import open_documents
 from tiffin.sources.feeds import MENU
 from tiffin.sources.outbox import parse_transactions
 from tiffin.storage import Increment, Layer, TableSpec
@@ -38,6 +39,9 @@ _ORDER_HEADER = """
     final_status string
 """
 
+# Pending sales lines keep their ids, so the ids issued run ahead of those stored.
+_LAST_ISSUED_ID = "last_issued_id"
+
 
 class WarehouseLoad(ABC):
     """One run of the load that fills ``spec`` from the ``staged`` tables and refers to ``parents``."""
@@ -71,10 +75,31 @@ class WarehouseLoad(ABC):
     def store(self, screened: DataFrame) -> None:
         """Resolve references, issue ids and write the batch."""
 
-    def _with_pending(self, rows: DataFrame) -> DataFrame:
-        """Add the rows that wait for a parent, without the ids that they had found so far."""
-        pending = self.table.pending()
-        return stack([pending.select(*[name for name in rows.columns if name in pending.columns]), rows])
+    def _retried(
+        self, references: Mapping[str, tuple[str, TableSpec, str]], superseded: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The pending rows for which a missing parent has just come, or whose key is among ``superseded``.
+
+        ``references`` maps what a row can wait for to its column, the parent table and the column there.
+        Without pending rows the result is None.
+        """
+        if not self.table.has_pending:
+            return None
+        awaited = [
+            (
+                self.inputs.new_rows(parent).select(F.col(parent_key).alias(key)),
+                F.col("waiting_for").contains(name),
+            )
+            for name, (key, parent, parent_key) in references.items()
+            if self.inputs.has_news(parent)
+        ]
+        if superseded is not None:
+            awaited.append((superseded, F.lit(True)))
+        rows = self.table.pending().withColumn("due", F.lit(False))
+        for keys, waits in awaited:
+            rows = lookup(rows, keys.distinct().withColumn("came", F.lit(True)), keys.columns, "left")
+            rows = rows.withColumn("due", F.col("due") | (F.col("came") & waits)).drop("came")
+        return materialize(rows.where("due")) if awaited else rows.limit(0)
 
     def _calendar_id(self, second: str, role: int) -> Column:
         """The id of a row's second. That row exists once the calendar has read the same staging batches."""
@@ -87,6 +112,13 @@ class WarehouseLoad(ABC):
         return surrogate_ids(rows, self.spec.key, after=self.table.progress.last_id)
 
 
+def _with_retried(rows: DataFrame, retried: DataFrame | None) -> DataFrame:
+    """Add the retried rows, without the parents' ids that they had found so far."""
+    if retried is None:
+        return rows
+    return stack([retried.select(*[name for name in rows.columns if name in retried.columns]), rows])
+
+
 def _await_parents(rows: DataFrame, *references: str) -> DataFrame:
     """Mark as pending the rows in which any of the references is unresolved."""
     missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in references])
@@ -100,7 +132,7 @@ class RestaurantsLoad(WarehouseLoad):
     staged = (tables.STG_RESTAURANTS,)
 
     def screened(self) -> DataFrame:
-        documents = open_envelope(self.inputs.new_rows(tables.STG_RESTAURANTS), "restaurant_name string")
+        documents = open_documents(self.inputs.new_rows(tables.STG_RESTAURANTS), "restaurant_name string")
         return screen(model.restaurant_rows(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
@@ -173,19 +205,21 @@ class ProductsLoad(WarehouseLoad):
     parents = (tables.RESTAURANTS,)
 
     def screened(self) -> DataFrame:
-        documents = open_envelope(self.inputs.new_rows(tables.STG_RESTAURANTS), f"menu {MENU}")
+        documents = open_documents(self.inputs.new_rows(tables.STG_RESTAURANTS), f"menu {MENU}")
         return screen(model.menu_items(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        stored, restaurants = self.table.read(), self.inputs[tables.RESTAURANTS].read()
-        items = self._with_pending(screened)
+        restaurants = self.inputs[tables.RESTAURANTS].read()
+        retried = self._retried({"restaurant_id": ("restaurant_key", tables.RESTAURANTS, "restaurant_id")})
+        items = _with_retried(screened, retried)
         items = with_parent_id(items, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
         items = materialize(_await_parents(items, "restaurant_id"))
 
         ready = F.col("reason").isNull() & F.col("waiting_for").isNull()
+        stored = self.table.read_for(items.select("product_id"))
         changes = append_versions(stored, items.where(ready), "product_id", model.PRODUCT_PREFERENCE)
         versions = self._with_ids(keep_ids(stored, changes, self.spec.key))
-        self.table.upsert(stack([versions, items.where(~ready)]), self.inputs.cursors)
+        self.table.upsert(stack([versions, items.where(~ready)]), self.inputs.cursors, retried)
 
 
 class OrdersLoad(WarehouseLoad):
@@ -196,26 +230,42 @@ class OrdersLoad(WarehouseLoad):
     parents = (tables.USERS, tables.RESTAURANTS, tables.CALENDAR)
 
     def screened(self) -> DataFrame:
-        documents = open_envelope(self.inputs.new_rows(tables.STG_ORDERS).drop("order_date"), _ORDER_HEADER)
+        documents = open_documents(self.inputs.new_rows(tables.STG_ORDERS).drop("order_date"), _ORDER_HEADER)
         return screen(model.order_rows(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
         key, overwrites = self.spec.key, self.options.on_conflict is OnConflict.UPDATE
-        orders = self._with_pending(screened.withColumn("just_staged", F.lit(True)))
-        if self.table.has_pending:
+        references = {
+            "user_id": ("user_key", tables.USERS, "user_id"),
+            "restaurant_id": ("restaurant_key", tables.RESTAURANTS, "restaurant_id"),
+        }
+        staged_keys = self.inputs.new_rows(tables.STG_ORDERS).selectExpr("object_id AS order_key")
+        retried = self._retried(references, superseded=staged_keys)
+        orders = _with_retried(screened.withColumn("just_staged", F.lit(True)), retried)
+        if retried is not None:
             # A version staged in update mode takes the place of the one that is waiting.
             orders = last_per_key(orders, key, ["just_staged"])
-        stored = self.table.read_for(orders.select(*key))
-        orders = keep_ids(stored, orders, key) if overwrites else insert_if_absent(stored, orders, key)
+
+        stored = self.table.read_for(_with_retried(staged_keys, retried))
+        if overwrites:
+            before = F.struct("user_key", "user_id").alias("before")
+            orders = orders.join(stored.select(*key, "id", before), list(key), "left")
+        else:
+            orders = insert_if_absent(stored, orders, key)
 
         users = model.one_row_per_user(self.inputs[tables.USERS].read())
         restaurants = self.inputs[tables.RESTAURANTS].read()
         orders = with_parent_id(orders, "user_key", users, "user_id", "user_id")
         orders = with_parent_id(orders, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
+        if overwrites:
+            # A user who has since lost their login is still this order's user, so a cancellation gets in.
+            same_user = F.col("user_key") == F.col("before.user_key")
+            orders = orders.withColumn(
+                "user_id", F.coalesce("user_id", F.when(same_user, F.col("before.user_id")))
+            )
         orders = orders.withColumn("timestamp_id", self._calendar_id("order_ts", tables.ORDER_ROLE))
-        orders = _await_parents(orders, "user_id", "restaurant_id")
         write = self.table.upsert if overwrites else self.table.append
-        write(self._with_ids(orders), self.inputs.cursors)
+        write(self._with_ids(_await_parents(orders, *references)), self.inputs.cursors, retried)
 
 
 class DeliveriesLoad(WarehouseLoad):
@@ -230,11 +280,12 @@ class DeliveriesLoad(WarehouseLoad):
 
     def store(self, screened: DataFrame) -> None:
         couriers = self.inputs[tables.COURIERS].read()
-        rows = self._with_pending(screened)
+        retried = self._retried({"courier_id": ("courier_key", tables.COURIERS, "courier_id")})
+        rows = _with_retried(screened, retried)
         rows = with_parent_id(rows, "courier_key", couriers, "courier_id", "courier_id")
         rows = rows.withColumn("delivery_ts_id", self._calendar_id("delivery_ts", tables.DELIVERY_ROLE))
         rows = _await_parents(rows, "courier_id")
-        self.table.append(row_ids(rows, after=self.table.progress.last_id), self.inputs.cursors)
+        self.table.append(row_ids(rows, after=self.table.progress.last_id), self.inputs.cursors, retried)
 
 
 class SalesLoad(WarehouseLoad):
@@ -251,7 +302,14 @@ class SalesLoad(WarehouseLoad):
         return with_reason(lines, F.coalesce("fault", broken_rules(self.spec.rules))).drop("fault", "body")
 
     def store(self, screened: DataFrame) -> None:
-        lines = consecutive_ids(self._with_pending(screened), after=self.table.progress.last_id)
+        retried = self._retried(
+            {
+                "order_id": ("order_key", tables.ORDERS, "order_key"),
+                "product_id": ("product_key", tables.PRODUCTS, "product_id"),
+            }
+        )
+        issued = self._last_issued_id()
+        lines = _with_retried(consecutive_ids(screened, after=issued), retried)
         products = self.inputs[tables.PRODUCTS].read_for(lines.selectExpr("product_key AS product_id"))
         orders = self.inputs[tables.ORDERS].read_for(lines.select("order_key"))
 
@@ -259,7 +317,14 @@ class SalesLoad(WarehouseLoad):
         lines = join_versions(lines, versions, "product_key", "order_date")
         lines = with_parent_id(lines, "order_key", orders, "order_key", "order_id")
         lines = lines.withColumnRenamed("active_from", "product_active_from")
-        self.table.append(_await_parents(lines, "order_id", "product_id"), self.inputs.cursors)
+        cursors = {**self.inputs.cursors, _LAST_ISSUED_ID: F.greatest(F.max("id"), F.lit(issued))}
+        self.table.append(_await_parents(lines, "order_id", "product_id"), cursors, retried)
+
+    def _last_issued_id(self) -> int:
+        progress = self.table.progress
+        if _LAST_ISSUED_ID in progress.cursors or not self.table.has_pending:
+            return progress.cursors.get(_LAST_ISSUED_ID, progress.last_id)
+        return max(progress.last_id, high_water_mark(self.table.pending(), "id", 0))
 
 
 # Parents come before their children.
