@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 
 from tiffin.audits import constraints, feeds, late_arrivals, loads, orders
 from tiffin.models import anomalies, forecast, predictions, ratings, recommendations, segments
-from tiffin.plans import flatten, intake, replays, runs, updates
+from tiffin.plans import flatten, intake, replays, requeue, runs, updates
 from tiffin.reports import couriers, customers, finance, menus, operations, sales
 from tiffin.streaming import replays as streams
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(runs, replays, updates, intake, flatten),
+    *(runs, replays, requeue, updates, intake, flatten),
     *(constraints, feeds, loads, orders, late_arrivals),
     *(sales, finance, couriers, operations, menus, customers),
     streams,

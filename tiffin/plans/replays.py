@@ -6,6 +6,7 @@ Every run opens the warehouse anew, so it knows only what the runs before it lef
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from tiffin.functions.calendar import FIRST_CURSOR, run_number, timestamp
 from tiffin.functions.money import cents
 from tiffin.operators.merge import stack, tally
 from tiffin.plans import staging, tables
-from tiffin.plans.marts import load_restaurant_settlement
-from tiffin.plans.options import Follow, LoadOptions
-from tiffin.plans.runs import DELIVERY_FEEDS, SALES_FEEDS, build
+from tiffin.plans.marts import load_restaurant_settlement, settle_month
+from tiffin.plans.options import Follow, LoadOptions, OnConflict
+from tiffin.plans.runs import DEFAULT_RUN_TIME, DELIVERY_FEEDS, ORDER_FEEDS, SALES_FEEDS, build
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
 from tiffin.plans.warehouse import SalesLoad, load_warehouse
-from tiffin.session import new_workspace
+from tiffin.session import new_workspace, run_together
 from tiffin.sources.feeds import Feeds
 from tiffin.storage import Table, TableSpec
 from tiffin.storage.progress import Progress, ProgressLog
@@ -95,6 +96,33 @@ def monthly_settlement_runs(
     return report.published().drop("restaurant_id")
 
 
+def run_month_end_in_update_mode(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    on_conflict: OnConflict = OnConflict.UPDATE,
+    cuts: Sequence[datetime] = DEFAULT_CUTS[-1:],
+) -> DataFrame:
+    """List the payouts when documents come in several runs and later versions overwrite earlier ones.
+
+    Cancellations, renames and new menu items then count. The other feeds and the facts are loaded last.
+    """
+    layers, feeds = open_layers(spark, root), Feeds(spark, source_dir)
+    options = LoadOptions(on_conflict=on_conflict)
+
+    def stage_arrivals(load: StagingLoad, run_no: int) -> None:
+        arrivals = feeds[load.feed].where(run_number(F.col(load.arrival_column), cuts) == run_no)
+        staging.StagingRun(load, layers.staging.table(load.table), options).take_all(arrivals)
+
+    for run_no in range(1, len(cuts) + 2):
+        run_together(spark, {load.feed: partial(stage_arrivals, load, run_no) for load in ORDER_FEEDS})
+        load_warehouse(layers.staging, layers.warehouse, SalesLoad.parents, options)
+    staging.stage_all(feeds, layers.staging, [load for load in staging.LOADS if load not in ORDER_FEEDS])
+    load_warehouse(layers.staging, layers.warehouse, options=options)
+    return settle_month(layers.warehouse, layers.marts, as_of)
+
+
 def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rehearse a stop in the middle of the sales load, and total the lines stored after the restart.
 
