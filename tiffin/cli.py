@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from tiffin.catalog import JOBS
 from tiffin.operators.constraints import OnViolation
 from tiffin.plans import upkeep
+from tiffin.plans.landed import LandedSources, settle_from_sources
 from tiffin.plans.options import Follow, LoadOptions, OnConflict
 from tiffin.plans.tables import open_layers
 from tiffin.session import start_session
+from tiffin.sources.feeds import Feeds
 
 _LOAD_OPTIONS = ("follow", "lookback", "on_conflict", "on_violation")
+_LANDED_FOLDERS = ("orders", "restaurants", "users", "couriers", "deliveries")
 _OUTPUT_HELP = "a new folder to write the result to, instead of showing its first rows"
 
 
@@ -32,22 +35,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe all jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a job")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--output", help=_OUTPUT_HELP)
+    loading.add_argument("--follow", choices=list(Follow), help="what staging cursors follow")
+    loading.add_argument("--lookback", type=_days, metavar="DAYS", help="how far behind a cursor to read")
+    loading.add_argument("--on-conflict", choices=list(OnConflict), help="what a later document version does")
+    loading.add_argument("--on-violation", choices=list(OnViolation), help="what an invalid row does")
+
+    run = commands.add_parser("run", parents=[loading], help="run a job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--sources", required=True, help="the folder that holds the feeds")
     run.add_argument("--root", help="the folder that holds the warehouse")
-    run.add_argument("--output", help=_OUTPUT_HELP)
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the run time of a settlement")
-    run.add_argument("--follow", choices=list(Follow), help="what staging cursors follow")
-    run.add_argument("--lookback", type=_days, metavar="DAYS", help="how far behind a cursor to read again")
-    run.add_argument(
-        "--on-conflict", choices=list(OnConflict), help="what a later version of a document does"
-    )
-    run.add_argument("--on-violation", choices=list(OnViolation), help="what a row that breaks a rule does")
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--root", required=True, help="the folder that holds the warehouse")
+    settle = commands.add_parser("settle", parents=[loading, stored], help="pay from exports and responses")
+    settle.set_defaults(command=_settle)
+    settle.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the run time")
+    for source in _LANDED_FOLDERS:
+        settle.add_argument(f"--{source}", required=True, help=f"the folder in which {source} are landed")
+    settle.add_argument("--loyalty", required=True, help="the folder that holds the three loyalty tables")
     sql = commands.add_parser("sql", parents=[stored], help="query the stored tables")
     sql.set_defaults(command=_sql)
     sql.add_argument("statement")
@@ -83,6 +92,14 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(job(start_session(), arguments.sources, **given), arguments.output)
 
 
+def _settle(arguments: argparse.Namespace) -> None:
+    spark, given = start_session(), vars(arguments)
+    options = LoadOptions(**{name: given[name] for name in _LOAD_OPTIONS if given[name] is not None})
+    folders = {name: given[name] for name in _LANDED_FOLDERS}
+    sources = LandedSources(**folders, loyalty=Feeds(spark, arguments.loyalty))
+    _deliver(settle_from_sources(spark, sources, arguments.root, arguments.as_of, options), arguments.output)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     spark = start_session()
     upkeep.register_views(open_layers(spark, arguments.root))
