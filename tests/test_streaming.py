@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, at, defined, delivery, feed, payment
 from tiffin.plans import runs, staging, tables
 from tiffin.plans.tables import open_layers
 from tiffin.sources.feeds import Feeds
-from tiffin.streaming import jobs
+from tiffin.streaming import followers, jobs
 from tiffin.streaming.inbox import Inbox
 
 
@@ -110,3 +110,29 @@ def test_a_running_stream_matches_whichever_side_comes_first(spark, inbox, layer
     finally:
         query.stop()
     assert values(layers.marts.table(jobs.PAYMENT_MATCHES).published()) == [(1, "o2"), (2, "o1")]
+
+
+@pytest.mark.parametrize("one_stream_per_feed", [True, False])
+def test_earnings_matching_and_sales_share_a_warehouse(spark, inbox, root, messy_feeds, one_stream_per_feed):
+    layers = runs.build([tables.ORDERS, tables.PRODUCTS], spark, messy_feeds, root)
+    for name in ("delivery_feed", "bonus_outbox"):
+        land(inbox, name, Feeds(spark, messy_feeds)[name])
+    if one_stream_per_feed:
+        following = [followers.COURIER_EARNINGS, followers.PAYMENT_MATCHING, followers.SALES]
+        queries = jobs.keep_current(inbox, layers, following)
+    else:
+        queries = [
+            job(inbox, layers) for job in (jobs.track_courier_earnings, jobs.match_payments, jobs.track_sales)
+        ]
+    for query in queries:
+        query.awaitTermination()
+
+    for spec, name, columns in (
+        (followers.COURIER_TOTALS, "stream_courier_earnings", ["courier_id", "month_start", "deliveries"]),
+        (followers.RESTAURANT_TOTALS, "stream_product_sales", ["restaurant_key", "line_count", "total_sum"]),
+    ):
+        assert_same_rows(
+            layers.marts.table(spec).read().toArrow(), defined(messy_feeds, name).select(columns)
+        )
+    matched = defined(messy_feeds, "stream_payment_delivery_match")["payment_count"].to_pylist()
+    assert layers.marts.table(followers.PAYMENT_MATCHES).read().count() == sum(matched) > 0

@@ -1,32 +1,33 @@
-"""The streaming jobs. Each function starts one, and returns its query.
+"""The streaming jobs. Each function starts one, and returns its query or queries.
 
 None of them has a watermark. Rows come months late and keys are unique for ever, so a job must forget
 nothing. State that grows with the data is therefore kept in tables, not in the executors' state store.
-Totals are advanced from the stored rows by batch number, which counts each row exactly once.
+
+Jobs of one application may share a warehouse, since they take turns at its tables. `keep_current` also spares
+them from each reading the same feed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.calendar import month_start, whole_hour
+from tiffin.functions.calendar import whole_hour
 from tiffin.functions.money import total
-from tiffin.functions.tariff import reward
-from tiffin.operators.joins import lookup
-from tiffin.operators.merge import accumulate, insert_if_absent, stack
-from tiffin.plans import staging, tables
+from tiffin.operators.merge import accumulate, stack
+from tiffin.plans import staging
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers
 from tiffin.plans.updates import MENU_HISTORY, merge_menus
-from tiffin.plans.warehouse import SalesLoad
 from tiffin.session import run_together, with_shuffle_partitions
 from tiffin.sources.outbox import payment_lines
-from tiffin.storage import Increment, Table, TableSpec
+from tiffin.storage import TableSpec
+from tiffin.streaming import followers
+from tiffin.streaming.followers import COURIER_TOTALS, PAYMENT_MATCHES, RESTAURANT_TOTALS, Follower
 from tiffin.streaming.inbox import Inbox
 
 CURRENT_ORDERS = TableSpec(
@@ -36,22 +37,6 @@ CURRENT_ORDERS = TableSpec(
     key=("object_id",),
     bookkeeping="fetched_at timestamp_ntz",
 )
-PAYMENTS = TableSpec(
-    "payments", "order_id string, event_id bigint, event_ts timestamp_ntz", key=("order_id", "event_id")
-)
-PAYMENT_MATCHES = TableSpec("payment_matches", "event_id bigint, order_id string", key=("event_id",))
-RESTAURANT_TOTALS = TableSpec(
-    "restaurant_totals",
-    """restaurant_key string, line_count bigint, total_sum decimal(38,2), bonus_payment decimal(38,2),
-    last_event_id bigint""",
-    key=("restaurant_key",),
-)
-# Running amounts are kept unrounded, or the result would depend on where batches are cut.
-COURIER_TOTALS = TableSpec(
-    "courier_totals",
-    "courier_id string, month_start date, deliveries bigint, earnings decimal(28,8), tips decimal(26,6)",
-    key=("courier_id", "month_start"),
-)
 HOURLY_SALES = TableSpec(
     "hourly_sales",
     """hour_start timestamp_ntz, event_count bigint, line_count bigint, total_sum decimal(38,2),
@@ -59,11 +44,21 @@ HOURLY_SALES = TableSpec(
     key=("hour_start",),
 )
 
-# How far a payment event may lie from its delivery, and after its order before it counts as late.
-PAYMENT_WINDOW = timedelta(hours=24)
-
 _HOURLY_PARTITIONS = 4
 
+_TURNS: dict[str, Lock] = {}
+
+
+def keep_current(
+    inbox: Inbox, layers: Layers, following: Sequence[Follower] = (followers.WAREHOUSE,)
+) -> list[StreamingQuery]:
+    """Stage each feed that the followers need with one stream of its own, and let them follow every batch.
+
+    Any stream may run ahead of the others. A row whose parent has not come yet waits for it.
+    """
+    loads = dict.fromkeys(load for follower in following for load in follower.loads)
+    return [_stage_feed(load, inbox, layers, following) for load in loads]
+
 
 def stage_events(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Stage each outbox event once, in whatever order ids arrive."""
@@ -107,42 +102,13 @@ def track_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
 
     The dimensions are read anew for every batch, so pending lines load once their parents have come.
     """
-
-    def contributions(lines: DataFrame) -> DataFrame:
-        orders = layers.warehouse.table(tables.ORDERS).read_for(lines.select("order_key"))
-        closed = orders.where(F.col("order_status") == tables.CLOSED).select("order_key", "restaurant_key")
-        return lookup(lines, closed, ["order_key"]).selectExpr(
-            "restaurant_key", "1 AS line_count", "total_sum", "bonus_payment", "event_id AS last_event_id"
-        )
-
-    def store(events: DataFrame) -> None:
-        _stage(staging.EVENTS, layers, events)
-        sales = SalesLoad(layers.staging, layers.warehouse)
-        sales.run()
-        sums = [F.sum(name).alias(name) for name in ("line_count", "total_sum", "bonus_payment")]
-        measures = [*sums, F.max("last_event_id").alias("last_event_id")]
-        _advance(layers.marts.table(RESTAURANT_TOTALS), sales.table, contributions, measures)
-
+    store = partial(_store, staging.EVENTS, layers, [followers.SALES])
     return inbox.follow(inbox.read("bonus_outbox"), RESTAURANT_TOTALS.name, layers.marts, store)
 
 
 def track_courier_earnings(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Stage deliveries, and add each newly staged one to its courier's month in `COURIER_TOTALS`."""
-
-    def contributions(deliveries: DataFrame) -> DataFrame:
-        return deliveries.select(
-            "courier_id",
-            month_start(F.col("delivery_ts")).alias("month_start"),
-            F.lit(1).alias("deliveries"),
-            reward(F.col("rate"), F.col("order_sum")).alias("earnings"),
-            F.col("tip_sum").alias("tips"),
-        )
-
-    def store(records: DataFrame) -> None:
-        staged = _stage(staging.DELIVERIES, layers, records)
-        measures = [total(name).alias(name) for name in ("deliveries", "earnings", "tips")]
-        _advance(layers.marts.table(COURIER_TOTALS), staged, contributions, measures)
-
+    store = partial(_store, staging.DELIVERIES, layers, [followers.COURIER_EARNINGS])
     return inbox.follow(inbox.read("delivery_feed"), COURIER_TOTALS.name, layers.marts, store)
 
 
@@ -154,7 +120,7 @@ def track_hourly_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """
     inbox = replace(inbox, spark=with_shuffle_partitions(inbox.spark, _HOURLY_PARTITIONS))
     first_line = F.col("line_no") == 1
-    late = F.col("event_ts") - F.col("order_date") > F.lit(PAYMENT_WINDOW)
+    late = F.col("event_ts") - F.col("order_date") > F.lit(followers.PAYMENT_WINDOW)
     hours = (
         payment_lines(staging.EVENTS.versions(inbox.read("bonus_outbox")))
         .where("order_date IS NOT NULL")
@@ -177,59 +143,43 @@ def track_hourly_sales(inbox: Inbox, layers: Layers) -> StreamingQuery:
 def match_payments(inbox: Inbox, layers: Layers) -> StreamingQuery:
     """Store in `PAYMENT_MATCHES` each payment event that lies within a day of its order's delivery.
 
-    Both feeds run through one query, so the matches have a single writer. Either side may come first.
+    Both feeds run through one query, and either side may come first.
     """
-    feeds = {"delivery": staging.DELIVERIES.feed, "event": staging.EVENTS.feed}
-    both = stack(inbox.read(feed).select(F.struct("*").alias(side)) for side, feed in feeds.items())
+    loads = followers.PAYMENT_MATCHING.loads
+    both = stack(inbox.read(load.feed).select(F.struct("*").alias(load.feed)) for load in loads)
 
     def store(batch: DataFrame) -> None:
-        deliveries, events = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in feeds)
-        sides = {
-            "deliveries": partial(_stage, staging.DELIVERIES, layers, deliveries),
-            "payments": partial(_store_payments, layers, events),
-        }
-        matches = layers.marts.table(PAYMENT_MATCHES)
-        news = Increment(matches, *run_together(inbox.spark, sides).values())
-        if news.has_news():
-            matches.append(_new_matches(news), news.cursors)
+        def stage(load: StagingLoad) -> None:
+            _stage(load, layers, batch.where(F.col(load.feed).isNotNull()).select(f"{load.feed}.*"))
+
+        run_together(inbox.spark, {load.feed: partial(stage, load) for load in loads})
+        _catch_up(followers.PAYMENT_MATCHING, layers)
 
     return inbox.follow(both, PAYMENT_MATCHES.name, layers.marts, store)
 
 
-def _stage_feed(load: StagingLoad, inbox: Inbox, layers: Layers) -> StreamingQuery:
-    return inbox.follow(inbox.read(load.feed), load.table.name, layers.staging, partial(_stage, load, layers))
+def _stage_feed(
+    load: StagingLoad, inbox: Inbox, layers: Layers, following: Sequence[Follower] = ()
+) -> StreamingQuery:
+    store = partial(_store, load, layers, [follower for follower in following if load in follower.loads])
+    return inbox.follow(inbox.read(load.feed), load.table.name, layers.staging, store)
 
 
-def _stage(load: StagingLoad, layers: Layers, rows: DataFrame) -> Table:
-    table = layers.staging.table(load.table)
-    staging.StagingRun(load, table).take_all(rows)
-    return table
+def _store(load: StagingLoad, layers: Layers, following: Sequence[Follower], rows: DataFrame) -> None:
+    _stage(load, layers, rows)
+    for follower in following:
+        _catch_up(follower, layers)
 
 
-def _advance(
-    totals: Table, source: Table, contributions: Callable[[DataFrame], DataFrame], measures: Sequence[Column]
-) -> None:
-    """Fold the rows of ``source`` that ``totals`` does not include yet into it."""
-    news, key = Increment(totals, source), totals.spec.key
-    if news.has_news():
-        added = contributions(news.new_rows(source.spec))
-        totals.upsert(accumulate(totals.read_for(added.select(*key)), added, key, measures), news.cursors)
+def _stage(load: StagingLoad, layers: Layers, rows: DataFrame) -> None:
+    with _turn_at(layers.staging.folder.path(load.table.name)):
+        staging.StagingRun(load, layers.staging.table(load.table)).take_all(rows)
 
 
-def _store_payments(layers: Layers, events: DataFrame) -> Table:
-    table, key = layers.staging.table(PAYMENTS), PAYMENTS.key
-    payments = payment_lines(staging.EVENTS.versions(events)).where("line_no = 1 AND order_id IS NOT NULL")
-    table.append(insert_if_absent(table.read_for(payments.select(*key)), payments, key))
-    return table
+def _catch_up(follower: Follower, layers: Layers) -> None:
+    with _turn_at(layers.warehouse.folder.location):
+        follower.catch_up(layers)
 
 
-def _new_matches(news: Increment) -> DataFrame:
-    """New payments with any delivery, and older payments with new deliveries, so each pair comes once."""
-    new_payments, new_deliveries = news.new_rows(PAYMENTS), news.new_rows(tables.STG_DELIVERIES)
-    all_deliveries = news[tables.STG_DELIVERIES].read_for(new_payments.select("order_id"))
-    old_payments = news[PAYMENTS].read_for(new_deliveries.select("order_id")).where(news.is_old(PAYMENTS))
-    near = F.abs(F.col("event_ts") - F.col("delivery_ts")) <= F.lit(PAYMENT_WINDOW)
-    return stack(
-        lookup(payments, deliveries.select("order_id", "delivery_ts"), ["order_id"], where=near)
-        for payments, deliveries in ((new_payments, all_deliveries), (old_payments, new_deliveries))
-    )
+def _turn_at(location: str) -> Lock:
+    return _TURNS.setdefault(location, Lock())

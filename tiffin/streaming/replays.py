@@ -23,14 +23,14 @@ from tiffin.plans.updates import MENU_HISTORY
 from tiffin.session import new_workspace
 from tiffin.sources.feeds import Feeds
 from tiffin.storage.folder import Folder
-from tiffin.streaming import jobs
+from tiffin.streaming import followers, jobs
 from tiffin.streaming.inbox import Inbox
 
 
 def replay(
     spark: SparkSession,
     source_dir: str,
-    job: Callable[[Inbox, Layers], StreamingQuery],
+    job: Callable[[Inbox, Layers], StreamingQuery | list[StreamingQuery]],
     loads: Sequence[StagingLoad],
     layers: Layers | None = None,
     cuts: Sequence[datetime] = DEFAULT_CUTS,
@@ -48,7 +48,9 @@ def replay(
             waiting = f"history/{load.feed}/part={part}"
             if work.exists(waiting):
                 work.move(waiting, f"inbox/{load.feed}/{part}")
-        job(Inbox(spark, work.path("inbox")), layers).awaitTermination()
+        started = job(Inbox(spark, work.path("inbox")), layers)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
     return layers
 
 
@@ -131,3 +133,10 @@ def stream_payment_delivery_match(spark: SparkSession, source_dir: str) -> DataF
         "order_id", "courier_id", "delivery_ts"
     )
     return deliveries.join(payments, "order_id", "left").fillna({"payment_count": 0})
+
+
+def run_streaming_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the users, stream five feeds at once into the warehouse, and list all amounts due."""
+    layers = build([tables.USERS], spark, source_dir)
+    replay(spark, source_dir, jobs.keep_current, followers.WAREHOUSE.loads, layers)
+    return followers.amounts_due(layers)
