@@ -127,6 +127,7 @@ def check_foreign_keys(
 ) -> DataFrame:
     """List the parents that staged rows refer to but the warehouse lacks, for all seven references."""
     views = open_views(spark, source_dir, root)
+    views.keep_documents()
     orders = model.order_rows(views.staged(staging.ORDERS))
     children = [
         _references(orders, order_restaurant="restaurant_key", order_user="user_key", order_time="order_ts"),

@@ -15,6 +15,8 @@ from tiffin.session import materialize
 
 def lost_orders(views: Views) -> DataFrame:
     """The orders that ended as closed and have no settled sales, each with the first step that lost it."""
+    views.keep_documents()
+    views.keep_payment_lines()
     closed = views.latest_orders().where(F.col("final_status") == CLOSED)
     # One grouping by order takes the place of a join against each step.
     traces = [

@@ -7,6 +7,7 @@ many reports follow one load. Both give the same rows.
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,48 @@ from tiffin.operators.versions import covered_by_versions, join_versions
 from tiffin.plans import marts, model, staging, tables
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers, open_layers
-from tiffin.session import spread
+from tiffin.session import materialize, run_together, spread
 from tiffin.sources import outbox
 from tiffin.sources.feeds import Feeds
 
 LONGEST_DELIVERY = timedelta(hours=24)
 
+_READ_BY_WAREHOUSE = {
+    staging.ORDERS: ("object_id", "restaurant", "order_user", "order_date", "final_status"),
+    staging.RESTAURANTS: ("object_id", "update_ts", "restaurant_name", "menu"),
+    staging.USERS: ("object_id", "update_ts", "object_value"),
+}
+
 
 class Views:
     """The rows that a first load of ``feeds`` would store."""
 
     def __init__(self, feeds: Mapping[str, DataFrame]):
         self.feeds = feeds
+        self._kept: dict[StagingLoad, DataFrame] = {}
+        self._kept_lines: DataFrame | None = None
+
+    def keep_documents(self) -> None:
+        """Compute the staged documents once, for a report that reaches them through several views.
+
+        From then on they have only the columns that the warehouse reads.
+        """
+
+        def keep(load: StagingLoad) -> None:
+            self._kept[load] = materialize(documents[load])
+
+        documents = {load: self.staged(load).select(*columns) for load, columns in _READ_BY_WAREHOUSE.items()}
+        run_together(
+            documents[staging.ORDERS].sparkSession, {load.feed: partial(keep, load) for load in documents}
+        )
+
+    def keep_payment_lines(self) -> None:
+        """Compute `payment_lines` once, for a report that reaches them through several views."""
+        self._kept_lines = materialize(self.payment_lines())
 
     def staged(self, load: StagingLoad) -> DataFrame:
         """The rows of a staging table, with any payload as typed columns."""
-        return load.first_rows(load.versions(self.feeds[load.feed]))
+        return self._kept[load] if load in self._kept else self._staged(load)
 
     def staged_deliveries(self) -> DataFrame:
         """Each order's first valid delivery record."""
@@ -58,6 +85,8 @@ class Views:
 
     def payment_lines(self) -> DataFrame:
         """The lines of all staged bonus transactions."""
+        if self._kept_lines is not None:
+            return self._kept_lines
         return outbox.payment_lines(spread(self.staged(staging.EVENTS), "id"))
 
     def restaurants(self) -> DataFrame:
@@ -110,6 +139,9 @@ class Views:
         """Where the period of a restaurant settlement at ``as_of`` begins."""
         return FIRST_CURSOR
 
+    def _staged(self, load: StagingLoad) -> DataFrame:
+        return load.first_rows(load.versions(self.feeds[load.feed]))
+
     def _sound_lines(self) -> DataFrame:
         return model.sale_rows(self.payment_lines()).where(all_hold(tables.SALES.rules))
 
@@ -128,7 +160,7 @@ class StoredViews(Views):
         super().__init__(feeds)
         self._staging, self._warehouse, self._marts = layers
 
-    def staged(self, load: StagingLoad) -> DataFrame:
+    def _staged(self, load: StagingLoad) -> DataFrame:
         return load.opened(self._staging.table(load.table).read())
 
     def restaurants(self) -> DataFrame:
