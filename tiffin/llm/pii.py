@@ -25,7 +25,7 @@ from tiffin.llm.corpus import texts_of
 from tiffin.llm.pii_labellers import KINDS, LABELLERS, describe, find_spans
 from tiffin.llm.scratch import Scratch, store
 from tiffin.llm.tasks import Columns, map_batches, map_shards
-from tiffin.llm.weak_labels import Features, LabelModel, LinearScorer, vote_matrix
+from tiffin.llm.weak_labels import Features, LabelModel, LinearScorer, drawn, vote_matrix
 from tiffin.operators.merge import top_per_key
 from tiffin.session import spread
 
@@ -61,7 +61,7 @@ def train_pii_model(docs: DataFrame, examples_per_pattern: int = EXAMPLES_PER_PA
     The sample has at most ``examples_per_pattern`` of each kind and pattern of votes, so rare ones are in it.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return _train(scratch.store(_propose(docs)), examples_per_pattern)
+        return _train(scratch.store(_propose(docs)), examples_per_pattern, scratch)
 
 
 def find_pii(
@@ -76,7 +76,7 @@ def find_pii(
     """
     with Scratch(docs.sparkSession) as scratch:
         candidates = scratch.store(_propose(docs))
-        classifier = (model or _train(candidates, examples_per_pattern)).classifier
+        classifier = (model or _train(candidates, examples_per_pattern, scratch)).classifier
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -113,13 +113,17 @@ def _candidates(texts: list[str | None]) -> pa.Array:
     return pa.array([list(described(text or "")) for text in texts], _CANDIDATES)
 
 
-def _train(proposed: DataFrame, examples_per_pattern: int) -> PiiModel:
-    candidates = proposed.select("doc_id", F.inline("candidates"))
+def _train(proposed: DataFrame, examples_per_pattern: int, scratch: Scratch) -> PiiModel:
+    candidates, pattern = proposed.select("doc_id", F.inline("candidates")), ["kind", "votes"]
     # Kinds and labellers are few, which bounds the patterns and with them the sample.
-    patterns = candidates.groupBy("kind", "votes").count().withColumn("order", F.xxhash64("kind", "votes"))
-    patterns = patterns.toArrow().sort_by("order")
-    drawn = candidates.withColumn("order", F.xxhash64("doc_id", "start", "features"))
-    sample = top_per_key(drawn, ["kind", "votes"], ["order"], examples_per_pattern).toArrow().sort_by("order")
+    counted = scratch.store(candidates.groupBy(*pattern).count())
+    patterns = counted.withColumn("order", F.xxhash64(*pattern)).toArrow().sort_by("order")
+
+    # Twice the number is drawn where the candidates lie, so that no task ranks all of a common pattern.
+    shuffled = candidates.withColumn("order", F.xxhash64("doc_id", "start", "features"))
+    likely = drawn(F.col("order"), 2 * examples_per_pattern, F.col("count"))
+    sample = shuffled.join(F.broadcast(counted), pattern).where(likely)
+    sample = top_per_key(sample, pattern, ["order"], examples_per_pattern).toArrow().sort_by("order")
 
     labels, posteriors = {}, np.zeros(len(sample))
     votes = vote_matrix(sample["votes"], len(LABELLERS))

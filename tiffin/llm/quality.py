@@ -30,7 +30,7 @@ from tiffin.llm.weak_labels import (
     Features,
     LabelModel,
     LinearScorer,
-    hash_sample,
+    drawn,
     vote_matrix,
 )
 from tiffin.llm.words import VERBATIM, encode_words, extend, word_fingerprints
@@ -97,8 +97,8 @@ class QualityModel(NamedTuple):
 
 def train_quality_model(docs: DataFrame, sample_size: int = 10_000) -> QualityModel:
     """Estimate the labellers' accuracies on all documents, and fit the scorer on at most ``sample_size``."""
-    texts = texts_of(docs).where(F.col("text").rlike(r"\S"))
-    votes = map_shards(spread(texts, "doc_id"), _votes, "votes array<tinyint>")
+    texts = spread(texts_of(docs).where(F.col("text").rlike(r"\S")), "doc_id")
+    votes = map_shards(texts, _votes, "votes array<tinyint>")
     # There are no more patterns than three to the power of the number of labellers.
     patterns = (
         votes.groupBy("votes").count().withColumn("order", F.xxhash64("votes")).toArrow().sort_by("order")
@@ -108,9 +108,10 @@ def train_quality_model(docs: DataFrame, sample_size: int = 10_000) -> QualityMo
         vote_matrix(patterns["votes"], len(LABELLERS)), patterns["count"].to_numpy(), detects
     )
 
-    sample = spread(hash_sample(texts_of(docs), F.xxhash64("doc_id"), sample_size), "doc_id")
+    total = F.lit(sum(patterns["count"].to_pylist()))
+    sample = texts.where(drawn(F.xxhash64(F.lit("sample"), "doc_id"), sample_size, total))
     schema = "doc_id long, votes array<tinyint>, indices array<int>, values array<float>"
-    examples = map_shards(sample.where(F.col("text").rlike(r"\S")), _examples, schema)
+    examples = map_shards(sample, _examples, schema)
     examples = examples.orderBy("doc_id", "indices", "values").limit(sample_size).toArrow()
     features = Features(*unpack_lists(examples["indices"]), unpack_lists(examples["values"])[1])
     posteriors = labels.posterior(vote_matrix(examples["votes"], len(LABELLERS)))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import owners_of, unpack_lists
@@ -120,13 +120,9 @@ def vote_matrix(votes: pa.ChunkedArray, labellers: int) -> np.ndarray:
     return unpack_lists(votes)[1].reshape(-1, labellers)
 
 
-def hash_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """The rows with the ``size`` smallest values of a hash ``key``, and any that tie with the last.
-
-    Only the keys are ranked, so wide rows stay where they are.
-    """
-    last = rows.select(key.alias("key")).orderBy("key").limit(size).agg(F.max("key")).first()[0]
-    return rows.where(key <= F.lit(last))
+def drawn(key: Column, size: int, total: Column) -> Column:
+    """Whether a row is among about ``size`` of ``total`` that its hash ``key`` draws, with no shuffle."""
+    return F.pmod(key, F.greatest(total, F.lit(1))) < size
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
