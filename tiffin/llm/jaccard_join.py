@@ -127,7 +127,8 @@ class _Join:
         self.sets = scratch.store(first_per_key(linkable, ["digest"], ["doc_id"]))
         firsts = self.sets.select("digest", F.col("doc_id").alias("representative_id"))
         copies = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"])
-        self.copies = copies.where("doc_id <> representative_id").select("doc_id", "representative_id")
+        # Stored on its own, since Spark splits a hot key only in a stage that holds nothing but the join.
+        self.copies = scratch.store(copies.where("doc_id <> representative_id").drop("digest"))
 
         compared = scratch.store(self._compare_with_hubs())
         self.members = compared.select("hub", "doc_id", "load")
