@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import list_array, owners_of, run_lengths, run_starts, unpack_binary, unpack_lists
-from tiffin.llm.corpus import texts_of, without
-from tiffin.llm.tasks import Columns, map_shards
+from tiffin.llm.corpus import identified, texts_of
+from tiffin.llm.tasks import Columns, map_shards, text_condition
 from tiffin.llm.weak_labels import (
     ABSTAIN,
     NO,
@@ -129,12 +129,12 @@ def classify_quality(
     whether at least two of its words and one in a hundred are on the lower-case ``blocklist``; and ``keep``,
     whether the quality reaches ``threshold`` and the text is not abusive.
     """
-    scorer = (model or train_quality_model(docs)).scorer
-    score = partial(_scores, scorer, list(blocklist))
-    scored = map_shards(
-        spread(texts_of(docs), "doc_id"), score, "doc_id long, quality double, abusive boolean"
+    judge = partial(_judge, (model or train_quality_model(docs)).scorer, threshold, list(blocklist))
+    return map_shards(
+        spread(texts_of(docs), "doc_id"),
+        lambda shard: {"doc_id": shard["doc_id"], **judge(shard["text"])},
+        "doc_id long, quality double, abusive boolean, keep boolean",
     )
-    return scored.withColumn("keep", (F.col("quality") >= threshold) & ~F.col("abusive"))
 
 
 def filter_quality(
@@ -142,8 +142,9 @@ def filter_quality(
         str
     ] = INSULTS
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that `classify_quality` keeps."""
-    return without(docs, classify_quality(docs, model, threshold, blocklist).where("NOT keep"))
+    """The rows of ``docs``, unchanged, that `classify_quality` keeps. Nothing is shuffled."""
+    judge = partial(_judge, (model or train_quality_model(docs)).scorer, threshold, list(blocklist))
+    return identified(docs).where(text_condition(lambda texts: judge(texts)["keep"]))
 
 
 _LOWER, _UPPER, _DIGIT, _MARK, _SYMBOL, _NON_ASCII = (1 << bit for bit in range(6))
@@ -271,11 +272,9 @@ def _examples(shard: pa.RecordBatch) -> Columns:
     }
 
 
-def _scores(scorer: LinearScorer, blocklist: list[str], shard: pa.RecordBatch) -> Columns:
-    profile = _Profile(shard["text"])
+def _judge(scorer: LinearScorer, threshold: float, blocklist: list[str], texts: pa.Array) -> Columns:
+    profile = _Profile(texts)
+    quality = scorer.probabilities(profile.features()) * (profile.n_words > 0)
     insults = profile.share_in(blocklist)
-    return {
-        "doc_id": shard["doc_id"],
-        "quality": scorer.probabilities(profile.features()) * (profile.n_words > 0),
-        "abusive": (insults >= _ABUSIVE_SHARE) & (np.rint(insults * profile.n_words) >= _ABUSIVE_WORDS),
-    }
+    abusive = (insults >= _ABUSIVE_SHARE) & (np.rint(insults * profile.n_words) >= _ABUSIVE_WORDS)
+    return {"quality": quality, "abusive": abusive, "keep": (quality >= threshold) & ~abusive}

@@ -10,7 +10,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,16 @@ def map_shards(
     return map_batches(rows, lambda batches: map(work, text_shards(batches, shard_bytes)), schema)
 
 
+def text_condition(test: Callable[[pa.Array], np.ndarray]) -> Column:
+    """Whether each row's ``text`` passes ``test``. As a filter, it leaves the other columns in the JVM."""
+
+    def passes(texts: pa.Array) -> pa.Array:
+        shards = text_shards([pa.record_batch({"text": texts})], SHARD_BYTES)
+        return pa.array(np.concatenate([np.zeros(0, bool), *[test(shard["text"]) for shard in shards]]))
+
+    return F.arrow_udf(passes, "boolean")(F.col("text").cast("string"))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
