@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.scratch import store
+from tiffin.operators.joins import SMALL_BATCH
 from tiffin.session import configure
 
 
@@ -22,6 +24,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    kept, ids = identified(docs), rejected.select(F.col("doc_id").alias("rejected_id"))
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    The ids are counted, and broadcast if they are few. Only otherwise are the documents shuffled.
+    """
+    kept, ids = identified(docs), store(rejected.select(F.col("doc_id").alias("rejected_id")))
+    if ids.count() <= SMALL_BATCH:
+        ids = F.broadcast(ids)
     return kept.join(ids, kept["doc_id"] == ids["rejected_id"], "left_anti")
