@@ -7,7 +7,7 @@ arrived since. Without one, it starts from empty tables in a new part of the clu
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import stack, tally
@@ -18,6 +18,7 @@ from tiffin.plans.tables import Layers, open_layers
 from tiffin.sources.feeds import Feeds
 from tiffin.sources.outbox import UNREADABLE_BODY
 from tiffin.storage import Table, TableSpec
+from tiffin.storage.spec import column_types
 
 # The run time of a settlement for which the caller gives none. No job reads the clock.
 DEFAULT_RUN_TIME = datetime(2024, 2, 10, 8, 30)
@@ -55,10 +56,16 @@ def build(
 
 
 def _staged(
-    load: StagingLoad, spark: SparkSession, source_dir: str, root: str | None, options: LoadOptions
+    load: StagingLoad,
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None,
+    options: LoadOptions,
+    *from_payload: Column | str,
 ) -> DataFrame:
     source, layer = Feeds(spark, source_dir)[load.feed], open_layers(spark, root).staging
-    return staging.stage(load, source, layer, options).table.published()
+    stored = staging.stage(load, source, layer, options).table.read()
+    return load.opened(stored).select(*column_types(load.table.columns), *from_payload)
 
 
 def _loaded(
@@ -95,20 +102,16 @@ def stg_orders(
     spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Stage each order's first version as an envelope, and show three values read back from its payload."""
-    envelopes = _staged(staging.ORDERS, spark, source_dir, root, options)
-    item_count = F.array_size("order_items").alias("item_count")
-    return staging.ORDERS.opened(envelopes).select(
-        *envelopes.columns, "order_date", "final_status", item_count
-    )
+    shown = "order_date", "final_status", F.array_size("order_items").alias("item_count")
+    return _staged(staging.ORDERS, spark, source_dir, root, options, *shown)
 
 
 def stg_restaurants(
     spark: SparkSession, source_dir: str, root: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Stage each restaurant's first version as an envelope, and show the name and menu size it holds."""
-    envelopes = _staged(staging.RESTAURANTS, spark, source_dir, root, options)
-    menu_size = F.array_size("menu").alias("menu_size")
-    return staging.RESTAURANTS.opened(envelopes).select(*envelopes.columns, "restaurant_name", menu_size)
+    shown = "restaurant_name", F.array_size("menu").alias("menu_size")
+    return _staged(staging.RESTAURANTS, spark, source_dir, root, options, *shown)
 
 
 def stg_users(
