@@ -59,6 +59,7 @@ def planted(rng: random.Random) -> tuple[str, list[tuple]]:
             ("a gain of ", f"+{digits(1)}.{digits(2)}", None),
             ("set password=", "changeme", None),
             ("at the ", "John Finch Museum", None),
+            ("buy a ", "SuperMark Tool or iPaul Player", None),
         ]
     )
     lead = f"{rng.choice(['😀 so', 'Then', 'Später'])} {lead}"

@@ -97,6 +97,9 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _NAME_WORD = "[A-ZÀ-Þ][a-zß-ÿ]++"
 
+# Looking back for the word's start, and not ahead, lets the search skip to the next capital.
+_GIVEN_NAME = "|".join(rf"{name}(?<!\w{name})" for name in GIVEN_NAMES)
+
 # Where a pattern has a group, that is the span.
 _FORMATS = (
     _Format(
@@ -123,7 +126,7 @@ _FORMATS = (
         r"(?i)(?:key|passwd|password|pwd|secret|token)[\"']? ?[=:] ?[\"']?([\w+/-]{8,}+)",
     ),
     _Format("name", ("Mr", "Ms", "Dr", "Prof"), rf"\b(?:Mrs?|Ms|Dr|Prof)\. ({_NAME_WORD}(?: {_NAME_WORD})?)"),
-    _Format("name", (" ",), rf"(?:{'|'.join(GIVEN_NAMES)})(?: {_NAME_WORD}){{1,2}}"),
+    _Format("name", (" ",), rf"(?:{_GIVEN_NAME})(?: {_NAME_WORD}){{1,2}}"),
 )
 
 
