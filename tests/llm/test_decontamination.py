@@ -59,7 +59,9 @@ def test_the_longest_match_of_each_suffix_is_located_across_shards(spark):
     ]
 
 
-def test_a_window_never_spans_two_documents_and_clean_rows_stay_whole(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_window_never_spans_two_documents_and_clean_rows_stay_whole(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("tiffin.llm.corpus.SMALL_BATCH", broadcast_ids)
     docs = cluttered(documents(spark, ["q a b", "c d", "z a-b c. d"]).coalesce(1))
     kept = decontaminate(docs, items(spark, ["a b c d"]))
     assert kept.columns == docs.columns and values(kept, "doc_id") == [0, 1]

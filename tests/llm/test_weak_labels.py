@@ -12,14 +12,22 @@ def test_accuracies_are_recovered_from_agreement_alone_and_beat_a_majority_vote(
     votes = truth[:, None] * np.where(rng.random((len(truth), 5)) < accuracies, 1, -1) * (
         rng.random((len(truth), 5)) < 0.8
     )
-    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert model.balance == pytest.approx(0.7, abs=0.02)
-    assert model.accuracy_on_positives == pytest.approx(accuracies, abs=0.03)
-    assert model.accuracy_on_negatives == pytest.approx(accuracies, abs=0.03)
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), least_accuracy=0)
+    assert model.shares[0] == pytest.approx(0.7, abs=0.02)
+    assert model.accuracies[0] == pytest.approx(accuracies, abs=0.03)
+    assert model.accuracies[1] == pytest.approx(accuracies, abs=0.03)
     majority = np.mean((votes.sum(axis=1) >= 0) == (truth > 0))
     assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > majority + 0.05
 
 
+def test_a_rare_fault_is_not_crowded_out_by_a_common_one():
+    sound, common_fault, rare_fault = [1, 1, 1, 1, 1, 1], [-1, -1, -1, -1, 1, 1], [1, 1, 1, 1, -1, -1]
+    votes = np.array([sound, common_fault, rare_fault])
+    model = LabelModel.fit(votes, np.array([9000, 900, 100]), detects=votes[1:] < 0)
+    assert model.posterior(votes) == pytest.approx([1, 0, 0], abs=0.01)
+    assert model.shares == pytest.approx([0.9, 0.09, 0.01], abs=0.002)
+
+
 def test_the_scorer_fits_probabilities():
     dense = np.random.default_rng(7).normal(size=(500, 3))
     features = Features(np.arange(0, 1501, 3), np.tile([5, 1, 9], 500), dense.ravel())
