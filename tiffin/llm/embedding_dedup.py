@@ -160,9 +160,8 @@ def _locate(
         for length in pc.unique(batch["length"]).to_pylist():
             rows = batch.filter(pc.equal(batch["length"], length))
             cells = np.zeros((len(rows), _GRID_COMPONENTS), np.int64)
-            cells[:, :length] = _rotated(_matrix(rows["embedding"], length), axes)[
-                :, :_GRID_COMPONENTS
-            ] // reach
+            rotated = _rotated(_matrix(rows["embedding"], length), axes)
+            cells[:, :length] = rotated[:, :_GRID_COMPONENTS] // reach
             yield {**dict(zip(rows.column_names, rows.columns)), "cell": cells.tolist()}
 
 

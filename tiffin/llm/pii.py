@@ -106,9 +106,8 @@ def _candidates(texts: list[str | None]) -> pa.Array:
     def described(text: str) -> Iterator[tuple]:
         for span in find_spans(text):
             votes, features = describe(text, span)
-            yield *span, votes, [
-                xxhash.xxh3_64_intdigest(feature.encode()) % _DIMENSIONS for feature in features
-            ]
+            hashed = [xxhash.xxh3_64_intdigest(feature.encode()) % _DIMENSIONS for feature in features]
+            yield *span, votes, hashed
 
     return pa.array([list(described(text or "")) for text in texts], _CANDIDATES)
 

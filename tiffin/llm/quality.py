@@ -119,9 +119,10 @@ def train_quality_model(docs: DataFrame, sample_size: int = 10_000) -> QualityMo
 
 
 def classify_quality(
-    docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5, blocklist: Collection[
-        str
-    ] = INSULTS
+    docs: DataFrame,
+    model: QualityModel | None = None,
+    threshold: float = 0.5,
+    blocklist: Collection[str] = INSULTS,
 ) -> DataFrame:
     """Score every row with ``model``, or with one trained on these rows. Other columns are ignored.
 
@@ -138,9 +139,10 @@ def classify_quality(
 
 
 def filter_quality(
-    docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5, blocklist: Collection[
-        str
-    ] = INSULTS
+    docs: DataFrame,
+    model: QualityModel | None = None,
+    threshold: float = 0.5,
+    blocklist: Collection[str] = INSULTS,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that `classify_quality` keeps. Nothing is shuffled."""
     judge = partial(_judge, (model or train_quality_model(docs)).scorer, threshold, list(blocklist))

@@ -6,7 +6,7 @@ together, by a range sort and a distributed prefix sum, so no node passes throug
 in the space of the metadata, and a reader who filters on that can skip most shards.
 
 Equal texts share a shard, and lie where the first of them does. Only a group that outweighs both the largest
-document and a twentieth of a shard may be cut. That is also the most by which a shard can miss its share.
+document and a twentieth of a shard may be cut. That is about the most by which a shard can miss its share.
 
 A row weighs the UTF-8 bytes of its text, none if null, plus `ROW_OVERHEAD`. Null metadata sorts first, and
 ties are broken by a hash of the text and then by id. Repeated rows each get a slot, rows without a ``doc_id``
