@@ -1,5 +1,6 @@
 """The reports over a sample corpus, and the scratch space that they leave behind."""
 
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,8 @@ import pytest
 from tests.support import assert_same_rows
 from tiffin.llm import queries
 from tiffin.llm.corpus import read_table
-from tiffin.llm.scratch import Scratch
+from tiffin.llm.scratch import Scratch, store
+from tiffin.session import run_together
 
 
 @pytest.mark.parametrize(
@@ -50,3 +52,9 @@ def test_scratch_tables_are_removed_even_after_a_failure(spark):
         assert file.exists()
         raise ZeroDivisionError
     assert not file.parents[1].exists() and file.parents[2].exists()
+
+
+def test_overlapping_writes_leave_the_sessions_settings_as_they_were(spark):
+    before = spark.conf.getAll.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    run_together(spark, {str(size): partial(store, spark.range(size)) for size in (1, 10**4, 10**6)})
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,10 @@ from tiffin.session import configure, new_workspace
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with writes under way: their number, and the session's own value of that setting.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = Lock()
+
 
 def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read that."""
@@ -47,9 +52,16 @@ class Scratch:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _writing_lock:
+        writes, own_value = _writing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writing[spark] = writes + 1, own_value
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _writing_lock:
+            writes, own_value = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = writes - 1, own_value
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, own_value)
