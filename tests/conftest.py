@@ -47,6 +47,11 @@ def medium_feeds() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_feeds() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def messy_feeds(spark, tmp_path_factory) -> str:
     return write_messy_feeds(tmp_path_factory.mktemp("messy"), seed=1)
