@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from tiffin.llm.scratch import store
 from tiffin.operators.joins import SMALL_BATCH
 from tiffin.session import configure
+from tiffin.storage.folder import Folder
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
     return configure(spark).read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, corpus_dir: str, name: str) -> bool:
+    """Whether the corpus folder holds a table that it may do without."""
+    return Folder(spark, corpus_dir).exists(f"{name}.parquet")
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``. No result could refer to the others."""
     return docs.where(F.col("doc_id").isNotNull())

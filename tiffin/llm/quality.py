@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import list_array, owners_of, run_lengths, run_starts, unpack_binary, unpack_lists
+from tiffin.llm.blocklist import INSULTS, PUNCTUATION, matches
 from tiffin.llm.corpus import identified, texts_of
 from tiffin.llm.tasks import Columns, map_shards, text_condition
 from tiffin.llm.weak_labels import (
@@ -72,13 +73,6 @@ STOP_WORDS = """
     al con del el es las los no para por se una y
 """.split()
 
-# Common English insults.
-INSULTS = """
-    asshole bastard bitch clown cretin degenerate disgusting dumb dumbass idiot idiotic idiots imbecile jerk
-    loser losers lowlife moron moronic morons pathetic scum scumbag stupid trash vermin worthless
-""".split()
-
-_PUNCTUATION = ".,;:!?'\"()-"
 _ABUSIVE_WORDS, _ABUSIVE_SHARE = 2, 0.01
 
 _DIMENSIONS = 1 << 16
@@ -128,7 +122,8 @@ def classify_quality(
 
     The result has ``doc_id``; ``quality``, the probability that the text is well-formed prose; ``abusive``,
     whether at least two of its words and one in a hundred are on the lower-case ``blocklist``; and ``keep``,
-    whether the quality reaches ``threshold`` and the text is not abusive.
+    whether the quality reaches ``threshold`` and the text is not abusive. `blocklist.learn_blocklist` extends
+    the default list to a corpus's own languages.
     """
     judge = partial(_judge, (model or train_quality_model(docs)).scorer, threshold, list(blocklist))
     return map_shards(
@@ -156,7 +151,7 @@ def _byte_classes() -> np.ndarray:
     classes = np.full(256, _SYMBOL, np.uint8)
     classes[128:] = _NON_ASCII
     members = {_LOWER: string.ascii_lowercase, _UPPER: string.ascii_uppercase, _DIGIT: string.digits}
-    for kind, characters in {**members, _MARK: _PUNCTUATION}.items():
+    for kind, characters in {**members, _MARK: PUNCTUATION}.items():
         classes[list(characters.encode())] = kind
     return classes
 
@@ -173,7 +168,7 @@ class _Profile:
         self.word_length, self.last_byte = np.diff(bounds), letters[bounds[1:] - 1]
         self.word_classes = np.bitwise_or.reduceat(classes, bounds[:-1])
         self.marks = np.minimum(np.add.reduceat(classes == _MARK, bounds[:-1], dtype=np.int64), 3)
-        self.bare = pc.ascii_lower(pc.ascii_trim(self.words.vocabulary.view(pa.large_string()), _PUNCTUATION))
+        self.bare = pc.ascii_lower(pc.ascii_trim(self.words.vocabulary.view(pa.large_string()), PUNCTUATION))
 
         # The bag of words: a row for each text and distinct word.
         self.bag_text, self.bag_word, self.bag_count = _tally(self.owners, self.words.codes)
@@ -188,11 +183,9 @@ class _Profile:
         """Each text's mean over its words of a value given per distinct word."""
         return self._share(self.bag_text, per_word[self.bag_word] * self.bag_count)
 
-    def share_in(self, listed: list[str]) -> np.ndarray:
-        """The share of each text's words that are ``listed``, case and punctuation aside."""
-        return self.mean(
-            pc.is_in(self.bare, pa.array(listed, pa.large_string())).to_numpy(zero_copy_only=False)
-        )
+    def share_in(self, terms: list[str]) -> np.ndarray:
+        """The share of each text's words that match one of the ``terms``, case and punctuation aside."""
+        return self.mean(matches(self.bare, terms))
 
     def votes(self) -> np.ndarray:
         """One row per text, and one column per labeller."""

@@ -5,7 +5,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import read_table
+from tiffin.llm.blocklist import INSULTS, learn_blocklist
+from tiffin.llm.corpus import has_table, read_table
 from tiffin.llm.decontamination import find_contamination
 from tiffin.llm.embedding_dedup import near_duplicate_vectors
 from tiffin.llm.jaccard_join import Similarity, near_duplicate_classes
@@ -120,11 +121,18 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return store(resolved.selectExpr("page_id", *measures, "record_type", "refers_to"))
 
 
+def corpus_blocklist(docs: DataFrame, corpus_dir: str) -> list[str]:
+    """The terms of abuse for ``docs``: the usual insults, and what the corpus's ``labels``, if any, teach."""
+    if not has_table(docs.sparkSession, corpus_dir, "labels"):
+        return INSULTS
+    return learn_blocklist(docs, read_table(docs.sparkSession, corpus_dir, "labels"))
+
+
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality by a classifier learned from heuristics alone, and whether to keep it."""
-    return classify_quality(read_table(spark, corpus_dir, "documents")).select(
-        "doc_id", "keep", "quality", "abusive"
-    )
+    docs = read_table(spark, corpus_dir, "documents")
+    judged = classify_quality(docs, blocklist=corpus_blocklist(docs, corpus_dir))
+    return judged.select("doc_id", "keep", "quality", "abusive")
 
 
 def shard_layout(spark: SparkSession, corpus_dir: str) -> DataFrame:
