@@ -15,14 +15,14 @@ from tiffin.llm.decontamination import decontaminate
 from tiffin.llm.jaccard_join import Similarity, drop_near_duplicates
 from tiffin.llm.mixing import cyclic_weights, mix
 from tiffin.llm.quality import filter_quality
-from tiffin.llm.queries import MIX, SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS
+from tiffin.llm.queries import MIX, SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, corpus_blocklist
 from tiffin.llm.scratch import Scratch, store
 from tiffin.llm.sharding import shard_documents
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects: junk, abuse, and null or empty texts."""
-    return filter_quality(docs)
+    return filter_quality(docs, blocklist=corpus_blocklist(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
