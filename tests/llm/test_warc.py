@@ -92,3 +92,26 @@ def test_repeated_rows_each_get_a_record(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert read_pages(write_archives(frame(spark, PAGES, []), str(tmp_path / "crawl"))).isEmpty()
+
+
+def test_pages_are_read_from_another_programs_archive(spark, tmp_path):
+    def member(kind: str, url: str, digest: str | None, body: str) -> bytes:
+        block = f"HTTP/1.1 200 OK\r\n\r\n{body}"
+        fields = [f"WARC-Type: {kind}", f"WARC-Target-URI: {url}", "Content-Type: application/http"]
+        fields += [f"WARC-Payload-Digest: sha1:{digest}"] if digest else []
+        lines = ["WARC/1.0", *fields, f"Content-Length: {len(block)}", "", block, "", ""]
+        return gzip.compress("\r\n".join(lines).encode())
+
+    # The records and their digests are made up for the test.
+    records = [
+        ("request", "a", None, ""),
+        ("response", "a", "FIRST", "one"),
+        ("response", "b", None, "two"),
+        ("revisit", "c", "FIRST", ""),
+        ("revisit", "d", "ELSEWHERE", ""),
+    ]
+    archive = tmp_path / "crawl.warc.gz"
+    archive.write_bytes(b"".join(member(*record) for record in records))
+    pages = read_pages(index_archives(spark.createDataFrame([(str(archive),)], "file string")))
+    found = sorted((row.url, row.payload) for row in pages.collect())
+    assert found == [("a", b"one"), ("b", b"two"), ("c", b"one"), ("d", None)]

@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.scratch import Scratch, store
@@ -137,20 +137,24 @@ def read_records(selected: DataFrame, max_gap: int = 64 << 10, max_read: int = 8
 def read_pages(index: DataFrame, selected: DataFrame | None = None) -> DataFrame:
     """The ``page_id``, ``url`` and full ``payload`` of the ``selected`` rows of an index, by default of all.
 
-    A revisit gets the payload of its response, which is fetched once and need not be selected itself.
+    A revisit gets the payload of its response, which is fetched once and need not be selected itself. If the
+    index lacks it, the payload is null. Records without page ids, as other programs write them, are matched
+    by digest alone. Records that are neither responses nor revisits are no pages, and are left out.
     """
-    responses = first_per_key(
-        index.where(F.col("record_type") == RESPONSE), ["page_id", "payload_digest"], ["offset"]
-    )
-    responses = responses.select(
-        F.col("page_id").alias("holder"), "payload_digest", "file", "offset", "length"
-    )
-    pages = (index if selected is None else selected).select(
-        "page_id", "url", "payload_digest", F.coalesce("refers_to", "page_id").alias("holder")
+    selected, is_response = index if selected is None else selected, F.col("record_type") == RESPONSE
+    key, place = ["holder", "payload_digest"], ["file", "offset", "length"]
+
+    def holder(id_column: str) -> Column:
+        return F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("holder")
+
+    responses = index.where(is_response).select(holder("page_id"), "payload_digest", *place)
+    revisits = selected.where(F.col("record_type") == REVISIT).select(
+        "page_id", "url", holder("refers_to"), "payload_digest"
     )
-    wanted = lookup(pages, responses, ["holder", "payload_digest"])
-    payloads = read_records(wanted.select("file", "offset", "length").distinct())
-    fetched = lookup(wanted, payloads.select("file", "offset", "payload"), ["file", "offset"])
+    resolved = lookup(revisits, first_per_key(responses, key, place), key, "left").drop(*key)
+    wanted = resolved.unionByName(selected.where(is_response).select("page_id", "url", *place))
+    payloads = read_records(wanted.select(*place).dropna().distinct())
+    fetched = lookup(wanted, payloads.select("file", "offset", "payload"), ["file", "offset"], "left")
     return fetched.select("page_id", "url", "payload")
 
 
