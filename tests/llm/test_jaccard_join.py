@@ -1,6 +1,7 @@
 """The filtered join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -19,7 +20,13 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import values
-from tiffin.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from tiffin.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 
 
 def corpus() -> dict[int, str | None]:
@@ -81,6 +88,15 @@ def test_no_link_between_different_sets_is_lost(spark):
     }
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts, similarity = corpus(), Similarity(5, 0.8)
+    ends = Counter(doc_id for link in brute_force(texts, similarity)[1] for doc_id in link)
+    docs = documents(spark, texts)
+    docs = cluttered(docs.union(docs.where("doc_id % 5 = 0")))
+    found = by_id(count_links(docs, similarity, tile_shingles=8000))
+    assert dict(found.values()) == {doc_id: ends[doc_id] for doc_id in texts}
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_row_of_it_stays(spark):
     docs = documents(
         spark, ["a b c d e f g h", "a b c d e f g h i", "p q r s t u v", "p q r s t u v w", None, None]
@@ -92,3 +108,4 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_row_of_it_stays(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
+    assert count_links(documents(spark, [])).isEmpty()

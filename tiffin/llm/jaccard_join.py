@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import list_array, offsets_of, owners_of, run_starts, unpack_lists
@@ -104,6 +104,37 @@ def similar_pairs(
         return store(ordered.distinct()), store(join.copies)
 
 
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_bytes: int = SHARD_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """One row per document: ``doc_id`` and ``n_links``, the number of others that it links with directly.
+
+    Tiles add up their links instead of listing them, and a pair counts only in the first neighbourhood that
+    it has in common. So memory stays bounded in a group of near copies, although the time is quadratic.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        join = _Join(docs, similarity, scratch, block_bytes, tile_shingles)
+        holders = join.sets.selectExpr("doc_id AS holder", "doc_id").union(join.copies).distinct()
+        weights = scratch.store(holders.groupBy("doc_id").agg(F.count("*").alias("weight")))
+
+        hubs = join.members.select("hub").distinct().withColumn("doc_id", F.col("hub"))
+        loads = join.sets.select("doc_id", _load(F.col("n_shingles")))
+        earlier = Window.partitionBy("doc_id").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
+        members = join.members.unionByName(lookup(hubs, loads, ["doc_id"])).withColumns(
+            {"label": F.col("doc_id"), "earlier_hubs": F.collect_list("hub").over(earlier)}
+        )
+        tiles = join.tiles(scratch.store(lookup(members, weights, ["doc_id"])))
+        in_tiles = map_groups(tiles, partial(_link_counts, similarity), "doc_id long, n_links long")
+
+        total = F.sum("n_links").alias("n_links")
+        per_set = in_tiles.union(weights.selectExpr("doc_id", "weight - 1")).groupBy("doc_id").agg(total)
+        linked = lookup(holders, scratch.store(per_set), ["doc_id"]).selectExpr("holder AS doc_id", "n_links")
+        return store(linked.union(join.documents.selectExpr("doc_id", "0")).groupBy("doc_id").agg(total))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each class of `near_duplicate_classes`, one unchanged row with the smallest ``doc_id``."""
     kept = without(docs, near_duplicate_classes(docs, similarity).where("component_id <> doc_id"))
@@ -150,7 +181,7 @@ class _Join:
             "hub",
             "doc_id",
             "theirs.typicality",
-            F.greatest("ours.n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
+            _load(F.col("ours.n_shingles")),
             self._linked(F.col("ours"), F.col("theirs")).alias("linked"),
         )
 
@@ -161,12 +192,16 @@ class _Join:
         for prefix in self.similarity.prefix_columns():
             candidate &= F.arrays_overlap(ours[prefix], theirs[prefix])
         shared = F.size(F.array_intersect(ours["shingles"], theirs["shingles"])).cast("long")
-        return (
-            F.when(candidate, self.similarity.reached(shared, sizes[0] + sizes[1] - shared)).otherwise(False)
-        )
+        union = sizes[0] + sizes[1] - shared
+        return F.when(candidate, self.similarity.reached(shared, union)).otherwise(False)
 
     def links(self, members: DataFrame, compare_tile) -> DataFrame:
-        """The links with hubs, and those between members of a neighbourhood that differ in ``label``.
+        """The links with hubs, and those between members of a neighbourhood that differ in ``label``."""
+        in_tiles = map_groups(self.tiles(members), compare_tile, "doc_id long, other long")
+        return stack([self.hub_links.select("doc_id", F.col("hub").alias("other")), in_tiles])
+
+    def tiles(self, members: DataFrame) -> GroupedData:
+        """Bounded groups of members with their sets, in which any two of a hub meet once if labels differ.
 
         A neighbourhood's commonest label is its core. Both the fringe and the core are cut into chunks, and a
         tile pairs a chunk of the fringe with any chunk, but never the core with itself.
@@ -183,9 +218,7 @@ class _Join:
             .where("fringe_chunks > 0")
         )
         placed = lookup(members, layout, ["hub"]).selectExpr(
-            "hub",
-            "doc_id",
-            "label",
+            *members.drop("load").columns,
             "if(label = core, fringe_chunks + pmod(xxhash64(doc_id), core_chunks),"
             " pmod(xxhash64(doc_id), fringe_chunks)) AS chunk",
             "fringe_chunks + if(label = core, 0, core_chunks) AS n_partners",
@@ -195,8 +228,12 @@ class _Join:
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
             .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
         )
-        in_tiles = map_groups(tiled.groupBy("hub", "low", "high"), compare_tile, "doc_id long, other long")
-        return stack([self.hub_links.select("doc_id", F.col("hub").alias("other")), in_tiles])
+        return tiled.groupBy("hub", "low", "high")
+
+
+def _load(n_shingles: Column) -> Column:
+    """How much of a tile a set takes up."""
+    return F.greatest(n_shingles, F.lit(_LEAST_LOAD)).alias("load")
 
 
 def _most_typical(id_column: str) -> Column:
@@ -267,9 +304,8 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     (left_offsets, left_values), (right_offsets, right_values) = unpack_lists(left), unpack_lists(right)
     distinct, index = np.unique(np.concatenate([left_values, right_values]), return_inverse=True)
     left_index, right_index = np.split(index, [len(left_values)])
-    on_both = np.bincount(left_index, minlength=len(distinct)) * np.bincount(
-        right_index, minlength=len(distinct)
-    ) > 0
+    on_left, on_right = (np.bincount(side, minlength=len(distinct)) > 0 for side in (left_index, right_index))
+    on_both = on_left & on_right
     column_of = np.where(on_both, np.cumsum(on_both) - 1, -1)
     n_columns = np.count_nonzero(on_both)
 
@@ -282,19 +318,25 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     overlaps = np.zeros((len(left), len(right)), np.int64)
     left_columns, right_columns = column_of[left_index], column_of[right_index]
     for first in range(0, n_columns, _COLUMNS):
-        product = incidence(left_offsets, left_columns, first) @ incidence(
-            right_offsets, right_columns, first
-        ).T
-        overlaps += product.astype(np.int64)
+        ours = incidence(left_offsets, left_columns, first)
+        theirs = incidence(right_offsets, right_columns, first)
+        overlaps += (ours @ theirs.T).astype(np.int64)
     return overlaps
 
 
-def _linked_rows(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that link. Each filter sees only the rows that the earlier ones left."""
+def _linked_rows(
+    similarity: Similarity, tile: pa.Table, disjoint: str | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows that link, and whose lists in the column ``disjoint`` share nothing.
+
+    Each filter sees only the rows that the earlier ones left.
+    """
     chunks, labels, sizes = (tile[name].to_numpy() for name in ("chunk", "label", "n_shingles"))
     left, right = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("low", "high"))
     alive = labels[left, None] != labels[right]
     alive &= similarity.reached(*(pick.outer(sizes[left], sizes[right]) for pick in (np.minimum, np.maximum)))
+    if disjoint:
+        alive &= _overlaps(tile[disjoint].take(left), tile[disjoint].take(right)) == 0
     for name in (*similarity.prefix_columns(), "shingles"):
         rows, columns = alive.any(axis=1), alive.any(axis=0)
         if not rows.any():
@@ -314,6 +356,17 @@ def _all_links(similarity: Similarity, tile: pa.Table) -> Columns:
     return {"doc_id": tile["doc_id"].take(left), "other": tile["doc_id"].take(right)}
 
 
+def _link_counts(similarity: Similarity, tile: pa.Table) -> Columns:
+    chunks, weights = tile["chunk"].to_numpy(), tile["weight"].to_numpy()
+    left, right = _linked_rows(similarity, tile, disjoint="earlier_hubs")
+    n_links = np.zeros(len(tile), np.int64)
+    np.add.at(n_links, left, weights[right])
+    # A chunk that meets itself has given each pair in both directions already.
+    np.add.at(n_links, right, weights[left] * (chunks[left] != chunks[right]))
+    linked = np.flatnonzero(n_links)
+    return {"doc_id": tile["doc_id"].take(linked), "n_links": n_links[linked]}
+
+
 def _spanning_links(similarity: Similarity, tile: pa.Table) -> Columns:
     rows = np.arange(len(tile))
     roots = merge_links(rows, *_linked_rows(similarity, tile))
