@@ -51,3 +51,11 @@ def test_a_document_never_removes_its_own_words_even_in_a_repeated_row(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_layout_of_what_is_left_can_be_kept(spark):
+    untouched = [" über b\tc\n\nd ", *odd_texts()]
+    docs = documents(spark, [*untouched, "x\ny über  b c z\n", "\tüber b c d\n", "b c d"])
+    found = by_id(remove_repeats(docs, window=3, keep_layout=True))
+    expected = [*[text or "" for text in untouched], "x\ny z\n", "\t", ""]
+    assert [found[doc_id].text for doc_id in sorted(found)] == expected

@@ -34,7 +34,16 @@ from tiffin.llm.corpus import texts_of
 from tiffin.llm.fm_index import FmIndex
 from tiffin.llm.scratch import Scratch, store
 from tiffin.llm.tasks import SHARD_BYTES, Columns, map_numbered_groups, map_shards, shuffle_partitions
-from tiffin.llm.words import VERBATIM, Words, encode_words, extend, gram_fingerprints, join_words, split_words
+from tiffin.llm.words import (
+    VERBATIM,
+    Words,
+    cut_out_words,
+    encode_words,
+    extend,
+    gram_fingerprints,
+    join_words,
+    split_words,
+)
 from tiffin.operators.joins import lookup
 
 # An anchor with more pieces than this would crowd its shard. Its windows travel singly, by their own words.
@@ -81,12 +90,17 @@ def repeated_intervals(
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
+    docs: DataFrame,
+    window: int = 13,
+    shard_bytes: int = SHARD_BYTES,
+    crowd: int = CROWD,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Each document without the words of its `repeated_intervals`, so only a passage's first holder keeps it.
 
     Words lie between white space and are compared unchanged. The result has ``doc_id``, ``n_words``,
-    ``n_removed`` and ``text``, the kept words joined by single spaces.
+    ``n_removed`` and ``text``, the kept words joined by single spaces. With ``keep_layout`` each keeps the
+    white space that followed it instead, so lines survive and a text without repeats is unchanged.
 
     A null or empty text has no words and becomes empty. A passage that one document repeats stays, and so
     repeated rows do not remove each other; each gets a row. Rows without a ``doc_id`` are left out, and other
@@ -99,9 +113,8 @@ def remove_repeats(
         .selectExpr("doc_id", "found.start AS starts", "found.end AS ends")
     )
     marked = lookup(texts_of(docs), intervals, ["doc_id"], "left")
-    return map_shards(
-        marked, _drop_words, "doc_id long, n_words long, n_removed long, text string", shard_bytes
-    )
+    schema = "doc_id long, n_words long, n_removed long, text string"
+    return map_shards(marked, partial(_drop_words, keep_layout), schema, shard_bytes)
 
 
 def _anchor_length(window: int) -> int:
@@ -183,15 +196,19 @@ def _match_shard(pieces: pa.Table, window: int) -> Columns:
     }
 
 
-def _drop_words(shard: pa.RecordBatch) -> Columns:
+def _drop_words(keep_layout: bool, shard: pa.RecordBatch) -> Columns:
     offsets, words = split_words(shard["text"], VERBATIM)
     per_doc, starts = unpack_lists(shard["starts"])
     first_word = offsets[owners_of(per_doc)]
     kept = ~covered(len(words), first_word + starts, first_word + unpack_lists(shard["ends"])[1])
     kept_offsets = offsets_of(kept)[offsets]
+    if keep_layout:
+        texts = cut_out_words(shard["text"], VERBATIM, ~kept)
+    else:
+        texts = join_words(kept_offsets, words.filter(kept))
     return {
         "doc_id": shard["doc_id"],
         "n_words": np.diff(offsets),
         "n_removed": np.diff(offsets - kept_offsets),
-        "text": join_words(kept_offsets, words.filter(kept)),
+        "text": texts,
     }

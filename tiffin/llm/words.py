@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tiffin.llm.arrays import binary_array, offsets_of, unpack_binary
+from tiffin.llm.arrays import binary_array, covered, offsets_of, unpack_binary
 
 # An odd 64-bit multiplier, the golden ratio's fraction.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -63,9 +63,8 @@ def split_words(texts: pa.Array, rule: WordRule) -> tuple[np.ndarray, pa.Array]:
     raw = data.tobytes()
     starts, ends = _word_bounds(raw, bounds, rule)
     letters = raw.translate(bytes(range(256)).lower() if rule.lower else None, rule.separators)
-    return np.searchsorted(starts, bounds), binary_array(
-        offsets_of(ends - starts), np.frombuffer(letters, np.uint8)
-    )
+    words = binary_array(offsets_of(ends - starts), np.frombuffer(letters, np.uint8))
+    return np.searchsorted(starts, bounds), words
 
 
 def count_words(texts: pa.Array, rule: WordRule) -> np.ndarray:
@@ -80,6 +79,16 @@ def join_words(offsets: np.ndarray, words: pa.Array) -> pa.Array:
     return joined.view(pa.large_string())
 
 
+def cut_out_words(texts: pa.Array, rule: WordRule, unwanted: np.ndarray) -> pa.Array:
+    """The texts without the words that are marked ``unwanted``, each with the separators that follow it."""
+    bounds, data = unpack_binary(texts, np.uint8)
+    starts = _word_bounds(data.tobytes(), bounds, rule)[0]
+    text_ends = bounds[np.searchsorted(bounds, starts, side="right")]
+    ends = np.minimum(np.append(starts, len(data))[1:], text_ends)
+    kept = ~covered(len(data), starts[unwanted], ends[unwanted])
+    return binary_array(offsets_of(kept)[bounds], data[kept]).view(pa.large_string())
+
+
 def word_fingerprints(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every batch."""
     hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
