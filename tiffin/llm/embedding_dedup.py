@@ -96,10 +96,8 @@ def _compare_all(vectors: DataFrame, threshold: float, tile_values: int, scratch
         .agg(F.collect_list(F.struct("first_id", "copies", "embedding")).alias("members"))
         .selectExpr("tile", "members.first_id", "members.copies", "flatten(members.embedding) AS embedding")
     )
-    meetings = _neighbouring_tiles(cells).join(tiles, "tile")
-    meetings = (
-        meetings.withColumn("pair", F.to_json(F.sort_array(F.array("tile", "other")))).drop("tile", "other")
-    )
+    pair = F.to_json(F.sort_array(F.array("tile", "other")))
+    meetings = _neighbouring_tiles(cells).join(tiles, "tile").withColumn("pair", pair).drop("tile", "other")
     compare = partial(_compare_tiles, axes, threshold)
     return map_groups(meetings.groupBy("pair"), compare, "first_id long, n_links long, root long")
 
@@ -204,9 +202,8 @@ def _compare_tiles(axes: dict[int, np.ndarray], threshold: float, pair: pa.Table
     """Compare two tiles, or one with itself, and sum up the links per vector instead of listing them."""
     tiles = [_Tile(pair.slice(row, 1), axes) for row in range(len(pair))]
     ours, theirs = tiles[0], tiles[-1]
-    ids, copies = np.concatenate([tile.ids for tile in tiles]), np.concatenate(
-        [tile.copies for tile in tiles]
-    )
+    ids = np.concatenate([tile.ids for tile in tiles])
+    copies = np.concatenate([tile.copies for tile in tiles])
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(ours.ids), _STRIP):
         strip = np.arange(start, min(start + _STRIP, len(ours.ids)))

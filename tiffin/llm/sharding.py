@@ -107,9 +107,8 @@ def _width(axis: str) -> Column:
 def _with_units(rows: DataFrame, axes: Sequence[str], heaviest_group: float) -> DataFrame:
     """Add the row that each row moves with, ``unit_id``, and the ``weight`` of all that move with it."""
     groups = rows.groupBy("text_hash").agg(
-        F.sum("size").alias("group_size"), F.min_by(
-            "row_id", F.struct("doc_id", *axes, "row_id")
-        ).alias("first_row")
+        F.sum("size").alias("group_size"),
+        F.min_by("row_id", F.struct("doc_id", *axes, "row_id")).alias("first_row"),
     )
     whole = F.col("group_size") <= heaviest_group
     return lookup(rows, groups, ["text_hash"]).select(

@@ -61,15 +61,14 @@ def decode_record(data: bytes) -> Record:
     if not version.startswith("WARC/") or not 0 <= length <= len(rest) or rest[length:].strip():
         raise ValueError(f"Not exactly one WARC record: {data[:40]!r}")
     block = rest[:length]
+    has_http_header = fields.get("content-type", "").startswith("application/http")
     return Record(
         _page_id(fields.get("warc-record-id", "")),
         fields.get("warc-target-uri"),
         fields.get("warc-type"),
         fields.get("warc-payload-digest", "").partition(":")[2] or None,
         _page_id(fields.get("warc-refers-to", "")),
-        block.partition(_BLANK_LINE)[2] if fields.get(
-            "content-type", ""
-        ).startswith("application/http") else block,
+        block.partition(_BLANK_LINE)[2] if has_http_header else block,
     )
 
 
@@ -89,9 +88,8 @@ def scan_members(archive: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
 
 
 def _header(first_line: str, fields: dict) -> bytes:
-    return "\r\n".join(
-        [first_line, *[f"{name}: {value}" for name, value in fields.items()]]
-    ).encode() + _BLANK_LINE
+    lines = [first_line, *[f"{name}: {value}" for name, value in fields.items()]]
+    return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
 def _record_id(crawl: str, page_id: int) -> str:
