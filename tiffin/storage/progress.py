@@ -26,7 +26,7 @@ class Progress:
         batch: the number of its latest batch, 0 before the first.
         cursors: how far it has read each input, as a time, a source id or another table's batch number.
         last_id: the greatest ``id`` stored so far.
-        rows_written: how many rows it has loaded in all, superseded ones included.
+        rows_written: how many rows it has loaded in all, superseded and merged ones included.
         has_updates: whether a later folder may hold a newer row for a key.
         folders: the folders that hold its table's rows.
         layout: the table's columns and key as JSON, so that upkeep can open it without knowing the load.

@@ -10,7 +10,8 @@ rerun starts from the same state as it did. No file is ever overwritten or delet
     <layer>/<table>/batch=<n>/outcome=released/   the keys of earlier pending rows that this batch took up
     <layer>/progress/<table>/<n>/                 cursors, and the folders that count
 
-Each table has one writer at a time.
+Each table has one writer at a time. Now and then it merges its recent batches, so the folders that count grow
+only with the logarithm of the number of loads.
 """
 
 import logging
@@ -18,6 +19,7 @@ from collections.abc import Collection, Mapping
 from copy import copy
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,6 +42,9 @@ Cursors = Mapping[str, Cursor | Column]
 # From this many rows on, shuffling a table costs more than finding out that a batch is small.
 LARGE_TABLE = 10_000_000
 
+# A writer merges at least this many recent batches at once.
+MERGED_BATCHES = 16
+
 LOADED, REJECTED, PENDING, RELEASED = OUTCOMES = "loaded", "rejected", "pending", "released"
 
 _MARKS = "reason string, record string, waiting_for string"
@@ -158,12 +163,14 @@ class Table:
     ) -> None:
         """Add rows whose keys are not stored yet. ``released`` pending rows, by default all, wait no more."""
         self._commit(rows, self._folders(LOADED, REJECTED), cursors, released)
+        self._merge_recent()
 
     def upsert(
         self, rows: DataFrame, cursors: Cursors | None = None, released: DataFrame | None = None
     ) -> None:
         """Like `append`, but a row replaces a stored one with the same key, whose ``id`` it must bear."""
         self._commit(rows, self._folders(LOADED, REJECTED), cursors, released, may_overwrite=True)
+        self._merge_recent()
 
     def requeue(self, rows: DataFrame) -> None:
         """Like `append`, but the rejects among ``rows`` take the place of the whole quarantine."""
@@ -179,18 +186,32 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reads meet few files and no superseded rows."""
-        loaded = self.read()
-        if self.spec.key:
-            # Rows that came together stay together, so scans can go on skipping files by time.
-            loaded = loaded.repartitionByRange("load_batch", *self.spec.key)
-        quarantine = self._scan(REJECTED, f"{self.spec.stored_columns}, {_MARKS}")
-        self._commit(stack([loaded, quarantine, self.pending()]), [], keep_load_batch=True)
+        self._rewrite(after_batch=0)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may clear once their readers are done."""
         unused = sorted(set(self._find("batch=*")) - set(self.progress.folders))
         return [self._path(name) for name in unused if _batch(name) < self.progress.batch]
 
+    def _merge_recent(self) -> None:
+        if boundary := merge_boundary({_batch(name) for name in self.progress.folders}):
+            self._rewrite(boundary)
+
+    def _rewrite(self, after_batch: int) -> None:
+        """Merge the batches after a stored one. Rows keep their ``load_batch``, and readers their place."""
+        loaded = self.read(after_batch)
+        if self.spec.key:
+            # Rows that came together stay together, so scans can go on skipping files by time.
+            loaded = loaded.repartitionByRange("load_batch", *self.spec.key)
+        pending = self.pending().where(F.col("load_batch") > after_batch)
+        kept = [name for name in self.progress.folders if _batch(name) <= after_batch]
+        # A release must last as long as an earlier batch may hold its pending row.
+        marked = [
+            self._scan(outcome, f"{self.spec.stored_columns}, {_MARKS}", after_batch)
+            for outcome in ([REJECTED, RELEASED] if kept else [REJECTED])
+        ]
+        self._commit(stack([loaded, pending, *marked]), kept, keep_load_batch=True)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -301,6 +322,19 @@ class Table:
         return self.layer.folder.path(f"{self.spec.name}/{name}")
 
 
+def merge_boundary(batches: Collection[int]) -> int | None:
+    """The batch after which all are due to be merged, if any is.
+
+    The gap before a batch's number tells how many loads it holds. A merge must hold `MERGED_BATCHES` times as
+    many as its first batch, so a row is seldom rewritten. The oldest batch, often most of the table, stays.
+    """
+    ordered = sorted(batches)
+    for boundary, first in pairwise(ordered[: 1 - MERGED_BATCHES]):
+        if (first - boundary) * MERGED_BATCHES <= ordered[-1] - boundary:
+            return boundary
+    return None
+
+
 def _part(folder: str, level: str) -> str | None:
     return dict(name.split("=", 1) for name in folder.split("/") if "=" in name).get(level)
 
