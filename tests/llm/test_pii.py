@@ -52,6 +52,9 @@ def planted(rng: random.Random) -> tuple[str, list[tuple]]:
             ("the ssn is ", f"{digits(3)}-{digits(2)}-{digits(4)}", "national_id"),
             ("set password=", f"abcdefg{digits(9)}", "secret"),
             ("ask Dr. ", rng.choice(["Quill", "Marrow Tusk"]), "name"),
+            (rng.choice(["frag Frau ", "avec Monsieur ", "con la Señora "]), "Quillé", "name"),
+            ("set token=", f"ab{digits(14)}cdef{digits(4)}gh", "secret"),
+            (f"card {digits(6)} ", short_card, "card"),
             ("we met ", f"{rng.choice(['Alice', 'Jürgen'])} Finch", "name"),
             ("it came from ", f"10.{digits(1)}.{digits(2)}.9", "ip"),
             ("see invoice ", f"9{digits(12)}", None),
@@ -77,6 +80,17 @@ def test_strict_spans_are_those_of_the_plain_patterns(parts):
     assert [span[:3] for span in find_spans(text) if span.strict] == plain_strict_spans(text)
 
 
+def test_cards_side_by_side_are_each_proposed():
+    for card in ("4111111111111111", "4111 1111 1111 1111"):
+        width = len(card)
+        expected = [("card", 0, width, False), ("card", width + 1, 2 * width + 1, False)]
+        assert find_spans(f"{card} {card}") == expected
+
+
+def test_digits_inside_a_secret_do_not_hide_it():
+    assert find_spans("token=ab12345678901234cd") == [("secret", 6, 24, False)]
+
+
 def test_long_runs_take_linear_time():
     runs = ("a", "1", "1.", "a@", "+1", "(", "Anna ", "a.", "key=", "AKIA", "1 ")
     assert len(find_spans(" [at] @ ".join(run * 100_000 for run in runs))) < 100_000

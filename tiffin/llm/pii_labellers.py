@@ -21,6 +21,9 @@ GIVEN_NAMES = """
     Susan Thomas Ursula William Wolfgang
 """.split()
 
+# Titles that a name follows, in the same languages.
+TITLES = tuple("Dr. Frau Herr Madame Miss Monsieur Mr. Mrs. Ms. Prof. Señor Señora".split())
+
 # Capitalised words that make a name that of a place, an institution or a document.
 IMPERSONAL_WORDS = """
     Act Agreement Airport Avenue Bank College Commons Company Corporation County Foundation Hospital Inc
@@ -96,6 +99,7 @@ _DIGITS = tuple("0123456789")
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _NAME_WORD = "[A-ZÀ-Þ][a-zß-ÿ]++"
+_TITLE = "|".join(map(re.escape, TITLES))
 
 # Looking back for the word's start, and not ahead, lets the search skip to the next capital.
 _GIVEN_NAME = "|".join(rf"{name}(?<!\w{name})" for name in GIVEN_NAMES)
@@ -116,6 +120,8 @@ _FORMATS = (
         lambda value: 16 <= len(_digits(value)) <= 19 and _passes_luhn(value),
         lambda value: 13 <= len(_digits(value)) <= 19,
     ),
+    # A card beside another number, with which the pattern above runs it together.
+    _Format("card", _DIGITS, r"\b[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3})\b", is_candidate=_passes_luhn),
     _Format("phone", ("+",), r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(_digits(value)) <= 15),
     _Format("phone", _DIGITS, r"(?<![\w.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     _Format("national_id", _DIGITS, r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
@@ -125,13 +131,13 @@ _FORMATS = (
         ("=", ":"),
         r"(?i)(?:key|passwd|password|pwd|secret|token)[\"']? ?[=:] ?[\"']?([\w+/-]{8,}+)",
     ),
-    _Format("name", ("Mr", "Ms", "Dr", "Prof"), rf"\b(?:Mrs?|Ms|Dr|Prof)\. ({_NAME_WORD}(?: {_NAME_WORD})?)"),
+    _Format("name", TITLES, rf"\b(?:{_TITLE}) ({_NAME_WORD}(?: {_NAME_WORD})?)"),
     _Format("name", (" ",), rf"(?:{_GIVEN_NAME})(?: {_NAME_WORD}){{1,2}}"),
 )
 
 
 def find_spans(text: str) -> list[Span]:
-    """All strict spans, and the other candidates that overlap neither those nor each other."""
+    """All strict spans, and the candidates that overlap none. Of two that overlap, the longer stays."""
     found = list(_emails(text))
     for kind, hints, pattern, is_strict, is_candidate in _FORMATS:
         if any(hint in text for hint in hints):
@@ -141,7 +147,7 @@ def find_spans(text: str) -> list[Span]:
                     found.append(Span(kind, *match.span(group), is_strict(match[group])))
 
     spans, taken = [], bytearray(len(text) if found else 0)
-    for span in sorted(found, key=lambda span: not span.strict):
+    for span in sorted(found, key=lambda span: (not span.strict, span.start - span.end)):
         if span.strict or 1 not in taken[span.start : span.end]:
             taken[span.start : span.end] = b"\x01" * (span.end - span.start)
             spans.append(span)
