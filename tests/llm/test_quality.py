@@ -1,5 +1,7 @@
 """The classifier against labels that it has never seen."""
 
+from itertools import cycle, islice
+
 import pytest
 
 from tests.llm.support import by_id, cluttered, documents, odd_texts
@@ -51,6 +53,45 @@ def test_junk_and_abuse_go_and_other_rows_stay_whole(spark, model):
     assert values(filter_quality(docs, model, blocklist=[]), "doc_id") == [0, 1, 4]
 
 
+def insulted(n_words: int, *places: int) -> str:
+    """Prose with an insult, made up for the test, as the word at each of the ``places``."""
+    words = islice(cycle(PROSE.split()), n_words)
+    return " ".join("idiot" if place in places else word for place, word in enumerate(words))
+
+
+def test_clean_text_does_not_hide_an_abusive_passage(spark, labelled, model):
+    good = labelled.where("quality = 1 AND toxic = 0").orderBy("doc_id").collect()
+    words = " ".join(dict.fromkeys(row.text for row in good)).split()[:20_000]
+    assert len(words) == 20_000
+    # The insults are made up for the test.
+    passage = "You are a stupid idiot, and your work is worthless."
+    texts = [" ".join([*words[:place], passage, *words[place:]]) for place in (0, 9_995, 20_000)]
+    docs = documents(spark, [" ".join(words), *texts])
+    assert values(classify_quality(docs, model).where("abusive"), "doc_id") == [1, 2, 3]
+    assert values(filter_quality(docs, model), "doc_id") == [0]
+
+
+def test_insults_count_when_dense_or_beyond_chance_but_not_when_stray(spark, model):
+    abusive = [
+        insulted(20_000, 5_000, 5_029),
+        insulted(20_000, 5_000, 5_150, 5_299),
+        insulted(20_000, 5_000, 5_050, 5_350, 5_399),
+        insulted(20_000, *range(0, 20_000, 2_000)),
+        insulted(240, 0, 239),
+    ]
+    stray = [
+        insulted(20_000, 5_000, 5_030),
+        insulted(20_000, 5_000, 5_150, 5_300),
+        insulted(2_000, 0, 1_999),
+        *[insulted(3, 1)] * 3,
+        None,
+    ]
+    docs = documents(spark, abusive + stray)
+    assert values(classify_quality(docs, model).where("abusive"), "doc_id") == [0, 1, 2, 3, 4]
+    in_one_batch = docs.coalesce(1).localCheckpoint()
+    assert values(filter_quality(in_one_batch, model, threshold=0), "doc_id") == list(range(5, 12))
+
+
 def test_odd_and_repeated_rows_are_each_scored(spark):
     docs = documents(spark, odd_texts())
     scores = values(classify_quality(cluttered(docs.union(docs))), "doc_id", "quality")

@@ -75,6 +75,12 @@ STOP_WORDS = """
 
 _ABUSIVE_WORDS, _ABUSIVE_SHARE = 2, 0.01
 
+# Two stray terms can meet in a long clean text, so a mere pair must lie within a sentence or two.
+_PAIR_WINDOW = 30
+
+# Clean text has a term up to once in 10,000 words. A count that this gives so seldom is no accident.
+_STRAY_RATE, _STRAY_CHANCE = 1e-4, 1e-3
+
 _DIMENSIONS = 1 << 16
 _PENALTY = 0.05
 
@@ -121,9 +127,12 @@ def classify_quality(
     """Score every row with ``model``, or with one trained on these rows. Other columns are ignored.
 
     The result has ``doc_id``; ``quality``, the probability that the text is well-formed prose; ``abusive``,
-    whether at least two of its words and one in a hundred are on the lower-case ``blocklist``; and ``keep``,
-    whether the quality reaches ``threshold`` and the text is not abusive. `blocklist.learn_blocklist` extends
-    the default list to a corpus's own languages.
+    whether it has too many words of the lower-case ``blocklist``; and ``keep``, whether the quality reaches
+    ``threshold`` and the text is not abusive. `blocklist.learn_blocklist` extends the default list to a
+    corpus's own languages.
+
+    Too many are two within 30 words, three or more that make up one in a hundred of any passage, or two or
+    more that are far above what chance gives a clean text of that length.
     """
     judge = partial(_judge, (model or train_quality_model(docs)).scorer, threshold, list(blocklist))
     return map_shards(
@@ -187,6 +196,11 @@ class _Profile:
         """The share of each text's words that match one of the ``terms``, case and punctuation aside."""
         return self.mean(matches(self.bare, terms))
 
+    def occurrences(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The text, and the place among all texts' words, of each word that matches one of the ``terms``."""
+        places = np.flatnonzero(matches(self.bare, terms)[self.words.codes])
+        return self.owners[places], places
+
     def votes(self) -> np.ndarray:
         """One row per text, and one column per labeller."""
         classes, commonest = self.word_classes, np.zeros(len(self.n_words), np.int64)
@@ -267,9 +281,34 @@ def _examples(shard: pa.RecordBatch) -> Columns:
     }
 
 
+def _dense(texts: np.ndarray, places: np.ndarray, least_hits: int, words_per_hit: int) -> np.ndarray:
+    """The texts with a passage, of any length, of ``least_hits`` or more and one per ``words_per_hit``."""
+    # A passage is dense if its last hit lags less than one step more behind that pace than its first.
+    # Texts are moved so far apart that no passage across two is.
+    lag = places + (texts * (len(places) + 1) - np.arange(len(places))) * words_per_hit
+    ends = np.arange(least_hits - 1, len(places))
+    best_start = np.maximum.accumulate(lag)[: len(ends)]
+    return texts[ends[lag[ends] - best_start < words_per_hit]]
+
+
+def _beyond_chance(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Whether strays hardly explain each count: ``k`` or more have a chance below ``expected ** k / k!``."""
+    log_factorials = np.cumsum(np.log(np.arange(hits.max(initial=0) + 1).clip(1)))
+    expected = _STRAY_RATE * np.maximum(n_words, 1)
+    return hits * np.log(expected) - log_factorials[hits] <= np.log(_STRAY_CHANCE)
+
+
+def _abusive(profile: _Profile, blocklist: list[str]) -> np.ndarray:
+    texts, places = profile.occurrences(blocklist)
+    hits = np.bincount(texts, minlength=len(profile.n_words))
+    abusive = (hits >= _ABUSIVE_WORDS) & _beyond_chance(hits, profile.n_words)
+    abusive[_dense(texts, places, _ABUSIVE_WORDS, _PAIR_WINDOW // _ABUSIVE_WORDS)] = True
+    abusive[_dense(texts, places, _ABUSIVE_WORDS + 1, round(1 / _ABUSIVE_SHARE))] = True
+    return abusive
+
+
 def _judge(scorer: LinearScorer, threshold: float, blocklist: list[str], texts: pa.Array) -> Columns:
     profile = _Profile(texts)
     quality = scorer.probabilities(profile.features()) * (profile.n_words > 0)
-    insults = profile.share_in(blocklist)
-    abusive = (insults >= _ABUSIVE_SHARE) & (np.rint(insults * profile.n_words) >= _ABUSIVE_WORDS)
+    abusive = _abusive(profile, blocklist)
     return {"quality": quality, "abusive": abusive, "keep": (quality >= threshold) & ~abusive}
