@@ -2,12 +2,14 @@
 
 from itertools import cycle, islice
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import by_id, cluttered, documents, odd_texts
 from tests.support import values
 from tiffin.llm.corpus import read_table
-from tiffin.llm.quality import classify_quality, filter_quality, train_quality_model
+from tiffin.llm.quality import _Profile, classify_quality, filter_quality, train_quality_model
 
 PROSE = "The ferry leaves at dawn, and most of the passengers sleep. It is a quiet trip to the islands."
 
@@ -92,6 +94,23 @@ def test_insults_count_when_dense_or_beyond_chance_but_not_when_stray(spark, mod
     assert values(filter_quality(in_one_batch, model, threshold=0), "doc_id") == list(range(5, 12))
 
 
+def test_rare_words_of_a_long_text_are_trained_on_and_scored(spark):
+    words = [f"w{number:05d}" for number in range(5_000)]
+    learned = train_quality_model(documents(spark, [" ".join(words)]))
+    assert np.count_nonzero(learned.scorer.weights) > 4_500
+    docs = documents(spark, [" ".join(words), " ".join([*words[:-1], "w99999"])])
+    scores = by_id(classify_quality(docs, learned))
+    assert scores[0].quality != scores[1].quality
+
+
+def test_a_row_holds_each_hashed_feature_once():
+    text = " ".join(f"w{number:06d}" for number in range(160_000))
+    features = _Profile(pa.array([text])).features()
+    assert 50_000 < len(features.indices) == len(set(features.indices)) <= 65_536
+    # Each word gives the root of its share; the one shape, the one length and the intercept give 1 each.
+    assert features.values.sum() == pytest.approx(400 + 3)
+
+
 def test_odd_and_repeated_rows_are_each_scored(spark):
     docs = documents(spark, odd_texts())
     scores = values(classify_quality(cluttered(docs.union(docs))), "doc_id", "quality")

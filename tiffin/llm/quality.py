@@ -84,9 +84,6 @@ _STRAY_RATE, _STRAY_CHANCE = 1e-4, 1e-3
 _DIMENSIONS = 1 << 16
 _PENALTY = 0.05
 
-# A feature needs this share of a text's words, so that a text has a few hundred at most.
-_LEAST_SHARE = 0.01
-
 
 class QualityModel(NamedTuple):
     """What was learned about good texts, the `FAULTS` and the `LABELLERS`, and the scorer that follows."""
@@ -228,7 +225,10 @@ class _Profile:
         return np.column_stack(columns)
 
     def features(self) -> Features:
-        """The roots of the shares of each word, word shape and word length, and how much a text repeats."""
+        """The roots of the shares of each word, word shape and word length, and how much a text repeats.
+
+        Features that hash alike are summed, so a row has no more entries than there are dimensions.
+        """
         shapes = self.word_classes.astype(np.int64) << 2 | self.marks
         texts = np.arange(len(self.n_words))
         bag_share = self.bag_count / self.n_words[self.bag_text]
@@ -244,11 +244,11 @@ class _Profile:
             for family, (_, kinds, _) in enumerate(families)
         ]
         rows, shares = (np.concatenate([family[part] for family in families]) for part in (0, 2))
-        kept = np.flatnonzero(shares >= _LEAST_SHARE)
-        indices = (np.concatenate(names)[kept] % np.uint64(_DIMENSIONS)).astype(np.int64)
-        in_order = np.argsort(rows[kept] * _DIMENSIONS + indices)
-        offsets = np.searchsorted(rows[kept][in_order], np.arange(len(texts) + 1))
-        return Features(offsets, indices[in_order], np.sqrt(shares[kept][in_order]).astype(np.float32))
+        indices = (np.concatenate(names) % np.uint64(_DIMENSIONS)).astype(np.int64)
+        cells, cell_of = np.unique(rows * _DIMENSIONS + indices, return_inverse=True)
+        offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * _DIMENSIONS)
+        values = np.bincount(cell_of, np.sqrt(shares))
+        return Features(offsets, cells % _DIMENSIONS, values.astype(np.float32))
 
     def _share(self, texts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(texts, weights, len(self.n_words)) / np.maximum(self.n_words, 1)
