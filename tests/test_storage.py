@@ -11,8 +11,7 @@ from tests.support import assert_same_rows, at, defined, frame, values
 from tiffin.functions.calendar import timestamp
 from tiffin.operators.joins import narrow_to_keys
 from tiffin.plans.replays import LoadStopped, StoppingProgressLog, late_parent_retry
-from tiffin.storage import Increment, Layer, TableSpec
-from tiffin.storage.table import merge_boundary
+from tiffin.storage import Increment, Layer, Table, TableSpec
 
 NAMES = TableSpec("names", "id bigint, name string", key=("id",))
 COPIES = TableSpec("copies", "id bigint, name string", key=("id",))
@@ -118,53 +117,61 @@ def test_compaction_changes_no_row_and_no_reader_position(spark, root, reopen, n
     assert files < set(Path(root).rglob("*.parquet"))
 
 
-def test_many_loads_leave_few_batches_and_rewrite_a_row_seldom():
-    loads_in, rewritten = {}, 0
-    for _ in range(100_000):
-        number = max(loads_in, default=0) + 1
-        loads_in[number] = 1
-        if boundary := merge_boundary(loads_in):
-            loads_in[number + 1] = sum(loads_in.pop(batch) for batch in list(loads_in) if batch > boundary)
-            rewritten += loads_in[number + 1]
-        assert len(loads_in) < 100
-    assert loads_in[1] == 1 and rewritten <= 4 * 100_000
+def test_loads_write_a_row_once_and_leave_merging_to_compaction(spark, root, reopen, names):
+    table, rows = reopen(), [(key, f"n{key}") for key in range(1, 19)]
+    for key, name in rows:
+        (table.append if key % 2 else table.upsert)(names((key, name)))
+    assert spark.read.parquet(f"{root}/names").count() == reopen().batch_count == 18
+    assert reopen().unused_folders() == []
 
+    table.compact()
+    assert reopen().batch_count == 1 and set(values(reopen().published())) == set(rows)
 
-def test_a_reader_that_lags_behind_merges_gets_each_change_once(monkeypatch, reopen, names):
-    monkeypatch.setattr("tiffin.storage.table.MERGED_BATCHES", 3)
+
+def test_a_reader_that_lags_behind_merges_gets_each_change_once(reopen, names):
     table = reopen()
     table.upsert(names((1, "a"), (2, "b")))
     table.upsert(names((1, "read"), (3, "c")))
     read_until = table.progress.batch
     table.upsert(names((2, "stale"), (4, "d")))
     table.upsert(names((2, "new"), (3, None)))
+    table.compact()
 
-    assert reopen().batch_count == 2
+    assert reopen().batch_count == 1
     assert values(reopen().published()) == [(1, "read"), (2, "new"), (3, None), (4, "d")]
     assert values(reopen().read(read_until), "id", "name") == [(2, "new"), (3, None), (4, "d")]
     table.upsert(names((4, "later")))
     assert values(reopen().read(read_until), "id", "name") == [(2, "new"), (3, None), (4, "later")]
 
 
-def test_a_merge_keeps_rejects_and_releases(monkeypatch, spark, reopen, names):
+def test_a_merge_keeps_rejects_and_releases(spark, reopen, names):
     def load(released: list[int], *rows: tuple) -> None:
         marked = frame(spark, "id bigint, name string, reason string, waiting_for string", rows)
         table.append(marked, released=names(*[(key, None) for key in released]))
 
-    monkeypatch.setattr("tiffin.storage.table.MERGED_BATCHES", 2)
     table = reopen()
     load([], (1, "a", None, "x"), (2, "b", None, "x"), (3, "c", None, "z"), (8, "h", "bad", None))
     load([1, 2], (1, "a", None, None), (2, "b", None, "y"), (4, "d", None, "w"))
     load([4], (4, "d", None, None), (9, "i", "worse", None))
+    table.compact()
 
-    assert reopen().batch_count == 2
+    assert reopen().batch_count == 1
     assert values(reopen().published()) == [(1, "a"), (4, "d")]
     assert values(reopen().pending(), "id", "waiting_for") == [(2, "y"), (3, "z")]
     assert values(reopen().rejected(), "reason") == ["bad", "worse"]
 
 
 def test_merges_between_runs_change_no_result(monkeypatch, spark, small_feeds):
-    monkeypatch.setattr("tiffin.storage.table.MERGED_BATCHES", 2)
+    def compacting(write):
+        def write_and_compact(table, *args, **kwargs) -> None:
+            write(table, *args, **kwargs)
+            if table.batch_count > 1:
+                table.compact()
+
+        return write_and_compact
+
+    monkeypatch.setattr(Table, "append", compacting(Table.append))
+    monkeypatch.setattr(Table, "upsert", compacting(Table.upsert))
     loaded = late_parent_retry(spark, small_feeds)
     assert_same_rows(loaded.toArrow(), defined(small_feeds, "late_parent_retry"))
 
