@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import binary_array, list_array, offsets_of, run_starts, unpack_binary
 from tiffin.llm.corpus import texts_of
-from tiffin.llm.scratch import Scratch
+from tiffin.llm.scratch import Scratch, write_setting
 from tiffin.llm.tasks import (
+    SHARD_BYTES,
     Columns,
     map_batches,
     map_cogroups,
@@ -34,6 +35,8 @@ from tiffin.session import spread
 # A bucket is asked for about this many keys at most.
 _BUCKET_KEYS = 1 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A count takes one byte. From this value on, the byte only says that eight more are stored apart.
 _LARGE = 255
 
@@ -70,8 +73,9 @@ class BlockedCorpus:
         flag = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
         texts = spread(texts_of(docs, flag.alias("counted")), "doc_id")
         blocks = map_shards(texts, lambda shard: _pack_block(shard, rule), _BLOCK_SCHEMA, block_bytes)
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
         self._scratch = scratch
-        self._blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._blocks = scratch.store(numbered, large_rows=True)
         self.n_words, self.n_docs, self.n_counted_docs = self._blocks.selectExpr(
             "coalesce(sum(n_words), 0)",
             "coalesce(sum(size(doc_ids)), 0)",
@@ -90,7 +94,8 @@ class BlockedCorpus:
 
         questions = map_batches(self._blocks, ask, f"{_COUNTS_SCHEMA}, keys binary")
         schema = f"{_COUNTS_SCHEMA}, distinct_keys long, total long"
-        return self._scratch.store(map_numbered_groups(questions, "bucket", buckets, _answers, schema))
+        with write_setting(self._blocks.sparkSession, _ARROW_BATCH_BYTES, str(SHARD_BYTES)):
+            return self._scratch.store(map_numbered_groups(questions, "bucket", buckets, _answers, schema))
 
     def with_counts(
         self, counts: Sequence[DataFrame], work: Callable[[Block, list[np.ndarray]], Columns], schema: str

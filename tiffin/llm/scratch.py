@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.session import configure, new_workspace
 
+# Has Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each session with writes under way: their number, and the session's own value of that setting.
-_writing: dict[SparkSession, tuple[int, str]] = {}
+# Spark decodes thousands of a row group's rows at once, whatever their size.
+_ROW_BY_ROW = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
+
+# For each session and setting with writes under way: their number, and the session's own value.
+_writing: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 _writing_lock = Lock()
 
 
-def store(rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read that."""
+def store(rows: DataFrame, location: str | None = None, *, large_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read that.
+
+    ``large_rows``, of megabytes each, are stored so that a task writes and reads only one at a time.
+    """
     spark = configure(rows.sparkSession)
     location = location or new_workspace(spark)
-    with _releasing_shuffles(spark):
-        rows.write.parquet(location, compression="zstd")
+    layout = _ROW_BY_ROW if large_rows else {}
+    with write_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.options(**layout).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -37,9 +45,9 @@ class Scratch:
         self._tables += 1
         return f"{self._folder}/{self._tables}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
         """Like `store`, but the table lasts only as long as this folder."""
-        return store(rows, self.new_location())
+        return store(rows, self.new_location(), large_rows=large_rows)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -50,18 +58,18 @@ class Scratch:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
+def write_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the last of the writes that need it has ended."""
     with _writing_lock:
-        writes, own_value = _writing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
-        _writing[spark] = writes + 1, own_value
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        writes, own_value = _writing.get((spark, name)) or (0, spark.conf.get(name))
+        _writing[spark, name] = writes + 1, own_value
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         with _writing_lock:
-            writes, own_value = _writing.pop(spark)
+            writes, own_value = _writing.pop((spark, name))
             if writes > 1:
-                _writing[spark] = writes - 1, own_value
+                _writing[spark, name] = writes - 1, own_value
             else:
-                spark.conf.set(_RELEASE_SHUFFLES, own_value)
+                spark.conf.set(name, own_value)
