@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
 from tiffin.llm.blocks import BlockedCorpus, count_totals
@@ -34,3 +35,11 @@ def test_blocks_are_decoded_one_at_a_time(spark):
         assert [group.num_rows for group in row_groups(corpus._blocks)] == [1] * N_BLOCKS
         assert count_totals(count_words(corpus))[1] == 5 * N_BLOCKS
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == own_batch
+
+
+def test_a_task_gets_few_blocks_however_few_the_shuffle_partitions(spark):
+    with Scratch(spark) as scratch:
+        corpus = one_block_per_document(spark, scratch)
+        ids = corpus.with_counts([count_words(corpus)], lambda block, _: {"id": block.doc_ids}, "id long")
+        per_task = [row["count"] for row in ids.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == N_BLOCKS and max(per_task) <= 16

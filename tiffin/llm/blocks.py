@@ -35,6 +35,9 @@ from tiffin.session import spread
 # A bucket is asked for about this many keys at most.
 _BUCKET_KEYS = 1 << 20
 
+# A task sorts about this many blocks with their counts at most, however few partitions the session asks for.
+_BLOCKS_PER_TASK = 4
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A count takes one byte. From this value on, the byte only says that eight more are stored apart.
@@ -76,7 +79,8 @@ class BlockedCorpus:
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
         self._scratch = scratch
         self._blocks = scratch.store(numbered, large_rows=True)
-        self.n_words, self.n_docs, self.n_counted_docs = self._blocks.selectExpr(
+        self._n_blocks, self.n_words, self.n_docs, self.n_counted_docs = self._blocks.selectExpr(
+            "count(*)",
             "coalesce(sum(n_words), 0)",
             "coalesce(sum(size(doc_ids)), 0)",
             "coalesce(sum(size(array_remove(counted, false))), 0)",
@@ -112,7 +116,10 @@ class BlockedCorpus:
             found = [_unpack_counts(answered.filter(pc.equal(answered["number"], n))) for n in numbers]
             return work(_unpack_block(block, 0), found)
 
-        return map_cogroups(self._blocks.groupBy("block"), answers.groupBy("block"), run, schema)
+        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self._n_blocks // _BLOCKS_PER_TASK)
+        sides = [side.repartition(tasks, "block").groupBy("block") for side in (self._blocks, answers)]
+        return map_cogroups(*sides, run, schema)
 
 
 def count_totals(counts: DataFrame) -> tuple[int, int]:
