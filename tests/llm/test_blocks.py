@@ -43,3 +43,11 @@ def test_a_task_gets_few_blocks_however_few_the_shuffle_partitions(spark):
         ids = corpus.with_counts([count_words(corpus)], lambda block, _: {"id": block.doc_ids}, "id long")
         per_task = [row["count"] for row in ids.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == N_BLOCKS and max(per_task) <= 16
+
+
+def test_a_long_table_of_passages_is_stored_in_small_row_groups(spark):
+    passages = spark.range(400_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 512))
+    with Scratch(spark) as scratch:
+        groups = row_groups(scratch.store(passages.toDF("text")))
+    assert sum(group.num_rows for group in groups) == 400_000
+    assert max(group.column(0).total_compressed_size for group in groups) < 20 << 20

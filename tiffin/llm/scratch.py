@@ -11,6 +11,9 @@ from tiffin.session import configure, new_workspace
 # Has Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task holds a whole row group in memory to write or read it, outside the memory that Spark can spill.
+_SMALL_GROUPS = {"parquet.block.size": 16 << 20}
+
 # Spark decodes thousands of a row group's rows at once, whatever their size.
 _ROW_BY_ROW = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
 
@@ -26,7 +29,7 @@ def store(rows: DataFrame, location: str | None = None, *, large_rows: bool = Fa
     """
     spark = configure(rows.sparkSession)
     location = location or new_workspace(spark)
-    layout = _ROW_BY_ROW if large_rows else {}
+    layout = _ROW_BY_ROW if large_rows else _SMALL_GROUPS
     with write_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.options(**layout).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
