@@ -178,6 +178,11 @@ def _stage(load: StagingLoad, layers: Layers, rows: DataFrame) -> None:
 
 def _catch_up(follower: Follower, layers: Layers) -> None:
     with _turn_at(layers.warehouse.folder.location):
+        # Batches that are being staged join this pass. Their children would else be stored twice, first as
+        # pending, and every feed would cost a pass of its own.
+        for load in follower.loads:
+            with _turn_at(layers.staging.folder.path(load.table.name)):
+                pass
         follower.catch_up(layers)
 
 
