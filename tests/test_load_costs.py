@@ -4,8 +4,12 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
-from tests.support import courier, delivery, feed
+import pytest
+
+from tests.support import at, courier, delivery, feed, frame, order, values
+from tiffin.operators.merge import split_contested
 from tiffin.plans import staging, tables
+from tiffin.plans.options import LoadOptions, OnConflict
 from tiffin.streaming import followers, jobs
 
 
@@ -32,3 +36,33 @@ def test_a_follower_waits_for_the_parents_that_are_being_staged(spark, layers, m
         jobs._store(staging.DELIVERIES, layers, [follower], feed(spark, "delivery_feed", [delivery("o1")]))
         parents.result()
     assert seen == [1, 1]
+
+
+def test_only_repeated_and_stored_keys_are_contested(spark):
+    stored = frame(spark, "key bigint", [(1,), (2,)])
+    batch = frame(spark, "key int", [(2,), (3,), (3,), (4,), (None,), (None,)])
+    assert list(map(values, split_contested(stored, batch, ["key"]))) == [[4], [None, None, 2, 3, 3], [2]]
+
+
+def test_a_crowded_bitmap_loses_no_row_and_no_rival(spark):
+    parts = split_contested(spark.range(40), spark.range(500), ["id"], words=1)
+    alone, contested, rivals = map(values, parts)
+    assert alone and sorted(alone + contested) == list(range(500))
+    assert contested[:40] == rivals == list(range(40))
+
+
+@pytest.mark.parametrize("options", [LoadOptions(), LoadOptions(on_conflict=OnConflict.UPDATE)])
+def test_large_batches_keep_the_right_version_of_each_order(spark, layers, monkeypatch, options):
+    def take(*versions):
+        rows = [order(key, update_ts=at(day), fetched_at=at(day)) for key, day in versions]
+        table = layers.staging.table(tables.STG_ORDERS)
+        staging.StagingRun(staging.ORDERS, table, options).take_all(feed(spark, "order_docs", rows))
+        return values(table.read(), "object_id", "update_ts", "id")
+
+    monkeypatch.setattr(staging, "LARGE_BATCH", 1)
+    first = take(("a", "2024-02-01"), ("b", "2024-02-01"), ("b", "2024-02-02"))
+    second = take(("a", "2024-02-03"), ("c", "2024-02-03"), ("d", "2024-02-04"), ("d", "2024-02-04"))
+    days = [3, 2, 3, 4] if options.on_conflict is OnConflict.UPDATE else [1, 1, 3, 4]
+    assert [(key, updated.day) for key, updated, _ in second] == list(zip("abcd", days))
+    ids = [row[2] for row in second]
+    assert ids[:2] == [row[2] for row in first] and len(set(ids) - {None}) == 4

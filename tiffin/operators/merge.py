@@ -9,6 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.session import materialize
+
+# Contested keys are marked in a bitmap of this many 64-bit words, however many they are.
+BITMAP_WORDS = 1 << 19
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name, keeping repeats. A column that a frame lacks is null in its rows."""
@@ -41,6 +46,28 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return top_per_key(rows, key, [F.desc_nulls_last(column) for column in order], 1).drop("place")
 
 
+def split_contested(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of ``batch`` whose key is sure to be new and unique, its other rows, and their stored rivals.
+
+    Only the last two need merging, and finding them shuffles nothing but hashes. A key that merely shares its
+    bit with a contested one is merged too, so a crowded bitmap costs time and never changes a result.
+    """
+    digest = F.xxhash64(*[F.col(name).try_cast(stored.schema[name].dataType) for name in key])
+    word = F.pmod(F.shiftright("_digest", 6), F.lit(words))
+    bit = F.expr("shiftleft(1L, cast(_digest & 63 AS int))")
+    batch, stored = batch.withColumn("_digest", digest), stored.withColumn("_digest", digest)
+
+    holders = batch.selectExpr("_digest", "true AS is_new").union(stored.selectExpr("_digest", "false"))
+    counted = holders.groupBy("_digest").agg(F.count("*").alias("holders"), F.max("is_new").alias("is_new"))
+    contested = counted.where("is_new AND holders > 1").groupBy(word.alias("_word"))
+    bitmap = F.broadcast(materialize(contested.agg(F.bit_or(bit).alias("_bits"))))
+    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    parts = (batch, "left_anti"), (batch, "left_semi"), (stored, "left_semi")
+    return tuple(rows.join(bitmap, marked, how).drop("_digest") for rows, how in parts)
+
+
 def insert_if_absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet: the first write wins."""
     return batch.join(stored.select(*key), list(key), "left_anti")

@@ -27,7 +27,14 @@ from tiffin.operators.constraints import (
 from tiffin.operators.cursors import FIRST_ID_CURSOR, Cursor, after, high_water_mark
 from tiffin.operators.documents import seal_envelope
 from tiffin.operators.ids import row_ids
-from tiffin.operators.merge import first_per_key, insert_if_absent, last_per_key, stack, upsert
+from tiffin.operators.merge import (
+    first_per_key,
+    insert_if_absent,
+    last_per_key,
+    split_contested,
+    stack,
+    upsert,
+)
 from tiffin.plans import tables
 from tiffin.plans.options import DEFAULT_OPTIONS, Follow, LoadOptions, OnConflict
 from tiffin.session import materialize, run_together
@@ -46,6 +53,9 @@ Source = DataFrame | JdbcTable
 # How far a source's clock may be ahead of the polls', time zones included.
 CLOCK_TOLERANCE = timedelta(days=1)
 
+# From this many bulky rows on, shuffling them all costs more than finding those that share a key.
+LARGE_BATCH = 100_000
+
 # Rejects above the largest stored id are read again, and this cursor keeps them from piling up.
 _LAST_REJECTED_ID = "last_rejected_id"
 
@@ -67,6 +77,7 @@ class StagingLoad:
         payload: the columns that are stored together as one JSON object.
         is_document: whether a later version may overwrite the first in update mode.
         inherits: the job's name in an earlier installation, whose cursor it can start from.
+        is_bulky: whether rows are large and most keys come only once.
     """
 
     table: TableSpec
@@ -81,6 +92,7 @@ class StagingLoad:
     payload: tuple[str, ...] = ()
     is_document: bool = False
     inherits: str | None = None
+    is_bulky: bool = False
 
     @property
     def rules(self) -> tuple[Rule, ...]:
@@ -163,6 +175,7 @@ EVENTS = StagingLoad(
     ),
     id_column="id",
     arrival_column="event_ts",
+    is_bulky=True,
 )
 ORDERS = StagingLoad(
     tables.STG_ORDERS,
@@ -181,6 +194,7 @@ ORDERS = StagingLoad(
     ),
     is_document=True,
     inherits="ordersystem_orders",
+    is_bulky=True,
 )
 RESTAURANTS = StagingLoad(
     tables.STG_RESTAURANTS,
@@ -381,11 +395,15 @@ class StagingRun:
         load, key = self.load, self.load.table.key
         new_rejects = enforce(self.table.not_quarantined(rejects), self.options.on_violation, load.table.name)
         stored = self.table.read_for(taken.select(*key))
+        uncontested = []
+        if load.is_bulky and taken.count() >= LARGE_BATCH:
+            *uncontested, taken, stored = split_contested(stored, taken, key)
         if self._overwrites:
             latest = last_per_key(taken, key, (load.time_column, *load.first_by))
             rows = upsert(stored, latest, key, newer=load.time_column)
         else:
             rows = insert_if_absent(stored, load.first_rows(taken), key)
+        rows = stack([*uncontested, rows])
         self._write(
             stack([seal_envelope(rows, load.payload) if load.payload else rows, new_rejects]), cursors
         )
