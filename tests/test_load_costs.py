@@ -10,6 +10,7 @@ from tests.support import at, courier, delivery, feed, frame, order, values
 from tiffin.operators.merge import split_contested
 from tiffin.plans import staging, tables
 from tiffin.plans.options import LoadOptions, OnConflict
+from tiffin.storage import TableSpec
 from tiffin.streaming import followers, jobs
 
 
@@ -66,3 +67,22 @@ def test_large_batches_keep_the_right_version_of_each_order(spark, layers, monke
     assert [(key, updated.day) for key, updated, _ in second] == list(zip("abcd", days))
     ids = [row[2] for row in second]
     assert ids[:2] == [row[2] for row in first] and len(set(ids) - {None}) == 4
+
+
+def test_a_batch_is_parted_by_outcome_without_a_sort(spark, layers):
+    table = layers.staging.table(TableSpec("unsorted_numbers", "id bigint"))
+    table.append(spark.range(10).selectExpr("id", "if(id % 2 = 0, 'even', NULL) AS reason"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = [recent.apply(number).physicalPlanDescription() for number in range(recent.size())]
+    [plan] = [plan for plan in plans if "unsorted_numbers/batch=" in plan]
+    assert "Sort" not in plan
+    assert values(table.read(), "id") == [1, 3, 5, 7, 9] and table.rejected().count() == 5
+
+
+def test_only_invalid_rows_keep_their_raw_copy_between_passes(spark):
+    rows = feed(spark, "delivery_feed", [delivery("sound"), delivery("faulty", tip_sum="lots")])
+    parsed = staging.DELIVERIES.parsed(rows)
+    assert values(parsed, "order_id", "raw.order_id") == [("faulty", "faulty"), ("sound", None)]
+    assert values(staging.DELIVERIES.eligible(parsed), "order_id") == ["sound"]
+    assert values(staging.DELIVERIES.rejects(parsed), "reason") == ["tip_sum"]

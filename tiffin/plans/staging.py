@@ -109,6 +109,10 @@ class StagingLoad:
         rows = source.withColumn("raw", F.struct(*source.drop("reason", "record").columns))
         return self.parse(rows) if self.parse else rows
 
+    def parsed(self, source: DataFrame) -> DataFrame:
+        """The `typed` rows of a feed of text as kept between passes, with ``raw`` only if invalid."""
+        return self.typed(source).withColumn("raw", F.when(~all_hold(self.rules), F.col("raw")))
+
     def after_start(self) -> Column:
         """Whether a typed row lies after the point at which the warehouse's history begins."""
         if self.id_column:
@@ -364,7 +368,7 @@ class StagingRun:
     def _take_after_time(self, source: DataFrame) -> None:
         load, arrival = self.load, self.load.arrival_column
         if load.parse and arrival in self.cursors:
-            typed = materialize(load.typed(source.where(self._may_be_new())))
+            typed = materialize(load.parsed(source.where(self._may_be_new())))
         else:
             typed = load.typed(source)
         taken = load.eligible(typed).where(self._after_cursors())

@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key over several tasks even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write loaded, rejected and pending rows side by side. By default Spark sorts each batch to part them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
