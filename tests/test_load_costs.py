@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, courier, delivery, feed, frame, order, values
 from tiffin.operators.merge import split_contested
@@ -86,3 +87,18 @@ def test_only_invalid_rows_keep_their_raw_copy_between_passes(spark):
     assert values(parsed, "order_id", "raw.order_id") == [("faulty", "faulty"), ("sound", None)]
     assert values(staging.DELIVERIES.eligible(parsed), "order_id") == ["sound"]
     assert values(staging.DELIVERIES.rejects(parsed), "reason") == ["tip_sum"]
+
+
+def test_running_totals_work_out_each_new_fact_once(spark, layers):
+    facts = layers.warehouse.table(TableSpec("facts", "id bigint"))
+    totals = layers.marts.table(TableSpec("totals", "payee bigint, amount bigint", key=("payee",)))
+    lookups = spark.sparkContext.accumulator(0)
+    payee = F.udf(lambda number: lookups.add(1) or number % 2, "bigint")
+
+    def contributions(rows):
+        return rows.select(payee.asNondeterministic()("id").alias("payee"), F.col("id").alias("amount"))
+
+    for start in (0, 4):
+        facts.append(spark.range(start, start + 4, numPartitions=1))
+        followers._advance(totals, facts, contributions, [F.sum("amount").alias("amount")])
+    assert values(totals.published()) == [(0, 12), (1, 16)] and lookups.value == 8

@@ -21,6 +21,7 @@ from tiffin.plans import staging, tables
 from tiffin.plans.staging import StagingLoad
 from tiffin.plans.tables import Layers
 from tiffin.plans.warehouse import SalesLoad, load_warehouse
+from tiffin.session import materialize
 from tiffin.sources.outbox import payment_lines
 from tiffin.storage import Increment, Table, TableSpec
 
@@ -193,7 +194,8 @@ def _advance(
     """Fold the rows of ``source`` that ``totals`` does not include yet into it."""
     news, key = Increment(totals, source), totals.spec.key
     if news.has_news():
-        added = contributions(news.new_rows(source.spec))
+        # Summed first, since finding the totals that are touched would join all the new facts again.
+        added = materialize(contributions(news.new_rows(source.spec)).groupBy(*key).agg(*measures))
         totals.upsert(accumulate(totals.read_for(added.select(*key)), added, key, measures), news.cursors)
 
 

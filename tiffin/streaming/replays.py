@@ -40,7 +40,7 @@ def replay(
     feeds, work = Feeds(spark, source_dir), Folder(spark, new_workspace(spark))
     for load in loads:
         parts = feeds[load.feed].withColumn("part", run_number(F.col(load.arrival_column), cuts))
-        parts.write.partitionBy("part").parquet(work.path(f"history/{load.feed}"))
+        parts.write.partitionBy("part").parquet(work.path(f"history/{load.feed}"), compression="zstd")
         work.create(f"inbox/{load.feed}")
 
     for part in range(1, len(cuts) + 2):
