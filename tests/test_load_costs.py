@@ -2,12 +2,13 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, courier, delivery, feed, frame, order, values
+from tests.support import at, courier, delivery, feed, frame, order, user, values
 from tiffin.operators.merge import split_contested
 from tiffin.plans import staging, tables
 from tiffin.plans.options import LoadOptions, OnConflict
@@ -102,3 +103,15 @@ def test_running_totals_work_out_each_new_fact_once(spark, layers):
         facts.append(spark.range(start, start + 4, numPartitions=1))
         followers._advance(totals, facts, contributions, [F.sum("amount").alias("amount")])
     assert values(totals.published()) == [(0, 12), (1, 16)] and lookups.value == 8
+
+
+def test_a_first_load_parses_each_exported_line_once_and_leaves_no_copy(spark, layers):
+    # The users and the cut line are made up for the test.
+    lines = feed(spark, "user_export", [user("u1"), user("u2"), user("u3") | {"doc": '{"_id":'}])
+    reads, shared = spark.sparkContext.accumulator(0), Path(spark.conf.get("spark.checkpoint.dir"))
+    counted = F.udf(lambda line: reads.add(1) or line, "string").asNondeterministic()
+    before = set(shared.glob("tiffin-*"))
+    table = staging.stage(staging.USERS, lines.withColumn("doc", counted("doc")), layers.staging).table
+    assert reads.value == 3 and set(shared.glob("tiffin-*")) == before
+    assert values(table.read(), "object_id") == ["u1", "u2"]
+    assert values(table.rejected().select(F.get_json_object("record", "$.doc"))) == ['{"_id":']

@@ -37,7 +37,7 @@ from tiffin.operators.merge import (
 )
 from tiffin.plans import tables
 from tiffin.plans.options import DEFAULT_OPTIONS, Follow, LoadOptions, OnConflict
-from tiffin.session import materialize, run_together
+from tiffin.session import columnar_copy, materialize, run_together
 from tiffin.sources.delivery_api import typed_deliveries
 from tiffin.sources.document_export import envelopes_of_unknown_shape, open_documents
 from tiffin.sources.feeds import FEED_SCHEMAS
@@ -366,11 +366,18 @@ class StagingRun:
         self._write(screened, {_LAST_REJECTED_ID: self._raised(_LAST_REJECTED_ID, F.when(faulty, source_id))})
 
     def _take_after_time(self, source: DataFrame) -> None:
-        load, arrival = self.load, self.load.arrival_column
-        if load.parse and arrival in self.cursors:
-            typed = materialize(load.parsed(source.where(self._may_be_new())))
+        load = self.load
+        if load.parse and load.arrival_column in self.cursors:
+            self._take_typed(materialize(load.parsed(source.where(self._may_be_new()))))
+        elif load.parse and load.is_document:
+            # Cursors, rejects and rows take a pass each, and none of them should parse all history again.
+            with columnar_copy(load.parsed(source)) as typed:
+                self._take_typed(typed)
         else:
-            typed = load.typed(source)
+            self._take_typed(load.typed(source))
+
+    def _take_typed(self, typed: DataFrame) -> None:
+        load, arrival = self.load, self.load.arrival_column
         taken = load.eligible(typed).where(self._after_cursors())
         # An invalid row may have no time of its own, so its arrival must show that it was met before.
         rejects = load.rejects(typed).where(self._fetched_since(arrival) | self._after_cursors())

@@ -3,8 +3,9 @@
 import os
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,6 +76,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def columnar_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for wide rows of which a pass needs few columns. Leaving ``with`` removes it."""
+    spark = rows.sparkSession
+    location = new_workspace(spark)
+    try:
+        rows.write.parquet(location, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(location)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Share a scan of a few files among all cores before costly parsing. A wide scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
