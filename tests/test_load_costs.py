@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,11 @@ def test_a_first_load_parses_each_exported_line_once_and_leaves_no_copy(spark, l
     assert reads.value == 3 and set(shared.glob("tiffin-*")) == before
     assert values(table.read(), "object_id") == ["u1", "u2"]
     assert values(table.rejected().select(F.get_json_object("record", "$.doc"))) == ['{"_id":']
+
+
+def test_hexadecimal_keys_are_stored_in_little_over_half_their_size(spark, layers):
+    table = layers.staging.table(TableSpec("keys", "key string"))
+    table.append(spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
+    [file] = table.read().inputFiles()
+    column = pq.read_metadata(file.removeprefix("file:")).row_group(0).column(0)
+    assert column.total_compressed_size < 0.6 * column.total_uncompressed_size

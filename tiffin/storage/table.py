@@ -241,7 +241,8 @@ class Table:
         observation = Observation()
         if self.spec.buckets:
             placed = placed.hint("rebalance", *self.spec.key)
-        writer = placed.observe(observation, *metrics).write.partitionBy(*levels)
+        observed = placed.observe(observation, *metrics)
+        writer = observed.write.option("compression", "zstd").partitionBy(*levels)
         if self.spec.buckets:
             write_bucketed(self.layer.spark, writer, self.spec, self._path(_batch_folder(batch)))
         else:
