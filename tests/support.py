@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -84,6 +84,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job and return how many bytes its shuffles wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 # Sound feed rows, of which a test overrides what it is about.
 
 

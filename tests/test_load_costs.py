@@ -3,15 +3,30 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from random import Random
 from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, courier, delivery, feed, frame, order, user, values
+from tests.support import (
+    at,
+    courier,
+    delivery,
+    executed_plan,
+    feed,
+    frame,
+    order,
+    payment,
+    shuffled_bytes,
+    transaction,
+    user,
+    values,
+)
+from tiffin.operators.ids import consecutive_ids
 from tiffin.operators.merge import split_contested
-from tiffin.plans import staging, tables
+from tiffin.plans import staging, tables, warehouse
 from tiffin.plans.options import LoadOptions, OnConflict
 from tiffin.storage import TableSpec
 from tiffin.streaming import followers, jobs
@@ -124,3 +139,60 @@ def test_hexadecimal_keys_are_stored_in_little_over_half_their_size(spark, layer
     [file] = table.read().inputFiles()
     column = pq.read_metadata(file.removeprefix("file:")).row_group(0).column(0)
     assert column.total_compressed_size < 0.6 * column.total_uncompressed_size
+
+
+def noise(seed: int) -> str:
+    """100,000 characters that do not compress, made up for the test."""
+    return Random(seed).randbytes(50_000).hex()
+
+
+def test_sales_are_numbered_in_order_without_shuffling_their_bodies(spark, layers):
+    keys = (30, 10, 40, 20)
+    events = [transaction(key, "o1", [payment(product_name=noise(key)), payment()]) for key in keys]
+    staging.stage(staging.EVENTS, feed(spark, "bonus_outbox", events), layers.staging)
+    sales = warehouse.SalesLoad(layers.staging, layers.warehouse)
+    assert shuffled_bytes(spark, sales.run) < len(noise(0))
+    lines = [(key, line_no) for key in sorted(keys) for line_no in (1, 2)]
+    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    assert values(sales.table.pending(), "id", "event_id", "line_no") == numbered
+
+
+@pytest.mark.parametrize("numbers", [[], [7], [*range(-90, 90), 2**62, 2**62 + 1]])
+def test_stored_rows_get_consecutive_ids_in_the_order_of_columns(wide_spark, numbers):
+    ordered = [(number, letter) for number in numbers for letter in "ab"]
+    rows = frame(wide_spark, "number bigint, letter string", Random(1).sample(ordered, len(ordered)))
+    numbered = consecutive_ids(rows, after=10, by=("number", "letter"))
+    assert values(numbered) == [(*row, row_id) for row_id, row in enumerate(ordered, 11)]
+
+
+def test_a_document_is_not_shuffled_both_as_line_and_as_payload(spark, layers):
+    lines = feed(spark, "user_export", [user(f"u{number}", note=noise(number)) for number in range(10)])
+    shuffled = shuffled_bytes(spark, lambda: staging.stage(staging.USERS, lines, layers.staging))
+    assert shuffled < 1.5 * 10 * len(noise(0))
+    assert layers.staging.table(tables.STG_USERS).read().count() == 10
+
+
+@pytest.mark.parametrize(
+    ("options", "winner"), [(LoadOptions(), "zoe"), (LoadOptions(on_conflict=OnConflict.UPDATE), "ann")]
+)
+def test_tied_documents_are_decided_by_their_lines(spark, layers, options, winner):
+    # The users and the cut line are made up. A leading space gives the greater payload the smaller line.
+    indented = user(login="zoe") | {"doc": " " + user(login="zoe")["doc"]}
+    lines = [user(), indented, indented, user("u2", "bob"), user() | {"doc": '{"_id":'}]
+    table = staging.stage(staging.USERS, feed(spark, "user_export", lines), layers.staging, options).table
+    logins = table.read().select("object_id", F.get_json_object("object_value", "$.login"))
+    assert values(logins) == [("u1", winner), ("u2", "bob")] and table.rejected().count() == 1
+
+
+def test_deliveries_are_not_shuffled_to_meet_few_couriers(wide_spark, root, monkeypatch):
+    layers = tables.open_layers(wide_spark, root)
+    staging.stage(staging.COURIERS, feed(wide_spark, "courier_feed", [courier()]), layers.staging)
+    staging.stage(staging.DELIVERIES, feed(wide_spark, "delivery_feed", [delivery("o1")]), layers.staging)
+    warehouse.load_warehouse(layers.staging, layers.warehouse, warehouse.DeliveriesLoad.parents)
+    deliveries = warehouse.DeliveriesLoad(layers.staging, layers.warehouse)
+    assert shuffled_bytes(wide_spark, deliveries.run) == 0
+    assert values(deliveries.table.read(), "order_id") == ["o1"]
+
+    monkeypatch.setattr("tiffin.storage.table.SMALL_PARENT", 0)
+    many_couriers = layers.warehouse.table(tables.COURIERS).read_as_parent()
+    assert "Broadcast" not in executed_plan(wide_spark.range(3).join(many_couriers, "id", "left"))

@@ -10,7 +10,9 @@ All three ways give unique ids above ``after``, and each costs more than the one
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ _COUNTERS = 65_536
 # monotonically_increasing_id() keeps a row's index in its low 33 bits and the partition above them.
 _INDEX_BITS = 33
 
+# Ranges are dealt to partitions by hash, so it takes several per partition to even them out.
+_RANGES_PER_PARTITION = 8
+
 
 def row_ids(rows: DataFrame, after: int) -> DataFrame:
     """Fill ``id`` without a shuffle. The values depend on the partitioning, so store them at once."""
@@ -35,21 +40,38 @@ def surrogate_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     return _fill_ids(rows, drawn * _COUNTERS + counter + (after + 1))
 
 
-def consecutive_ids(ordered: DataFrame, after: int) -> DataFrame:
-    """Number rows that ``orderBy`` put in a total order ``after + 1``, ``after + 2`` and so on.
+def consecutive_ids(rows: DataFrame, after: int, by: Sequence[str] = ()) -> DataFrame:
+    """Number rows in a total order ``after + 1``, ``after + 2`` and so on.
 
-    Each partition counts its own rows and starts where the ones before it end. The rows are
-    materialised first, because a sort samples its partition bounds anew whenever it is planned.
+    Each range of the order counts its own rows and starts where the ones before it end. The order is the one
+    that ``orderBy`` gave, which costs a copy of the rows. Stored rows need none if ``by`` names the columns
+    to order them by instead, of which the first must be a number that is never null.
     """
+    placed = _in_quantile_ranges(rows, by) if by else _in_sorted_partitions(rows)
+
+    # One count per range is all that leaves the executors.
+    rows_per_range = dict(placed.groupBy("_range").count().collect())
+    sizes = [rows_per_range.get(number, 0) for number in range(max(rows_per_range, default=0))]
+    first_ids = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=after + 1)))), "array<bigint>")
+    issued = F.get(first_ids, F.col("_range")) + F.col("_index")
+    return placed.withColumn("id", issued).drop("_range", "_index")
+
+
+def _in_sorted_partitions(ordered: DataFrame) -> DataFrame:
+    """The rows are materialised, because a sort samples its partition bounds anew whenever it is planned."""
     placed = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
     partition = F.shiftright("_position", _INDEX_BITS).cast("int")
     index = F.col("_position") % (1 << _INDEX_BITS)
+    return placed.withColumns({"_range": partition, "_index": index}).drop("_position")
 
-    # One count per partition is all that leaves the executors.
-    rows_per_partition = dict(placed.groupBy(partition).count().collect())
-    sizes = [rows_per_partition.get(number, 0) for number in range(max(rows_per_partition, default=0))]
-    first_ids = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=after + 1)))), "array<bigint>")
-    return placed.withColumn("id", F.get(first_ids, partition) + index).drop("_position")
+
+def _in_quantile_ranges(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The bounds are fixed in the plan. They only share out the work, and no id depends on them."""
+    count = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = rows.approxQuantile(by[0], [number / count for number in range(1, count)], 0.25 / count)
+    ranges = Bucketizer(splits=[-inf, *sorted(set(bounds or [0.0])), inf], inputCol=by[0], outputCol="_range")
+    placed = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+    return placed.withColumn("_index", F.row_number().over(Window.partitionBy("_range").orderBy(*by)) - 1)
 
 
 def _fill_ids(rows: DataFrame, issued: Column) -> DataFrame:

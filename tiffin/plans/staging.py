@@ -27,6 +27,7 @@ from tiffin.operators.constraints import (
 from tiffin.operators.cursors import FIRST_ID_CURSOR, Cursor, after, high_water_mark
 from tiffin.operators.documents import seal_envelope
 from tiffin.operators.ids import row_ids
+from tiffin.operators.joins import narrow_to_keys
 from tiffin.operators.merge import (
     first_per_key,
     insert_if_absent,
@@ -142,6 +143,23 @@ class StagingLoad:
         """The row that staging keeps for each key."""
         return first_per_key(eligible, self.table.key, self.first_by) if self.first_by else eligible
 
+    def with_tied_lines(self, typed: DataFrame, source: DataFrame) -> DataFrame:
+        """Give `parsed` documents that were kept without their line, ``doc``, what it takes to break ties.
+
+        The line only decides between unlike payloads of one key, time and poll. Those documents are read from
+        ``source`` again and added, and since a null line never wins, the choice is made among them.
+        """
+        poll, payload = self.arrival_column, F.xxhash64("object_value")
+        version = F.xxhash64(*self.table.key, self.time_column)
+        versions = self.eligible(typed).groupBy(poll, version.alias("_version"))
+        ties = materialize(versions.agg((F.min(payload) < F.max(payload)).alias("unlike")).where("unlike"))
+        typed = typed.withColumn("doc", F.lit(None).cast("string"))
+        if ties.isEmpty():
+            return typed
+        again = self.parsed(narrow_to_keys(source, ties.select(poll).distinct())).where(all_hold(self.rules))
+        tied = narrow_to_keys(again.withColumn("_version", version), ties.select(poll, "_version"))
+        return stack([typed, materialize(tied.drop("_version"))])
+
     def opened(self, stored: DataFrame) -> DataFrame:
         """Stored rows with their payload, if it has a known shape, as typed columns again."""
         if not self.payload:
@@ -371,8 +389,8 @@ class StagingRun:
             self._take_typed(materialize(load.parsed(source.where(self._may_be_new()))))
         elif load.parse and load.is_document:
             # Cursors, rejects and rows take a pass each, and none of them should parse all history again.
-            with columnar_copy(load.parsed(source)) as typed:
-                self._take_typed(typed)
+            with columnar_copy(load.parsed(source).drop("doc")) as typed:
+                self._take_typed(load.with_tied_lines(typed, source))
         else:
             self._take_typed(load.typed(source))
 

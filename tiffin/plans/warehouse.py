@@ -28,7 +28,7 @@ from tiffin.operators.merge import insert_if_absent, keep_ids, last_per_key, sta
 from tiffin.operators.versions import append_versions, join_versions
 from tiffin.plans import model, tables
 from tiffin.plans.options import DEFAULT_OPTIONS, LoadOptions, OnConflict
-from tiffin.session import materialize, run_together
+from tiffin.session import columnar_copy, materialize, run_together
 from tiffin.sources.document_export import open_documents
 from tiffin.sources.feeds import MENU
 from tiffin.sources.outbox import parse_transactions
@@ -209,7 +209,7 @@ class ProductsLoad(WarehouseLoad):
         return screen(model.menu_items(documents), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        restaurants = self.inputs[tables.RESTAURANTS].read()
+        restaurants = self.inputs[tables.RESTAURANTS].read_as_parent()
         retried = self._retried({"restaurant_id": ("restaurant_key", tables.RESTAURANTS, "restaurant_id")})
         items = _with_retried(screened, retried)
         items = with_parent_id(items, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
@@ -254,7 +254,7 @@ class OrdersLoad(WarehouseLoad):
             orders = insert_if_absent(stored, orders, key)
 
         users = model.one_row_per_user(self.inputs[tables.USERS].read())
-        restaurants = self.inputs[tables.RESTAURANTS].read()
+        restaurants = self.inputs[tables.RESTAURANTS].read_as_parent()
         orders = with_parent_id(orders, "user_key", users, "user_id", "user_id")
         orders = with_parent_id(orders, "restaurant_key", restaurants, "restaurant_id", "restaurant_id")
         if overwrites:
@@ -279,7 +279,7 @@ class DeliveriesLoad(WarehouseLoad):
         return screen(model.delivery_rows(self.inputs.new_rows(tables.STG_DELIVERIES)), self.spec.rules)
 
     def store(self, screened: DataFrame) -> None:
-        couriers = self.inputs[tables.COURIERS].read()
+        couriers = self.inputs[tables.COURIERS].read_as_parent()
         retried = self._retried({"courier_id": ("courier_key", tables.COURIERS, "courier_id")})
         rows = _with_retried(screened, retried)
         rows = with_parent_id(rows, "courier_key", couriers, "courier_id", "courier_id")
@@ -296,12 +296,15 @@ class SalesLoad(WarehouseLoad):
     parents = (tables.ORDERS, tables.PRODUCTS)
 
     def screened(self) -> DataFrame:
-        # Sorting the events puts the lines in order too, and unlike sorting the lines it parses only once.
-        events = self.inputs.new_rows(tables.STG_EVENTS).orderBy("id")
-        lines = model.sale_rows(parse_transactions(events))
+        lines = model.sale_rows(parse_transactions(self.inputs.new_rows(tables.STG_EVENTS)))
         return with_reason(lines, F.coalesce("fault", broken_rules(self.spec.rules))).drop("fault", "body")
 
     def store(self, screened: DataFrame) -> None:
+        # Bodies are parsed once, where they are read. An event's lines come out of that in their own order.
+        with columnar_copy(screened.withColumn("place", F.monotonically_increasing_id())) as parsed:
+            self._store_lines(parsed)
+
+    def _store_lines(self, parsed: DataFrame) -> None:
         retried = self._retried(
             {
                 "order_id": ("order_key", tables.ORDERS, "order_key"),
@@ -309,13 +312,15 @@ class SalesLoad(WarehouseLoad):
             }
         )
         issued = self._last_issued_id()
-        lines = _with_retried(consecutive_ids(screened, after=issued), retried)
+        numbered = consecutive_ids(parsed, after=issued, by=("event_id", "place"))
+        lines = _with_retried(numbered.drop("place"), retried)
         products = self.inputs[tables.PRODUCTS].read_for(lines.selectExpr("product_key AS product_id"))
         orders = self.inputs[tables.ORDERS].read_for(lines.select("order_key"))
 
         versions = products.selectExpr("product_id AS product_key", "active_from", "id AS product_id")
-        lines = join_versions(lines, versions, "product_key", "order_date")
+        # Orders come first, while an order's lines still lie together and so compress well in the shuffle.
         lines = with_parent_id(lines, "order_key", orders, "order_key", "order_id")
+        lines = join_versions(lines, versions, "product_key", "order_date")
         lines = lines.withColumnRenamed("active_from", "product_active_from")
         cursors = {**self.inputs.cursors, _LAST_ISSUED_ID: F.greatest(F.max("id"), F.lit(issued))}
         self.table.append(_await_parents(lines, "order_id", "product_id"), cursors, retried)

@@ -40,6 +40,9 @@ Cursors = Mapping[str, Cursor | Column]
 # From this many rows on, shuffling a table costs more than finding out that a batch is small.
 LARGE_TABLE = 10_000_000
 
+# Up to this many rows, sending a table's keys and ids to every executor beats shuffling its children.
+SMALL_PARENT = 1_000_000
+
 LOADED, REJECTED, PENDING, RELEASED = OUTCOMES = "loaded", "rejected", "pending", "released"
 
 _MARKS = "reason string, record string, waiting_for string"
@@ -135,6 +138,10 @@ class Table:
             rows = narrow_to_keys(rows, keys)
         return self._current(rows)
 
+    def read_as_parent(self) -> DataFrame:
+        """The current rows, for a join that looks up their ids. They are broadcast if known to be few."""
+        return F.broadcast(self.read()) if self.progress.rows_written <= SMALL_PARENT else self.read()
+
     def published(self) -> DataFrame:
         """The current rows without bookkeeping columns."""
         return self.read().select(*column_types(self.spec.columns))
